@@ -52,8 +52,8 @@ def keep_current(
     """
 
     def publish(rows: DataFrame, batch: Batch) -> None:
-        with cached(rows):
-            lake.gold(name).replace(finish(rows).hint("rebalance"), batch=batch)
+        with cached(rows.repartition(1)) as summary:
+            lake.gold(name).replace(finish(summary), batch=batch)
 
     return for_each_batch(totals, lake, name, publish, every, output_mode="complete")
 
