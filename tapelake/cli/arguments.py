@@ -6,8 +6,10 @@ from datetime import date, timedelta
 from typing import NoReturn
 
 from tapelake.cli import commands
+from tapelake.lake import TICK_EXPORT
 from tapelake.operators.ingest import DEFAULT_PATTERN
 from tapelake.plans.catalog import all_plans
+from tapelake.schemas import ASSET_SYMBOL
 from tapelake.sources.landing import LAYOUTS
 
 
@@ -34,6 +36,13 @@ def _names(text: str) -> list[str]:
     return [name for name in text.split(",") if name]
 
 
+def _renamings(text: str) -> dict[str, str]:
+    pairs = [pair.split("=") for pair in _names(text)]
+    if any(len(pair) != 2 for pair in pairs):
+        raise argparse.ArgumentTypeError("must look like price=unit_price,volume=units")
+    return dict(pairs)
+
+
 def _path(what: str, required: bool = True) -> dict:
     return {"metavar": "PATH", "required": required, "help": what}
 
@@ -44,6 +53,11 @@ _OPTIONS = {
     "--layout": {"choices": LAYOUTS, "default": "files", "help": "form of the landing zone"},
     "--pattern": {"default": DEFAULT_PATTERN, "help": "names of the files to take"},
     "--inherit": _path("an earlier bronze zone: date folders of files, or a table of files", False),
+    "--members": {
+        "type": _renamings,
+        "help": "record members that producers name differently, as in price=unit_price",
+    },
+    "--asset": {"default": ASSET_SYMBOL, "help": "symbol of the polled asset"},
     "--polls": _path("Parquet table of exchange polls"),
     "--trades": _path("Parquet table of newly arrived trades"),
     "--updates": _path("Parquet table of user updates"),
@@ -63,30 +77,33 @@ _OPTIONS = {
     "--first": {"type": date.fromisoformat, "default": date.min, "help": "first UTC date"},
     "--last": {"type": date.fromisoformat, "default": date.max, "help": "last UTC date, included"},
     "--top": {"type": int, "default": 10, "help": "number of countries, from 5 to 30"},
+    "--table": {"default": TICK_EXPORT, "help": "the exported table; by default %(default)s"},
     "--keep": {"type": _at_least_one, "default": 3, "help": "finished export runs to keep"},
     "--increment": {"type": int, "required": True, "help": "rising number of this increment"},
     "plan": {"choices": list(all_plans()), "metavar": "PLAN", "help": "one of: %(choices)s"},
     "job": {"choices": list(commands.STREAMS)},
 }
-_LANDING = "--landing --layout --inherit"
+_LAKE = "--lake --inherit --members"
+_LANDING = "--landing --layout --pattern --limit"
 _USERS = "--users --users-table --users-login"
 _COMMANDS: dict[str, tuple[Callable, str]] = {
-    "envelopes": (commands.envelopes, "--polls --lake --landing --exchanges"),
-    "validate": (commands.validate, "--polls --lake"),
-    "ingest": (commands.ingest, f"--lake {_LANDING} --pattern --limit --dry-run --every --times"),
-    "silver": (commands.refresh_silver, "--lake --inherit"),
+    "envelopes": (commands.envelopes, "--lake --polls --landing --exchanges --asset"),
+    "validate": (commands.validate, "--lake --polls"),
+    "ingest": (commands.ingest, f"{_LAKE} {_LANDING} --dry-run --every --times"),
+    "silver": (commands.refresh_silver, _LAKE),
     "gold": (commands.refresh_gold, f"--lake {_USERS}"),
-    "cycle": (commands.run_cycles, f"--lake {_LANDING} {_USERS} --limit --every --times"),
+    "catch-up": (commands.catch_up, f"{_LAKE} {_USERS}"),
+    "cycle": (commands.run_cycles, f"{_LAKE} {_LANDING} {_USERS} --every --times"),
     "dashboard": (commands.dashboard, "--lake --first --last --exchanges --top"),
     "upsert-users": (commands.upsert_users, f"--lake --updates {_USERS}"),
     "merge-trades": (commands.merge_trades, "--lake --trades"),
     "add-trades": (commands.add_trades, "--lake --trades --increment"),
-    "backfill": (commands.backfill, "--lake --inherit --first --last"),
-    "quarantine": (commands.quarantine, "--lake --inherit"),
+    "backfill": (commands.backfill, f"{_LAKE} --first --last"),
+    "quarantine": (commands.quarantine, _LAKE),
     "compact": (commands.compact, "--lake --inherit"),
-    "retention": (commands.retention, "--lake --keep"),
-    "stream": (commands.stream, "job --lake --data --limit --every"),
-    "stream-ingest": (commands.stream_ingest, f"--lake {_LANDING} --pattern --limit --every"),
+    "retention": (commands.retention, "--lake --table --keep"),
+    "stream": (commands.stream, "job --lake --members --data --limit --every"),
+    "stream-ingest": (commands.stream_ingest, f"{_LAKE} {_LANDING} --every"),
     "query": (commands.query, "plan --data --output"),
 }
 
@@ -98,7 +115,7 @@ def build_parser() -> argparse.ArgumentParser:
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, (run, options) in _COMMANDS.items():
         command = subparsers.add_parser(name, help=run.__doc__, description=run.__doc__)
-        command.set_defaults(run=run)
+        command.set_defaults(run=run, inherit=None, members=None)
         for option in options.split():
             command.add_argument(option, **_OPTIONS[option])
     return parser

@@ -11,12 +11,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tapelake.functions.times import DateRange
-from tapelake.jobs import bronze, cycle, gold, polling, reports, silver
+from tapelake.jobs import bronze, cycle, gold, increments, polling, reports, silver
 from tapelake.jobs.dashboard import Dashboard
 from tapelake.jobs.users import UserDimension
 from tapelake.lake import Lake
 from tapelake.operators.dashboard import Filters
 from tapelake.plans.catalog import all_plans
+from tapelake.schemas import INPUT_SCHEMAS
 from tapelake.sources.bronze import read_earlier_bronze
 from tapelake.sources.database import UserDatabase
 from tapelake.sources.inputs import no_rows, read_input, read_parquet, stream_input
@@ -32,6 +33,7 @@ STREAMS = {
     "ticks": (polls.start_ticks, ["exchange_polls"]),
     "alerts": (polls.start_alerts, ["exchange_polls"]),
     "closed-hours": (prices.start_closed_hours, ["price_ticks"]),
+    "untimely-ticks": (prices.start_untimely_ticks, ["price_ticks"]),
     "price-board": (prices.start_price_board, ["price_ticks"]),
     "countries": (trades.start_country_rollup, ["trades", "user_registry"]),
     "distinct-trades": (trades.start_deduplication, ["trades"]),
@@ -45,7 +47,7 @@ _SHOWN_ROWS = 200
 def envelopes(spark: SparkSession, args: Namespace) -> None:
     """Wrap exchange answers in JSON envelopes and deliver them to landing as a bundle."""
     answers = read_parquet(spark, args.polls, "exchange_polls")
-    _print(polling.deliver_envelopes(answers, _landing_path(args), args.exchanges))
+    _print(polling.deliver_envelopes(answers, _landing_path(args), args.exchanges, args.asset))
 
 
 def validate(spark: SparkSession, args: Namespace) -> int:
@@ -77,11 +79,16 @@ def refresh_gold(spark: SparkSession, args: Namespace) -> None:
     _print(gold.refresh_from_silver(_lake(spark, args), _users(spark, args)))
 
 
+def catch_up(spark: SparkSession, args: Namespace) -> None:
+    """Update and export the gold rollups from the bronze files that are new since the last time."""
+    _print(increments.catch_up(_lake(spark, args), _users(spark, args)))
+
+
 def run_cycles(spark: SparkSession, args: Namespace) -> int:
     """Run bronze, silver and gold in turn; exit with 1 if a stage of the last cycle failed."""
     lake, read_users = _lake(spark, args), partial(_users, spark, args)
     for _ in cycle.paced(args.every, args.times):
-        report = cycle.run_cycle(lake, _landing(args), read_users, args.limit)
+        report = cycle.run_cycle(lake, _landing(args), read_users, args.limit, args.pattern)
         _print(report)
     return 1 if report.errors else 0
 
@@ -97,8 +104,8 @@ def dashboard(spark: SparkSession, args: Namespace) -> None:
 def upsert_users(spark: SparkSession, args: Namespace) -> None:
     """Upsert updates into the lake's user dimension, which starts as --users or empty."""
     dimension = UserDimension(_lake(spark, args))
-    registry = _users(spark, args) if args.users else no_rows(spark, "user_registry")
-    dimension.create_if_missing(registry)
+    nobody = no_rows(spark, INPUT_SCHEMAS["user_registry"])
+    dimension.create_if_missing(_users(spark, args) if args.users else nobody)
     _print(dimension.upsert(read_parquet(spark, args.updates, "user_updates")))
 
 
@@ -110,7 +117,7 @@ def merge_trades(spark: SparkSession, args: Namespace) -> None:
 def add_trades(spark: SparkSession, args: Namespace) -> None:
     """Add an increment of trades to the running hourly rollup, unless it was added before."""
     arrivals = read_parquet(spark, args.trades, "trades")
-    _print(gold.add_trades(_lake(spark, args), arrivals, args.increment))
+    _print(increments.add_trades(_lake(spark, args), arrivals, args.increment))
 
 
 def backfill(spark: SparkSession, args: Namespace) -> None:
@@ -127,15 +134,15 @@ def quarantine(spark: SparkSession, args: Namespace) -> None:
 
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite bronze as few large files, copying in the inherited files for good."""
-    lake = _lake(spark, args)
-    _print(bronze.compact(lake.bronze, lake.inherited_bronze))
+    _print(bronze.compact(_lake(spark, args)))
 
 
 def retention(spark: SparkSession, args: Namespace) -> None:
-    """List the tick exports that can be expired. Nothing is deleted."""
+    """List the exports of a table that can be expired. Nothing is deleted."""
     lake = _lake(spark, args)
-    plan = reports.publish_expiry_list(lake, lake.exports.files(), args.keep)
-    plan.orderBy("folder").select("folder", "action").show(_SHOWN_ROWS, truncate=False)
+    plan = reports.publish_expiry_list(lake, lake.exports.runs(args.table), args.table, args.keep)
+    for run in plan.orderBy("folder").toLocalIterator():
+        _print(run.asDict())
 
 
 def stream(spark: SparkSession, args: Namespace) -> None:
@@ -147,8 +154,7 @@ def stream(spark: SparkSession, args: Namespace) -> None:
         else stream_input(spark, args.data, name, args.limit)
         for name in names
     ]
-    started = start(_lake(spark, args), *inputs, args.every)
-    run_to_end(*started if isinstance(started, tuple) else [started])
+    run_to_end(start(_lake(spark, args), *inputs, args.every))
 
 
 def stream_ingest(spark: SparkSession, args: Namespace) -> None:
@@ -168,8 +174,8 @@ def query(spark: SparkSession, args: Namespace) -> None:
 
 
 def _lake(spark: SparkSession, args: Namespace) -> Lake:
-    earlier = getattr(args, "inherit", None)
-    return Lake(spark, args.lake, read_earlier_bronze(spark, earlier) if earlier else None)
+    inherited = read_earlier_bronze(spark, args.inherit) if args.inherit else None
+    return Lake(spark, args.lake, inherited, args.members)
 
 
 def _landing_path(args: Namespace) -> str:

@@ -1,11 +1,11 @@
 """Strict reading of JSON text.
 
 Spark's parsers stop after the first value, so a file with two records or with trailing garbage
-would pass for its first record. The text is therefore parsed inside a list, next to its own hash.
-Only a text that is exactly one value leaves the hash where it was put.
+would pass for its first record. The text is therefore parsed inside a list, next to its own hash
+as a seal. Only a text that is exactly one value leaves the seal at the index where it was put.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,31 +13,42 @@ from pyspark.sql import functions as F
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "malformed",
+    "columnNameOfCorruptRecord": "fault",
 }
 
 
 def json_object(text: Column, members: Mapping[str, str]) -> Column:
     """The named members of a text that is exactly one JSON object; null for any other text.
 
-    ``members`` maps each name to ``string``, which takes other values as JSON text, or to
-    ``variant``, which keeps the JSON type. Other members are checked but not built.
+    ``members`` maps each name to its Spark type. A member that is missing or has another JSON type
+    is null, except that ``string`` takes any value as JSON text.
     """
     seal = F.xxhash64(text)
     marker = F.concat(F.lit('{"_seal":'), seal.cast("string"), F.lit("}"))
     sealed = F.concat(F.lit('{"list":['), marker, F.lit(","), text, F.lit(","), marker, F.lit("]}"))
-    fields = "".join(f"`{name}`: {kind}, " for name, kind in members.items())
-    schema = f"list array<struct<{fields}_seal: bigint>>, malformed string"
-    parsed = F.from_json(sealed, schema, _STRICT)
-    first, value, last = (F.get(parsed["list"], index) for index in range(3))
-    intact = parsed["malformed"].isNull() & (first["_seal"] == seal) & (last["_seal"] == seal)
-    return F.when(intact, value)
+
+    def parse(types: Mapping[str, str]) -> Column:
+        fields = "".join(f"`{name}`: {kind}, " for name, kind in types.items())
+        schema = f"list array<struct<{fields}_seal: bigint>>, fault string"
+        return F.from_json(sealed, schema, _STRICT)
+
+    def is_faultless(parsed: Column) -> Column:
+        first, last = (F.get(parsed["list"], index)["_seal"] for index in (0, 2))
+        return parsed["fault"].isNull() & (first == seal) & (last == seal)
+
+    # Spark reports a member of the wrong type like bad syntax. For those few texts, a second parse
+    # that asks for no member tells the two apart.
+    is_valid = _evaluated_once(parse({}), is_faultless)
+    return _evaluated_once(
+        parse(members), lambda typed: F.when(is_faultless(typed) | is_valid, F.get(typed["list"], 1))
+    )
 
 
 def json_value(text: Column) -> Column:
     """A text that is exactly one JSON value of any kind, as a variant; null for any other text."""
     seal = F.xxhash64(text)
-    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
+    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
+    parsed = F.try_parse_json(sealed)
     intact = parsed.isNotNull() & (F.try_variant_get(parsed, "$[1]", "bigint") == seal)
     return F.when(intact, member(parsed, "$[0]"))
 
@@ -52,9 +63,9 @@ def text_at(value: Column, path: str) -> Column:
     return F.try_variant_get(value, path, "string")
 
 
-def entries(value: Column) -> Column:
-    """The members of a variant as a map; null unless it is an object."""
-    return F.try_variant_get(value, "$", "map<string, variant>")
+def entries(value: Column, path: str = "$") -> Column:
+    """The members of the value at ``path`` as a map; null unless it is an object."""
+    return F.try_variant_get(value, path, "map<string, variant>")
 
 
 def elements(value: Column) -> Column:
@@ -75,17 +86,11 @@ def json_type(value: Column) -> Column:
     )
 
 
-def json_number(value: Column) -> Column:
-    """A variant as a double if it is a JSON number; numeric text gives null."""
-    kind = F.substring_index(F.schema_of_variant(value), "(", 1)
-    return F.when(kind.isin("DECIMAL", "BIGINT", "DOUBLE"), value.try_cast("double"))
-
-
-def json_integer(value: Column) -> Column:
-    """A variant as a bigint if it is a JSON integer that fits in 64 bits."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
-
-
 def json_string(value: Column) -> Column:
     """A variant as a string if it is a JSON string."""
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+
+
+def _evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, without computing ``value`` again wherever ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tapelake.functions.json_values import entries, member, text_at
+from tapelake.functions.json_values import entries, json_type, member, text_at
 from tapelake.functions.numbers import numeric_text
 
 
@@ -35,22 +35,17 @@ FORMATS = {
 }
 
 
-def _per_format(exchange: Column, read: Callable[[AnswerFormat], Column]) -> Column:
-    return F.coalesce(*(F.when(exchange == name, read(form)) for name, form in FORMATS.items()))
-
-
 def ticker_object(exchange: Column, answer: Column, answer_text: Column) -> Column:
     """The part of a parsed answer that holds the prices, or null if there is none."""
 
     def locate(form: AnswerFormat) -> Column:
-        found = member(answer, form.ticker)
         if not form.keyed_by_market:
-            return found
+            return member(answer, form.ticker)
         # A variant sorts its members, so among several markets only the text knows the first.
-        markets = entries(found)
-        written = F.json_object_keys(F.get_json_object(answer_text, form.ticker))
-        names = F.when(F.size(markets) > 1, written).otherwise(F.map_keys(markets))
-        return F.try_element_at(markets, F.get(names, 0))
+        markets = entries(answer, form.ticker)
+        first_name = F.get(F.json_object_keys(F.get_json_object(answer_text, form.ticker)), 0)
+        first_of_many = F.when(F.size(markets) > 1, F.try_element_at(markets, first_name))
+        return first_of_many.otherwise(F.get(F.map_values(markets), 0))
 
     return _per_format(exchange, locate)
 
@@ -60,10 +55,14 @@ def quote_symbol(exchange: Column) -> Column:
     return _per_format(exchange, lambda form: F.lit(form.quote_symbol))
 
 
-def last_price(exchange: Column, ticker: Column) -> Column:
-    """The ticker's last price: a number, numeric text, or a boolean as 1 or 0."""
-    value = _per_format(exchange, lambda form: member(ticker, form.last))
-    boolean = F.when(F.schema_of_variant(value) == "BOOLEAN", value.cast("double"))
+def last_value(exchange: Column, ticker: Column) -> Column:
+    """Whatever JSON value stands in the place of the ticker's last price."""
+    return _per_format(exchange, lambda form: member(ticker, form.last))
+
+
+def as_price(value: Column) -> Column:
+    """A JSON number or numeric text as a price, a boolean as 1 or 0, and anything else as null."""
+    boolean = F.when(json_type(value) == "boolean", value.cast("double"))
     return F.coalesce(numeric_text(value.cast("string")), boolean)
 
 
@@ -77,27 +76,41 @@ def ask_price(exchange: Column, ticker: Column) -> Column:
     return numeric_text(_per_format(exchange, lambda form: text_at(ticker, form.ask)))
 
 
-def parse_error(exchange: Column, answer: Column, ticker: Column) -> Column:
-    """Why an answer has the wrong shape, or null. An unreadable price alone is no error."""
+def parse_error(exchange: Column, answer: Column, ticker: Column, last: Column) -> Column:
+    """Why an answer has the wrong shape, or null. An unreadable price alone is no error.
+
+    If the ``last_value`` was found, the way to it is sound, so only the other answers are examined.
+    """
     no_ticker, no_object = ticker.isNull(), entries(ticker).isNull()
     refusal = member(answer, "$.error[0]")
     # The error codes that envelopes carry; of an exchange's faults the first that applies counts.
     faults = {
         "kraken": [
-            (refusal.isNotNull(), F.format_string("kraken_error='%s'", refusal.cast("string"))),
             (no_ticker, "kraken_missing_result"),
             (no_object, "kraken_ticker_not_dict"),
-            (member(ticker, FORMATS["kraken"].last).isNull(), "kraken_missing_close"),
+            (last.isNull(), "kraken_missing_close"),
         ],
         "okx": [(no_ticker, "okx_missing_data"), (no_object, "okx_data0_not_dict")],
         "bybit": [
-            (entries(member(answer, "$.result")).isNull(), "bybit_missing_result"),
+            (entries(answer, "$.result").isNull(), "bybit_missing_result"),
             (no_ticker, "bybit_missing_list"),
             (no_object, "bybit_list0_not_dict"),
         ],
     }
-    error = F.when(~exchange.isin(*FORMATS), "unknown_exchange")
-    error = error.when(entries(answer).isNull(), "payload_not_dict")
+    error = (
+        F.when(~exchange.isin(*FORMATS), "unknown_exchange")
+        .when(
+            (exchange == "kraken") & refusal.isNotNull(),
+            F.format_string("kraken_error='%s'", refusal.cast("string")),
+        )
+        .when(last.isNotNull(), None)
+        .when(entries(answer).isNull(), "payload_not_dict")
+    )
     for name, checks in faults.items():
-        error = error.when(exchange == name, F.coalesce(*(F.when(*check) for check in checks)))
+        for applies, code in checks:
+            error = error.when((exchange == name) & applies, code)
     return error
+
+
+def _per_format(exchange: Column, read: Callable[[AnswerFormat], Column]) -> Column:
+    return F.coalesce(*(F.when(exchange == name, read(form)) for name, form in FORMATS.items()))

@@ -6,11 +6,11 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapelake.execution import cached
 from tapelake.lake import Lake
 from tapelake.operators import ingest as rules
 from tapelake.operators.frames import stacked
-from tapelake.session import cached, run_together
-from tapelake.sources.bronze import Bronze, as_stored
+from tapelake.sources.bronze import INHERITANCE, as_inherited
 from tapelake.sources.tables import Written
 
 log = logging.getLogger(__name__)
@@ -34,6 +34,9 @@ class IngestOptions:
             raise ValueError("The file limit must be at least 1.")
 
 
+ALL_FILES = IngestOptions()
+
+
 @dataclass(frozen=True)
 class Ingest:
     """The counts of a run, and in ``files`` what became of each file."""
@@ -44,33 +47,29 @@ class Ingest:
     files: DataFrame = field(repr=False, compare=False)
 
 
-def ingest(lake: Lake, landing: DataFrame, options: IngestOptions = IngestOptions()) -> Ingest:
+def ingest(lake: Lake, landing: DataFrame, options: IngestOptions = ALL_FILES) -> Ingest:
     """Move the waiting files that hold valid JSON to bronze, each once and replacing nothing.
 
-    A file has left landing once bronze holds it: the same write stores the content and marks the
-    file as taken, so a stop at any point neither loses nor doubles it. Skipped files stay waiting.
+    Everything is decided on names and dates alone and noted in the audit table ``ingest``; only
+    then are the contents fetched. A file has left landing once bronze holds it: the same write
+    stores it and marks it as taken, so a stop at any point neither loses nor doubles it.
     """
     bronze, journal = lake.bronze, lake.audit("ingest")
-    with cached(rules.route(landing, options.pattern)) as routed:
+    number = bronze.last_ingest_number() + 1
+    with cached(rules.route(landing, options.pattern).drop("content")) as routed:
         held = bronze.read(_target_days(routed))
         waiting = rules.still_waiting(routed, held)
         if options.limit is not None:
             waiting = rules.up_to_limit(waiting, options.limit, options.count_skipped)
-        named = rules.with_stored_names(waiting, held)
+        outcomes = rules.outcomes(waiting, held).withColumn("ingest_number", F.lit(number))
         if options.dry_run:
-            report = Ingest(*rules.ingest_counts(waiting).first(), rules.outcomes(named))
-        else:
-            moved, outcomes = run_together(
-                lake.spark,
-                lambda: bronze.table.draft(rules.bronze_rows(named)),
-                lambda: journal.draft(rules.outcomes(named)),
-            )
-            bronze.table.publish(moved, replacing=())
-            journal.publish(outcomes, replacing=())
-            skipped = outcomes.rows - moved.rows
-            report = Ingest(outcomes.rows, moved.rows, skipped, journal.read_draft(outcomes))
-    log.info("%s", report)
-    return report
+            return _logged(Ingest(*rules.ingest_counts(waiting).first(), outcomes))
+        noted = journal.draft(outcomes)
+
+    outcomes = journal.read_draft(noted)
+    moved = bronze.table.append(rules.bronze_rows(landing, outcomes)).rows
+    journal.publish(noted, replacing=())
+    return _logged(Ingest(noted.rows, moved, noted.rows - moved, outcomes))
 
 
 def waiting_files(lake: Lake, landing: DataFrame) -> DataFrame:
@@ -78,30 +77,34 @@ def waiting_files(lake: Lake, landing: DataFrame) -> DataFrame:
     return rules.still_waiting(landing, lake.bronze.read())
 
 
-def compact(bronze: Bronze, loose_files: DataFrame | None = None) -> Written:
-    """Rewrite ``bronze`` as a few large files per date, adding the ``loose_files`` that it lacks.
+def compact(lake: Lake) -> Written:
+    """Rewrite bronze as a few large files per date, copying in the inherited files that it lacks.
 
     The new files are published only if every date has the same number of records and the same
     checksum of paths and contents as what went in.
     """
-    table = bronze.table
-    parts = [as_stored(table.read())] if loose_files is None or table.exists() else []
-    if loose_files is not None:
-        added = as_stored(loose_files)
-        for stored in parts:
-            added = added.join(stored, ["file_path", "modified_at"], "left_anti")
-        parts.append(added)
-    files = stacked(parts)
+    table, inherited = lake.bronze.table, lake.inherited_bronze
+    if inherited is not None and table.exists():
+        stored = table.read()
+        lacking = as_inherited(inherited).join(stored, ["file_path", "modified_at"], "left_anti")
+        files = stacked([stored, lacking])
+    else:
+        files = lake.bronze.read()
     draft = table.draft(files)
     damaged = _dates_that_differ(files, table.read_draft(draft)).first()
     if damaged is not None:
         raise RuntimeError(f"The compacted copy of {damaged.folder_date} differs from its source.")
-    return table.publish(draft)
+    return table.publish(draft, batch=None if inherited is None else INHERITANCE)
+
+
+def _logged(report: Ingest) -> Ingest:
+    log.info("%s", report)
+    return report
 
 
 def _target_days(routed: DataFrame) -> list[str]:
-    days = routed.where("accepted").select(F.col("folder_date").cast("string")).distinct()
-    return [day for (day,) in days.collect()]
+    days = routed.where("accepted").select("folder_date").distinct()
+    return [day for (day,) in days.select(F.col("folder_date").cast("string")).collect()]
 
 
 def _dates_that_differ(source: DataFrame, copy: DataFrame) -> DataFrame:

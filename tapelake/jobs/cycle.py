@@ -10,7 +10,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 
 from tapelake.jobs import bronze, gold, silver
-from tapelake.lake import Lake
+from tapelake.lake import Lake, Refresh
+from tapelake.operators.ingest import DEFAULT_PATTERN
 from tapelake.sources.landing import Landing
 
 log = logging.getLogger(__name__)
@@ -23,7 +24,7 @@ class Cycle:
     ``drained`` tells that landing held no acceptable file beyond those that this cycle took.
     """
 
-    reports: dict[str, bronze.Ingest | silver.Refresh]
+    reports: dict[str, bronze.Ingest | Refresh]
     errors: dict[str, Exception]
     drained: bool
 
@@ -33,9 +34,10 @@ def run_cycle(
     landing: Landing,
     read_users: Callable[[], DataFrame],
     files_per_cycle: int | None = None,
+    pattern: str = DEFAULT_PATTERN,
 ) -> Cycle:
-    """Run the three stages once, each from what is stored. A failed stage does not stop the next."""
-    options = bronze.IngestOptions(limit=files_per_cycle, count_skipped=False)
+    """Run the three stages once, each from what is stored. A failed one does not stop the next."""
+    options = bronze.IngestOptions(pattern, files_per_cycle, count_skipped=False)
     stages = {
         "bronze": lambda: bronze.ingest(lake, landing.read(lake.spark), options),
         "silver": lambda: silver.refresh(lake),

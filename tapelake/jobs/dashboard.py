@@ -3,11 +3,12 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tapelake.jobs.gold import PRICE_TABLES, TRADE_TABLES
 from tapelake.lake import TICK_EXPORT
 from tapelake.operators import dashboard as queries
-from tapelake.operators.dashboard import Filters
+from tapelake.operators.dashboard import NO_FILTERS, Filters
+from tapelake.operators.rollups import PRICE_TABLES, TRADE_TABLES
 from tapelake.sources.exports import Exports
 
 
@@ -31,10 +32,19 @@ class Dashboard:
         gold = {name: rows for name, rows in found.items() if rows is not None}
         return cls(gold, exports.latest(TICK_EXPORT))
 
-    def panels(self, filters: Filters = Filters()) -> DataFrame:
+    def panels(self, filters: Filters = NO_FILTERS) -> DataFrame:
         """Every figure and chart point, one per row."""
         return queries.panels(self.gold, self.ticks, filters)
 
-    def previews(self, filters: Filters = Filters()) -> DataFrame:
-        """The last rows of each table."""
-        return queries.previews(self.gold, self.ticks, filters)
+    def tables(self, filters: Filters = NO_FILTERS) -> dict[str, DataFrame]:
+        """All that a front end needs for one refresh, each table in the order it is shown in."""
+        previews = queries.previews(self.gold, self.ticks, filters)
+        tables = {
+            "options": queries.filter_options(self.gold["daily"], self.gold.get("price_daily")),
+            "panels": self.panels(filters).orderBy("panel", "ts", "label", "quote_symbol"),
+            "previews": previews.orderBy("table_name", F.desc("position")),
+        }
+        if self.ticks is not None:
+            recent = queries.recent(self.ticks, filters.exchanges)
+            tables["ticks"] = recent.orderBy("event_ts", "exchange")
+        return tables

@@ -1,105 +1,48 @@
-"""Silver to gold: the full rebuild of the five rollups, and incremental updates."""
+"""Silver to gold: the full rebuild of the five rollups."""
 
-from collections.abc import Sequence
-from contextlib import ExitStack
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tapelake.functions.times import day_of, hour_of
-from tapelake.jobs.silver import Refresh
-from tapelake.lake import Lake
-from tapelake.operators import rollups
-from tapelake.operators.frames import stacked
-from tapelake.session import cached, run_together
+from tapelake.execution import run_together
+from tapelake.lake import Lake, Refresh
+from tapelake.operators.rollups import PRICE_TABLES, TRADE_TABLES, gold_tables
 from tapelake.sources.exports import new_run_id
-from tapelake.sources.tables import Batch, Table
-
-TRADE_TABLES = ("hourly", "daily", "country_daily")
-PRICE_TABLES = ("price_hourly", "price_daily")
 
 
 def refresh(lake: Lake, trades: DataFrame, ticks: DataFrame | None, users: DataFrame) -> Refresh:
-    """Rebuild the gold tables and export each under one run id; without ticks, only the trades'.
-
-    Days are merged from hours instead of scanning again. Nothing is published until every table
-    is written, so a failed run leaves the earlier tables as they were.
-    """
+    """Rebuild the gold tables and export each under one run id; without ticks, only the trades'."""
     run_id = new_run_id()
-    with ExitStack() as caches:
-        hours = caches.enter_context(cached(rollups.trade_totals(trades, hour_of("event_ts"))))
-        totals = {
-            "hourly": hours,
-            "daily": rollups.merge_trade_totals(hours, day_of("hour_ts")),
-            "country_daily": rollups.country_totals(trades, users),
-        }
-        if ticks is not None:
-            prices = caches.enter_context(cached(rollups.price_totals(ticks, hour_of("event_ts"))))
-            totals["price_hourly"] = prices
-            totals["price_daily"] = rollups.merge_price_totals(prices, day_of("hour_ts"))
-        tables = {name: lake.gold(name) for name in totals}
-        drafting = [partial(tables[name].draft, rollups.figures(totals[name])) for name in tables]
-        drafts = dict(zip(tables, run_together(lake.spark, *drafting)))
-
-    outputs = {name: table.publish(drafts[name]) for name, table in tables.items()}
-    exporting = [partial(lake.exports.write, name, run_id, tables[name].read()) for name in tables]
-    exported = zip(tables, run_together(lake.spark, *exporting))
-    return Refresh(run_id, outputs | {f"{name}_export": written for name, written in exported})
+    return publish(lake, run_id, gold_tables(trades, ticks, users))
 
 
 def refresh_from_silver(lake: Lake, users: DataFrame) -> Refresh:
     """Rebuild gold from the lake's own silver tables, of which the ticks may be missing."""
-    ticks = lake.silver("ticks")
-    return refresh(lake, lake.silver("trades").read(), ticks.read() if ticks.exists() else None, users)
+    trades, ticks = lake.silver("trades"), lake.silver("ticks")
+    return refresh(lake, trades.read(), ticks.read() if ticks.exists() else None, users)
 
 
-def stored_tables(lake: Lake) -> dict[str, DataFrame]:
-    """The gold tables that have been published, by name."""
-    tables = {name: lake.gold(name) for name in (*TRADE_TABLES, *PRICE_TABLES)}
-    return {name: table.read() for name, table in tables.items() if table.exists()}
-
+def publish(lake: Lake, run_id: str, rollups: Mapping[str, DataFrame]) -> Refresh:
+    """Replace the named gold tables and export them, each file in order of its period and keys.
 
-class RunningRollup:
-    """A stored trade rollup that increments are added to, each exactly once.
-
-    It keeps totals instead of means, so late trades can be added without a look at earlier ones.
-    The first of ``keys`` is the period; only the months that an increment touches are rewritten.
+    Nothing is published until every table is written, so a failed run leaves the earlier tables
+    as they were.
     """
-
-    def __init__(self, lake: Lake, name: str, keys: Sequence[str]) -> None:
-        by_month = {"month": f"trunc(cast({keys[0]} AS date), 'month')"}
-        self._table = Table(lake.spark, lake.path(f"gold/{name}"), by_month)
-        self._keys = keys
-
-    def add(self, totals: DataFrame, increment: Batch) -> None:
-        """Add the trade totals of ``increment``, unless it has been added before."""
-        if self._table.has_applied(increment):
-            return
-        numbered = totals.withColumn("last_increment", F.lit(increment.number))
-        if not self._table.exists():
-            self._table.replace(numbered, batch=increment)
-            return
-        with cached(numbered):
-            touched = self._table.partitions_of(numbered)
-            merged = (
-                stacked([self._table.read(touched), numbered])
-                .groupBy(*self._keys)
-                .agg(*rollups.trade_total_sums(), F.max("last_increment").alias("last_increment"))
-            )
-            self._table.replace(merged, touched, increment)
-
-    def read(self) -> DataFrame:
-        """The figures, each with the ``last_increment`` that changed it."""
-        return rollups.figures(self._table.read().drop("month"))
+    tables = {name: lake.gold(name) for name in rollups}
+    writes = {name: partial(tables[name].draft, _in_order(rollups[name])) for name in tables}
+    drafts = run_together(lake.spark, writes)
+    outputs = {name: table.publish(drafts[name]) for name, table in tables.items()}
+    exported = lake.exports.write(run_id, {name: table.read() for name, table in tables.items()})
+    return Refresh(run_id, outputs | {f"{name}_export": exported[name] for name in exported})
 
 
-def running_hourly(lake: Lake) -> RunningRollup:
-    """The hourly trade rollup that ``add_trades`` keeps up to date."""
-    return RunningRollup(lake, "running_hourly", ["hour_ts"])
+def stored_tables(lake: Lake) -> dict[str, DataFrame]:
+    """The gold tables that have been published, by name."""
+    tables = {name: lake.gold(name) for name in (*TRADE_TABLES, *PRICE_TABLES)}
+    return {name: table.read() for name, table in tables.items() if table.exists()}
 
 
-def add_trades(lake: Lake, arrivals: DataFrame, increment: int) -> None:
-    """Add newly arrived trades to the running hourly rollup. Increments come in rising order."""
-    totals = rollups.trade_totals(arrivals, hour_of("event_ts"))
-    running_hourly(lake).add(totals, Batch("increments", increment))
+def _in_order(rollup: DataFrame) -> DataFrame:
+    keys = rollup.columns[: rollup.columns.index("avg_price")]
+    return rollup.sortWithinPartitions(*keys)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tapelake.lake import Lake
 from tapelake.operators import polls as poll_operators
+from tapelake.schemas import ASSET_SYMBOL
 from tapelake.sources.exports import new_run_id
 from tapelake.sources.landing import read_bundles, write_bundle
 from tapelake.sources.tables import Written
@@ -38,20 +39,25 @@ class Validation:
 
 
 def deliver_envelopes(
-    polls: DataFrame, landing_dir: str, exchanges: Iterable[str] | None = None
+    polls: DataFrame,
+    landing_dir: str,
+    exchanges: Iterable[str] | None = None,
+    asset_symbol: str = ASSET_SYMBOL,
 ) -> Delivery:
     """Write an envelope for every poll, failed fetches too, as a new bundle in ``landing_dir``."""
     if exchanges is not None:
         polls = polls.where(F.col("exchange").isin(poll_operators.known_exchanges(exchanges)))
     seen = Observation()
-    envelopes = poll_operators.envelopes(polls.observe(seen, *poll_operators.fetch_counts()))
+    counted = polls.observe(seen, *poll_operators.fetch_counts())
+    envelopes = poll_operators.envelopes(counted, asset_symbol)
     path = write_bundle(envelopes, landing_dir, f"polls__{new_run_id()}")
     return Delivery(path, **seen.get)
 
 
 def delivered_envelopes(spark: SparkSession, path: str) -> DataFrame:
     """The envelopes in the bundles below ``path``, each beside the fields that it holds."""
-    opened = read_bundles(spark, path).withColumn("inner", F.from_json("envelope", _ENVELOPE_FIELDS))
+    inner = F.from_json("envelope", _ENVELOPE_FIELDS)
+    opened = read_bundles(spark, path).withColumn("inner", inner)
     fields = ("inner.exchange", "inner.url", "inner.event_ts", "inner.parsed.*")
     return opened.select("poll_id", "file_name", *fields, "envelope")
 

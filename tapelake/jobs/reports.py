@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from tapelake.lake import TICK_EXPORT, Lake
+from tapelake.lake import Lake
 from tapelake.models.fitting import holdout_errors
 from tapelake.operators.export_runs import retention_plan
 from tapelake.operators.sketches import daily_user_sketches
@@ -12,11 +12,11 @@ from tapelake.operators.sketches import daily_user_sketches
 log = logging.getLogger(__name__)
 
 
-def publish_expiry_list(lake: Lake, exports: DataFrame, keep: int = 3) -> DataFrame:
-    """Publish and return which export folders can be expired. Nothing is deleted."""
-    table = lake.audit("export_retention")
-    table.replace(retention_plan(exports, TICK_EXPORT, keep))
-    return table.read()
+def publish_expiry_list(lake: Lake, folders: DataFrame, table: str, keep: int) -> DataFrame:
+    """Publish and return which export ``folders`` of ``table`` can expire. Nothing is deleted."""
+    expiry_list = lake.audit(f"{table}_retention")
+    expiry_list.replace(retention_plan(folders, table, keep))
+    return expiry_list.read()
 
 
 def publish_user_sketches(lake: Lake, trades: DataFrame) -> DataFrame:

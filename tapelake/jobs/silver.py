@@ -1,27 +1,22 @@
 """Bronze to silver: full rebuilds, backfills, keyed merges and the quarantine."""
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapelake.execution import cached, run_together
 from tapelake.functions.times import DateRange, day_of
-from tapelake.lake import TICK_EXPORT, Lake
+from tapelake.lake import TICK_EXPORT, Lake, Refresh
 from tapelake.operators import cleaning
-from tapelake.operators.cleaning import TICK_FIELDS, TRADE_FIELDS
 from tapelake.operators.frames import labelled, stacked
+from tapelake.operators.records import parse_records
 from tapelake.operators.trade_quality import current_versions
-from tapelake.session import cached, run_together
+from tapelake.schemas import TICK_FIELDS, TRADE_FIELDS
 from tapelake.sources.exports import new_run_id
-from tapelake.sources.tables import Written
-
-
-@dataclass(frozen=True)
-class Refresh:
-    """The id of a run, and what it wrote by name."""
-
-    run_id: str
-    outputs: dict[str, Written]
+from tapelake.sources.tables import Written, event_dates
 
 
 def refresh(lake: Lake) -> Refresh:
@@ -30,35 +25,35 @@ def refresh(lake: Lake) -> Refresh:
     Bronze is parsed once for both tables, and neither is published until both are written.
     """
     run_id, trades, ticks = new_run_id(), lake.silver("trades"), lake.silver("ticks")
-    with cached(_records(lake.bronze.read(), (*TRADE_FIELDS, *TICK_FIELDS))) as records:
-        new_trades, new_ticks = run_together(
-            lake.spark,
-            lambda: trades.draft(cleaning.clean_trades(records)),
-            lambda: ticks.draft(cleaning.clean_ticks(records)),
-        )
-    outputs = {"silver_trades": trades.publish(new_trades), "silver_ticks": ticks.publish(new_ticks)}
-    outputs["tick_export"] = lake.exports.write(TICK_EXPORT, run_id, ticks.read())
+    with cached(_records(lake, (*TRADE_FIELDS, *TICK_FIELDS))) as records:
+        writes = {
+            "trades": partial(trades.draft, cleaning.clean_trades(records)),
+            "ticks": partial(ticks.draft, cleaning.clean_ticks(records)),
+        }
+        drafts = run_together(lake.spark, writes)
+    outputs = {
+        "silver_trades": trades.publish(drafts["trades"]),
+        "silver_ticks": ticks.publish(drafts["ticks"]),
+        "tick_export": lake.exports.write(run_id, {TICK_EXPORT: ticks.read()})[TICK_EXPORT],
+    }
     return Refresh(run_id, outputs)
 
 
 def refresh_trades(lake: Lake) -> Written:
     """Rebuild only the trade table."""
-    with cached(_records(lake.bronze.read(), TRADE_FIELDS)) as records:
+    with cached(_records(lake, TRADE_FIELDS)) as records:
         return lake.silver("trades").replace(cleaning.clean_trades(records))
 
 
 def refresh_ticks(lake: Lake) -> Written:
     """Rebuild only the tick table."""
-    records = _records(lake.bronze.read(), TICK_FIELDS)
-    return lake.silver("ticks").replace(cleaning.clean_ticks(records))
+    return lake.silver("ticks").replace(cleaning.clean_ticks(_records(lake, TICK_FIELDS)))
 
 
 def backfill_ticks(lake: Lake, dates: DateRange) -> Written:
     """Rebuild the ticks of ``dates`` from the bronze folders of those dates, and no others."""
-    days = dates.days()
-    ticks = cleaning.clean_ticks(_records(lake.bronze.read(days), TICK_FIELDS))
-    partitions = {f"event_date={day}" for day in days}
-    return lake.silver("ticks").replace(ticks.where(dates.covers("event_ts")), partitions)
+    ticks = cleaning.clean_ticks(_records(lake, TICK_FIELDS, dates.days()))
+    return lake.silver("ticks").replace(ticks.where(dates.covers("event_ts")), event_dates(dates))
 
 
 def merge_trades(lake: Lake, arrivals: DataFrame) -> Written:
@@ -77,7 +72,8 @@ def merge_trades(lake: Lake, arrivals: DataFrame) -> Written:
 
 def quarantine(lake: Lake) -> Written:
     """Publish the bronze files that reach neither silver table, with content and reason."""
-    return lake.audit("quarantine").replace(cleaning.rejected_files(lake.bronze.read()))
+    records = parse_records(lake.bronze.read(), cleaning.DECIDING_FIELDS, lake.member_names)
+    return lake.audit("quarantine").replace(cleaning.rejected_files(records))
 
 
 def describe_outputs(lake: Lake) -> DataFrame:
@@ -99,5 +95,6 @@ def describe_outputs(lake: Lake) -> DataFrame:
     )
 
 
-def _records(files: DataFrame, fields: tuple[str, ...]) -> DataFrame:
-    return cleaning.parse_records(files.select("modified_at", "content"), fields).drop("content")
+def _records(lake: Lake, fields: Sequence[str], days: Sequence[date] | None = None) -> DataFrame:
+    files = lake.bronze.read(days).select("modified_at", "content")
+    return parse_records(files, fields, lake.member_names).drop("content")

@@ -1,10 +1,12 @@
 """The stored user dimension."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
+from tapelake.execution import run_together
 from tapelake.lake import Lake
 from tapelake.operators import users as rules
-from tapelake.session import run_together
 from tapelake.sources.tables import Table, Written
 
 # Part of the stored layout: an upsert rewrites only the buckets of the users that it names.
@@ -26,19 +28,18 @@ class UserDimension:
 
     def read(self) -> DataFrame:
         """The users as of now."""
-        return self._table.read().select(*rules.DIMENSION_COLUMNS)
+        return self._table.read()
 
     def upsert(self, updates: DataFrame) -> dict[str, Written]:
         """Apply all valid ``updates`` or none, and set aside those without a user or a country.
 
         Offering the same updates again changes neither table.
         """
-        users, rejected = run_together(
-            self._table.spark,
-            lambda: self._apply(updates.where(rules.is_valid_update())),
-            lambda: self._reject(updates.where(~rules.is_valid_update())),
-        )
-        return {"users": users, "rejected": rejected}
+        writes = {
+            "users": partial(self._apply, updates.where(rules.is_valid_update())),
+            "rejected": partial(self._reject, updates.where(~rules.is_valid_update())),
+        }
+        return run_together(self._table.spark, writes)
 
     def _apply(self, updates: DataFrame) -> Written:
         touched = self._table.partitions_of(updates)

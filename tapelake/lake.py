@@ -1,5 +1,6 @@
 """The layout of a lake: where each zone and table lies below one root folder."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,18 +8,31 @@ from pyspark.sql import DataFrame, SparkSession
 from tapelake.session import scratch_folder
 from tapelake.sources.bronze import Bronze
 from tapelake.sources.exports import Exports
-from tapelake.sources.tables import BY_EVENT_DATE, Table
+from tapelake.sources.tables import BY_EVENT_DATE, Table, Written
 
 TICK_EXPORT = "price_ticks"
 
 
+@dataclass(frozen=True)
+class Refresh:
+    """The id of a run that refreshed a layer of the lake, and what it wrote by name."""
+
+    run_id: str
+    outputs: dict[str, Written]
+
+
 @dataclass(frozen=True)
 class Lake:
-    """A lake below ``root``, optionally on top of the files of an earlier bronze zone."""
+    """A lake below ``root``.
+
+    To take over from another system, ``inherited_bronze`` holds the files of its bronze zone, and
+    ``member_names`` the record members that its producers name differently.
+    """
 
     spark: SparkSession
     root: str
     inherited_bronze: DataFrame | None = None
+    member_names: Mapping[str, str] | None = None
 
     @classmethod
     def scratch(cls, spark: SparkSession, inherited_bronze: DataFrame | None = None) -> "Lake":

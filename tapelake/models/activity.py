@@ -5,8 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapelake.execution import checkpointed
 from tapelake.functions.times import HOUR, hour_of, interval, periods_between, utc
-from tapelake.session import checkpointed
 
 WEEK_HOURS = 168
 
@@ -19,7 +19,8 @@ _PRIOR_DAYS = 1
 def _calendar(trades: DataFrame, split: date) -> DataFrame:
     """Every hour from the first trading day to a week after ``split``, empty hours included."""
     end = utc(split) + interval(WEEK_HOURS * HOUR)
-    counts = trades.where(F.col("event_ts") < end).groupBy(hour_of("event_ts")).count()
+    in_reach = trades.where(F.col("event_ts") < end)
+    counts = checkpointed(in_reach.groupBy(hour_of("event_ts")).count())
     first_day = counts.where(F.col("hour_ts") < utc(split)).agg(
         F.min("hour_ts").cast("date").cast("timestamp_ntz").alias("start")
     )
@@ -55,7 +56,9 @@ def next_week(trades: DataFrame, split: date) -> DataFrame:
             (F.sum(weight * count) / F.sum(weight)).alias("usual_count"),
         )
     )
-    weekdays = past.groupBy("weekday").agg(F.avg(count).alias("mean"), (F.count("*") / 24).alias("days"))
+    weekdays = past.groupBy("weekday").agg(
+        F.avg(count).alias("mean"), (F.count("*") / 24).alias("days")
+    )
     relative = F.try_divide("mean", past.agg(F.avg(count)).scalar())
     factor = (F.col("days") * relative + _PRIOR_DAYS) / (F.col("days") + _PRIOR_DAYS)
     factors = weekdays.select("weekday", factor.alias("factor"))

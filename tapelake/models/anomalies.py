@@ -1,13 +1,15 @@
 """Scores that rank trades for review by how unusual their size, timing and price are."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tapelake.execution import lookup_table
 from tapelake.functions.numbers import is_positive
 from tapelake.functions.times import hour_of
-from tapelake.models.market_level import market_levels, with_minute
+from tapelake.models.market_level import with_market
 from tapelake.operators.frames import join_with_nulls
-from tapelake.session import checkpointed
 
 # The score of a size or price that cannot be right: zero, negative or not finite.
 IMPOSSIBLE = 10.0
@@ -17,47 +19,17 @@ _PRIOR_TRADES = 5
 # A normal distribution's standard deviation over the geometric mean of its absolute values.
 _DEVIATIONS_PER_USUAL_MISS = 1.887
 _LEAST_SIZE_DEVIATION = 0.1
-_LEAST_PRICE_DEVIATION = 1e-4
-
-
-def _habits(trades: DataFrame, mean_size: float, size_variance: float, total: int) -> DataFrame:
-    """Per user and hour: the user's usual log size and its deviation, and how busy the hour was.
+_LEAST_MISS = 5e-5
 
-    A user is expected to make their overall share of each hour's trades, so a burst of the whole
-    market is no one's anomaly. The timing score is the Poisson deviance residual above that.
-    """
-    offset, count, expected = F.col("size") - mean_size, F.col("count"), F.col("expected")
-    user = Window.partitionBy("user_id")
-    evidence = F.sum("sized").over(user) + _PRIOR_TRADES
-    shift = F.coalesce(F.sum("offsets").over(user), F.lit(0.0)) / evidence
-    squares = F.coalesce(F.sum("squares").over(user), F.lit(0.0)) + _PRIOR_TRADES * size_variance
-    variance = F.greatest(squares / evidence - shift * shift, F.lit(_LEAST_SIZE_DEVIATION**2))
-    deviance = F.greatest(2 * (count * F.log(count / expected) - count + expected), F.lit(0.0))
-    market = trades.groupBy("hour_ts").agg((F.count("*") / total).alias("hour_share"))
-    return (
-        trades.groupBy("user_id", "hour_ts")
-        .agg(
-            F.count("*").alias("count"),
-            F.count("size").alias("sized"),
-            F.sum(offset).alias("offsets"),
-            F.sum(offset * offset).alias("squares"),
-        )
-        .join(market, "hour_ts")
-        .withColumns(
-            {
-                "usual_size": mean_size + shift,
-                "size_deviation": F.sqrt(variance),
-                "expected": F.sum(count).over(user) * F.col("hour_share"),
-            }
-        )
-        .withColumn("timing_score", F.when(count > expected, F.sqrt(deviance)).otherwise(0.0))
-        .select("user_id", "hour_ts", "usual_size", "size_deviation", "timing_score")
-    )
 
+@dataclass(frozen=True)
+class _Norms:
+    """What is usual over all trades. Sizes and price misses are logarithms."""
 
-def _score(name: str, deviations: Column) -> Column:
-    """How far off a value is. A missing value, or one with nothing to compare to, scores 0."""
-    return F.when(~is_positive(name), IMPOSSIBLE).otherwise(F.coalesce(deviations, F.lit(0.0)))
+    trade_count: int
+    mean_size: float
+    size_variance: float
+    usual_miss: float
 
 
 def score_trades(trades: DataFrame, ticks: DataFrame) -> DataFrame:
@@ -67,41 +39,98 @@ def score_trades(trades: DataFrame, ticks: DataFrame) -> DataFrame:
     the timing against the user's share of that hour's trading, and the price against the market.
     Price errors have heavy tails, so that score grows only logarithmically once it is large.
     """
-    market_price = F.col("level") * F.exp("drift")
-    timed = trades.select("*", hour_of("event_ts")).withColumn(
-        "size", F.when(is_positive("notional"), F.log("notional"))
-    )
+    size = F.when(is_positive("notional"), F.log("notional"))
+    sized = trades.select("*", hour_of("event_ts"), size.alias("size"))
+    miss = F.when(is_positive("price"), F.abs(F.log("price") - F.log("market_price")))
     placed = (
-        with_minute(timed)
-        .join(checkpointed(market_levels(trades, ticks)), "minute_ts")
-        .withColumn("miss", F.when(is_positive("price"), F.abs(F.log(F.col("price") / market_price))))
+        with_market(sized, ticks)
+        .withColumn("market_price", F.col("level") * F.exp("drift"))
+        .withColumn("miss", miss)
     )
-    overall = (F.avg("size"), F.var_pop("size"), F.exp(F.avg(F.log(F.col("miss") + 1e-6))))
-    mean_size, size_variance, usual_miss, total = placed.agg(
-        *(F.coalesce(F.round(figure, 9), F.lit(0.0)) for figure in overall), F.count("*")
-    ).first()
-
-    price_deviation = max(_DEVIATIONS_PER_USUAL_MISS * usual_miss, _LEAST_PRICE_DEVIATION)
-    scores = {
-        "size": _score("notional", F.abs(F.col("size") - F.col("usual_size")) / F.col("size_deviation")),
-        "timing": F.col("timing_score"),
-        "price": _score("price", F.asinh(F.col("miss") / price_deviation)),
-    }
-    habits = _habits(timed, mean_size, size_variance, total)
-    scored = join_with_nulls(placed, habits, ["user_id", "hour_ts"]).select(
+    hours = lookup_table(placed.groupBy("hour_ts").agg(*_size_sums(), *_miss_sums()))
+    norms = _norms(hours)
+
+    size_distance = F.abs(F.col("size") - F.col("usual_size")) / F.col("size_deviation")
+    price_distance = F.asinh(F.col("miss") / (_DEVIATIONS_PER_USUAL_MISS * norms.usual_miss))
+    scored = join_with_nulls(placed, _habits(sized, hours, norms), ["user_id", "hour_ts"]).select(
         "transaction_id",
         "user_id",
         "event_ts",
         "price",
         "notional",
-        market_price.alias("market_price"),
-        *(F.round(score, 6).alias(f"{name}_score") for name, score in scores.items()),
+        "market_price",
+        _score("notional", size_distance).alias("size_score"),
+        "timing_score",
+        _score("price", price_distance).alias("price_score"),
+    )
+    return _with_verdict(scored)
+
+
+def _size_sums() -> list[Column]:
+    return [
+        F.count("*").alias("count"),
+        F.count("size").alias("size_count"),
+        F.coalesce(F.sum("size"), F.lit(0.0)).alias("size_sum"),
+        F.coalesce(F.sum(F.col("size") * F.col("size")), F.lit(0.0)).alias("size_squares"),
+    ]
+
+
+def _miss_sums() -> list[Column]:
+    log_miss = F.log(F.col("miss") + _LEAST_MISS)
+    return [F.count(log_miss).alias("miss_count"), F.sum(log_miss).alias("log_miss_sum")]
+
+
+def _norms(hours: DataFrame) -> _Norms:
+    mean_size = F.try_divide(F.sum("size_sum"), F.sum("size_count"))
+    size_variance = F.try_divide(F.sum("size_squares"), F.sum("size_count")) - mean_size**2
+    usual_miss = F.exp(F.try_divide(F.sum("log_miss_sum"), F.sum("miss_count")))
+    figures = [F.coalesce(figure, F.lit(1.0)) for figure in (mean_size, size_variance, usual_miss)]
+    return _Norms(*hours.agg(F.sum("count"), *figures).first())
+
+
+def _habits(trades: DataFrame, hours: DataFrame, norms: _Norms) -> DataFrame:
+    """Per user and hour: the user's usual log size and its deviation, and the timing score.
+
+    A user is expected to make their overall share of each hour's trades, so a burst of the whole
+    market is no one's anomaly. The timing score is the Poisson deviance residual of the trades
+    after the hour's first one above that expectation.
+    """
+    user = Window.partitionBy("user_id")
+    evidence = F.sum("size_count").over(user) + _PRIOR_TRADES
+    prior_square = norms.size_variance + norms.mean_size**2
+    usual_size = (F.sum("size_sum").over(user) + _PRIOR_TRADES * norms.mean_size) / evidence
+    mean_square = (F.sum("size_squares").over(user) + _PRIOR_TRADES * prior_square) / evidence
+    variance = F.greatest(mean_square - usual_size**2, F.lit(_LEAST_SIZE_DEVIATION**2))
+
+    further, expected = F.col("count") - 1, F.col("expected")
+    deviance = F.greatest(2 * (further * F.log(further / expected) - further + expected), F.lit(0))
+    shares = hours.select("hour_ts", (F.col("count") / norms.trade_count).alias("hour_share"))
+    return (
+        trades.groupBy("user_id", "hour_ts")
+        .agg(*_size_sums())
+        .join(shares, "hour_ts")
+        .withColumn("expected", F.sum("count").over(user) * F.col("hour_share"))
+        .select(
+            "user_id",
+            "hour_ts",
+            usual_size.alias("usual_size"),
+            F.sqrt(variance).alias("size_deviation"),
+            F.when(further > expected, F.sqrt(deviance)).otherwise(0.0).alias("timing_score"),
+        )
     )
-    parts = {name: F.col(f"{name}_score") for name in scores}
-    ranked = [F.struct(part.alias("score"), F.lit(name).alias("name")) for name, part in parts.items()]
+
+
+def _score(name: str, distance: Column) -> Column:
+    """How far off a value is. A missing value, or one with nothing to compare to, scores 0."""
+    return F.when(~is_positive(name), IMPOSSIBLE).otherwise(F.coalesce(distance, F.lit(0.0)))
+
+
+def _with_verdict(scored: DataFrame) -> DataFrame:
+    scores = {reason: F.col(f"{reason}_score") for reason in ("size", "timing", "price")}
+    named = [F.struct(scores[name].alias("score"), F.lit(name).alias("name")) for name in scores]
     return scored.withColumns(
         {
-            "anomaly_score": F.sqrt(sum(part * part for part in parts.values())),
-            "main_reason": F.greatest(*ranked)["name"],
+            "anomaly_score": F.sqrt(sum(score * score for score in scores.values())),
+            "main_reason": F.greatest(*named)["name"],
         }
     )

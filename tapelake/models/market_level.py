@@ -2,9 +2,10 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tapelake.execution import lookup_table
 from tapelake.functions.tickers import FORMATS
 from tapelake.functions.times import DAY, MINUTE, interval, period_start
 from tapelake.models.fitting import small_log_ratio
@@ -13,36 +14,34 @@ from tapelake.operators.quantiles import lower_medians
 from tapelake.operators.timeline import asof_join
 
 _DOLLAR_QUOTES = sorted({form.quote_symbol for form in FORMATS.values()})
-_LEVEL_PERIOD = 30 * MINUTE
+_LEVEL_MINUTES = 9
 _LARGEST_DRIFT = 0.02
 
 
-def with_minute(trades: DataFrame) -> DataFrame:
-    """The trades with the ``minute_ts`` on which they join ``market_levels``."""
-    return trades.withColumn("minute_ts", period_start("event_ts", MINUTE))
+def with_market(trades: DataFrame, ticks: DataFrame, max_age: timedelta = 2 * DAY) -> DataFrame:
+    """Add the market's ``level`` and ``drift``, from the ticks before each trade's minute only.
 
-
-def market_levels(trades: DataFrame, ticks: DataFrame, max_age: timedelta = 2 * DAY) -> DataFrame:
-    """``level`` and ``drift`` for each minute with trades, from ticks before that minute only.
-
-    The level is the median minute price of the last finished half hour that had ticks, null if
-    that is more than ``max_age`` ago. The drift is the log change from there to the latest minute
-    price, or 0 if that change is too large to trust.
+    The level is the median of the day's last few minute prices, null if the newest of them is more
+    than ``max_age`` old. The drift is the log change from there to that newest price, or 0 if the
+    change is too large to trust.
     """
-    minute = F.col("minute_ts")
-    quoted = in_periods(ticks.where(F.col("quote_symbol").isin(_DOLLAR_QUOTES)), MINUTE, "minute_ts")
-    prices = lower_medians(quoted, ["minute_ts"], "last_price")
-    latest = prices.select((minute + interval(MINUTE)).alias("minute_ts"), "median")
-    finished_at = period_start(minute, _LEVEL_PERIOD) + interval(_LEVEL_PERIOD)
-    settled = prices.select(finished_at.alias("minute_ts"), "median").groupBy("minute_ts")
-
-    minutes = with_minute(trades).select("minute_ts").distinct()
-    minutes = asof_join(minutes, latest, "minute_ts", max_age, "latest")
-    levels = settled.agg(F.median("median").alias("median"))
-    minutes = asof_join(minutes, levels, "minute_ts", max_age, "settled")
-    drift = small_log_ratio(F.col("latest.median"), F.col("settled.median"), _LARGEST_DRIFT)
-    return minutes.select(
-        "minute_ts",
-        F.col("settled.median").alias("level"),
+    timed = trades.withColumn("minute_ts", period_start("event_ts", MINUTE))
+    minutes = timed.select("minute_ts").distinct()
+    known = asof_join(minutes, _levels(ticks), "minute_ts", max_age, "market")
+    market = lookup_table(known.select("minute_ts", "market.level", "market.drift"))
+    return timed.join(market, "minute_ts").drop("minute_ts")
+
+
+def _levels(ticks: DataFrame) -> DataFrame:
+    minute, recent = F.col("minute_ts"), F.col("recent")
+    quoted = ticks.where(F.col("quote_symbol").isin(_DOLLAR_QUOTES))
+    prices = lower_medians(in_periods(quoted, MINUTE, "minute_ts"), ["minute_ts"], "last_price")
+    in_day = Window.partitionBy(minute.cast("date")).orderBy(minute)
+    last_few = F.collect_list("median").over(in_day.rowsBetween(1 - _LEVEL_MINUTES, 0))
+    level = F.get(recent, F.shiftright(F.size(recent) - 1, 1))
+    drift = small_log_ratio(F.col("median"), level, _LARGEST_DRIFT)
+    return prices.withColumn("recent", F.sort_array(last_few)).select(
+        (minute + interval(MINUTE)).alias("minute_ts"),
+        level.alias("level"),
         F.coalesce(drift, F.lit(0.0)).alias("drift"),
     )

@@ -9,9 +9,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapelake.execution import checkpointed
 from tapelake.functions.numbers import is_positive
 from tapelake.operators.traders import with_user
-from tapelake.session import checkpointed
 
 FEATURES = ("tx_count", "active_days", "avg_notional")
 

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from tapelake.functions.numbers import is_positive
 from tapelake.functions.times import utc
 from tapelake.models.fitting import ridge_weights, small_log_ratio
-from tapelake.models.market_level import market_levels, with_minute
-from tapelake.session import checkpointed
+from tapelake.models.market_level import with_market
 
 # Trades further from the market than this are mistyped or stale, and teach nothing.
 _LARGEST_PREMIUM = 0.05
@@ -26,7 +25,7 @@ class TradePriceModel:
 
     @classmethod
     def fit(cls, trades: DataFrame) -> "TradePriceModel":
-        """Learn from trades that have been joined with their ``market_levels``."""
+        """Learn from trades that carry the market's ``level`` and ``drift``."""
         premium = small_log_ratio(F.col("price"), F.col("level"), _LARGEST_PREMIUM)
         usable = F.when(premium.isNotNull(), 1.0)
         fitted = ridge_weights(premium, usable * F.col("drift"), usable, penalty=1e-5)
@@ -41,8 +40,7 @@ class TradePriceModel:
 
 def held_out_estimates(trades: DataFrame, ticks: DataFrame, split: date) -> DataFrame:
     """Learn from the trades before ``split`` and estimate the price of each later one."""
-    sound = trades.where(is_positive("price"))
-    placed = with_minute(sound).join(checkpointed(market_levels(sound, ticks)), "minute_ts")
+    placed = with_market(trades.where(is_positive("price")), ticks)
     is_past = F.col("event_ts") < utc(split)
     model = TradePriceModel.fit(placed.where(is_past))
     return placed.where(~is_past & F.lit(model.mean_price is not None)).select(

@@ -1,92 +1,31 @@
-"""Bronze to silver: typing raw JSON records, and the rules that trades and ticks must meet."""
+"""Bronze to silver: the rules that trades and ticks must meet, and the fill of missing prices."""
 
-from collections.abc import Callable, Iterable
-from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapelake.functions.json_values import json_integer, json_number, json_object, text_at
-from tapelake.functions.numbers import numeric_text
-from tapelake.functions.times import DAY, EPOCH, period_start, strict_time, utc
-from tapelake.operators.frames import with_computed
-from tapelake.operators.polls import READING, with_reading
-from tapelake.schemas import TICK_SCHEMA_VERSION
-from tapelake.session import checkpointed
+from tapelake.execution import checkpointed
+from tapelake.functions.times import DAY, EPOCH, period_start, utc
+from tapelake.operators.records import parse_records
+from tapelake.schemas import TICK_FIELDS, TICK_SCHEMA_VERSION, TRADE_FIELDS
 
-TRADE_FIELDS = (
+# The fields that decide whether a record is a trade, a tick or neither.
+DECIDING_FIELDS = (
     "transaction_id",
-    "user_id",
-    "asset_symbol",
-    "price",
-    "volume",
-    "notional",
     "event_ts",
     "schema_version",
+    "exchange",
+    "last_price",
+    "parse_error",
 )
-TICK_FIELDS = ("asset_symbol", "exchange", "url", "event_ts", *READING, "schema_version")
 
 
-@dataclass(frozen=True)
-class _Field:
-    """The top-level member that a field comes from, how it is parsed, and how it is typed."""
-
-    member: str
-    parsed_as: str = "string"
-    convert: Callable[[Column], Column] = lambda value: value
-
-
-_FIELDS = {
-    "transaction_id": _Field("transaction_id"),
-    "user_id": _Field("user_id", "variant", json_integer),
-    "asset_symbol": _Field("asset_symbol"),
-    "price": _Field("price", "variant", json_number),
-    "volume": _Field("volume", "variant", json_number),
-    "notional": _Field("notional", "variant", json_number),
-    "event_ts": _Field("event_ts", "string", strict_time),
-    "schema_version": _Field("schema_version"),
-    "exchange": _Field("exchange"),
-    "url": _Field("url"),
-    "last_price": _Field("parsed", "variant", lambda v: numeric_text(text_at(v, "$.last_price"))),
-    "quote_symbol": _Field("parsed", "variant", lambda v: text_at(v, "$.quote_symbol")),
-    "parse_error": _Field("parsed", "variant", lambda v: text_at(v, "$.parse_error")),
-    "response": _Field("response", "variant"),
-}
-
-
-def parse_records(files: DataFrame, fields: Iterable[str]) -> DataFrame:
-    """Add ``is_object`` and the named typed fields, from one parse of each file's ``content``.
-
-    The schema is declared, not inferred: that saves a scan, and a field that is missing or of the
-    wrong type is null instead of changing the table.
-    """
-    wanted = {name: _FIELDS[name] for name in fields}
-    members = {field.member: field.parsed_as for field in wanted.values()}
-    record = F.col("record")
-    typed = {name: field.convert(record[field.member]) for name, field in wanted.items()}
-    parsed = files.withColumn("record", json_object(F.col("content"), members))
-    return with_computed(parsed, is_object=record.isNotNull(), **typed).drop("record")
-
-
-def _is_envelope() -> Column:
+def is_envelope() -> Column:
+    """Whether a parsed record claims to be a tick envelope."""
     return F.col("schema_version").eqNullSafe(TICK_SCHEMA_VERSION)
 
 
-def _trade_fault() -> Column:
-    no_id, no_time = F.col("transaction_id").isNull(), F.col("event_ts").isNull()
-    return F.when(no_id, "no_id").when(no_time, "bad_time")
-
-
-def _tick_fault() -> Column:
-    return (
-        F.when(F.col("event_ts").isNull(), "bad_time")
-        .when(F.col("exchange").isNull(), "no_exchange")
-        .when(F.col("parse_error").isNotNull(), "parse_error")
-        .when(F.col("last_price").isNull(), "no_price")
-    )
-
-
 def is_trade() -> Column:
     """Whether a parsed record has the id and the time that a trade needs."""
     return _trade_fault().isNull()
@@ -94,7 +33,7 @@ def is_trade() -> Column:
 
 def is_tick() -> Column:
     """Whether a parsed record is an envelope with a time, an exchange, a price and no error."""
-    return _is_envelope() & _tick_fault().isNull()
+    return is_envelope() & _tick_fault().isNull()
 
 
 def clean_trades(records: DataFrame) -> DataFrame:
@@ -114,26 +53,28 @@ def clean_ticks(records: DataFrame) -> DataFrame:
     return records.where(is_tick()).select(*TICK_FIELDS, F.col("modified_at").alias("arrived_at"))
 
 
-def rejected_files(bronze: DataFrame) -> DataFrame:
-    """The files that are neither trade nor tick, with their kind and the first rule they break."""
-    fields = ("transaction_id", "event_ts", "schema_version", "exchange", "last_price", "parse_error")
-    other = ~F.col("is_object")
-    kind = F.when(other, "other").when(_is_envelope(), "tick").otherwise("trade")
-    reason = F.when(other, "not_object").when(_is_envelope(), _tick_fault()).otherwise(_trade_fault())
-    rejected = parse_records(bronze, fields).where(~is_trade() & ~is_tick())
-    return rejected.select("file_path", kind.alias("record_kind"), reason.alias("reason"), "content")
+def rejected_files(records: DataFrame) -> DataFrame:
+    """The parsed files that are neither trade nor tick, with the first rule that they break."""
+    is_other = ~F.col("is_object")
+    kind = F.when(is_other, "other").when(is_envelope(), "tick").otherwise("trade")
+    fault = F.when(is_envelope(), _tick_fault()).otherwise(_trade_fault())
+    return records.where(~is_trade() & ~is_tick()).select(
+        "file_path",
+        kind.alias("record_kind"),
+        F.when(is_other, "not_object").otherwise(fault).alias("reason"),
+        "content",
+    )
 
 
-def unfilled_totals(files: DataFrame, width: timedelta) -> DataFrame:
-    """Trade sums per ``period_ts`` before prices are filled; works on a stream too.
+def unfilled_totals(records: DataFrame, width: timedelta, *keys: str) -> DataFrame:
+    """Trade sums per ``period_ts`` and key before prices are filled; works on a stream too.
 
     Records that are no trades still shape the fill price, so they are summed under a null period.
     """
-    records = parse_records(files, ("transaction_id", "event_ts", "price", "volume", "notional"))
     period = F.when(is_trade(), period_start(F.coalesce("event_ts", utc(EPOCH)), width))
     return (
         records.withColumn("period_ts", period)
-        .groupBy("period_ts")
+        .groupBy("period_ts", *keys)
         .agg(
             F.sum("price").alias("observed_sum"),
             F.count("price").alias("observed_count"),
@@ -145,44 +86,44 @@ def unfilled_totals(files: DataFrame, width: timedelta) -> DataFrame:
 
 
 def fill_totals(totals: DataFrame) -> DataFrame:
-    """Add ``fill_price``, ``filled_count`` and the filled ``avg_price`` to ``unfilled_totals``.
+    """Add ``fill_price``, ``filled_count`` and the filled ``price_sum`` to ``unfilled_totals``.
 
     The fill is applied to the sums, so a new fill price restates every period without another
-    look at its trades.
+    look at its trades. If no record has a price at all, ``price_sum`` is null.
     """
     observed_sum, filled_count = F.col("observed_sum"), F.col("filled_count")
     fill_price = totals.agg(F.try_divide(F.sum(observed_sum), F.sum("observed_count"))).scalar()
     filled_sum = F.coalesce(observed_sum, F.lit(0.0)) + filled_count * F.col("fill_price")
-    price_sum = F.when(filled_count == 0, observed_sum).otherwise(filled_sum)
     return (
         totals.where(F.col("period_ts").isNotNull())
         .withColumn("fill_price", fill_price)
         .withColumn("filled_count", F.col("tx_count") - F.col("observed_count"))
-        .withColumn("avg_price", price_sum / F.col("tx_count"))
+        .withColumn("price_sum", F.when(filled_count == 0, observed_sum).otherwise(filled_sum))
     )
 
 
 def daily_fill_impact(bronze: DataFrame) -> DataFrame:
     """Each day's mean trade price without and with the filled prices."""
-    return fill_totals(checkpointed(unfilled_totals(bronze, DAY))).select(
+    totals = checkpointed(unfilled_totals(parse_records(bronze, TRADE_FIELDS), DAY))
+    return fill_totals(totals).select(
         F.col("period_ts").alias("day_ts"),
         "tx_count",
         "filled_count",
         "fill_price",
         F.try_divide("observed_sum", "observed_count").alias("avg_observed"),
-        F.col("avg_price").alias("avg_filled"),
+        (F.col("price_sum") / F.col("tx_count")).alias("avg_filled"),
     )
 
 
-def changed_readings(bronze: DataFrame) -> DataFrame:
-    """The envelopes whose stored reading is not what their raw response gives today."""
-    parts = ("price", "quote", "error")
-    stored = {column: f"stored_{part}" for column, part in zip(READING, parts)}
-    replayed = {column: f"replayed_{part}" for column, part in zip(READING, parts)}
-    records = parse_records(bronze, ("schema_version", "exchange", *READING, "response"))
-    kept = records.where(_is_envelope() & F.col("exchange").isNotNull()).withColumnsRenamed(stored)
-    both = with_reading(kept, F.col("response"), F.get_json_object("content", "$.response"))
-    changed = both.where(F.struct(*stored.values()) != F.struct(*READING))
-    return changed.withColumnsRenamed(replayed).select(
-        "file_path", "exchange", *stored.values(), *replayed.values()
+def _trade_fault() -> Column:
+    no_id, no_time = F.col("transaction_id").isNull(), F.col("event_ts").isNull()
+    return F.when(no_id, "no_id").when(no_time, "bad_time")
+
+
+def _tick_fault() -> Column:
+    return (
+        F.when(F.col("event_ts").isNull(), "bad_time")
+        .when(F.col("exchange").isNull(), "no_exchange")
+        .when(F.col("parse_error").isNotNull(), "parse_error")
+        .when(F.col("last_price").isNull(), "no_price")
     )

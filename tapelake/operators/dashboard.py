@@ -29,6 +29,9 @@ class Filters:
             raise ValueError(f"The number of top countries must be from {low} to {high}.")
 
 
+NO_FILTERS = Filters()
+
+
 def of_exchanges(rows: DataFrame, exchanges: Collection[str] | None) -> DataFrame:
     """The rows of the chosen exchanges, or all rows without a choice."""
     return rows if exchanges is None else rows.where(F.col("exchange").isin(list(exchanges)))
@@ -52,9 +55,11 @@ def latest_prices(ticks: DataFrame, exchanges: Collection[str] | None = None) ->
     return newest.drop("arrived_at")
 
 
-def filter_options(daily: DataFrame, prices: DataFrame) -> DataFrame:
+def filter_options(daily: DataFrame, prices: DataFrame | None) -> DataFrame:
     """One row with the first and last trading day and the sorted list of exchanges."""
-    choices = stacked([daily.select("day_ts"), prices.select("exchange").distinct()])
+    choices = daily.select("day_ts", F.lit(None).cast("string").alias("exchange"))
+    if prices is not None:
+        choices = stacked([choices, prices.select("exchange").distinct()])
     return choices.agg(
         F.min("day_ts").cast("date").alias("first_day"),
         F.max("day_ts").cast("date").alias("last_day"),
@@ -121,7 +126,9 @@ def previews(gold: Mapping[str, DataFrame], ticks: DataFrame | None, filters: Fi
         )
     if ticks is not None:
         newest = recent(ticks, filters.exchanges)
-        tails["ticks"] = tail(newest, ts="event_ts", price="last_price", row_count=F.lit(1), **series)
+        tails["ticks"] = tail(
+            newest, ts="event_ts", price="last_price", row_count=F.lit(1), **series
+        )
     return labelled("table_name", tails)
 
 

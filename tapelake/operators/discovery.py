@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapelake.execution import checkpointed_with
 from tapelake.functions.json_values import elements, entries, json_object, json_string, json_type
 from tapelake.operators.frames import with_computed
-from tapelake.session import checkpointed_counting
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NAME_OR_STRING = rf'({_STRING}\s*+:)|(?=(")){_STRING}'
@@ -36,7 +36,8 @@ def _one_level_down(nodes: DataFrame) -> DataFrame:
         F.map_entries(entries(value)),
         lambda entry: node(F.concat_ws(".", path, entry["key"]), nothing, entry["value"]),
     )
-    items = F.transform(elements(value), lambda item: node(F.concat(path, F.lit("[]")), nothing, item))
+    item_path = F.concat(path, F.lit("[]"))
+    items = F.transform(elements(value), lambda item: node(item_path, nothing, item))
     visited = F.coalesce(F.concat(itself, F.coalesce(members, items)), itself)
     return nodes.select("source", F.inline(visited))
 
@@ -70,7 +71,7 @@ def field_inventory(bronze: DataFrame) -> DataFrame:
     while unvisited:
         for _ in range(_LEVELS_PER_PASS):
             nodes = _one_level_down(nodes)
-        nodes, unvisited = checkpointed_counting(nodes, F.col("unvisited").isNotNull())
+        nodes, unvisited = checkpointed_with(nodes, F.count("unvisited"))
 
     fields = nodes.where(F.col("field_path").isNotNull())
     return (

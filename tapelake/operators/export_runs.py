@@ -47,20 +47,30 @@ def changes_between_runs(exports: DataFrame, table: str) -> DataFrame:
     )
 
 
-def retention_plan(exports: DataFrame, table: str, keep: int) -> DataFrame:
-    """What to do with each folder: keep, expire, wait for a run in progress, or ignore."""
-    if keep < 1:
-        raise ValueError("At least one finished run must be kept.")
-    folders = (
+def folder_sizes(exports: DataFrame) -> DataFrame:
+    """The files and rows of each top folder. It ``is_finished`` once it has data rows."""
+    is_data, rows = F.col("is_data"), F.col("count")
+    return (
         _with_folder(exports.groupBy("file_path").count())
         .groupBy("folder")
         .agg(
             F.count("*").alias("file_count"),
-            F.sum(F.when(F.col("is_data"), F.col("count")).otherwise(0)).alias("data_rows"),
-            F.sum(F.when(F.col("is_data"), 0).otherwise(F.col("count"))).alias("other_rows"),
+            F.sum(F.when(is_data, rows).otherwise(0)).alias("data_rows"),
+            F.sum(F.when(is_data, 0).otherwise(rows)).alias("other_rows"),
+            F.bool_or(is_data).alias("is_finished"),
         )
     )
-    finished = folders.where(_is_run(table) & (F.col("data_rows") > 0))
+
+
+def retention_plan(folders: DataFrame, table: str, keep: int) -> DataFrame:
+    """``folders`` with an ``action`` in place of ``is_finished``.
+
+    The ``keep`` newest finished runs are kept and older runs expire. An unfinished run that is
+    newer than all of them may still be in progress and is waited for. Other folders are ignored.
+    """
+    if keep < 1:
+        raise ValueError("At least one finished run must be kept.")
+    finished = folders.where(_is_run(table) & F.col("is_finished"))
     action = (
         F.when(~_is_run(table), "ignore")
         .when(F.array_contains("kept", F.col("folder")), "keep")
@@ -68,4 +78,4 @@ def retention_plan(exports: DataFrame, table: str, keep: int) -> DataFrame:
         .otherwise("wait")
     )
     ranked = folders.withColumn("kept", _newest(finished, keep))
-    return ranked.withColumn("action", action).drop("kept")
+    return ranked.withColumn("action", action).drop("kept", "is_finished")

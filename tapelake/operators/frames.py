@@ -1,5 +1,6 @@
 """Small building blocks that the other operators share."""
 
+import operator
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
@@ -45,6 +46,7 @@ def greatest_per(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
 def join_with_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join on ``keys`` in which null matches null."""
-    packed = F.struct(*keys).alias("_key")
-    right = right.select("*", packed).drop(*keys)
-    return left.select("*", packed).join(right, "_key").drop("_key")
+    twins = {key: f"_right_{key}" for key in keys}
+    matches = (F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items())
+    joined = left.join(right.withColumnsRenamed(twins), reduce(operator.and_, matches))
+    return joined.drop(*twins.values())

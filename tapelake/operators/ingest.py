@@ -1,6 +1,6 @@
 """Landing to bronze: which files are accepted, in which date folder, and under which name."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapelake.functions.json_values import json_object, json_value
@@ -60,41 +60,41 @@ def up_to_limit(routed: DataFrame, limit: int, count_skipped: bool) -> DataFrame
     return routed.where(F.coalesce(F.col("file_name") <= last_name, F.lit(True)))
 
 
-def with_stored_names(routed: DataFrame, bronze: DataFrame) -> DataFrame:
-    """Add ``name_clash`` and ``stored_name``, so that no file in bronze is ever replaced.
+def outcomes(routed: DataFrame, bronze: DataFrame) -> DataFrame:
+    """What becomes of each routed file. Its ``stored_name`` never replaces a file in ``bronze``.
 
     The suffix of a clashing name derives from the file's identity, so a retried task picks the
     same one.
     """
     name, accepted = F.col("file_name"), F.col("accepted")
     held = bronze.select(F.col("file_path").alias("held_path"))
-    path = F.concat_ws("/", "folder", name)
     clash = F.col("held_path").isNotNull()
     new_name = with_suffix(name, F.md5(F.concat(name, F.col("modified_at").cast("string"))))
-    return routed.join(held, path == F.col("held_path"), "left").select(
-        *routed.columns,
+    return routed.join(held, F.concat_ws("/", "folder", name) == F.col("held_path"), "left").select(
+        name,
+        F.when(accepted, "moved").otherwise("skipped").alias("status"),
+        "date_source",
+        "folder",
         F.when(accepted, clash).alias("name_clash"),
         F.when(accepted, F.when(clash, new_name).otherwise(name)).alias("stored_name"),
+        "folder_date",
+        "modified_at",
     )
 
 
-def bronze_rows(named: DataFrame) -> DataFrame:
-    """The accepted files as bronze stores them."""
-    return named.where("accepted").select(
+def bronze_rows(landing: DataFrame, decided: DataFrame) -> DataFrame:
+    """The landing files that ``outcomes`` has decided to move, as bronze stores them."""
+    moved = decided.where(F.col("status") == "moved")
+    return landing.join(moved, ["file_name", "modified_at"]).select(
         F.concat_ws("/", "folder", "stored_name").alias("file_path"),
         "folder_date",
         "modified_at",
         "content",
         F.col("file_name").alias("landing_name"),
+        "ingest_number",
     )
 
 
-def outcomes(named: DataFrame) -> DataFrame:
-    """What became of each file, without its content."""
-    status = F.when(F.col("accepted"), "moved").otherwise("skipped").alias("status")
-    return named.select("file_name", status, "date_source", "folder", "name_clash", "stored_name")
-
-
 def ingest_counts(routed: DataFrame) -> DataFrame:
     """One row of ``scanned``, ``moved`` and ``skipped``."""
     return routed.agg(
@@ -110,9 +110,16 @@ def preview(files: DataFrame, limit: int, pattern: str = DEFAULT_PATTERN) -> Dat
     return route(first_rows(matching, ["file_name"], limit), pattern)
 
 
-def misplaced_files(bronze: DataFrame) -> DataFrame:
-    """The bronze files whose folder is not the one that ingest would give them."""
-    misplaced = with_file_date(bronze).where(F.col("file_date") != F.col("folder_date"))
-    return misplaced.select(
-        "file_path", "folder_date", F.col("file_date").alias("expected_date"), "date_source"
+def stuck_files(files: DataFrame, pattern: str = DEFAULT_PATTERN) -> DataFrame:
+    """The landing files that no ingest will ever take, each with the first ``reason`` why."""
+    content = F.col("content")
+    reason = (
+        F.when(~matches_glob(F.col("file_name"), pattern), "other_name")
+        .when(F.col("is_json"), None)
+        .when(content.isNull(), "unreadable")
+        .when(content.rlike(r"^[ \t\r\n]*\z"), "empty")
+        .otherwise("invalid_json")
     )
+    size = F.octet_length(content).cast("bigint").alias("content_bytes")
+    stuck = with_file_date(files).where(reason.isNotNull())
+    return stuck.select("file_name", "modified_at", size, reason.alias("reason"))

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapelake.functions.times import HOUR
 from tapelake.operators.frames import join_with_nulls
-from tapelake.operators.timeline import MIN, Timeline, later
+from tapelake.operators.timeline import CROWD, Timeline, after, crowded_keys
 
 FEED = ("collector_id", "exchange")
 FAILURES_TO_ALERT = 3
@@ -26,7 +25,7 @@ def _as_polls(open_runs: DataFrame) -> DataFrame:
     )
 
 
-def failures(polls: DataFrame, open_runs: DataFrame | None = None) -> DataFrame:
+def failures(polls: DataFrame, open_runs: DataFrame | None = None, crowd: int = CROWD) -> DataFrame:
     """The failed polls, each with the ``recovery``: its feed's next successful poll, if any.
 
     ``open_runs`` are the runs that earlier polls left unfinished.
@@ -36,8 +35,9 @@ def failures(polls: DataFrame, open_runs: DataFrame | None = None) -> DataFrame:
     if open_runs is not None:
         events = events.unionByName(_as_polls(open_runs))
     success = F.when(F.col("fetch_ok"), F.struct("polled_at", "poll_id"))
-    timeline = Timeline(FEED, "polled_at", HOUR, ties=["is_new", "poll_id"])
-    return timeline.scan(events, recovery=later(MIN, success)).where(~F.col("fetch_ok"))
+    busy = crowded_keys(polls, FEED, crowd)
+    timeline = Timeline(FEED, "polled_at", ties=["is_new", "poll_id"], crowded=busy)
+    return timeline.scan(events, recovery=after(F.min, success)).where(~F.col("fetch_ok"))
 
 
 def failure_runs(failed: DataFrame) -> DataFrame:

@@ -15,11 +15,10 @@ from tapelake.functions.times import (
     file_stamp,
     hour_of,
     period_start,
+    seconds_between,
 )
 from tapelake.operators.frames import with_computed
-from tapelake.schemas import ASSET_SYMBOL, TICK_SCHEMA_VERSION
-
-READING = ("last_price", "quote_symbol", "parse_error")
+from tapelake.schemas import ASSET_SYMBOL, READING, TICK_SCHEMA_VERSION
 
 
 def known_exchanges(names: Iterable[str]) -> list[str]:
@@ -43,17 +42,19 @@ def with_reading(rows: DataFrame, answer: Column, answer_text: Column) -> DataFr
     ``answer`` is a variant and ``answer_text`` the same value as written. With a parse error there
     is neither price nor quote.
     """
-    exchange, ticker = F.col("exchange"), F.col("ticker")
-    judged = _with_ticker(rows, answer, answer_text).withColumn(
-        "parse_error", tickers.parse_error(exchange, F.col("answer"), ticker)
+    exchange, ticker, last = F.col("exchange"), F.col("ticker"), F.col("last")
+    judged = (
+        _with_ticker(rows, answer, answer_text)
+        .withColumn("last", tickers.last_value(exchange, ticker))
+        .withColumn("parse_error", tickers.parse_error(exchange, F.col("answer"), ticker, last))
     )
     sound = F.col("parse_error").isNull()
     return with_computed(
         judged,
-        last_price=F.when(sound, tickers.last_price(exchange, ticker)),
+        last_price=F.when(sound, tickers.as_price(last)),
         quote_symbol=F.when(sound, tickers.quote_symbol(exchange)),
         parse_error=F.col("parse_error"),
-    ).drop("ticker")
+    ).drop("ticker", "last")
 
 
 def read_polls(polls: DataFrame) -> DataFrame:
@@ -61,7 +62,7 @@ def read_polls(polls: DataFrame) -> DataFrame:
     return with_reading(polls, json_value(F.col("payload")), F.col("payload"))
 
 
-def envelopes(polls: DataFrame) -> DataFrame:
+def envelopes(polls: DataFrame, asset_symbol: str = ASSET_SYMBOL) -> DataFrame:
     """The polls with their ``envelope``, one line of JSON, and the ``file_name`` it goes by.
 
     The payload is spliced in as written, which keeps the order of its members. In valid JSON a
@@ -69,7 +70,7 @@ def envelopes(polls: DataFrame) -> DataFrame:
     """
     heading = F.to_json(
         F.struct(
-            F.lit(ASSET_SYMBOL).alias("asset_symbol"),
+            F.lit(asset_symbol).alias("asset_symbol"),
             "exchange",
             "url",
             event_text(F.col("polled_at")).alias("event_ts"),
@@ -84,7 +85,7 @@ def envelopes(polls: DataFrame) -> DataFrame:
         response.otherwise("null"),
         F.lit(f',"schema_version":"{TICK_SCHEMA_VERSION}"}}'),
     )
-    prefix, stamp = F.lit(f"{ASSET_SYMBOL.lower()}_api_"), file_stamp(F.col("polled_at"))
+    prefix, stamp = F.lit(f"{asset_symbol.lower()}_api_"), file_stamp(F.col("polled_at"))
     file_name = F.concat(prefix, "exchange", F.lit("_"), stamp, F.lit(".json"))
     return read_polls(polls).withColumns({"envelope": envelope, "file_name": file_name})
 
@@ -137,6 +138,26 @@ def validation_summary(records: DataFrame) -> DataFrame:
     return joined.withColumn("exit_code", exit_code).drop("is_last")
 
 
+def collector_paces(polls: DataFrame) -> DataFrame:
+    """When each collector ran, how many iterations it skipped, and its mean polling interval."""
+    iteration, started = F.col("iteration"), F.col("started_at")
+    iterations = polls.groupBy("collector_id", iteration).agg(
+        F.min("polled_at").alias("started_at"), F.max("polled_at").alias("ended_at"), *fetch_counts()
+    )
+    steps = F.max(iteration) - F.min(iteration)
+    elapsed = seconds_between(F.min_by(started, iteration), F.max_by(started, iteration))
+    return iterations.groupBy("collector_id").agg(
+        F.min(started).alias("started_at"),
+        F.max("ended_at").alias("ended_at"),
+        F.count("*").alias("iteration_count"),
+        (steps + 1 - F.count("*")).alias("missed_iterations"),
+        F.sum("scanned").alias("poll_count"),
+        F.sum("failed").alias("failed_count"),
+        F.try_divide(elapsed, steps).alias("interval_seconds"),
+        F.max(seconds_between(started, F.col("ended_at"))).alias("slowest_seconds"),
+    )
+
+
 def daily_feed_outcomes(polls: DataFrame) -> DataFrame:
     """How the polls of each day and exchange ended, and the share of each outcome."""
     error = F.col("parse_error")

@@ -4,10 +4,9 @@ Windows here run over one row per minute or per period, which the calendar bound
 single ticks in order goes through a ``Timeline``.
 """
 
-from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapelake.functions.numbers import is_finite, is_positive
@@ -23,12 +22,10 @@ from tapelake.functions.times import (
     periods_between,
     seconds_between,
 )
-from tapelake.operators.frames import greatest_per, join_with_nulls
+from tapelake.operators.frames import greatest_per
 from tapelake.operators.quantiles import lower_medians, medians
-from tapelake.operators.rollups import SERIES
-from tapelake.operators.timeline import MAX, MIN, SUM, Timeline, later
-
-_START = Window.unboundedPreceding
+from tapelake.operators.timeline import Timeline, after
+from tapelake.schemas import SERIES
 
 
 def priced(ticks: DataFrame) -> DataFrame:
@@ -87,7 +84,7 @@ def hourly_twap(ticks: DataFrame, max_hold: timedelta = FIVE_MINUTES) -> DataFra
         raise ValueError("A price can hold for at most an hour.")
     start, price = F.col("event_ts"), F.col("last_price")
     instants = priced(ticks).groupBy(*SERIES, start).agg(F.max(price).alias("last_price"))
-    held = Timeline(SERIES, "event_ts", FIVE_MINUTES).scan(instants, next_ts=later(MIN, start))
+    held = Timeline(SERIES, "event_ts").scan(instants, next_ts=after(F.min, start))
 
     end = F.least("next_ts", start + interval(max_hold))
     hour, next_hour = F.col("hour_ts"), F.col("hour_ts") + interval(HOUR)
@@ -145,9 +142,10 @@ def rolling_band(ticks: DataFrame, span: timedelta = 2 * HOUR) -> DataFrame:
             F.count("*").alias("count"),
         )
     )
-    folds = {"sum": SUM, "low": MIN, "high": MAX, "count": SUM}
-    timeline = Timeline(SERIES, "event_ts", span / 12)
-    return timeline.totals(instants, folds, span, include_start=True).select(
+    bands = Timeline(SERIES, "event_ts").trailing(
+        instants, span, include_start=True, sum=F.sum, low=F.min, high=F.max, count=F.sum
+    )
+    return bands.select(
         *SERIES,
         "event_ts",
         (F.col("trailing_sum") / F.col("trailing_count")).alias("avg_price"),
@@ -180,7 +178,7 @@ def daily_drawdowns(ticks: DataFrame, min_ticks: int = 3) -> DataFrame:
     periods = in_periods(ticks, FIVE_MINUTES, "period_ts")
     prices = lower_medians(periods, [*SERIES, "period_ts"], "last_price")
     time, price = F.col("period_ts"), F.col("median")
-    so_far = Window.partitionBy(*SERIES).orderBy(time).rowsBetween(_START, 0)
+    so_far = Window.partitionBy(*SERIES).orderBy(time).rowsBetween(Window.unboundedPreceding, 0)
     peak = F.min(F.struct(-price, time.alias("peak_ts"), price.alias("peak_price"))).over(so_far)
     fall = F.struct(
         (price / F.col("peak.peak_price")).alias("trough_ratio"),
@@ -197,54 +195,3 @@ def daily_drawdowns(ticks: DataFrame, min_ticks: int = 3) -> DataFrame:
         .agg(F.min(fall).alias("deepest"))
         .select(*SERIES, "day_ts", *(f"deepest.{name}" for name in shown))
     )
-
-
-def _carried_into_day(span: int) -> Column:
-    """The average before a day: the series' first close, run through all days so far."""
-    decay = 1 - 2 / (span + 1)
-    by_day = Window.partitionBy(*SERIES).orderBy("day_ts")
-    effect = F.struct(F.pow(decay, "steps").alias("decay"), F.col(f"gain_{span}").alias("gain"))
-    return F.aggregate(
-        F.collect_list(effect).over(by_day.rowsBetween(_START, -1)),
-        F.first("first_close").over(by_day.rowsBetween(_START, 0)),
-        lambda average, day: average * day["decay"] + day["gain"],
-    )
-
-
-def moving_averages(ticks: DataFrame, spans: Sequence[int] = (12, 26)) -> DataFrame:
-    """Exponential moving averages ``ema_<span>`` of minute closes over the whole history.
-
-    The recurrence is linear: an average is what the day's own closes contribute, plus the average
-    carried into the day, decayed. So all days are worked on side by side, and only one row per
-    day is chained through the series.
-    """
-    if min(spans) < 4:
-        raise ValueError("A span must be at least 4, or a day's weights leave the range of doubles.")
-    day, step = [*SERIES, "day_ts"], F.col("step")
-    so_far = Window.partitionBy(*day).orderBy("minute_ts").rowsBetween(_START, 0)
-    closes = minute_closes(ticks).select("*", day_of("minute_ts"))
-    from_noon = step - 720
-
-    gains, averages = {}, []
-    for span in spans:
-        weight = 2 / (span + 1)
-        undecayed = F.sum(weight * F.col("close_price") * F.pow(1 - weight, -from_noon))
-        gains[f"gain_{span}"] = undecayed.over(so_far) * F.pow(1 - weight, from_noon)
-        decayed = F.col(f"carried_{span}") * F.pow(1 - weight, step)
-        average = F.when(F.col("is_first_day") & (step == 1), F.col("close_price"))
-        averages.append(average.otherwise(F.col(f"gain_{span}") + decayed).alias(f"ema_{span}"))
-
-    minutes = closes.withColumn("step", F.count("*").over(so_far)).withColumns(gains)
-    days = minutes.groupBy(*day).agg(
-        F.max(step).alias("steps"),
-        F.min_by("close_price", step).alias("first_close"),
-        *(F.max_by(gain, step).alias(gain) for gain in gains),
-    )
-    is_first_day = F.row_number().over(Window.partitionBy(*SERIES).orderBy("day_ts")) == 1
-    carried = days.select(
-        *day,
-        is_first_day.alias("is_first_day"),
-        *(_carried_into_day(span).alias(f"carried_{span}") for span in spans),
-    )
-    joined = join_with_nulls(minutes, carried, day)
-    return joined.select(*SERIES, "minute_ts", "close_price", *averages)

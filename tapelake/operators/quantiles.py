@@ -11,8 +11,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tapelake.execution import checkpointed_with, lookup_table
 from tapelake.operators.frames import join_with_nulls
-from tapelake.session import checkpointed_counting
 
 Rank = Callable[[Column], Column]
 
@@ -50,16 +50,16 @@ def values_at_ranks(
     bins = bins.select("*", F.col("total").alias("row_count"), F.inline(F.array(*wanted)))
 
     unsettled = F.col("low") < F.col("high")
-    brackets, left = checkpointed_counting(_holding_rank(bins, keys), unsettled)
+    brackets, left = checkpointed_with(_holding_rank(bins, keys), F.count_if(unsettled))
     while left:
-        inside = join_with_nulls(values, brackets.where(unsettled), keys).where(
+        inside = join_with_nulls(values, lookup_table(brackets.where(unsettled)), keys).where(
             F.col("value").between(F.col("low"), F.col("high"))
         )
         share = (F.col("value") - F.col("low")) / (F.col("high") - F.col("low"))
         search = [*keys, "row_count", "target", "rank"]
         finer = _holding_rank(_histogram(inside, search, F.floor(share * _FINER_BINS)), keys)
         narrowed = brackets.where(~unsettled).unionByName(finer)
-        brackets, left = checkpointed_counting(narrowed, unsettled)
+        brackets, left = checkpointed_with(narrowed, F.count_if(unsettled))
 
     answers = [F.max(F.when(F.col("target") == name, F.col("low"))).alias(name) for name in ranks]
     return brackets.groupBy(*keys, "row_count").agg(*answers)
@@ -67,7 +67,8 @@ def values_at_ranks(
 
 def medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """For each key, ``row_count`` and ``median``: the mean of the middle two for an even count."""
-    middle = values_at_ranks(rows, keys, value, {"lower": percentile_rank(50), "upper": _upper_middle})
+    ranks = {"lower": percentile_rank(50), "upper": _upper_middle}
+    middle = values_at_ranks(rows, keys, value, ranks)
     median = F.col("lower") / 2 + F.col("upper") / 2
     return middle.select(*keys, "row_count", median.alias("median"))
 

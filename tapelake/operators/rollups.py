@@ -5,16 +5,33 @@ merged: hours into days, users into countries, new arrivals into a stored table.
 what is published, with the mean taken last.
 """
 
+from collections.abc import Mapping
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapelake.execution import checkpointed, fits_broadcast, run_together
 from tapelake.functions.times import day_of, hour_of
 from tapelake.operators.frames import labelled
-from tapelake.session import fits_broadcast
-
-SERIES = ("exchange", "quote_symbol")
-
-_TRADE_SUMS = ("total_volume", "total_notional", "tx_count")
+from tapelake.schemas import SERIES
+
+TRADE_TABLES = ("hourly", "daily", "country_daily")
+PRICE_TABLES = ("price_hourly", "price_daily")
+
+# How each kind of total is merged.
+_MERGES = {
+    "price_sum": F.sum,
+    "observed_sum": F.sum,
+    "observed_count": F.sum,
+    "min_price": F.min,
+    "max_price": F.max,
+    "total_volume": F.sum,
+    "total_notional": F.sum,
+    "tx_count": F.sum,
+    "tick_count": F.sum,
+    "last_increment": F.max,
+}
 
 
 def trade_totals(trades: DataFrame, *keys: Column | str) -> DataFrame:
@@ -27,16 +44,6 @@ def trade_totals(trades: DataFrame, *keys: Column | str) -> DataFrame:
     )
 
 
-def merge_trade_totals(totals: DataFrame, *keys: Column | str) -> DataFrame:
-    """Add up trade totals per key."""
-    return totals.groupBy(*keys).agg(*trade_total_sums())
-
-
-def trade_total_sums() -> list[Column]:
-    """The aggregates that add up trade totals."""
-    return [F.sum(name).alias(name) for name in ("price_sum", *_TRADE_SUMS)]
-
-
 def price_totals(ticks: DataFrame, period: Column) -> DataFrame:
     """Mergeable totals of ticks per period and series. Quotes are never mixed."""
     return ticks.groupBy(period, *SERIES).agg(
@@ -47,14 +54,10 @@ def price_totals(ticks: DataFrame, period: Column) -> DataFrame:
     )
 
 
-def merge_price_totals(totals: DataFrame, *period: Column | str) -> DataFrame:
-    """Combine price totals per period and series."""
-    return totals.groupBy(*period, *SERIES).agg(
-        F.sum("price_sum").alias("price_sum"),
-        F.min("min_price").alias("min_price"),
-        F.max("max_price").alias("max_price"),
-        F.sum("tick_count").alias("tick_count"),
-    )
+def merge_totals(totals: DataFrame, *keys: Column | str) -> DataFrame:
+    """Combine trade or price totals per key."""
+    merges = [_MERGES[name](name).alias(name) for name in totals.columns if name in _MERGES]
+    return totals.groupBy(*keys).agg(*merges)
 
 
 def figures(totals: DataFrame) -> DataFrame:
@@ -64,18 +67,19 @@ def figures(totals: DataFrame) -> DataFrame:
     return averaged.withColumnRenamed("price_sum", "avg_price")
 
 
-def country_totals(trades: DataFrame, users: DataFrame) -> DataFrame:
-    """Trade totals per day and country; trades of null or unregistered users are left out.
+def country_totals(
+    trades: DataFrame, users: DataFrame, period: Column, how: str = "inner"
+) -> DataFrame:
+    """Trade totals per period and country. A left join keeps unknown users under a null country.
 
     A dimension that is small enough is broadcast. Beyond that, trades are first summed per user
-    and day, so that even the busiest user brings only one row a day to the join.
+    and period, so that even the busiest user brings only one row a period to the join.
     """
     users = users.select("user_id", "country_code")
     if fits_broadcast(users):
-        located = trades.join(F.broadcast(users), "user_id")
-        return trade_totals(located, day_of("event_ts"), "country_code")
-    per_user = trade_totals(trades, day_of("event_ts"), "user_id")
-    return merge_trade_totals(per_user.join(users, "user_id"), "day_ts", "country_code")
+        return trade_totals(trades.join(F.broadcast(users), "user_id", how), period, "country_code")
+    per_user = trade_totals(trades, period, "user_id")
+    return merge_totals(per_user.join(users, "user_id", how), per_user.columns[0], "country_code")
 
 
 def hourly_trades(trades: DataFrame) -> DataFrame:
@@ -89,8 +93,8 @@ def daily_trades(trades: DataFrame) -> DataFrame:
 
 
 def daily_trades_by_country(trades: DataFrame, users: DataFrame) -> DataFrame:
-    """Mean price, volume, notional and count per day and country."""
-    return figures(country_totals(trades, users))
+    """Mean price, volume, notional and count per day and country, of registered users only."""
+    return figures(country_totals(trades, users, day_of("event_ts")))
 
 
 def hourly_prices(ticks: DataFrame) -> DataFrame:
@@ -108,10 +112,38 @@ def prices_by_grain(ticks: DataFrame) -> DataFrame:
     hours = price_totals(ticks, hour_of("event_ts")).select("*", day_of("hour_ts"))
     periods = F.create_map(F.lit("hour"), "hour_ts", F.lit("day"), "day_ts")
     twice = hours.select("*", F.explode(periods).alias("grain", "period_ts"))
-    return figures(merge_price_totals(twice, "grain", "period_ts"))
-
-
-def side_by_side(label: str, rollups: dict[str, DataFrame]) -> DataFrame:
+    return figures(merge_totals(twice, "grain", "period_ts", *SERIES))
+
+
+def gold_tables(
+    trades: DataFrame, ticks: DataFrame | None, users: DataFrame
+) -> dict[str, DataFrame]:
+    """All rollups by name, from one scan of each input; without ticks, only those of the trades."""
+    hour = hour_of("event_ts")
+    hours = {"trades": country_totals(trades, users, hour, how="left")}
+    if ticks is not None:
+        hours["prices"] = price_totals(ticks, hour)
+    scans = {name: partial(checkpointed, totals) for name, totals in hours.items()}
+    stored = run_together(trades.sparkSession, scans)
+    return tables_from_hours(stored["trades"], stored.get("prices"))
+
+
+def tables_from_hours(trades: DataFrame, prices: DataFrame | None) -> dict[str, DataFrame]:
+    """All rollups by name, merged from hourly totals per country and per price series."""
+    day = day_of("hour_ts")
+    placed = trades.where(F.col("country_code").isNotNull())
+    totals = {
+        "hourly": merge_totals(trades, "hour_ts"),
+        "daily": merge_totals(trades, day),
+        "country_daily": merge_totals(placed, day, "country_code"),
+    }
+    if prices is not None:
+        totals |= {"price_hourly": prices, "price_daily": merge_totals(prices, day, *SERIES)}
+    return {name: figures(rows) for name, rows in totals.items()}
+
+
+def side_by_side(label: str, rollups: Mapping[str, DataFrame]) -> DataFrame:
     """Rollups of any grain in one table, with their periods as ``period_ts``."""
     common = {"hour_ts": "period_ts", "day_ts": "period_ts"}
-    return labelled(label, {name: rows.withColumnsRenamed(common) for name, rows in rollups.items()})
+    renamed = {name: rows.withColumnsRenamed(common) for name, rows in rollups.items()}
+    return labelled(label, renamed)

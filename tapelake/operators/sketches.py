@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tapelake.execution import checkpointed
 from tapelake.functions.numbers import is_finite
 from tapelake.functions.times import DAY, DateRange, day_of, period_number
 from tapelake.operators.traders import with_user
-from tapelake.session import checkpointed
 
 # 2**14 registers: at most 16 KB a day, and a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -71,5 +71,6 @@ def heavy_users(trades: DataFrame, share: float = 0.005) -> DataFrame:
     counts = checkpointed(
         marked.groupBy(F.col("candidate").alias("user_id")).agg(F.count("*").alias("est_tx_count"))
     )
-    totalled = with_user(counts).withColumn("total_count", counts.agg(F.sum("est_tx_count")).scalar())
+    total = counts.agg(F.sum("est_tx_count")).scalar()
+    totalled = with_user(counts).withColumn("total_count", total)
     return totalled.where(F.col("est_tx_count") / F.col("total_count") >= share)

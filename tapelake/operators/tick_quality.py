@@ -5,9 +5,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tapelake.execution import lookup_table
 from tapelake.functions.numbers import is_finite
 from tapelake.functions.times import FIVE_MINUTES, interval, period_start, seconds_between
 from tapelake.operators.quantiles import medians
+from tapelake.operators.timeline import SLICE
 
 
 def gaps(ticks: DataFrame, longer_than: timedelta = FIVE_MINUTES) -> DataFrame:
@@ -35,25 +37,6 @@ def gaps(ticks: DataFrame, longer_than: timedelta = FIVE_MINUTES) -> DataFrame:
     )
 
 
-def _joined_runs(runs: DataFrame, group: list[str], max_gap: timedelta) -> DataFrame:
-    """Join each group's neighbouring runs where they have one price and lie close enough."""
-    in_order = Window.partitionBy(*group).orderBy("run_start")
-    same_price = F.col("last_price") == F.lag("last_price").over(in_order)
-    close = F.col("run_start") <= F.lag("run_end").over(in_order) + interval(max_gap)
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        runs.withColumn("starts", F.when(same_price & close, 0).otherwise(1))
-        .withColumn("run", F.sum("starts").over(so_far))
-        .groupBy(*group, "run")
-        .agg(
-            F.min("run_start").alias("run_start"),
-            F.max("run_end").alias("run_end"),
-            F.max("last_price").alias("last_price"),
-            F.sum("instant_count").alias("instant_count"),
-        )
-    )
-
-
 def frozen_runs(
     ticks: DataFrame,
     min_length: timedelta = FIVE_MINUTES,
@@ -62,27 +45,52 @@ def frozen_runs(
 ) -> DataFrame:
     """The stretches in which an exchange kept answering with exactly the same price.
 
-    Runs are first found within slices of ``min_length``. One that is long enough must reach the
-    edge of its slice, so only each slice's first and last run are joined across slices.
+    Runs are first found within short slices. One that is long enough must reach the edge of its
+    slice, so only each slice's first and last run are joined across slices.
     """
     instants = (
         ticks.where(is_finite("last_price"))
         .groupBy("exchange", F.col("event_ts").alias("run_start"))
         .agg(F.max("last_price").alias("last_price"))
-        .withColumn("slice", period_start("run_start", min_length))
-        .withColumns({"run_end": F.col("run_start"), "instant_count": F.lit(1)})
+        .select(
+            "*",
+            period_start("run_start", min(SLICE, min_length)).alias("slice"),
+            F.col("run_start").alias("run_end"),
+            F.lit(1).alias("instant_count"),
+            F.lit(True).alias("may_continue"),
+        )
+    )
+    run, in_slice = F.col("run"), ["exchange", "slice"]
+    at_edges = (
+        _joined_runs(instants, in_slice, max_gap)
+        .withColumn("last_run", F.max(run).over(Window.partitionBy(*in_slice)))
+        .where((run == 1) | (run == F.col("last_run")))
+        .withColumn("may_continue", run == 1)
     )
-    in_slices = _joined_runs(instants, ["exchange", "slice"], max_gap)
-    last_run = F.max("run").over(Window.partitionBy("exchange", "slice"))
-    run, at_edge = F.col("run"), F.col("run").isin(F.lit(1), F.col("last_run"))
-    # The second run stays, without a price, to keep the first and the last apart.
-    edges = in_slices.withColumn("last_run", last_run).where(at_edge | (run == 2))
-    priced = edges.withColumn("last_price", F.when(at_edge, F.col("last_price")))
     lasting = F.col("run_end") >= F.col("run_start") + interval(min_length)
-    runs = _joined_runs(priced, ["exchange"], max_gap).drop("run")
+    runs = _joined_runs(at_edges, ["exchange"], max_gap).drop("run")
     return runs.where(lasting & (F.col("instant_count") >= min_instants))
 
 
+def _joined_runs(runs: DataFrame, group: list[str], max_gap: timedelta) -> DataFrame:
+    """Join each group's neighbouring runs where they have one price and lie close enough."""
+    in_order = Window.partitionBy(*group).orderBy("run_start")
+    same_price = F.col("last_price") == F.lag("last_price").over(in_order)
+    close = F.col("run_start") <= F.lag("run_end").over(in_order) + interval(max_gap)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        runs.withColumn("starts", F.when(F.col("may_continue") & same_price & close, 0).otherwise(1))
+        .withColumn("run", F.sum("starts").over(so_far))
+        .groupBy(*group, "run")
+        .agg(
+            F.min("run_start").alias("run_start"),
+            F.max("run_end").alias("run_end"),
+            F.max("last_price").alias("last_price"),
+            F.sum("instant_count").alias("instant_count"),
+        )
+    )
+
+
 def spikes(
     ticks: DataFrame, band: tuple[float, float] = (0.975, 1.025), min_ticks: int = 3
 ) -> DataFrame:
@@ -97,7 +105,8 @@ def spikes(
     )
     median = F.col("median")
     levels = medians(quoted, group, "last_price")
-    compared = quoted.join(levels.where((F.col("row_count") >= min_ticks) & (median > 0)), group)
+    telling = levels.where((F.col("row_count") >= min_ticks) & (median > 0))
+    compared = quoted.join(lookup_table(telling), group)
     return compared.select(
         "exchange",
         "quote_symbol",

@@ -1,149 +1,181 @@
 """Running totals, trailing windows and as-of joins that never sort a whole key in one task.
 
 A plain window sends all rows of a key to one task, and here one exchange or one user can own a
-third of a table. So time is cut into slices. Rows are ordered only within their key and slice,
-and what lies outside the slice comes from one summary row per slice. A key's summaries grow with
-the calendar, not with the traffic.
+third of a table. So a key's rows are ordered only within one-minute slices. What lies outside a
+slice reaches it as a single seed row, which is computed from one total per slice.
+
+The clock bounds both steps, not the traffic: once rows are summed per instant, a slice has at most
+one row per microsecond, and a key has one total per minute.
 """
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapelake.functions.times import interval, period_number
+from tapelake.execution import lookup_table
+from tapelake.functions.times import MINUTE, interval, period_number
 from tapelake.operators.frames import stacked
 
-_START = Window.unboundedPreceding
+Aggregate = Callable[[Column | str], Column]
+
+SLICE = MINUTE
+# A key with no more rows than this is cheaper to order in one piece than to slice.
+CROWD = 1000
 
 
 @dataclass(frozen=True)
-class Fold:
-    """An aggregate, and the way to merge its results for two parts, either of which may be null."""
+class Scan:
+    """An aggregate of ``value`` over the rows on one side of each row.
 
-    aggregate: Callable[[Column | str], Column]
-    merge: Callable[[Column, Column], Column]
+    ``aggregate`` must give the same result when it is applied to its own partial results, as
+    ``F.sum``, ``F.min`` and ``F.max`` do.
+    """
 
+    aggregate: Aggregate
+    value: Column
+    looks_ahead: bool = False
+    includes_own_row: bool = False
 
-SUM = Fold(F.sum, lambda one, other: F.coalesce(one + other, one, other))
-MIN = Fold(F.min, F.least)
-MAX = Fold(F.max, F.greatest)
+    def ordered(self, names: Sequence[str]) -> list[Column]:
+        """The sort order in which the rows that this scan covers come first."""
+        return [F.desc(name) if self.looks_ahead else F.asc(name) for name in names]
 
 
-@dataclass(frozen=True)
-class Scan:
-    """A fold of ``value`` over all earlier, or all later, rows of the same key."""
+def before(aggregate: Aggregate, value: Column) -> Scan:
+    """Aggregate ``value`` over the rows before each row."""
+    return Scan(aggregate, value)
 
-    fold: Fold
-    value: Column
-    looks_ahead: bool
 
-    def frame(self, group: str, order: Sequence[str]) -> WindowSpec:
-        """The rows of ``group`` that lie in this scan's direction, without the row itself."""
-        direction = F.desc if self.looks_ahead else F.asc
-        return Window.partitionBy(group).orderBy(*map(direction, order)).rowsBetween(_START, -1)
+def up_to(aggregate: Aggregate, value: Column) -> Scan:
+    """Aggregate ``value`` over each row and the rows before it."""
+    return Scan(aggregate, value, includes_own_row=True)
 
 
-def earlier(fold: Fold, value: Column) -> Scan:
-    """Fold ``value`` over the rows before each row."""
-    return Scan(fold, value, looks_ahead=False)
+def after(aggregate: Aggregate, value: Column) -> Scan:
+    """Aggregate ``value`` over the rows after each row."""
+    return Scan(aggregate, value, looks_ahead=True)
 
 
-def later(fold: Fold, value: Column) -> Scan:
-    """Fold ``value`` over the rows after each row."""
-    return Scan(fold, value, looks_ahead=True)
+def crowded_keys(rows: DataFrame, keys: Sequence[str], crowd: int = CROWD) -> DataFrame:
+    """The keys that have more than ``crowd`` rows, ready to be joined."""
+    counts = rows.groupBy(*keys).count()
+    return lookup_table(counts.where(F.col("count") > crowd).select(*keys))
 
 
 @dataclass(frozen=True)
 class Timeline:
-    """Rows grouped by ``keys`` and in order of ``time`` and ``ties``, which must be unique."""
+    """Rows grouped by ``keys`` and in order of ``time`` and ``ties``, which must be unique.
+
+    Where there are many keys and most are small, ``crowded`` holds the ``crowded_keys``, and only
+    those are sliced. This changes the speed, never the result. A null time sorts first.
+    """
 
     keys: Sequence[str]
     time: str
-    slice_width: timedelta
     ties: Sequence[str] = ()
+    crowded: DataFrame | None = None
 
     def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
-        """Add one column per scan. It is null where there are no such rows."""
-        sliced = rows.withColumn("_slice", self._slice())
-        inside, outside, summaries = {}, [], []
+        """Add one column per scan. It is null where the scan covers no value."""
+        values = {name: scan.value for name, scan in scans.items()}
+        own = self._sliced(rows).withColumns(values).withColumn("_is_own", F.lit(True))
+        totals = (
+            own.where(F.col("_slice").isNotNull())
+            .groupBy(*self.keys, "_slice")
+            .agg(*(scan.aggregate(name).alias(name) for name, scan in scans.items()))
+        )
+
+        start = Window.unboundedPreceding
+        of_other_slices, within_slice = {}, {}
         for name, scan in scans.items():
-            aggregate, total = scan.fold.aggregate, f"_outside_{name}"
-            summaries.append(aggregate(scan.value).alias(total))
-            other_slices = scan.frame("_slice.key", ["_slice.number"])
-            outside.append(aggregate(total).over(other_slices).alias(total))
-            own_slice = aggregate(scan.value).over(scan.frame("_slice", [self.time, *self.ties]))
-            inside[name] = scan.fold.merge(F.col(total), own_slice)
-        carried = sliced.groupBy("_slice").agg(*summaries).select("_slice", *outside)
-        return sliced.join(carried, "_slice").withColumns(inside).select(*rows.columns, *scans)
-
-    def totals(
-        self, instants: DataFrame, folds: Mapping[str, Fold], span: timedelta, include_start: bool
+            slices = Window.partitionBy(*self.keys).orderBy(*scan.ordered(["_slice"]))
+            of_other_slices[name] = scan.aggregate(name).over(slices.rowsBetween(start, -1))
+            seed_first = ["_is_own", *scan.ordered([self.time, *self.ties])]
+            in_slice = Window.partitionBy(*self.keys, "_slice").orderBy(*seed_first)
+            end = 0 if scan.includes_own_row else -1
+            within_slice[name] = scan.aggregate(name).over(in_slice.rowsBetween(start, end))
+
+        seeded = stacked([own, totals.withColumns(of_other_slices)])
+        return seeded.withColumns(within_slice).where("_is_own").select(*rows.columns, *scans)
+
+    def trailing(
+        self, instants: DataFrame, span: timedelta, include_start: bool, **aggregates: Aggregate
     ) -> DataFrame:
-        """``running_<column>`` and ``trailing_<column>`` at each instant, itself included.
+        """Add ``trailing_<column>``: its sum, least or greatest value over the last ``span``.
 
-        The running figure covers the key's whole past, the trailing one the last ``span``. That
-        window is the end of an old slice, some whole slices, and the start of the present one.
-        To reach the old slice, every instant is echoed ``span`` later. Nothing is subtracted, so
-        minima and maxima work, and a huge value leaves no rounding error once it is out.
+        With time cut into blocks of ``span``, such a window is the end of the previous block plus
+        the start of the present one (van Herk, 1992). To bring the two together, every instant is
+        echoed one block later. Nothing is subtracted, so minima and maxima work, and a huge value
+        leaves no rounding error behind once it is out of the window.
         """
-        slices, remainder = divmod(span, self.slice_width)
-        if remainder or slices < 2:
-            raise ValueError("The span must be two or more whole slices.")
-        own = instants.withColumns({"_slice": self._slice(), "_echo": F.lit(False)})
-        delayed = instants.withColumn(self.time, F.col(self.time) + interval(span))
-        echoes = delayed.withColumns({"_slice": self._slice(), "_echo": F.lit(True)})
-
-        in_slice = Window.partitionBy("_slice").rowsBetween(_START, 0)
-        echo_order = F.desc("_echo") if include_start else F.asc("_echo")
-        forwards = in_slice.orderBy(self.time)
-        backwards = in_slice.orderBy(F.desc(self.time), echo_order)
-        by_slice = Window.partitionBy("_slice.key").orderBy("_slice.number")
-        all_before, in_span = by_slice.rangeBetween(_START, -1), by_slice.rangeBetween(1 - slices, -1)
-
-        edges, wholes, results = {}, {}, {}
-        for name, fold in folds.items():
-            own_value, echoed_value = (F.when(F.col("_echo") == e, F.col(name)) for e in (False, True))
-            edges[f"_head_{name}"] = fold.aggregate(own_value).over(forwards)
-            edges[f"_tail_{name}"] = fold.aggregate(echoed_value).over(backwards)
-            wholes[f"_past_{name}"] = fold.aggregate(name).over(all_before)
-            wholes[f"_middle_{name}"] = fold.aggregate(name).over(in_span)
-            head, tail, past, middle = (
-                F.col(f"_{part}_{name}") for part in ("head", "tail", "past", "middle")
-            )
-            results[f"running_{name}"] = fold.merge(past, head)
-            results[f"trailing_{name}"] = fold.merge(fold.merge(tail, middle), head)
-
-        summaries = [fold.aggregate(name).alias(name) for name, fold in folds.items()]
-        carried = own.groupBy("_slice").agg(*summaries).withColumns(wholes).drop(*folds)
-        within = own.unionByName(echoes).withColumns(edges).where(~F.col("_echo"))
-        joined = within.join(carried, "_slice").withColumns(results)
-        return joined.select(*self.keys, self.time, *results)
-
-    def _slice(self) -> Column:
-        number = period_number(F.col(self.time), self.slice_width)
-        return F.struct(F.struct(*self.keys).alias("key"), number.alias("number"))
+        time, is_echo = F.col(self.time), F.col("_is_echo")
+        doubled = (
+            instants.withColumn("_is_echo", F.explode(F.lit([False, True])))
+            .withColumn(self.time, F.when(is_echo, time + interval(span)).otherwise(time))
+            .withColumn("_block", period_number(time, span))
+            .withColumn("_comes_second", is_echo if include_start else ~is_echo)
+        )
+        scans, merged = {}, {}
+        for name, aggregate in aggregates.items():
+            start, end = f"_block_start_{name}", f"_block_end_{name}"
+            scans[start] = up_to(aggregate, F.when(~is_echo, F.col(name)))
+            scans[end] = after(aggregate, F.when(is_echo, F.col(name)))
+            merged[f"trailing_{name}"] = _PAIRWISE[aggregate](F.col(start), F.col(end))
+
+        in_blocks = replace(self, keys=[*self.keys, "_block"], ties=["_comes_second"])
+        scanned = in_blocks.scan(doubled, **scans).where(~is_echo)
+        return scanned.withColumns(merged).select(*instants.columns, *merged)
+
+    def _sliced(self, rows: DataFrame) -> DataFrame:
+        number = F.coalesce(period_number(F.col(self.time), SLICE), F.lit(-1))
+        if self.crowded is None:
+            return rows.withColumn("_slice", number)
+        marks = self.crowded.withColumn("_is_crowded", F.lit(True))
+        marked = rows.join(marks, self.crowded.columns, "left")
+        return marked.withColumn("_slice", F.when(F.col("_is_crowded"), number))
+
+
+def _add(one: Column, other: Column) -> Column:
+    return F.coalesce(one + other, one, other)
+
+
+_PAIRWISE = {F.sum: _add, F.min: F.least, F.max: F.greatest}
 
 
 def asof_join(
-    rows: DataFrame, facts: DataFrame, time: str, tolerance: timedelta, name: str, slices: int = 24
+    rows: DataFrame, facts: DataFrame, time: str, tolerance: timedelta, name: str
 ) -> DataFrame:
     """Add to each row, as the struct ``name``, the latest fact at or before its ``time``.
 
     It is null if that fact is more than ``tolerance`` old. ``facts`` holds one row per instant.
-    The last fact of each slice is copied to the slices that it can reach, and the search runs on
-    distinct instants, so many rows at one instant meet only in an equi-join that Spark can split.
+    The search runs on distinct instants within slices, so many rows at one instant meet only in
+    an equi-join, which adaptive execution splits.
     """
-    slice_number = period_number(F.col(time), tolerance / slices).alias("_slice")
-    known = facts.select(time, slice_number, F.struct(*facts.columns).alias(name))
-    closing = known.groupBy("_slice").agg(F.max(time).alias(time), F.max_by(name, time).alias(name))
-    reach = F.sequence(F.col("_slice") + 1, F.col("_slice") + slices)
-    probes = rows.select(time).distinct().select(time, slice_number, F.lit(True).alias("_probe"))
-    events = stacked([known, closing.withColumn("_slice", F.explode(reach)), probes])
-
-    so_far = Window.partitionBy("_slice").orderBy(time, "_probe").rowsBetween(_START, 0)
-    found = events.withColumn(name, F.last(name, ignorenulls=True).over(so_far))
+    slice_number = period_number(F.col(time), SLICE).alias("_slice")
+    known = facts.select("*", slice_number)
+    probes = rows.select(time).distinct().select(time, slice_number, F.lit(True).alias("_is_probe"))
+    events = stacked([known, _seeds_of_later_slices(known, time, tolerance), probes])
+
+    fact = F.when(F.col("_is_probe").isNull(), F.struct(*facts.columns))
+    facts_first = Window.partitionBy("_slice").orderBy(time, "_is_probe")
+    so_far = facts_first.rowsBetween(Window.unboundedPreceding, 0)
+    found = events.withColumn(name, F.last(fact, ignorenulls=True).over(so_far))
     fresh = F.col(name)[time] >= F.col(time) - interval(tolerance)
-    return rows.join(found.where(F.col("_probe") & fresh).select(time, name), time, "left")
+    return rows.join(found.where(F.col("_is_probe") & fresh).select(time, name), time, "left")
+
+
+def _seeds_of_later_slices(known: DataFrame, time: str, tolerance: timedelta) -> DataFrame:
+    """Each slice's last fact, copied to the later slices that it can be the latest fact for."""
+    number, reach = F.col("_slice"), tolerance // SLICE + 1
+    last_values = [F.max_by(name, time).alias(name) for name in known.columns if name != "_slice"]
+    closing = known.groupBy(number).agg(*last_values)
+    neighbours = Window.partitionBy(F.floor(number / reach)).orderBy(number)
+    furthest = F.coalesce(F.lead(number).over(neighbours), number + reach)
+    return (
+        closing.withColumn("_furthest", furthest)
+        .withColumn("_slice", F.explode(F.sequence(number + 1, "_furthest")))
+        .drop("_furthest")
+    )

@@ -1,16 +1,15 @@
-"""What trades were priced at: by volume, against the market, and without outliers."""
+"""What trades were priced at: weighted by volume, and against the market."""
 
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapelake.functions.numbers import is_finite, is_positive
-from tapelake.functions.times import HOUR, MINUTE, day_of, hour_of, period_start
+from tapelake.functions.numbers import is_positive
+from tapelake.functions.times import HOUR, MINUTE, hour_of, period_start
 from tapelake.operators.frames import stacked
 from tapelake.operators.price_series import priced
 from tapelake.operators.timeline import asof_join
-from tapelake.session import cached, checkpointed_counting
 
 TRADE_QUOTE = "USD"
 
@@ -45,10 +44,18 @@ def hourly_vwap(trades: DataFrame) -> DataFrame:
     ).drop("turnover")
 
 
-def slippage(trades: DataFrame, ticks: DataFrame, max_age: timedelta = 2 * HOUR) -> DataFrame:
-    """Every trade beside the latest market tick known at its time, if at most ``max_age`` old."""
+def with_market_tick(trades: DataFrame, ticks: DataFrame, max_age: timedelta = 2 * HOUR) -> DataFrame:
+    """Add ``market``: the ``event_ts`` and ``price`` of the latest market tick at each trade's time.
+
+    Of several ticks at that instant the highest counts. It is null if older than ``max_age``.
+    """
     market = market_ticks(ticks).groupBy("event_ts").agg(F.max("last_price").alias("price"))
-    return asof_join(trades, market, "event_ts", max_age, "market").select(
+    return asof_join(trades, market, "event_ts", max_age, "market")
+
+
+def slippage(trades: DataFrame, ticks: DataFrame) -> DataFrame:
+    """Every trade beside the latest market tick known at its time."""
+    return with_market_tick(trades, ticks).select(
         "transaction_id",
         "event_ts",
         "price",
@@ -84,53 +91,3 @@ def against_market(
         .where(F.col("tx_count") > 0)
         .withColumn("off_market", ~ratio.between(*band))
     )
-
-
-def daily_clipped_means(trades: DataFrame, deviations: float = 3.0, max_passes: int = 10) -> DataFrame:
-    """Each day's mean price after sigma clipping: outliers are removed until none are left.
-
-    Trades are reduced to a count per day and price, and every pass works on that. The prices kept
-    always form an interval, so a day's state is one row. Squares are summed around the day's
-    median, where they do not cancel, however far off the outliers are.
-    """
-    price, count = F.col("price"), F.col("count")
-    prices = trades.where(is_finite("price")).select(day_of("event_ts"), price)
-    days = prices.groupBy("day_ts").agg(
-        F.count("*").alias("tx_count"),
-        F.avg(price).alias("avg_price"),
-        F.percentile_approx(price, 0.5, 100).alias("centre"),
-        F.lit(0).alias("rounds"),
-        F.count("*").alias("kept_count"),
-        F.avg(price).alias("robust_price"),
-        F.stddev_pop(price).alias("deviation"),
-        F.min(price).alias("low"),
-        F.max(price).alias("high"),
-    )
-    reach = deviations * F.col("deviation") + 1e-9
-    low, high, mean = F.col("low"), F.col("high"), F.col("robust_price")
-    has_outliers = F.greatest(mean - low, high - mean) > reach
-    offset = price - F.col("centre")
-    shift = F.sum(count * offset) / F.sum(count)
-    variance = F.sum(count * offset * offset) / F.sum(count) - shift * shift
-
-    with cached(prices.groupBy("day_ts", price).count()) as levels:
-        days, unsettled = checkpointed_counting(days, has_outliers)
-        for _ in range(max_passes):
-            if not unsettled:
-                break
-            clipped = (
-                levels.join(days.where(has_outliers), "day_ts")
-                .where(price.between(low, high) & (F.abs(price - mean) <= reach))
-                .withColumn("rounds", F.col("rounds") + 1)
-                .groupBy("day_ts", "tx_count", "avg_price", "centre", "rounds")
-                .agg(
-                    F.sum(count).alias("kept_count"),
-                    (F.col("centre") + shift).alias("robust_price"),
-                    F.sqrt(F.greatest(variance, F.lit(0.0))).alias("deviation"),
-                    F.min(price).alias("low"),
-                    F.max(price).alias("high"),
-                )
-            )
-            all_days = days.where(~has_outliers).unionByName(clipped)
-            days, unsettled = checkpointed_counting(all_days, has_outliers)
-    return days.select("day_ts", "tx_count", "avg_price", "kept_count", "robust_price", "rounds")

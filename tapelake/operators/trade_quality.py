@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapelake.functions.numbers import is_finite, notional_in_cents
@@ -31,6 +31,29 @@ def new_deliveries(trades: DataFrame, stored: DataFrame | None) -> DataFrame:
     return distinct if stored is None else distinct.subtract(stored.select(*DELIVERY))
 
 
+def amendments(trades: DataFrame) -> DataFrame:
+    """The transactions whose deliveries disagree, with the names of the fields that differ.
+
+    A field differs if its extremes do or if only some deliveries have it, so however often an id
+    is delivered, its rows are never gathered.
+    """
+
+    def name_if_changed(name: str) -> Column:
+        partly_missing = F.count(name).between(1, F.count("*") - 1)
+        return F.when(partly_missing | (F.min(name) != F.max(name)), name)
+
+    return (
+        trades.groupBy("transaction_id")
+        .agg(
+            F.count("*").alias("delivery_count"),
+            F.min("arrived_at").alias("first_arrived_at"),
+            F.max("arrived_at").alias("last_arrived_at"),
+            F.concat_ws(",", *map(name_if_changed, DELIVERY[1:])).alias("changed_fields"),
+        )
+        .where(F.col("changed_fields") != "")
+    )
+
+
 def wrong_notionals(trades: DataFrame) -> DataFrame:
     """The trades whose notional is missing or more than a cent off price times volume."""
     price, volume, notional = F.col("price"), F.col("volume"), F.col("notional")

@@ -5,10 +5,14 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tapelake.execution import checkpointed
 from tapelake.functions.numbers import is_finite, is_positive
-from tapelake.functions.times import DAY, HOUR, MINUTE, interval, period_start
+from tapelake.functions.times import DAY, MICROSECOND, MINUTE, interval, period_number, period_start
 from tapelake.operators.rollups import trade_totals
-from tapelake.operators.timeline import SUM, Timeline
+from tapelake.operators.timeline import CROWD, Timeline, crowded_keys, up_to
+
+_RUNNING = {"running_count": "count", "running_volume": "volume", "running_notional": "notional"}
+_LAST_DAY = {"count_24h": "count", "notional_24h": "notional"}
 
 
 def with_user(trades: DataFrame) -> DataFrame:
@@ -22,8 +26,11 @@ def leading_users(trades: DataFrame, users: DataFrame, count: int = 5) -> DataFr
     The rank is filtered straight after its window, which lets every task drop all but its own
     leaders before the shuffle. The country's total comes from an aggregation for the same reason.
     """
+    shown = ("total_notional", "tx_count")
     per_user = trade_totals(trades.where(is_positive("notional")), "user_id")
-    located = per_user.join(users.select("user_id", "country_code"), "user_id")
+    located = checkpointed(
+        per_user.join(users, "user_id").select("country_code", "user_id", *shown)
+    )
     order = Window.partitionBy("country_code").orderBy(F.desc("cents"), "user_id")
     leaders = (
         located.withColumn("cents", F.round("total_notional", 2))
@@ -31,39 +38,47 @@ def leading_users(trades: DataFrame, users: DataFrame, count: int = 5) -> DataFr
         .where(F.col("position") <= count)
     )
     countries = located.groupBy("country_code").agg(F.sum("total_notional").alias("whole"))
-    return leaders.join(countries, "country_code").select(
-        "country_code",
-        "position",
-        "user_id",
-        "total_notional",
-        "tx_count",
-        (F.col("total_notional") / F.col("whole")).alias("country_share"),
-    )
+    share = (F.col("total_notional") / F.col("whole")).alias("country_share")
+    ranked = leaders.join(countries, "country_code")
+    return ranked.select("country_code", "position", "user_id", *shown, share)
 
 
-def running_totals(trades: DataFrame) -> DataFrame:
+def running_totals(trades: DataFrame, crowd: int = CROWD) -> DataFrame:
     """Each trade with its user's totals so far and over the last 24 hours.
 
     Trades at one instant share their figures. Values that are missing or not finite count as zero.
+    Users with up to ``crowd`` trades take one shuffle and a plain window; the few busier ones are
+    cut into slices.
     """
-    own = with_user(trades)
-    sums = [
-        F.sum(F.when(is_finite(name), F.col(name)).otherwise(0.0)).alias(name)
+    identity = ("transaction_id", "user_id", "event_ts")
+    amounts = [
+        F.when(is_finite(name), F.col(name)).otherwise(0.0).alias(name)
         for name in ("volume", "notional")
     ]
-    instants = own.groupBy("user_id", "event_ts").agg(F.count("*").alias("count"), *sums)
-    folds = dict.fromkeys(("count", "volume", "notional"), SUM)
-    totals = Timeline(["user_id"], "event_ts", HOUR).totals(instants, folds, DAY, include_start=False)
-    return own.join(totals, ["user_id", "event_ts"]).select(
-        "transaction_id",
-        "user_id",
-        "event_ts",
-        "running_count",
-        "running_volume",
-        "running_notional",
-        F.col("trailing_count").alias("count_24h"),
-        F.col("trailing_notional").alias("notional_24h"),
-    )
+    own = with_user(trades).select(*identity, F.lit(1).alias("count"), *amounts)
+    busy = crowded_keys(own, ["user_id"], crowd)
+    of_quiet_users = _totals_by_window(own.join(busy, "user_id", "left_anti"))
+    of_busy_users = _totals_by_slices(own.join(busy, "user_id", "left_semi"))
+    return of_quiet_users.unionByName(of_busy_users).select(*identity, *_RUNNING, *_LAST_DAY)
+
+
+def _totals_by_window(trades: DataFrame) -> DataFrame:
+    in_order = Window.partitionBy("user_id").orderBy("instant")
+    last_day = in_order.rangeBetween(1 - DAY // MICROSECOND, 0)
+    sums = {total: F.sum(name).over(in_order) for total, name in _RUNNING.items()}
+    sums |= {total: F.sum(name).over(last_day) for total, name in _LAST_DAY.items()}
+    numbered = trades.withColumn("instant", period_number(F.col("event_ts"), MICROSECOND))
+    return numbered.withColumns(sums).drop("instant")
+
+
+def _totals_by_slices(trades: DataFrame) -> DataFrame:
+    instant, timeline = ["user_id", "event_ts"], Timeline(["user_id"], "event_ts")
+    sums = trades.groupBy(*instant).agg(*(F.sum(name).alias(name) for name in _RUNNING.values()))
+    scans = {total: up_to(F.sum, F.col(name)) for total, name in _RUNNING.items()}
+    running = timeline.scan(sums, **scans)
+    both = timeline.trailing(running, DAY, include_start=False, count=F.sum, notional=F.sum)
+    last_day = [F.col(f"trailing_{name}").alias(total) for total, name in _LAST_DAY.items()]
+    return trades.join(both.select(*instant, *_RUNNING, *last_day), instant)
 
 
 def sessions(trades: DataFrame, max_pause: timedelta = 30 * MINUTE) -> DataFrame:

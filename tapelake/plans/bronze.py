@@ -5,10 +5,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapelake.execution import checkpointed
 from tapelake.jobs import bronze
 from tapelake.lake import Lake
-from tapelake.operators import discovery, ingest
-from tapelake.session import checkpointed
+from tapelake.operators import bronze_audits, discovery, ingest
 from tapelake.sources.inputs import read_input
 
 log = logging.getLogger(__name__)
@@ -17,7 +17,8 @@ log = logging.getLogger(__name__)
 def bronze_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move the valid landing files to the existing bronze, and return what became of each."""
     lake = Lake.scratch(spark, read_input(spark, data_dir, "bronze_files"))
-    return bronze.ingest(lake, read_input(spark, data_dir, "landing_files")).files
+    report = bronze.ingest(lake, read_input(spark, data_dir, "landing_files"))
+    return report.files.drop("folder_date", "modified_at", "ingest_number")
 
 
 def bronze_dry_run(spark: SparkSession, data_dir: str, limit: int = 200) -> DataFrame:
@@ -29,6 +30,11 @@ def bronze_dry_run(spark: SparkSession, data_dir: str, limit: int = 200) -> Data
     return taken.select("file_name", "position", action.alias("action"), "folder")
 
 
+def landing_stuck_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files that pile up in landing because no ingest will take them, and why."""
+    return ingest.stuck_files(read_input(spark, data_dir, "landing_files"))
+
+
 def bronze_schema_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field and type that occurs in bronze, which shows new fields and type conflicts."""
     return discovery.field_inventory(read_input(spark, data_dir, "bronze_files"))
@@ -36,14 +42,24 @@ def bronze_schema_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files in the wrong date folder, which a read of their real date would miss."""
-    return ingest.misplaced_files(read_input(spark, data_dir, "bronze_files"))
+    return bronze_audits.misplaced_files(read_input(spark, data_dir, "bronze_files"))
+
+
+def bronze_repeated_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The contents that were delivered more than once and so count more than once in gold."""
+    return bronze_audits.repeated_contents(read_input(spark, data_dir, "bronze_files"))
+
+
+def bronze_yield_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every bronze file of each date accounted for as a trade, a tick or a rejection."""
+    return bronze_audits.daily_yield(read_input(spark, data_dir, "bronze_files"))
 
 
 def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack one-record files into large ones, and return the size and hash of each stored record."""
-    compacted = Lake.scratch(spark).bronze
-    log.info("%s", bronze.compact(compacted, read_input(spark, data_dir, "bronze_files")))
-    return compacted.read().select(
+    lake = Lake.scratch(spark, read_input(spark, data_dir, "bronze_files"))
+    log.info("%s", bronze.compact(lake))
+    return lake.bronze.table.read().select(
         "file_path",
         "folder_date",
         F.octet_length("content").cast("bigint").alias("content_bytes"),

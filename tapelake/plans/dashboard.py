@@ -5,29 +5,26 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapelake.functions.times import DateRange
-from tapelake.jobs import gold, reports
+from tapelake.execution import checkpointed
+from tapelake.functions.times import DateRange, day_of
+from tapelake.jobs import reports
 from tapelake.jobs.dashboard import Dashboard
 from tapelake.lake import TICK_EXPORT, Lake
 from tapelake.operators import dashboard, export_runs, price_series, rollups
-from tapelake.operators.dashboard import Filters
+from tapelake.operators.dashboard import NO_FILTERS, Filters
 from tapelake.plans.defaults import REPORT_PERIOD
-from tapelake.session import run_together
 from tapelake.sources.exports import new_run_id
 from tapelake.sources.inputs import read_input
 
 
 def dashboard_refresh_job(
-    spark: SparkSession, data_dir: str, filters: Filters = Filters()
+    spark: SparkSession, data_dir: str, filters: Filters = NO_FILTERS
 ) -> DataFrame:
     """Export gold and the ticks, and compute every dashboard figure from those exports."""
-    lake, read = Lake.scratch(spark), partial(read_input, spark, data_dir)
-    run_together(
-        spark,
-        lambda: gold.refresh(lake, read("trades"), read("price_ticks"), read("user_registry")),
-        lambda: lake.exports.write(TICK_EXPORT, new_run_id(), read("price_ticks")),
-    )
-    return Dashboard.load(lake.exports).panels(filters)
+    exports = Lake.scratch(spark).exports
+    ticks = read_input(spark, data_dir, "price_ticks")
+    exports.write(new_run_id(), _gold_tables(spark, data_dir) | {TICK_EXPORT: ticks})
+    return Dashboard.load(exports).panels(filters)
 
 
 def dashboard_filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +71,7 @@ def top_countries(
     """The countries with the greatest notional on the chosen dates."""
     read = partial(read_input, spark, data_dir)
     trades = read("trades").where(filters.dates.covers("event_ts"))
-    countries = rollups.country_totals(trades, read("user_registry"))
+    countries = rollups.country_totals(trades, read("user_registry"), day_of("event_ts"))
     return dashboard.leading_countries(countries, filters.top_countries)
 
 
@@ -82,15 +79,8 @@ def table_tails(
     spark: SparkSession, data_dir: str, filters: Filters = Filters(REPORT_PERIOD)
 ) -> DataFrame:
     """The last rows of each table in the preview panel."""
-    read = partial(read_input, spark, data_dir)
-    trades, ticks, in_range = read("trades"), read("price_ticks"), filters.dates.covers("event_ts")
-    tables = {
-        "hourly": rollups.hourly_trades(trades),
-        "daily": rollups.daily_trades(trades.where(in_range)),
-        "country_daily": rollups.daily_trades_by_country(trades.where(in_range), read("user_registry")),
-        "price_daily": rollups.daily_prices(ticks.where(in_range)),
-    }
-    return dashboard.previews(tables, ticks, filters)
+    ticks = read_input(spark, data_dir, "price_ticks")
+    return dashboard.previews(_gold_tables(spark, data_dir), ticks, filters)
 
 
 def price_chart_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,10 +95,16 @@ def latest_tick_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ticks that were added or removed between the two newest finished exports."""
-    return export_runs.changes_between_runs(read_input(spark, data_dir, "tick_exports"), TICK_EXPORT)
+    exports = read_input(spark, data_dir, "tick_exports")
+    return export_runs.changes_between_runs(exports, TICK_EXPORT)
 
 
 def export_retention(spark: SparkSession, data_dir: str, keep: int = 3) -> DataFrame:
     """Which export folders can be expired while the ``keep`` newest finished runs stay."""
-    exports = read_input(spark, data_dir, "tick_exports")
-    return reports.publish_expiry_list(Lake.scratch(spark), exports, keep)
+    folders = export_runs.folder_sizes(read_input(spark, data_dir, "tick_exports"))
+    return reports.publish_expiry_list(Lake.scratch(spark), checkpointed(folders), TICK_EXPORT, keep)
+
+
+def _gold_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    read = partial(read_input, spark, data_dir)
+    return rollups.gold_tables(read("trades"), read("price_ticks"), read("user_registry"))

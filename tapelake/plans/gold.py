@@ -8,10 +8,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tapelake.functions.times import DAY, DateRange
-from tapelake.jobs import cycle, gold
+from tapelake.jobs import bronze, cycle, gold, increments, polling
 from tapelake.lake import Lake
 from tapelake.operators import rollups, views
 from tapelake.plans.defaults import INCREMENT_STARTS
+from tapelake.schemas import SERIES
 from tapelake.sources.inputs import read_input
 from tapelake.sources.landing import Landing
 
@@ -71,6 +72,25 @@ def lake_cycle_job(
     return _all_gold_rows(lake)
 
 
+def polls_to_gold_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take raw exchange answers through landing, bronze and silver to the hourly gold prices."""
+    lake, read = Lake.scratch(spark), partial(read_input, spark, data_dir)
+    landing = Landing(lake.path("landing"), "bundles")
+    log.info("%s", polling.deliver_envelopes(read("exchange_polls"), landing.path))
+    cycle.run_until_drained(lake, landing, partial(read, "user_registry"))
+    return lake.gold("price_hourly").read()
+
+
+def gold_catch_up_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build gold from bronze, ingest landing, and update gold from the new files alone."""
+    read = partial(read_input, spark, data_dir)
+    lake = Lake.scratch(spark, read("bronze_files"))
+    log.info("%s", increments.catch_up(lake, read("user_registry")))
+    bronze.ingest(lake, read("landing_files"))
+    log.info("%s", increments.catch_up(lake, read("user_registry")))
+    return _all_gold_rows(lake)
+
+
 def gold_incremental_merge(
     spark: SparkSession, data_dir: str, increment_starts: Sequence[date] = INCREMENT_STARTS
 ) -> DataFrame:
@@ -79,13 +99,15 @@ def gold_incremental_merge(
     firsts = [date.min, *increment_starts]
     lasts = [*(start - DAY for start in increment_starts), date.max]
     for number, arrived in enumerate(map(DateRange, firsts, lasts)):
-        gold.add_trades(lake, trades.where(arrived.covers("arrived_at")), number)
-    return gold.running_hourly(lake).read()
+        increments.add_trades(lake, trades.where(arrived.covers("arrived_at")), number)
+    return increments.running_hourly(lake).figures()
 
 
 def _all_gold_rows(lake: Lake) -> DataFrame:
     counts = {"tx_count": "row_count", "tick_count": "row_count"}
-    tables = {name: rows.withColumnsRenamed(counts) for name, rows in gold.stored_tables(lake).items()}
-    keys = ("table_name", "period_ts", "country_code", *rollups.SERIES)
-    measures = ("avg_price", "min_price", "max_price", "total_volume", "total_notional", "row_count")
-    return rollups.side_by_side("table_name", tables).select(*keys, *measures)
+    stored = gold.stored_tables(lake)
+    tables = {name: rows.withColumnsRenamed(counts) for name, rows in stored.items()}
+    keys = ("table_name", "period_ts", "country_code", *SERIES)
+    prices = ("avg_price", "min_price", "max_price")
+    sums = ("total_volume", "total_notional", "row_count")
+    return rollups.side_by_side("table_name", tables).select(*keys, *prices, *sums)

@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapelake.operators import cross_market, price_series, trade_prices
+from tapelake.operators import cross_market, outliers, price_series, smoothing, trade_prices
 from tapelake.sources.inputs import read_input
 
 
@@ -30,7 +30,7 @@ def rolling_price_band(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_ema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fast and slow exponential moving averages of each series' minute closes."""
-    return price_series.moving_averages(read_input(spark, data_dir, "price_ticks"))
+    return smoothing.moving_averages(read_input(spark, data_dir, "price_ticks"))
 
 
 def realized_volatility_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,4 +76,4 @@ def trade_slippage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def robust_price_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """A daily mean trade price that mistyped and stale prices cannot distort."""
-    return trade_prices.daily_clipped_means(read_input(spark, data_dir, "trades"))
+    return outliers.daily_clipped_means(read_input(spark, data_dir, "trades"))

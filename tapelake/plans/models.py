@@ -12,7 +12,9 @@ from tapelake.plans.defaults import LAST_WEEK_START
 from tapelake.sources.inputs import read_input
 
 
-def trade_price_model(spark: SparkSession, data_dir: str, split: date = LAST_WEEK_START) -> DataFrame:
+def trade_price_model(
+    spark: SparkSession, data_dir: str, split: date = LAST_WEEK_START
+) -> DataFrame:
     """The price of each trade from ``split`` on, estimated from market ticks alone."""
     read = partial(read_input, spark, data_dir)
     estimates = trade_price.held_out_estimates(read("trades"), read("price_ticks"), split)
@@ -20,7 +22,9 @@ def trade_price_model(spark: SparkSession, data_dir: str, split: date = LAST_WEE
     return publish_estimates(Lake.scratch(spark), "trade_price_estimates", estimates, *columns)
 
 
-def activity_forecast(spark: SparkSession, data_dir: str, split: date = LAST_WEEK_START) -> DataFrame:
+def activity_forecast(
+    spark: SparkSession, data_dir: str, split: date = LAST_WEEK_START
+) -> DataFrame:
     """The hourly trade counts of the week from ``split``, forecast from the weeks before."""
     forecasts = activity.next_week(read_input(spark, data_dir, "trades"), split)
     columns = ("actual_count", "predicted_count", "baseline_count")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tapelake.jobs import polling
 from tapelake.lake import Lake
 from tapelake.operators import polls
+from tapelake.schemas import READING
 from tapelake.sources.inputs import read_input
 
 log = logging.getLogger(__name__)
@@ -15,7 +16,7 @@ log = logging.getLogger(__name__)
 def ticker_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last price and quote of every poll, or the reason why its answer cannot be read."""
     read = polls.read_polls(read_input(spark, data_dir, "exchange_polls"))
-    return read.select("poll_id", "exchange", *polls.READING)
+    return read.select("poll_id", "exchange", *READING)
 
 
 def poll_envelope_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,6 +34,11 @@ def poll_validation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.audit("poll_iterations").read()
 
 
+def collector_paces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each collector kept its polling interval, or skipped and overran iterations."""
+    return polls.collector_paces(read_input(spark, data_dir, "exchange_polls"))
+
+
 def feed_errors_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """How reliable each exchange feed was each day, by kind of failure."""
     return polls.daily_feed_outcomes(read_input(spark, data_dir, "exchange_polls"))

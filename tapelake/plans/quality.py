@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapelake.operators import tick_quality, trade_quality
+from tapelake.operators import tick_quality, trade_quality, users
 from tapelake.sources.inputs import read_input
 
 
@@ -13,6 +13,17 @@ def notional_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return trade_quality.wrong_notionals(read_input(spark, data_dir, "trades"))
 
 
+def trade_amendments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transactions that were delivered again with other values, and which those were."""
+    return trade_quality.amendments(read_input(spark, data_dir, "trades"))
+
+
+def country_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The misspelled country codes that split a country in gold, and the trading under them."""
+    read = partial(read_input, spark, data_dir)
+    return users.irregular_codes(read("user_registry"), read("trades"))
+
+
 def country_coverage_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each day's trading the country table drops for null or unregistered users."""
     read = partial(read_input, spark, data_dir)

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from tapelake.functions.times import DateRange, day_of, utc
 from tapelake.jobs import silver
 from tapelake.lake import Lake
-from tapelake.operators import cleaning
+from tapelake.operators import bronze_audits, cleaning, repairs
 from tapelake.plans.defaults import BACKFILL_PERIOD, LAST_WEEK_START
+from tapelake.schemas import TICK_FIELDS, TRADE_FIELDS
 from tapelake.sources.inputs import read_input
 
 log = logging.getLogger(__name__)
@@ -24,14 +25,14 @@ def silver_trades_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the typed trade table from bronze, filling missing prices, and return it."""
     lake = _lake_on_bronze(spark, data_dir)
     log.info("%s", silver.refresh_trades(lake))
-    return lake.silver("trades").read().select(*cleaning.TRADE_FIELDS)
+    return lake.silver("trades").read().select(*TRADE_FIELDS)
 
 
 def silver_ticks_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the typed tick table from bronze's envelopes, and return it."""
     lake = _lake_on_bronze(spark, data_dir)
     log.info("%s", silver.refresh_ticks(lake))
-    return lake.silver("ticks").read().select(*cleaning.TICK_FIELDS)
+    return lake.silver("ticks").read().select(*TICK_FIELDS)
 
 
 def silver_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +67,7 @@ def silver_trades_merge(
     early = F.col("arrived_at") < utc(first_load_until)
     for arrivals in (trades.where(early), trades.where(~early)):
         log.info("%s", silver.merge_trades(lake, arrivals))
-    return lake.silver("current_trades").read().drop("event_date")
+    return lake.silver("current_trades").read()
 
 
 def silver_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,6 +82,11 @@ def imputation_impact_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.daily_fill_impact(read_input(spark, data_dir, "bronze_files"))
 
 
+def trade_price_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each trade without a price, the one that its notional or the market implies."""
+    return repairs.price_repairs(read_input(spark, data_dir, "bronze_files"))
+
+
 def envelope_replay_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The envelopes that read differently when their raw response is parsed again."""
-    return cleaning.changed_readings(read_input(spark, data_dir, "bronze_files"))
+    return bronze_audits.changed_readings(read_input(spark, data_dir, "bronze_files"))

@@ -36,13 +36,13 @@ def stream_country_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily country rollup, kept current from a stream of trades."""
     lake, users = Lake.scratch(spark), read_input(spark, data_dir, "user_registry")
     run_to_end(trades.start_country_rollup(lake, stream_input(spark, data_dir, "trades"), users))
-    return trades.live_country_daily(lake).read().drop("last_increment")
+    return trades.live_country_daily(lake).figures().drop("last_increment")
 
 
 def stream_price_hourly_closed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly price rollup of the hours that are final, each published once."""
-    lake = Lake.scratch(spark)
-    run_to_end(*prices.start_closed_hours(lake, stream_input(spark, data_dir, "price_ticks")))
+    lake, ticks = Lake.scratch(spark), stream_input(spark, data_dir, "price_ticks")
+    run_to_end(prices.start_closed_hours(lake, ticks), prices.start_untimely_ticks(lake, ticks))
     return prices.CLOSED_HOURS.read(lake)
 
 
@@ -71,7 +71,7 @@ def stream_trade_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trades of a stream without its redeliveries; amendments are kept."""
     lake = Lake.scratch(spark)
     run_to_end(trades.start_deduplication(lake, stream_input(spark, data_dir, "trades")))
-    return lake.silver(trades.DISTINCT_TRADES).read().drop("event_date")
+    return lake.silver(trades.DISTINCT_TRADES).read()
 
 
 def stream_user_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

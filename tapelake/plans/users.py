@@ -32,8 +32,10 @@ def user_country_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trades_country_asof_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's trading by the country that each user had when trading."""
-    inputs = (read_input(spark, data_dir, name) for name in ("trades", "user_registry", "user_updates"))
-    return users.daily_trades_by_country_then(*inputs)
+    read = partial(read_input, spark, data_dir)
+    return users.daily_trades_by_country_then(
+        read("trades"), read("user_registry"), read("user_updates")
+    )
 
 
 def top_users_per_country(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,43 @@
-"""Declared schemas of the input tables. Times are UTC, held as ``timestamp_ntz``."""
+"""The declared shapes of raw records and input tables. Times are UTC, held as ``timestamp_ntz``."""
 
 ASSET_SYMBOL = "TOK"
 TICK_SCHEMA_VERSION = "api_v1"
 
+# The top-level members of trade records and tick envelopes, with the types they are read as.
+RECORD_MEMBERS = {
+    "transaction_id": "string",
+    "user_id": "bigint",
+    "asset_symbol": "string",
+    "price": "double",
+    "volume": "double",
+    "notional": "double",
+    "event_ts": "string",
+    "schema_version": "string",
+    "exchange": "string",
+    "url": "string",
+    "parsed": "struct<last_price: string, quote_symbol: string, parse_error: string>",
+    "response": "variant",
+}
+
+# What a collector made of an exchange's answer; an envelope holds it in its member "parsed".
+READING = ("last_price", "quote_symbol", "parse_error")
+
+# The columns of the two silver tables.
+TRADE_FIELDS = (
+    "transaction_id",
+    "user_id",
+    "asset_symbol",
+    "price",
+    "volume",
+    "notional",
+    "event_ts",
+    "schema_version",
+)
+TICK_FIELDS = ("asset_symbol", "exchange", "url", "event_ts", *READING, "schema_version")
+
+# The columns that tell one price series from another.
+SERIES = ("exchange", "quote_symbol")
+
 INPUT_SCHEMAS = {
     "exchange_polls": (
         "poll_id bigint, collector_id bigint, iteration bigint, exchange string, url string, "

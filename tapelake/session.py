@@ -1,18 +1,15 @@
-"""The Spark session, its shared scratch space, and small helpers for running work on it."""
+"""The Spark session and the scratch space that its executors share."""
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
-from typing import Any
+from collections.abc import Mapping
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -39,7 +36,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="tapelake-")
     if context.getCheckpointDir() is None:
@@ -50,39 +47,3 @@ def shared_folder(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that no other run uses."""
     return f"{shared_folder(spark)}/tapelake/{purpose}-{uuid.uuid4().hex}"
-
-
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now and keep them in the shared folder, where they outlive executors."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
-def checkpointed_counting(rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:
-    """Checkpoint ``rows`` and, in the same pass, count those that meet ``condition``."""
-    seen = Observation()
-    stored = checkpointed(rows.observe(seen, F.count_if(condition).alias("rows")))
-    return stored, seen.get["rows"]
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``rows`` for the length of a block. Lost partitions are computed again."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
-def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Submit independent Spark actions at once and return their results in order."""
-    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [action.result() for action in running]
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate for ``rows`` is within the session's broadcast threshold."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()

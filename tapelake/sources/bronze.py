@@ -1,31 +1,38 @@
 """The bronze zone: every accepted file, unchanged, under ``year=/month=/day=`` folders.
 
 A file is stored as one row, so that a day is a few large Parquet files instead of millions of
-tiny ones. The row also names the landing file it came from, which makes bronze its own record of
-what has been ingested.
+tiny ones. The row also names the landing file it came from and the ingest that brought it, which
+makes bronze its own record of what has been ingested, and when.
 """
 
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapelake.functions.paths import folder_date
+from tapelake.operators.frames import stacked
 from tapelake.schemas import INPUT_SCHEMAS
+from tapelake.sources.filesystem import Folder
+from tapelake.sources.inputs import no_rows, read_parquet
 from tapelake.sources.landing import whole_file_columns
-from tapelake.sources.tables import Table
+from tapelake.sources.tables import Batch, Table
+
+# Marks a table into which the inherited files have been copied.
+INHERITANCE = Batch("inherited", 0)
 
 _BY_FOLDER_DATE = {
     "year": "substring_index(cast(folder_date AS string), '-', 1)",
     "month": "substring(cast(folder_date AS string), -5, 2)",
     "day": "substring(cast(folder_date AS string), -2, 2)",
 }
-_FILE_COLUMNS = ("file_path", "folder_date", "modified_at", "content")
 
 
-def read_file_tree(spark: SparkSession, path: str) -> DataFrame:
-    """Read a bronze zone that is kept as one-record files in date folders."""
+def read_earlier_bronze(spark: SparkSession, path: str) -> DataFrame:
+    """Read a bronze zone that is kept as one-record files in date folders, or as a table of them."""
+    if Folder(spark, path).last("year=*") is None:
+        return read_parquet(spark, path, "bronze_files")
     files = spark.read.format("binaryFile").load(f"{path}/year=*/month=*/day=*")
     file_path = F.substring_index("path", "/", -4)
     return files.select(
@@ -35,42 +42,54 @@ def read_file_tree(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def as_stored(files: DataFrame) -> DataFrame:
-    """Bronze files in the stored columns; ``landing_name`` is null where it is not known."""
-    known = "landing_name" in files.columns
-    landing_name = F.col("landing_name") if known else F.lit(None).cast("string")
-    return files.select(*_FILE_COLUMNS, landing_name.alias("landing_name"))
+def as_inherited(files: DataFrame) -> DataFrame:
+    """The files of an earlier bronze zone in the stored columns; they count as ingest number 0."""
+    return files.select(
+        "file_path",
+        "folder_date",
+        "modified_at",
+        "content",
+        F.lit(None).cast("string").alias("landing_name"),
+        F.lit(0).alias("ingest_number"),
+    )
 
 
 class Bronze:
     """The bronze zone at ``path``.
 
-    ``inherited`` are the files of an earlier bronze zone. They are read where they lie and count
-    as part of this one, so taking over a lake does not start with copying it.
+    ``inherited`` are the files of an earlier bronze zone. Until a compaction copies them in, they
+    are read where they lie, so taking over a lake does not start with rewriting it.
     """
 
     def __init__(self, spark: SparkSession, path: str, inherited: DataFrame | None = None) -> None:
         self.table = Table(spark, path, _BY_FOLDER_DATE)
-        self._inherited = inherited
+        self.inherited = inherited
 
     def read(self, days: Collection[date | str] | None = None) -> DataFrame:
         """All files, or only those in the folders of ``days``; other folders are not opened."""
         parts = []
         if self.table.exists():
-            folders = None if days is None else {_folder(day) for day in days}
-            parts.append(as_stored(self.table.read(folders)))
-        if self._inherited is not None:
-            wanted = F.lit(True) if days is None else _in_folders_of(days)
-            parts.append(as_stored(self._inherited.where(wanted)))
+            parts.append(self.table.read(None if days is None else set(map(_folder, days))))
+        if self.inherited is not None and not self.table.has_applied(INHERITANCE):
+            dates = [F.expr(f"DATE '{day}'") for day in days or ()]
+            wanted = F.lit(True) if days is None else F.col("folder_date").isin(dates)
+            parts.append(as_inherited(self.inherited.where(wanted)))
         if not parts:
-            nothing = self.table.spark.createDataFrame([], INPUT_SCHEMAS["bronze_files"])
-            return as_stored(nothing.limit(0))
-        return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+            return as_inherited(no_rows(self.table.spark, INPUT_SCHEMAS["bronze_files"]))
+        return stacked(parts)
 
+    def last_ingest_number(self) -> int:
+        """No stored file has a greater ``ingest_number``, and every later file will."""
+        return self.table.version().number
 
-def _folder(day: date | str) -> str:
-    return "year={}/month={}/day={}".format(*str(day).rsplit("-", 2))
+    def ingested_after(self, number: int) -> DataFrame:
+        """The files whose ``ingest_number`` is above ``number``; older folders are not opened."""
+        if number < 0 or not self.table.exists():
+            files = self.read()
+        else:
+            files = self.table.read(added_after=number)
+        return files.where(F.col("ingest_number") > number)
 
 
-def _in_folders_of(days: Collection[date | str]) -> Column:
-    return F.col("folder_date").isin([F.expr(f"DATE '{day}'") for day in days])
+def _folder(day: date | str) -> str:
+    return "year={}/month={}/day={}".format(*str(day).rsplit("-", 2))

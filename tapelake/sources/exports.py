@@ -1,13 +1,16 @@
 """Plain Parquet copies of tables, one folder per run, for tools that read files directly."""
 
+from collections.abc import Mapping
 from datetime import UTC, datetime
+from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
+from tapelake.execution import run_together
 from tapelake.functions.times import from_instant, lenient_time
 from tapelake.sources.filesystem import Folder
-from tapelake.sources.tables import Written
+from tapelake.sources.tables import Written, write_counted
 
 _TIME_READERS = {"timestamp": from_instant, "string": lenient_time}
 
@@ -25,12 +28,16 @@ class Exports:
         self._folder = Folder(spark, path)
         self.path = self._folder.path
 
-    def write(self, table: str, run_id: str, rows: DataFrame) -> Written:
-        """Export ``rows``. The folder gets its name only once it is complete."""
-        name, seen = f"{table}__{run_id}", Observation()
-        rows.observe(seen, F.count("*").alias("rows")).write.parquet(f"{self.path}/_{name}")
-        self._folder.reveal(f"_{name}", name)
-        return Written(f"{self.path}/{name}", seen.get["rows"])
+    def write(self, run_id: str, tables: Mapping[str, DataFrame]) -> dict[str, Written]:
+        """Export ``tables`` side by side. A folder gets its name only once it is complete."""
+
+        def export(name: str, rows: DataFrame) -> Written:
+            count = write_counted(rows, f"{self.path}/_{name}")
+            self._folder.reveal(f"_{name}", name)
+            return Written(f"{self.path}/{name}", count)
+
+        writes = {name: partial(export, f"{name}__{run_id}", tables[name]) for name in tables}
+        return run_together(self._spark, writes)
 
     def latest(self, table: str) -> DataFrame | None:
         """The current export of ``table``, or ``None`` if there is none.
@@ -39,12 +46,20 @@ class Exports:
         data files counts, so an unfinished run is passed over.
         """
         for name in self._folder.list(table) + self._folder.list(f"{table}__*")[::-1]:
-            path = f"{self.path}/{name}"
-            if self._data_files().load(path, format="binaryFile").inputFiles():
-                return _with_usable_times(self._data_files().parquet(path))
+            if self._has_data(name):
+                return _with_usable_times(self._data_files().parquet(f"{self.path}/{name}"))
         return None
 
-    def _data_files(self):
+    def runs(self, table: str) -> DataFrame:
+        """The ``folder`` of each run of ``table``, and whether it ``is_finished``."""
+        found = [(name, self._has_data(name)) for name in self._folder.list(f"{table}__*")]
+        return self._spark.createDataFrame(found, "folder string, is_finished boolean")
+
+    def _has_data(self, name: str) -> bool:
+        files = self._data_files().load(f"{self.path}/{name}", format="binaryFile")
+        return bool(files.inputFiles())
+
+    def _data_files(self) -> DataFrameReader:
         return self._spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
 
 

@@ -5,6 +5,7 @@ There is deliberately no way to delete or overwrite here: the lake only ever add
 
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -13,13 +14,9 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
-        self._jvm = spark._jvm
-        self._hadoop_path = self._jvm.org.apache.hadoop.fs.Path
+        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._system = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def _at(self, name: str):
-        return self._hadoop_path(f"{self.path}/{name}")
-
     def exists(self, name: str = "") -> bool:
         """Whether the folder, or the entry ``name`` in it, exists."""
         return self._system.exists(self._at(name))
@@ -34,6 +31,11 @@ class Folder:
         depth = pattern.count("/") + 1
         return sorted("/".join(entry.getPath().toString().split("/")[-depth:]) for entry in found)
 
+    def last(self, pattern: str) -> str | None:
+        """The greatest name in this folder that matches a glob pattern, if there is one."""
+        found = self._system.globStatus(self._at(pattern))
+        return found[len(found) - 1].getPath().getName() if found else None
+
     def read_text(self, name: str) -> str:
         """The content of a small text file."""
         stream = self._system.open(self._at(name))
@@ -58,3 +60,6 @@ class Folder:
             raise FileExistsError(f"{self.path}/{name} was written by another run.")
         if not self._system.rename(self._at(draft), self._at(name)):
             raise OSError(f"Could not publish {self.path}/{name}.")
+
+    def _at(self, name: str) -> JavaObject:
+        return self._hadoop_path(f"{self.path}/{name}")

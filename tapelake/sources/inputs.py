@@ -1,6 +1,8 @@
 """The input tables, read with their declared schemas as batches or as streams."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tapelake.schemas import INPUT_SCHEMAS
 from tapelake.sources.filesystem import Folder
@@ -29,6 +31,15 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, f"{data_dir}/{name}.parquet", name)
 
 
-def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def stream_input(
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+) -> DataFrame:
     """Follow ``<data_dir>/<name>.parquet``."""
-    return stream_parquet(spark, f"{data_dir}/{name}.parquet", name)
+    return stream_parquet(spark, f"{data_dir}/{name}.parquet", name, files_per_batch)
+
+
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty table that the optimizer knows to be empty, so that joins with it fall away."""
+    columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    blanks = [F.lit(None).cast(column.dataType).alias(column.name) for column in columns]
+    return spark.range(0).select(*blanks).limit(0)

@@ -1,9 +1,9 @@
 """Parquet tables that change all at once or not at all.
 
 Spark's overwrite mode deletes a table before it writes the new one, and a plain append can be
-left half done. Here every write goes to new ``<partition>/run=<id>`` folders and takes effect
-when a small version file lists them. Readers see the old or the new table, never a mix, and the
-folders of a failed run are never listed. A table has one writer at a time.
+left half done. Here every write goes to a new folder ``run=<id>`` and takes effect when a small
+version file lists it. Readers see the old or the new table, never a mix, and the folders of a
+failed run are never listed. A table has one writer at a time.
 """
 
 import json
@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tapelake.functions.times import DateRange
 from tapelake.sources.filesystem import Folder
+from tapelake.sources.inputs import no_rows
 
 BY_EVENT_DATE = {"event_date": "cast(event_ts AS date)"}
 
@@ -46,15 +48,25 @@ class Draft:
 
 
 @dataclass(frozen=True)
-class _Version:
+class Version:
+    """A published state of a table. Number 0 stands for a table that does not exist yet."""
+
     number: int = 0
     folders: list[str] = field(default_factory=list)
     schema: dict = field(default_factory=dict)
     applied: dict[str, int] = field(default_factory=dict)
 
 
-def _partition(folder: str) -> str:
-    return folder.rpartition("/")[0]
+def event_dates(dates: DateRange) -> set[str]:
+    """The partitions that hold ``dates`` in a table that is partitioned ``BY_EVENT_DATE``."""
+    return {f"event_date={day}" for day in dates.days()}
+
+
+def write_counted(rows: DataFrame, path: str, partition_by: Collection[str] = ()) -> int:
+    """Write ``rows`` as Parquet to the new folder ``path``, counting them in the same pass."""
+    seen = Observation()
+    rows.observe(seen, F.count("*").alias("rows")).write.partitionBy(*partition_by).parquet(path)
+    return seen.get["rows"]
 
 
 class Table:
@@ -69,24 +81,40 @@ class Table:
         self.spark = spark
         self.path = path.rstrip("/")
         self._partition_by = dict(partition_by or {})
-        self._root = Folder(spark, self.path)
         self._versions = Folder(spark, f"{self.path}/_versions")
 
+    def version(self, number: int | None = None) -> Version:
+        """The version ``number``, by default the current one."""
+        name = self._versions.last("*.json") if number is None else _file_of(number)
+        if name is None or number == 0:
+            return Version()
+        return Version(**json.loads(self._versions.read_text(name)))
+
     def exists(self) -> bool:
         """Whether anything has been published."""
-        return bool(self._versions.list("*.json"))
+        return self._versions.last("*.json") is not None
+
+    def last_applied(self, source: str) -> int:
+        """The number of the last batch of ``source`` that is part of the table, or -1."""
+        return self.version().applied.get(source, -1)
 
     def has_applied(self, batch: Batch) -> bool:
         """Whether ``batch`` is already part of the table."""
-        return batch.number <= self._current().applied.get(batch.source, -1)
+        return batch.number <= self.last_applied(batch.source)
+
+    def read(self, partitions: Collection[str] | None = None, added_after: int = 0) -> DataFrame:
+        """The table as of now; later writes do not affect it.
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The table, or some of its partitions, as of now; later writes do not affect it."""
-        version = self._current()
-        if not version.number:
+        The read can be narrowed to some ``partitions``, or to what was written after the version
+        ``added_after``. Other folders are then not even listed.
+        """
+        current = self.version()
+        if not current.number:
             raise FileNotFoundError(f"No table has been published at {self.path}.")
-        folders = [f for f in version.folders if partitions is None or _partition(f) in partitions]
-        return self._scan(folders, version.schema)
+        folders = sorted(set(current.folders) - set(self.version(added_after).folders))
+        if partitions is not None:
+            folders = [folder for folder in folders if _partition_of(folder) in partitions]
+        return self._scan(folders, current.schema)
 
     def read_draft(self, draft: Draft) -> DataFrame:
         """The rows of one write, published or not."""
@@ -94,34 +122,31 @@ class Table:
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions in which ``rows`` belong."""
-        levels = [
-            F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in self._partition_by
-        ]
+        levels = [F.concat(F.lit(f"{n}="), F.col(n).cast("string")) for n in self._partition_by]
         present = self._with_partitions(rows).select(*self._partition_by).distinct()
-        return {row[0] for row in present.select(F.concat_ws("/", *levels)).collect()}
+        return {name for (name,) in present.select(F.concat_ws("/", *levels)).collect()}
 
     def draft(self, rows: DataFrame) -> Draft:
         """Write ``rows`` to new folders without showing them to readers."""
-        run, levels = uuid.uuid4().hex, list(self._partition_by)
-        rows = self._with_partitions(rows)
+        run, levels = f"run={uuid.uuid4().hex}", list(self._partition_by)
         schema = rows.schema.jsonValue()
         if levels:
             # Unlike repartition, rebalance splits a crowded partition over many tasks.
-            rows = rows.hint("rebalance", *levels)
-        seen = Observation()
-        counted = rows.observe(seen, F.count("*").alias("rows")).withColumn("run", F.lit(run))
-        counted.write.mode("append").partitionBy(*levels, "run").parquet(self.path)
-        return Draft(self._run_folders(run), schema, seen.get["rows"])
+            rows = self._with_partitions(rows).hint("rebalance", *levels)
+        count = write_counted(rows, f"{self.path}/{run}", levels)
+        folders = Folder(self.spark, self.path).list("/".join([run, *(f"{n}=*" for n in levels)]))
+        return Draft(folders, schema, count)
 
     def publish(
         self, draft: Draft, replacing: Collection[str] | None = None, batch: Batch | None = None
     ) -> Written:
         """Show ``draft`` in place of the partitions ``replacing``, by default of everything."""
-        old = self._current()
-        kept = [f for f in old.folders if replacing is not None and _partition(f) not in replacing]
+        old, kept = self.version(), []
+        if replacing is not None:
+            kept = [folder for folder in old.folders if _partition_of(folder) not in replacing]
         applied = {**old.applied, batch.source: batch.number} if batch else old.applied
-        new = _Version(old.number + 1, kept + draft.folders, draft.schema, applied)
-        self._versions.create_text(f"{new.number:012d}.json", json.dumps(asdict(new)))
+        new = Version(old.number + 1, kept + draft.folders, draft.schema, applied)
+        self._versions.create_text(_file_of(new.number), json.dumps(asdict(new)))
         return Written(self.path, draft.rows)
 
     def replace(
@@ -134,18 +159,11 @@ class Table:
         """Add ``rows`` to the table."""
         return self.publish(self.draft(rows), (), batch)
 
-    def unused_folders(self) -> list[str]:
-        """Folders of replaced or failed runs, for the storage's expiry rules to clear away."""
-        used = set(self._current().folders)
-        return [f"{self.path}/{folder}" for folder in self._run_folders("*") if folder not in used]
-
-    def _current(self) -> _Version:
-        names = self._versions.list("*.json")
-        return _Version(**json.loads(self._versions.read_text(names[-1]))) if names else _Version()
-
-    def _run_folders(self, run: str) -> list[str]:
-        levels = [f"{name}=*" for name in self._partition_by]
-        return self._root.list("/".join([*levels, f"run={run}"]))
+    def unused_runs(self) -> list[str]:
+        """The folders of replaced or failed runs, for the storage's expiry rules to clear away."""
+        used = {folder.partition("/")[0] for folder in self.version().folders}
+        runs = Folder(self.spark, self.path).list("run=*")
+        return [f"{self.path}/{run}" for run in runs if run not in used]
 
     def _with_partitions(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns({name: F.expr(sql) for name, sql in self._partition_by.items()})
@@ -153,7 +171,13 @@ class Table:
     def _scan(self, folders: list[str], schema_json: dict) -> DataFrame:
         schema = StructType.fromJson(schema_json)
         if not folders:
-            blanks = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
-            return self.spark.range(0).select(*blanks).limit(0)
-        reader = self.spark.read.schema(schema.add("run", "string")).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).drop("run")
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in folders))
+
+
+def _file_of(version: int) -> str:
+    return f"{version:012d}.json"
+
+
+def _partition_of(folder: str) -> str:
+    return folder.partition("/")[2]

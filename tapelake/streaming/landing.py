@@ -1,5 +1,6 @@
 """Streams of arriving raw files."""
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -8,10 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tapelake.functions.paths import matches_glob
 from tapelake.functions.times import HOUR
-from tapelake.jobs.bronze import IngestOptions, ingest
+from tapelake.jobs.bronze import Ingest, IngestOptions, ingest
 from tapelake.lake import Lake
-from tapelake.operators import cleaning
+from tapelake.operators import cleaning, rollups
 from tapelake.operators.ingest import DEFAULT_PATTERN
+from tapelake.operators.records import parse_records
+from tapelake.schemas import TRADE_FIELDS
 from tapelake.sources.landing import Landing
 from tapelake.sources.tables import Batch
 from tapelake.streaming.sinks import for_each_batch, keep_current
@@ -25,14 +28,16 @@ def start_ingest(
     every: timedelta | None = None,
     files_per_batch: int | None = None,
     pattern: str = DEFAULT_PATTERN,
+    report: Callable[[Ingest], None] = lambda counts: None,
 ) -> StreamingQuery:
     """Move arriving files to bronze, with the rules, counts and journal of the batch ingest.
 
-    The source offers each file once, so a skipped file never holds up later ones.
+    The source offers each file once, so a skipped file never holds up later ones. ``report`` is
+    called with the counts of each batch.
     """
 
     def move(files: DataFrame, _: Batch) -> None:
-        ingest(lake, landing.each_once(files), IngestOptions(pattern))
+        report(ingest(lake, landing.each_once(files), IngestOptions(pattern)))
 
     return for_each_batch(landing.stream(lake.spark, files_per_batch), lake, "ingest", move, every)
 
@@ -47,9 +52,10 @@ def start_hourly_rollup(
     """
 
     def filled(totals: DataFrame) -> DataFrame:
-        hours = cleaning.fill_totals(totals).where(F.col("avg_price").isNotNull())
+        hours = cleaning.fill_totals(totals).where(F.col("price_sum").isNotNull())
         measures = ("avg_price", "total_volume", "total_notional", "tx_count")
-        return hours.select(F.col("period_ts").alias("hour_ts"), *measures)
+        return rollups.figures(hours).select(F.col("period_ts").alias("hour_ts"), *measures)
 
-    totals = cleaning.unfilled_totals(files.where(matches_glob(F.col("file_name"), pattern)), HOUR)
-    return keep_current(totals, lake, LIVE_HOURLY, every, filled)
+    matching = files.where(matches_glob(F.col("file_name"), pattern))
+    records = parse_records(matching, TRADE_FIELDS, lake.member_names)
+    return keep_current(cleaning.unfilled_totals(records, HOUR), lake, LIVE_HOURLY, every, filled)

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tapelake.execution import cached
 from tapelake.lake import Lake
 from tapelake.operators import outages
 from tapelake.operators.polls import priced_ticks
-from tapelake.session import cached
 from tapelake.sources.tables import Batch, Table
 from tapelake.streaming.sinks import AppendedFiles, for_each_batch
 
@@ -53,7 +53,7 @@ def start_alerts(lake: Lake, polls: DataFrame, every: timedelta | None = None) -
 
 def read_alerts(lake: Lake) -> DataFrame:
     """One row per outage in its latest state; ``recovered_at`` is null while it lasts."""
-    return _failure_runs(lake).read().where(F.col("alerted_at").isNotNull()).drop("state")
+    return _failure_runs(lake).read().where(F.col("alerted_at").isNotNull())
 
 
 def _failure_runs(lake: Lake) -> Table:

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,9 +10,8 @@ from tapelake.functions.times import from_instant, interval, to_instant
 from tapelake.lake import Lake
 from tapelake.operators import rollups
 from tapelake.operators.dashboard import recent_since
-from tapelake.operators.rollups import SERIES
 from tapelake.operators.trade_quality import LATE_AFTER
-from tapelake.schemas import INPUT_SCHEMAS
+from tapelake.schemas import INPUT_SCHEMAS, SERIES
 from tapelake.streaming.sinks import AppendedFiles, keep_current
 
 CLOSED_HOURS = AppendedFiles(
@@ -24,31 +23,41 @@ UNTIMELY_TICKS = AppendedFiles("audit/untimely_ticks", INPUT_SCHEMAS["price_tick
 PRICE_BOARD = "price_board"
 
 
+def is_on_time() -> Column:
+    """Whether a tick arrived neither before its event nor too long after it."""
+    event = F.col("event_ts")
+    return F.col("arrived_at").between(event, event + interval(LATE_AFTER))
+
+
 def start_closed_hours(
     lake: Lake, ticks: DataFrame, every: timedelta | None = None
-) -> tuple[StreamingQuery, StreamingQuery]:
+) -> StreamingQuery:
     """Append each hour's price rollup to ``CLOSED_HOURS`` once it can no longer change.
 
-    Ticks come in order of arrival. Those that are late or dated ahead go to ``UNTIMELY_TICKS``
-    before they reach the watermark. So they cannot move it, no timely tick is ever behind it, and
-    the result does not depend on where batches end.
+    Ticks come in order of arrival. Those that are late or dated ahead are taken out before they
+    reach the watermark. So they cannot move it, no timely tick is ever behind it, and the result
+    does not depend on where batches end.
     """
-    event = F.col("event_ts")
-    on_time = F.col("arrived_at").between(event, event + interval(LATE_AFTER))
     watched = (
-        ticks.where(on_time)
-        .withColumn("event_time", to_instant(event))
+        ticks.where(is_on_time())
+        .withColumn("event_time", to_instant(F.col("event_ts")))
         .withWatermark("event_time", f"{LATE_AFTER.total_seconds():.0f} seconds")
     )
     hours = rollups.figures(rollups.price_totals(watched, F.window("event_time", "1 hour")))
     closed = hours.select(from_instant(F.col("window.start")).alias("hour_ts"), "*").drop("window")
-    return (
-        CLOSED_HOURS.start(closed, lake, every),
-        UNTIMELY_TICKS.start(ticks.where(~on_time), lake, every),
-    )
+    return CLOSED_HOURS.start(closed, lake, every)
 
 
-def start_price_board(lake: Lake, ticks: DataFrame, every: timedelta | None = None) -> StreamingQuery:
+def start_untimely_ticks(
+    lake: Lake, ticks: DataFrame, every: timedelta | None = None
+) -> StreamingQuery:
+    """Append the ticks that ``start_closed_hours`` leaves out to ``UNTIMELY_TICKS``."""
+    return UNTIMELY_TICKS.start(ticks.where(~is_on_time()), lake, every)
+
+
+def start_price_board(
+    lake: Lake, ticks: DataFrame, every: timedelta | None = None
+) -> StreamingQuery:
     """Keep each series' newest price in the gold table ``PRICE_BOARD``; late ticks only count."""
 
     def with_staleness(board: DataFrame) -> DataFrame:

@@ -11,12 +11,14 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tapelake.execution import checkpointed
 from tapelake.lake import Lake
-from tapelake.session import cached
 from tapelake.sources.tables import Batch
 
 
-def _paced(writer: DataStreamWriter, lake: Lake, name: str, every: timedelta | None) -> DataStreamWriter:
+def _paced(
+    writer: DataStreamWriter, lake: Lake, name: str, every: timedelta | None
+) -> DataStreamWriter:
     writer = writer.option("checkpointLocation", lake.path(f"checkpoints/{name}"))
     if every is None:
         return writer.trigger(availableNow=True)
@@ -43,17 +45,19 @@ def keep_current(
     lake: Lake,
     name: str,
     every: timedelta | None,
-    finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    finish: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
-    """Replace the gold table ``name`` with ``finish`` of a streaming aggregate after each batch.
+    """Replace the gold table ``name`` with a streaming aggregate after each batch.
 
     This suits aggregates with a row per period or per series, whose state stays small without a
-    watermark, so no row is ever too late.
+    watermark, so no row is ever too late. ``finish`` is a last step that needs all rows at once.
     """
 
     def publish(rows: DataFrame, batch: Batch) -> None:
-        with cached(rows.repartition(1)) as summary:
-            lake.gold(name).replace(finish(summary), batch=batch)
+        summary = rows.hint("rebalance")
+        if finish is not None:
+            summary = finish(checkpointed(summary))
+        lake.gold(name).replace(summary, batch=batch)
 
     return for_each_batch(totals, lake, name, publish, every, output_mode="complete")
 

@@ -5,7 +5,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tapelake.jobs.gold import RunningRollup
+from tapelake.functions.times import day_of
+from tapelake.jobs.increments import RunningTotals
 from tapelake.jobs.users import UserDimension
 from tapelake.lake import Lake
 from tapelake.operators.rollups import country_totals
@@ -18,9 +19,9 @@ DISTINCT_TRADES = "distinct_trades"
 MARKET_COMPARISON = "trades_versus_market"
 
 
-def live_country_daily(lake: Lake) -> RunningRollup:
+def live_country_daily(lake: Lake) -> RunningTotals:
     """The country rollup that ``start_country_rollup`` keeps up to date."""
-    return RunningRollup(lake, "live_country_daily", ["day_ts", "country_code"])
+    return RunningTotals(lake, "live_country_daily", ["day_ts", "country_code"])
 
 
 def start_country_rollup(
@@ -30,13 +31,15 @@ def start_country_rollup(
     rollup = live_country_daily(lake)
 
     def add(batch_trades: DataFrame, batch: Batch) -> None:
-        rollup.add(country_totals(batch_trades, users), batch)
+        rollup.add(country_totals(batch_trades, users, day_of("event_ts")), batch)
 
     needed = trades.select("user_id", "event_ts", "price", "volume", "notional")
     return for_each_batch(needed, lake, "live_country_daily", add, every)
 
 
-def start_deduplication(lake: Lake, trades: DataFrame, every: timedelta | None = None) -> StreamingQuery:
+def start_deduplication(
+    lake: Lake, trades: DataFrame, every: timedelta | None = None
+) -> StreamingQuery:
     """Append each delivery to the silver table ``DISTINCT_TRADES`` once, however late its repeat.
 
     The table is its own memory: a repeat has the same event date as its original, so a batch is
