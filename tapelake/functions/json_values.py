@@ -23,25 +23,26 @@ def json_object(text: Column, members: Mapping[str, str]) -> Column:
     ``members`` maps each name to its Spark type. A member that is missing or has another JSON type
     is null, except that ``string`` takes any value as JSON text.
     """
-    seal = F.xxhash64(text)
-    marker = F.concat(F.lit('{"_seal":'), seal.cast("string"), F.lit("}"))
+    seal = F.xxhash64(text).cast("string")
+    marker = F.concat(F.lit('{"_seal":"'), seal, F.lit('"}'))
     sealed = F.concat(F.lit('{"list":['), marker, F.lit(","), text, F.lit(","), marker, F.lit("]}"))
 
     def parse(types: Mapping[str, str]) -> Column:
         fields = "".join(f"`{name}`: {kind}, " for name, kind in types.items())
-        schema = f"list array<struct<{fields}_seal: bigint>>, fault string"
+        schema = f"list array<struct<{fields}_seal: string>>, fault string"
         return F.from_json(sealed, schema, _STRICT)
 
     def is_faultless(parsed: Column) -> Column:
         first, last = (F.get(parsed["list"], index)["_seal"] for index in (0, 2))
         return parsed["fault"].isNull() & (first == seal) & (last == seal)
 
-    # Spark reports a member of the wrong type like bad syntax. For those few texts, a second parse
-    # that asks for no member tells the two apart.
-    is_valid = _evaluated_once(parse({}), is_faultless)
-    return _evaluated_once(
-        parse(members), lambda typed: F.when(is_faultless(typed) | is_valid, F.get(typed["list"], 1))
-    )
+    def unsealed(typed: Column) -> Column:
+        # Spark reports a member of the wrong type like bad syntax. For those few texts, a second
+        # parse that asks for no member tells the two apart.
+        is_valid = is_faultless(typed) | _evaluated_once(parse({}), is_faultless)
+        return F.when(is_valid, F.get(typed["list"], 1).dropFields("_seal"))
+
+    return _evaluated_once(parse(members), unsealed)
 
 
 def json_value(text: Column) -> Column:

@@ -36,4 +36,5 @@ def folder_date(path: Column) -> Column:
 def with_suffix(name: Column, suffix: Column) -> Column:
     """``name`` with ``_suffix`` put before its extension."""
     extension = F.regexp_extract(name, r"\.[^.]*\z", 0)
-    return F.concat(F.left(name, F.length(name) - F.length(extension)), F.lit("_"), suffix, extension)
+    stem = F.left(name, F.length(name) - F.length(extension))
+    return F.concat(stem, F.lit("_"), suffix, extension)

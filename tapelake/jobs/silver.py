@@ -65,8 +65,10 @@ def merge_trades(lake: Lake, arrivals: DataFrame) -> Written:
     table = lake.silver("current_trades")
     if not table.exists():
         return table.replace(current_versions(arrivals))
-    amended = table.read().join(arrivals.select("transaction_id").distinct(), "transaction_id")
-    touched = table.partitions_of(stacked([arrivals, amended]))
+    touched = table.partitions_of(arrivals)
+    if elsewhere := table.partitions() - touched:
+        arriving_ids = arrivals.select("transaction_id").distinct()
+        touched |= table.partitions_of(table.read(elsewhere).join(arriving_ids, "transaction_id"))
     return table.replace(current_versions(stacked([table.read(touched), arrivals])), touched)
 
 

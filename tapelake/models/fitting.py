@@ -34,7 +34,7 @@ def small_log_ratio(price: Column, base: Column, limit: float) -> Column:
 
 
 def holdout_errors(rows: DataFrame, actual: str, **estimates: str) -> DataFrame:
-    """One row with the mean absolute, median absolute and root mean squared error of each estimate."""
+    """One row with each estimate's mean absolute, median absolute and root mean squared error."""
     measures = [F.count("*").alias("row_count")]
     for name, column in estimates.items():
         error = F.abs(F.col(column) - F.col(actual))

@@ -80,10 +80,8 @@ def _grid_centres(points: DataFrame, count: int) -> list[list[float]]:
     if not cells:
         return [[0.0] * len(_AXES)]
     places, users = (np.array(column, dtype=float) for column in zip(*cells))
-    random, size = np.random.default_rng(0), min(count, len(cells))
-    starts = (
-        random.choice(places, size, replace=False, p=users / users.sum()) for _ in range(_GRID_STARTS)
-    )
+    random, size, shares = np.random.default_rng(0), min(count, len(cells)), users / users.sum()
+    starts = (random.choice(places, size, replace=False, p=shares) for _ in range(_GRID_STARTS))
     return min(_weighted_lloyd(places, users, start) for start in starts)[1]
 
 

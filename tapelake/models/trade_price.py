@@ -17,7 +17,7 @@ _LARGEST_PREMIUM = 0.05
 
 @dataclass(frozen=True)
 class TradePriceModel:
-    """``price = level * exp(drift_weight * drift + premium)``, or ``mean_price`` without a level."""
+    """``price = level * exp(drift_weight * drift + premium)``; without a level, the mean."""
 
     drift_weight: float
     premium: float

@@ -7,16 +7,17 @@ from tapelake.execution import checkpointed_with
 from tapelake.functions.json_values import elements, entries, json_object, json_string, json_type
 from tapelake.operators.frames import with_computed
 
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
-_NAME_OR_STRING = rf'({_STRING}\s*+:)|(?=(")){_STRING}'
+_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+# Punctuation and member names, kept in group 1, up to the next string (its quote in 2) or number.
+_UP_TO_NEXT_VALUE = (
+    rf'\G((?:[^"\d-]++|"{_STRING_BODY}"\s*+:)*+)(?:("){_STRING_BODY}"|[\d-][\d.eE+-]*+)'
+)
 _LEVELS_PER_PASS = 6
 
 
 def _shape(text: Column) -> Column:
-    """Valid JSON with every string emptied and every number zeroed; member names stay."""
-    blanked = F.regexp_replace(text, _NAME_OR_STRING, "$1$2$2")
-    outside_strings = rf'\G((?:[^"\d-]++|{_STRING})*+)-?\d[\d.eE+-]*+'
-    return F.regexp_replace(blanked, outside_strings, r"$1\0")
+    """Valid JSON with every string turned into "0" and every number into 0; member names stay."""
+    return F.regexp_replace(text, _UP_TO_NEXT_VALUE, r"$1$2\0$2")
 
 
 def _one_level_down(nodes: DataFrame) -> DataFrame:

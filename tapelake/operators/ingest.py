@@ -11,12 +11,14 @@ from tapelake.schemas import ASSET_SYMBOL
 
 DEFAULT_PATTERN = f"{ASSET_SYMBOL.lower()}_*.json"
 
+_FILE_IDENTITY = ["modified_at", "file_name"]
+
 
 def with_file_date(files: DataFrame) -> DataFrame:
     """Add ``is_json``, ``file_date`` and ``date_source``.
 
     A file is dated by the ``event_ts`` of its record, or by its modification time if that is not
-    an ISO 8601 text. Any single JSON value counts as JSON, since bronze does not judge content.
+    an ISO 8601 text. Any single JSON value counts as JSON, since bronze keeps records raw.
     """
     content, record = F.col("content"), F.col("record")
     parsed = files.withColumn("record", json_object(content, {"event_ts": "string"}))
@@ -45,7 +47,7 @@ def route(files: DataFrame, pattern: str = DEFAULT_PATTERN) -> DataFrame:
 def still_waiting(files: DataFrame, bronze: DataFrame) -> DataFrame:
     """The landing files that bronze has not taken. A file is known by its name and time."""
     taken = bronze.select(F.col("landing_name").alias("file_name"), "modified_at")
-    return files.join(taken, ["file_name", "modified_at"], "left_anti")
+    return files.join(taken, _FILE_IDENTITY, "left_anti")
 
 
 def up_to_limit(routed: DataFrame, limit: int, count_skipped: bool) -> DataFrame:
@@ -70,7 +72,10 @@ def outcomes(routed: DataFrame, bronze: DataFrame) -> DataFrame:
     held = bronze.select(F.col("file_path").alias("held_path"))
     clash = F.col("held_path").isNotNull()
     new_name = with_suffix(name, F.md5(F.concat(name, F.col("modified_at").cast("string"))))
-    return routed.join(held, F.concat_ws("/", "folder", name) == F.col("held_path"), "left").select(
+    path = F.concat_ws("/", "folder", name)
+    # Paths share long beginnings, so the join sorts much faster by their hashes.
+    same_path = (F.xxhash64(path) == F.xxhash64("held_path")) & (path == F.col("held_path"))
+    return routed.join(held, same_path, "left").select(
         name,
         F.when(accepted, "moved").otherwise("skipped").alias("status"),
         "date_source",
@@ -85,7 +90,7 @@ def outcomes(routed: DataFrame, bronze: DataFrame) -> DataFrame:
 def bronze_rows(landing: DataFrame, decided: DataFrame) -> DataFrame:
     """The landing files that ``outcomes`` has decided to move, as bronze stores them."""
     moved = decided.where(F.col("status") == "moved")
-    return landing.join(moved, ["file_name", "modified_at"]).select(
+    return landing.join(moved, _FILE_IDENTITY).select(
         F.concat_ws("/", "folder", "stored_name").alias("file_path"),
         "folder_date",
         "modified_at",

@@ -1,4 +1,4 @@
-"""Exchange polls: reading their answers, wrapping them in envelopes and judging the feeds."""
+"""Exchange polls: reading their answers, wrapping them in envelopes and checking the feeds."""
 
 from collections.abc import Iterable
 
@@ -142,7 +142,9 @@ def collector_paces(polls: DataFrame) -> DataFrame:
     """When each collector ran, how many iterations it skipped, and its mean polling interval."""
     iteration, started = F.col("iteration"), F.col("started_at")
     iterations = polls.groupBy("collector_id", iteration).agg(
-        F.min("polled_at").alias("started_at"), F.max("polled_at").alias("ended_at"), *fetch_counts()
+        F.min("polled_at").alias("started_at"),
+        F.max("polled_at").alias("ended_at"),
+        *fetch_counts(),
     )
     steps = F.max(iteration) - F.min(iteration)
     elapsed = seconds_between(F.min_by(started, iteration), F.max_by(started, iteration))

@@ -40,7 +40,7 @@ def in_periods(ticks: DataFrame, width: timedelta, name: str) -> DataFrame:
 
 def minute_closes(ticks: DataFrame) -> DataFrame:
     """The ``close_price`` of each series and minute: its last tick's, the highest on ties."""
-    keys = [*SERIES, "minute_ts"]
+    keys = ["minute_ts", *SERIES]
     last = greatest_per(in_periods(ticks, MINUTE, "minute_ts"), keys, ["event_ts", "last_price"])
     return last.select(*keys, F.col("last_price").alias("close_price"))
 
@@ -48,16 +48,18 @@ def minute_closes(ticks: DataFrame) -> DataFrame:
 def candles(ticks: DataFrame, width: timedelta = FIVE_MINUTES) -> DataFrame:
     """Open, high, low and close per series and period."""
     tick = F.struct("event_ts", "last_price")
+    measures = {
+        "open_price": F.min(tick)["last_price"],
+        "high_price": F.max("last_price"),
+        "low_price": F.min("last_price"),
+        "close_price": F.max(tick)["last_price"],
+        "tick_count": F.count("*"),
+    }
     return (
         in_periods(ticks, width, "period_ts")
-        .groupBy(*SERIES, "period_ts")
-        .agg(
-            F.min(tick)["last_price"].alias("open_price"),
-            F.max("last_price").alias("high_price"),
-            F.min("last_price").alias("low_price"),
-            F.max(tick)["last_price"].alias("close_price"),
-            F.count("*").alias("tick_count"),
-        )
+        .groupBy("period_ts", *SERIES)
+        .agg(*(measure.alias(name) for name, measure in measures.items()))
+        .select(*SERIES, "period_ts", *measures)
     )
 
 
@@ -74,7 +76,7 @@ def chart_points(ticks: DataFrame, width: timedelta = HOUR) -> DataFrame:
         F.min_by(point, F.struct(price, time)),
         F.min_by(point, F.struct(-price, time)),
     )
-    slices = ticks.where(is_finite("last_price")).groupBy(*SERIES, period_start(time, width))
+    slices = ticks.where(is_finite("last_price")).groupBy(period_start(time, width), *SERIES)
     return slices.agg(kept.alias("kept")).select(*SERIES, F.inline(F.array_distinct("kept")))
 
 
@@ -111,7 +113,7 @@ def minute_grid(ticks: DataFrame, max_age: timedelta = 15 * MINUTE) -> DataFrame
     """The last known tick at every whole minute, for as long as it is at most ``max_age`` old."""
     rounded_up = period_start(F.col("event_ts") + interval(MINUTE - MICROSECOND), MINUTE)
     known = priced(ticks).withColumn("known_at", rounded_up)
-    last = greatest_per(known, [*SERIES, "known_at"], ["event_ts", "last_price"])
+    last = greatest_per(known, ["known_at", *SERIES], ["event_ts", "last_price"])
 
     known_at = F.col("known_at")
     superseded = F.lead(known_at).over(Window.partitionBy(*SERIES).orderBy(known_at))

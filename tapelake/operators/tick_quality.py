@@ -60,7 +60,7 @@ def frozen_runs(
             F.lit(True).alias("may_continue"),
         )
     )
-    run, in_slice = F.col("run"), ["exchange", "slice"]
+    run, in_slice = F.col("run"), ["slice", "exchange"]
     at_edges = (
         _joined_runs(instants, in_slice, max_gap)
         .withColumn("last_run", F.max(run).over(Window.partitionBy(*in_slice)))
@@ -77,9 +77,10 @@ def _joined_runs(runs: DataFrame, group: list[str], max_gap: timedelta) -> DataF
     in_order = Window.partitionBy(*group).orderBy("run_start")
     same_price = F.col("last_price") == F.lag("last_price").over(in_order)
     close = F.col("run_start") <= F.lag("run_end").over(in_order) + interval(max_gap)
+    continues = F.col("may_continue") & same_price & close
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     return (
-        runs.withColumn("starts", F.when(F.col("may_continue") & same_price & close, 0).otherwise(1))
+        runs.withColumn("starts", F.when(continues, 0).otherwise(1))
         .withColumn("run", F.sum("starts").over(so_far))
         .groupBy(*group, "run")
         .agg(

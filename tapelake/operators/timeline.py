@@ -15,7 +15,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapelake.execution import lookup_table
+from tapelake.execution import checkpointed_with
 from tapelake.functions.times import MINUTE, interval, period_number
 from tapelake.operators.frames import stacked
 
@@ -24,6 +24,7 @@ Aggregate = Callable[[Column | str], Column]
 SLICE = MINUTE
 # A key with no more rows than this is cheaper to order in one piece than to slice.
 CROWD = 1000
+_MOST_CROWDED_KEYS = 10_000
 
 
 @dataclass(frozen=True)
@@ -59,42 +60,53 @@ def after(aggregate: Aggregate, value: Column) -> Scan:
     return Scan(aggregate, value, looks_ahead=True)
 
 
-def crowded_keys(rows: DataFrame, keys: Sequence[str], crowd: int = CROWD) -> DataFrame:
-    """The keys that have more than ``crowd`` rows, ready to be joined."""
-    counts = rows.groupBy(*keys).count()
-    return lookup_table(counts.where(F.col("count") > crowd).select(*keys))
+def is_crowded(rows: DataFrame, keys: Sequence[str], crowd: int = CROWD) -> Column:
+    """Count the rows of each key, and return a test for the keys that are worth slicing.
+
+    Such a key has more than ``crowd`` rows, and more than ``1 / _MOST_CROWDED_KEYS`` of the rows
+    of all keys that do. So the test holds a bounded number of hashes, and no other key has more
+    than that share of a large table.
+    """
+    key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+    counts = rows.groupBy(F.expr(key_hash).alias("key_hash")).count()
+    large, total = checkpointed_with(counts.where(F.col("count") > crowd), F.sum("count"))
+    largest = large.where(F.col("count") > total // _MOST_CROWDED_KEYS).collect()
+    hashes = ", ".join(f"{key.key_hash}L" for key in largest)
+    return F.expr(f"{key_hash} IN ({hashes})") if largest else F.lit(False)
 
 
 @dataclass(frozen=True)
 class Timeline:
     """Rows grouped by ``keys`` and in order of ``time`` and ``ties``, which must be unique.
 
-    Where there are many keys and most are small, ``crowded`` holds the ``crowded_keys``, and only
-    those are sliced. This changes the speed, never the result. A null time sorts first.
+    Where there are many keys and most are small, ``crowded`` is their ``is_crowded`` test, and only
+    those that pass are sliced. This changes the speed, never the result. A null time sorts first.
     """
 
     keys: Sequence[str]
     time: str
     ties: Sequence[str] = ()
-    crowded: DataFrame | None = None
+    crowded: Column | None = None
 
     def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
         """Add one column per scan. It is null where the scan covers no value."""
         values = {name: scan.value for name, scan in scans.items()}
-        own = self._sliced(rows).withColumns(values).withColumn("_is_own", F.lit(True))
+        own = rows.withColumns({"_slice": self._slice(), "_is_own": F.lit(True), **values})
         totals = (
             own.where(F.col("_slice").isNotNull())
             .groupBy(*self.keys, "_slice")
             .agg(*(scan.aggregate(name).alias(name) for name, scan in scans.items()))
         )
 
+        # Spark sorts fastest when the first column tells most rows apart.
+        group = ["_slice", *self.keys] if self.crowded is None else [*self.keys, "_slice"]
         start = Window.unboundedPreceding
         of_other_slices, within_slice = {}, {}
         for name, scan in scans.items():
             slices = Window.partitionBy(*self.keys).orderBy(*scan.ordered(["_slice"]))
             of_other_slices[name] = scan.aggregate(name).over(slices.rowsBetween(start, -1))
             seed_first = ["_is_own", *scan.ordered([self.time, *self.ties])]
-            in_slice = Window.partitionBy(*self.keys, "_slice").orderBy(*seed_first)
+            in_slice = Window.partitionBy(*group).orderBy(*seed_first)
             end = 0 if scan.includes_own_row else -1
             within_slice[name] = scan.aggregate(name).over(in_slice.rowsBetween(start, end))
 
@@ -129,13 +141,9 @@ class Timeline:
         scanned = in_blocks.scan(doubled, **scans).where(~is_echo)
         return scanned.withColumns(merged).select(*instants.columns, *merged)
 
-    def _sliced(self, rows: DataFrame) -> DataFrame:
+    def _slice(self) -> Column:
         number = F.coalesce(period_number(F.col(self.time), SLICE), F.lit(-1))
-        if self.crowded is None:
-            return rows.withColumn("_slice", number)
-        marks = self.crowded.withColumn("_is_crowded", F.lit(True))
-        marked = rows.join(marks, self.crowded.columns, "left")
-        return marked.withColumn("_slice", F.when(F.col("_is_crowded"), number))
+        return number if self.crowded is None else F.when(self.crowded, number)
 
 
 def _add(one: Column, other: Column) -> Column:

@@ -44,8 +44,10 @@ def hourly_vwap(trades: DataFrame) -> DataFrame:
     ).drop("turnover")
 
 
-def with_market_tick(trades: DataFrame, ticks: DataFrame, max_age: timedelta = 2 * HOUR) -> DataFrame:
-    """Add ``market``: the ``event_ts`` and ``price`` of the latest market tick at each trade's time.
+def with_market_tick(
+    trades: DataFrame, ticks: DataFrame, max_age: timedelta = 2 * HOUR
+) -> DataFrame:
+    """Add ``market``: the ``event_ts`` and ``price`` of the latest market tick up to each trade.
 
     Of several ticks at that instant the highest counts. It is null if older than ``max_age``.
     """

@@ -9,7 +9,7 @@ from tapelake.execution import checkpointed
 from tapelake.functions.numbers import is_finite, is_positive
 from tapelake.functions.times import DAY, MICROSECOND, MINUTE, interval, period_number, period_start
 from tapelake.operators.rollups import trade_totals
-from tapelake.operators.timeline import CROWD, Timeline, crowded_keys, up_to
+from tapelake.operators.timeline import CROWD, Timeline, is_crowded, up_to
 
 _RUNNING = {"running_count": "count", "running_volume": "volume", "running_notional": "notional"}
 _LAST_DAY = {"count_24h": "count", "notional_24h": "notional"}
@@ -56,10 +56,9 @@ def running_totals(trades: DataFrame, crowd: int = CROWD) -> DataFrame:
         for name in ("volume", "notional")
     ]
     own = with_user(trades).select(*identity, F.lit(1).alias("count"), *amounts)
-    busy = crowded_keys(own, ["user_id"], crowd)
-    of_quiet_users = _totals_by_window(own.join(busy, "user_id", "left_anti"))
-    of_busy_users = _totals_by_slices(own.join(busy, "user_id", "left_semi"))
-    return of_quiet_users.unionByName(of_busy_users).select(*identity, *_RUNNING, *_LAST_DAY)
+    busy = is_crowded(own, ["user_id"], crowd)
+    totals = _totals_by_window(own.where(~busy)).unionByName(_totals_by_slices(own.where(busy)))
+    return totals.select(*identity, *_RUNNING, *_LAST_DAY)
 
 
 def _totals_by_window(trades: DataFrame) -> DataFrame:
@@ -72,10 +71,10 @@ def _totals_by_window(trades: DataFrame) -> DataFrame:
 
 
 def _totals_by_slices(trades: DataFrame) -> DataFrame:
-    instant, timeline = ["user_id", "event_ts"], Timeline(["user_id"], "event_ts")
-    sums = trades.groupBy(*instant).agg(*(F.sum(name).alias(name) for name in _RUNNING.values()))
+    instant, timeline = ["event_ts", "user_id"], Timeline(["user_id"], "event_ts")
+    sums = [F.sum(name).alias(name) for name in _RUNNING.values()]
     scans = {total: up_to(F.sum, F.col(name)) for total, name in _RUNNING.items()}
-    running = timeline.scan(sums, **scans)
+    running = timeline.scan(checkpointed(trades.groupBy(*instant).agg(*sums)), **scans)
     both = timeline.trailing(running, DAY, include_start=False, count=F.sum, notional=F.sum)
     last_day = [F.col(f"trailing_{name}").alias(total) for total, name in _LAST_DAY.items()]
     return trades.join(both.select(*instant, *_RUNNING, *last_day), instant)

@@ -25,7 +25,7 @@ VIEWS = {
 
 
 def register_views(trades: DataFrame, users: DataFrame) -> dict[str, DataFrame]:
-    """Create or replace the session views ``trades``, ``users`` and ``VIEWS``; return the latter."""
+    """Create or replace the session views ``trades`` and ``users``, and the returned ``VIEWS``."""
     spark = trades.sparkSession
     trades.createOrReplaceTempView("trades")
     users.createOrReplaceTempView("users")

@@ -3,5 +3,5 @@
 A plan wires inputs to operators, jobs or streams and returns a DataFrame. Plans that write do so
 to a new lake in the session's shared folder, and return what they read back from it.
 
-``sql/`` states most results a second time, in plain DuckDB SQL, and the tests hold the two together.
+``sql/`` states most results a second time, in plain DuckDB SQL, and the tests compare the two.
 """

@@ -101,8 +101,8 @@ def export_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_retention(spark: SparkSession, data_dir: str, keep: int = 3) -> DataFrame:
     """Which export folders can be expired while the ``keep`` newest finished runs stay."""
-    folders = export_runs.folder_sizes(read_input(spark, data_dir, "tick_exports"))
-    return reports.publish_expiry_list(Lake.scratch(spark), checkpointed(folders), TICK_EXPORT, keep)
+    folders = checkpointed(export_runs.folder_sizes(read_input(spark, data_dir, "tick_exports")))
+    return reports.publish_expiry_list(Lake.scratch(spark), folders, TICK_EXPORT, keep)
 
 
 def _gold_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

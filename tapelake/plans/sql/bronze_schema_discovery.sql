@@ -1,6 +1,7 @@
 WITH RECURSIVE objects AS (
     SELECT file_path, folder_date, record,
-        CASE WHEN json_type(record, '$.schema_version') = 'VARCHAR' THEN schema_version END AS version
+        CASE WHEN json_type(record, '$.schema_version') = 'VARCHAR'
+            THEN schema_version END AS version
     FROM {{bronze_records}}
     WHERE is_object
 ), nodes(file_path, field_path, node) AS (

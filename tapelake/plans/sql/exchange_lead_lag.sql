@@ -2,7 +2,8 @@ WITH prices AS {{minute_prices}}, changes AS (
     SELECT now.exchange, now.minute_ts, ln(now.price / previous.price) AS change
     FROM prices AS now
     JOIN prices AS previous
-        ON previous.exchange = now.exchange AND previous.minute_ts + INTERVAL 1 MINUTE = now.minute_ts
+        ON previous.exchange = now.exchange
+        AND previous.minute_ts + INTERVAL 1 MINUTE = now.minute_ts
     WHERE abs(change) <= 0.02
 )
 SELECT one.exchange AS leader, other.exchange AS follower,

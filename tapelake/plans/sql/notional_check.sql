@@ -2,7 +2,8 @@ SELECT *, if(notional IS NULL, 'missing', 'mismatch') AS problem
 FROM (
     SELECT transaction_id, event_ts, price, volume, notional,
         round(
-            TRY_CAST(price::VARCHAR AS DECIMAL(19, 9)) * TRY_CAST(volume::VARCHAR AS DECIMAL(19, 9)),
+            TRY_CAST(price::VARCHAR AS DECIMAL(19, 9))
+                * TRY_CAST(volume::VARCHAR AS DECIMAL(19, 9)),
             2
         )::DOUBLE AS expected_notional
     FROM trades

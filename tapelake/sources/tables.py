@@ -120,6 +120,10 @@ class Table:
         """The rows of one write, published or not."""
         return self._scan(draft.folders, draft.schema)
 
+    def partitions(self) -> set[str]:
+        """The partitions that hold rows."""
+        return set(map(_partition_of, self.version().folders))
+
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions in which ``rows`` belong."""
         levels = [F.concat(F.lit(f"{n}="), F.col(n).cast("string")) for n in self._partition_by]

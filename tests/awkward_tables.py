@@ -23,10 +23,12 @@ CENTRES = [
 ODD_NUMBERS = [0.0, -1.5, math.nan, math.inf, -math.inf, 2e9]
 COUNTRIES = ["XA", "XB", "xa", "XA ", "", "Île", "🪙", "ｚ", *(f"Q{letter}" for letter in "MNOPQR")]
 EXCHANGES = ["binance", "kraken", "okx", "bybit"]
+QUOTES = {"kraken": "USD"}
 
 PRICE_VALUES = ["0.25", " 0.26 ", "2.7e-1", 0.28, 3, "0", "-1", "NaN", "Infinity"]
 NO_PRICE_VALUES = [True, False, None, "", "n/a", "0,25", "1d", ["0.25"], {"value": 1}]
 WRONG_SHAPES = [None, 5, "text", '{"last":"1"}', '[{"last":"1"}]', [], [None], [5, {}], [[]], {}]
+ERROR_MEMBERS = [["EFeed:Fermé", "second"], ["a=b"], [7], [None], "text", None]
 BROKEN_JSON = [
     "",
     "  \n",
@@ -43,10 +45,12 @@ BROKEN_JSON = [
     '{"a":01}',
     '{"a":"\\q"}',
     '{"a":"tab\there"}',
-    "﻿{}",
+    "\ufeff{}",
     "<html>closed</html>",
 ]
 OTHER_JSON = ["null", " 7 ", "true", '"text"', '""', "[]", '[{"transaction_id":"a"}]', "{}"]
+ODD_NAMES = ["tok_{} (é).json", "TOK_{}.json", "tok_{}.json.tmp", "tokx{}.json"]
+EXPORT_FAULTS = [{"event_ts": None}, {"exchange": None}, {"last_price": math.nan}]
 TIME_ENDINGS = [
     *(".678Z", ".6Z", ".67+05", ".678-0330", ".678+05:30", ".678901Z", "Z", "", ".678"),
     *(".678z", ".678Z ", ".678Z\n", ".678 UTC"),
@@ -82,7 +86,8 @@ class _Maker(random.Random):
         return self.sample(rows, len(rows))
 
     def trade(self):
-        time, price, volume = self.time(), round(self.gauss(0.4, 0.004), 5), self.randint(1, 900) / 4
+        time = self.time()
+        price, volume = round(self.gauss(0.4, 0.004), 5), self.randint(1, 900) / 4
         return trade(
             time,
             transaction_id=self.mostly(f"id{self.randint(0, 900)}", ["", "ID1", "id1 "], 0.03),
@@ -100,7 +105,7 @@ class _Maker(random.Random):
             time,
             0.404 if frozen else self.number(round(self.gauss(0.4, 0.001), 7), time),
             exchange=exchange,
-            quote_symbol=self.mostly("USD" if exchange == "kraken" else "USDT", [None, "usd", "USD"]),
+            quote_symbol=self.mostly(QUOTES.get(exchange, "USDT"), [None, "usd", "USD"]),
             arrived_at=self.arrival(time),
         )
 
@@ -108,11 +113,14 @@ class _Maker(random.Random):
         def part(usual):
             return self.mostly(usual, WRONG_SHAPES, 0.12)
 
-        last, bid, ask = (self.mostly(self.choice(PRICE_VALUES), NO_PRICE_VALUES, 0.2) for _ in "123")
+        def price():
+            return self.mostly(self.choice(PRICE_VALUES), NO_PRICE_VALUES, 0.2)
+
+        last, bid, ask = price(), price(), price()
         if exchange == "kraken":
             markets = {"ZZ": part({"c": part([last, "1"]), "b": [bid], "a": [ask]})}
             markets |= self.mostly({}, [{"AA": {"c": ["9"], "b": ["8"], "a": ["9"]}}], 0.4)
-            errors = self.mostly([], [["EFeed:Fermé", "second"], ["a=b"], [7], [None], "text", None])
+            errors = self.mostly([], ERROR_MEMBERS)
             return part({"error": errors, "result": part(markets)})
         if exchange == "okx":
             return part({"data": part([part({"last": last, "bidPx": bid, "askPx": ask}), 5])})
@@ -140,7 +148,8 @@ class _Maker(random.Random):
 
     def record(self, time):
         written = f"{time:%Y-%m-%dT%H:%M:%S}{self.mostly('.000Z', TIME_ENDINGS, 0.3)}"
-        record = {"event_ts": self.mostly(written, BAD_TIMES), "asset_symbol": self.mostly("TOK", [7])}
+        record = {"event_ts": self.mostly(written, BAD_TIMES)}
+        record["asset_symbol"] = self.mostly("TOK", [7])
         kind = self.choice(["trade"] * 5 + ["tick"] * 5 + ["both"])
         if kind != "tick":
             record["transaction_id"] = self.mostly(f"id{self.randint(0, 99)}", [None, "", 12, [1]])
@@ -152,7 +161,7 @@ class _Maker(random.Random):
             exchange = self.mostly(self.choice(EXCHANGES), [None, "", "vélmora"])
             parsed = {
                 "last_price": self.mostly(0.25, PRICE_VALUES[:-2] + NO_PRICE_VALUES, 0.3),
-                "quote_symbol": self.mostly("USD" if exchange == "kraken" else "USDT", [None]),
+                "quote_symbol": self.mostly(QUOTES.get(exchange, "USDT"), [None]),
                 "parse_error": self.mostly(None, ["", "payload_not_dict", False]),
             }
             record["exchange"], record["response"] = exchange, self.answer(exchange)
@@ -167,7 +176,7 @@ class _Maker(random.Random):
 def build(seed=1):
     """The rows of every input table by its name."""
     make = _Maker(seed)
-    names = ["tok_{}.json"] * 20 + ["tok_{} (é).json", "TOK_{}.json", "tok_{}.json.tmp", "tokx{}.json"]
+    names = ["tok_{}.json"] * 20 + ODD_NAMES
     times = [make.time() for _ in range(900)]
     runs = [f"price_ticks__2026010{day}T000000000000Z" for day in range(1, 9)]
     export_paths = [f"{run}/part-{part}.parquet" for run in runs[:4] + runs[5:7] for part in (1, 2)]
@@ -196,7 +205,7 @@ def build(seed=1):
         "price_ticks": ticks,
         "tick_exports": [
             make.choice(ticks[:40])
-            | make.mostly({}, [{"event_ts": None}, {"exchange": None}, {"last_price": math.nan}], 0.2)
+            | make.mostly({}, EXPORT_FAULTS, 0.2)
             | {"file_path": make.choice(export_paths)}
             for _ in range(900)
         ],

@@ -15,6 +15,7 @@ from tests.support import write_tables
 def spark():
     # A zone with daylight saving and an odd offset shows up anything that depends on it.
     settings = {
+        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",
     }

@@ -8,11 +8,13 @@ from datetime import datetime, timedelta
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from tapelake.plans.catalog import statement
 from tapelake.schemas import INPUT_SCHEMAS
 
 NOON = datetime(2026, 1, 2, 12)
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -93,11 +95,24 @@ def frame(spark, name, rows):
     return spark.createDataFrame(arrow_table(name, rows), INPUT_SCHEMAS[name])
 
 
+def evaluated(spark, expression, inputs, kind="string"):
+    """What ``expression`` makes of a column with each of ``inputs``, in their order."""
+    table = pa.table({"input": pa.array(inputs, _ARROW_TYPES[kind])})
+    results = spark.createDataFrame(table, f"input {kind}").select(expression(F.col("input")))
+    return [result for (result,) in results.collect()]
+
+
+def write_table(path, name, rows):
+    """Write rows to the Parquet file ``path`` in the schema of the input table ``name``."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(name, rows), path)
+    return str(path)
+
+
 def write_tables(folder, **tables):
     """Write all input tables to ``folder``; those that are not given are empty."""
-    folder.mkdir(parents=True, exist_ok=True)
     for name in INPUT_SCHEMAS:
-        pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")
+        write_table(folder / f"{name}.parquet", name, tables.get(name, []))
     return str(folder)
 
 
@@ -111,6 +126,12 @@ def values(rows, *columns):
     return [row[0] for row in found] if len(columns) == 1 else found
 
 
+def failing(rows, column):
+    """``rows`` with a ``column`` that fails every task that reads it, as a broken disk would."""
+    failure = F.raise_error(F.concat(F.lit("lost disk "), F.spark_partition_id().cast("string")))
+    return rows.withColumn(column, failure.cast(rows.schema[column].dataType))
+
+
 def run_sql(data_dir, name):
     """The column names and rows of the SQL statement ``name`` over the tables in ``data_dir``."""
     with duckdb.connect() as connection:
@@ -135,14 +156,16 @@ def assert_matches_sql(rows, data_dir, name):
 
 
 @contextmanager
-def setting(spark, name, value):
-    """Change a session setting for the length of a block."""
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
+def settings(spark, changes):
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in changes}
     try:
+        for name, value in changes.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(name, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def _same(got, wanted):
