@@ -14,6 +14,8 @@ from tapelake.session import shared_folder
 Result = TypeVar("Result")
 
 _BYTES_PER_FIELD = 8
+# The stored sizes between which a share of compressed text is worth a task of its own.
+_LEAST_TASK_BYTES, _AMPLE_TASK_BYTES = 128 * 2**10, 8 * 2**20
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -39,10 +41,22 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def across_cores(rows: DataFrame) -> DataFrame:
+    """``rows`` dealt out to all cores, if the input is too small for its scan to occupy them.
+
+    Spark splits a scan by stored bytes, and JSON compresses so well that a few megabytes can take
+    many seconds to parse. Large inputs and streams are returned as they are, without a shuffle.
+    """
+    if rows.isStreaming:
+        return rows
+    size, cores = _estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, size // _LEAST_TASK_BYTES)
+    return rows.repartition(tasks) if tasks > 1 and size < cores * _AMPLE_TASK_BYTES else rows
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate for ``rows`` is within the session's broadcast threshold."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= _broadcast_threshold(rows.sparkSession)
+    return _estimated_bytes(rows) <= _broadcast_threshold(rows.sparkSession)
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:
@@ -69,5 +83,9 @@ def run_together(
         return {name: action.result() for name, action in running.items()}
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def _broadcast_threshold(spark: SparkSession) -> int:
     return spark._jconf.autoBroadcastJoinThreshold()

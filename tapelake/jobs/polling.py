@@ -48,9 +48,9 @@ def deliver_envelopes(
     if exchanges is not None:
         polls = polls.where(F.col("exchange").isin(poll_operators.known_exchanges(exchanges)))
     seen = Observation()
-    counted = polls.observe(seen, *poll_operators.fetch_counts())
-    envelopes = poll_operators.envelopes(counted, asset_symbol)
-    path = write_bundle(envelopes, landing_dir, f"polls__{new_run_id()}")
+    envelopes = poll_operators.envelopes(polls, asset_symbol)
+    counted = envelopes.observe(seen, *poll_operators.fetch_counts())
+    path = write_bundle(counted, landing_dir, f"polls__{new_run_id()}")
     return Delivery(path, **seen.get)
 
 

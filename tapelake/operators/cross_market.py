@@ -78,7 +78,7 @@ def hourly_quote_basis(ticks: DataFrame, base: str = "USD", other: str = "USDT")
 
 def minute_prices(ticks: DataFrame) -> DataFrame:
     """Each exchange's ``price`` per minute: the lower median of its ticks, whatever their quote."""
-    keys = ["exchange", "minute_ts"]
+    keys = ["minute_ts", "exchange"]
     middle = lower_medians(in_periods(ticks, MINUTE, "minute_ts"), keys, "last_price")
     return middle.select(*keys, F.col("median").alias("price"))
 

@@ -1,9 +1,13 @@
-"""The merged schema of raw JSON records, at any depth."""
+"""The merged schema of raw JSON records, at any depth.
+
+Billions of records come in few shapes. So records are first reduced to their shape and counted,
+and only the distinct shapes are taken apart, level by level until nothing is left.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapelake.execution import checkpointed_with
+from tapelake.execution import across_cores, checkpointed_with
 from tapelake.functions.json_values import elements, entries, json_object, json_string, json_type
 from tapelake.operators.frames import with_computed
 
@@ -12,76 +16,73 @@ _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _UP_TO_NEXT_VALUE = (
     rf'\G((?:[^"\d-]++|"{_STRING_BODY}"\s*+:)*+)(?:("){_STRING_BODY}"|[\d-][\d.eE+-]*+)'
 )
-_LEVELS_PER_PASS = 6
-
+_LEVELS_PER_PASS = 4
 
-def _shape(text: Column) -> Column:
-    """Valid JSON with every string turned into "0" and every number into 0; member names stay."""
-    return F.regexp_replace(text, _UP_TO_NEXT_VALUE, r"$1$2\0$2")
 
+def field_inventory(bronze: DataFrame) -> DataFrame:
+    """Every field path and JSON type per schema version, with how many files have it and when."""
+    return (
+        _fields_of(_shapes(bronze))
+        .groupBy("schema_version", "field_path", "json_type")
+        .agg(
+            F.sum("file_count").alias("file_count"),
+            F.min("first_date").alias("first_date"),
+            F.max("last_date").alias("last_date"),
+        )
+    )
 
-def _one_level_down(nodes: DataFrame) -> DataFrame:
-    """Give each unvisited node its type, and add its children as unvisited nodes."""
-    path, value = F.col("field_path"), F.col("unvisited")
 
-    def node(field_path: Column, kind: Column, unvisited: Column) -> Column:
-        return F.struct(
-            field_path.alias("field_path"),
-            kind.cast("string").alias("json_type"),
-            unvisited.cast("variant").alias("unvisited"),
+def _shapes(bronze: DataFrame) -> DataFrame:
+    """The files per schema version and ``shape``: the record with "0" or 0 for each value."""
+    content, record = F.col("content"), F.col("record")
+    parsed = json_object(content, {"schema_version": "variant"})
+    return (
+        with_computed(across_cores(bronze), record=parsed)
+        .where(record.isNotNull())
+        .groupBy(
+            json_string(record["schema_version"]).alias("schema_version"),
+            F.regexp_replace(content, _UP_TO_NEXT_VALUE, r"$1$2\0$2").alias("shape"),
+        )
+        .agg(
+            F.count("*").alias("file_count"),
+            F.min("folder_date").alias("first_date"),
+            F.max("folder_date").alias("last_date"),
         )
-
-    nothing = F.lit(None)
-    itself = F.array(node(path, F.coalesce("json_type", json_type(value)), nothing))
-    members = F.transform(
-        F.map_entries(entries(value)),
-        lambda entry: node(F.concat_ws(".", path, entry["key"]), nothing, entry["value"]),
     )
-    item_path = F.concat(path, F.lit("[]"))
-    items = F.transform(elements(value), lambda item: node(item_path, nothing, item))
-    visited = F.coalesce(F.concat(itself, F.coalesce(members, items)), itself)
-    return nodes.select("source", F.inline(visited))
 
 
-def field_inventory(bronze: DataFrame) -> DataFrame:
-    """Every field path and JSON type per schema version, with how many files have it and when.
+def _fields_of(shapes: DataFrame) -> DataFrame:
+    """The counts of each shape, once for every ``field_path`` and ``json_type`` that it has."""
+    counts = [name for name in shapes.columns if name != "shape"]
+    source = F.struct(F.sha2("shape", 256).alias("shape_hash"), *counts).alias("source")
+    root = _node(F.lit(None), unvisited=F.try_parse_json("shape"))
+    nodes, visit = shapes.select(source, F.inline(F.array(root))), _visited_node_and_children()
+    while True:
+        for _ in range(_LEVELS_PER_PASS):
+            nodes = nodes.select("source", F.inline(visit))
+        nodes, unvisited = checkpointed_with(nodes, F.count("unvisited"))
+        if not unvisited:
+            fields = nodes.where(F.col("field_path").isNotNull())
+            return fields.select("source.*", "field_path", "json_type").distinct()
 
-    Billions of records come in few shapes. So records are first reduced to their shape and
-    counted, and only the distinct shapes are taken apart, level by level until none is left.
-    """
-    record = F.col("record")
-    records = with_computed(
-        bronze, record=json_object(F.col("content"), {"schema_version": "variant"})
-    ).where(record.isNotNull())
-    shapes = records.groupBy(
-        json_string(record["schema_version"]).alias("schema_version"),
-        _shape(F.col("content")).alias("shape"),
-    ).agg(
-        F.count("*").alias("file_count"),
-        F.min("folder_date").alias("first_date"),
-        F.max("folder_date").alias("last_date"),
+
+def _visited_node_and_children() -> Column:
+    """An array of the row's node with its type, and of its children if it was still unvisited."""
+    path, value = F.col("field_path"), F.col("unvisited")
+    itself = F.array(_node(path, kind=F.coalesce("json_type", json_type(value))))
+    members = F.transform(
+        F.map_entries(entries(value)),
+        lambda entry: _node(F.concat_ws(".", path, entry["key"]), unvisited=entry["value"]),
     )
-    tally = ("schema_version", "file_count", "first_date", "last_date")
-    nodes = shapes.select(
-        F.struct(F.sha2("shape", 256).alias("shape"), *tally).alias("source"),
-        F.lit(None).cast("string").alias("field_path"),
-        F.lit(None).cast("string").alias("json_type"),
-        F.try_parse_json("shape").alias("unvisited"),
+    items = F.transform(
+        elements(value), lambda item: _node(F.concat(path, F.lit("[]")), unvisited=item)
     )
-    unvisited = True
-    while unvisited:
-        for _ in range(_LEVELS_PER_PASS):
-            nodes = _one_level_down(nodes)
-        nodes, unvisited = checkpointed_with(nodes, F.count("unvisited"))
+    return F.coalesce(F.concat(itself, F.coalesce(members, items)), itself)
 
-    fields = nodes.where(F.col("field_path").isNotNull())
-    return (
-        fields.select("source.*", "field_path", "json_type")
-        .distinct()
-        .groupBy("schema_version", "field_path", "json_type")
-        .agg(
-            F.sum("file_count").alias("file_count"),
-            F.min("first_date").alias("first_date"),
-            F.max("last_date").alias("last_date"),
-        )
+
+def _node(path: Column, kind: Column | None = None, unvisited: Column | None = None) -> Column:
+    return F.struct(
+        path.cast("string").alias("field_path"),
+        F.lit(kind).cast("string").alias("json_type"),
+        F.lit(unvisited).cast("variant").alias("unvisited"),
     )

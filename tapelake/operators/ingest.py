@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapelake.execution import across_cores
 from tapelake.functions.json_values import json_object, json_value
 from tapelake.functions.paths import date_folder, matches_glob, with_suffix
 from tapelake.functions.times import lenient_time
@@ -21,7 +22,7 @@ def with_file_date(files: DataFrame) -> DataFrame:
     an ISO 8601 text. Any single JSON value counts as JSON, since bronze keeps records raw.
     """
     content, record = F.col("content"), F.col("record")
-    parsed = files.withColumn("record", json_object(content, {"event_ts": "string"}))
+    parsed = across_cores(files).withColumn("record", json_object(content, {"event_ts": "string"}))
     timed = parsed.withColumn("event_time", lenient_time(record["event_ts"]))
     event_time = F.col("event_time")
     return with_computed(

@@ -1,13 +1,13 @@
 """Daily mean prices after sigma clipping: outliers are removed until none are left.
 
 Trades are reduced to a count per day and price, and every pass works on that. The prices that a
-day keeps always form an interval, so all that a pass hands to the next is one row per day.
+day keeps always form an interval, so all that a pass broadcasts to the next is one row per day.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapelake.execution import cached, checkpointed_with
+from tapelake.execution import checkpointed, checkpointed_with
 from tapelake.functions.numbers import is_finite
 from tapelake.functions.times import day_of
 
@@ -17,18 +17,24 @@ _SLACK = 1e-9
 
 def daily_clipped_means(trades: DataFrame, sigmas: float = 3.0, max_passes: int = 10) -> DataFrame:
     """Each day's mean price before and after clipping, and how many passes removed something."""
-    prices = trades.where(is_finite("price")).select(day_of("event_ts"), "price")
-    mean, reach = F.col("robust_price"), sigmas * F.col("deviation") + _SLACK
-    has_outliers = F.greatest(mean - F.col("low"), F.col("high") - mean) > reach
 
+    def is_outlier(name: str) -> Column:
+        return F.abs(F.col(name) - F.col("robust_price")) > sigmas * F.col("deviation") + _SLACK
+
+    has_outliers = is_outlier("low") | is_outlier("high")
+    stays = F.col("price").between(F.col("low"), F.col("high")) & ~is_outlier("price")
+    statistics = _of_kept_prices()
+
+    prices = trades.where(is_finite("price")).select(day_of("event_ts"), "price")
+    levels = checkpointed(prices.groupBy("day_ts", "price").count())
     days, unsettled = checkpointed_with(_unclipped(prices), F.count_if(has_outliers))
-    with cached(prices.groupBy("day_ts", "price").count()) as levels:
-        for _ in range(max_passes):
-            if not unsettled:
-                break
-            clipped = _clipped_once(levels, days.where(has_outliers), reach)
-            all_days = days.where(~has_outliers).unionByName(clipped)
-            days, unsettled = checkpointed_with(all_days, F.count_if(has_outliers))
+    for _ in range(max_passes):
+        if not unsettled:
+            break
+        counted = days.withColumn("rounds", F.col("rounds") + has_outliers.cast("int"))
+        kept = levels.join(F.broadcast(counted), "day_ts").where(stays)
+        clipped = kept.groupBy("day_ts").agg(*statistics)
+        days, unsettled = checkpointed_with(clipped, F.count_if(has_outliers))
     return days.select("day_ts", "tx_count", "avg_price", "kept_count", "robust_price", "rounds")
 
 
@@ -46,27 +52,21 @@ def _unclipped(prices: DataFrame) -> DataFrame:
     )
 
 
-def _clipped_once(levels: DataFrame, days: DataFrame, reach: Column) -> DataFrame:
-    """``days`` without the prices that are further than ``reach`` from their mean.
+def _of_kept_prices() -> list[Column]:
+    """The aggregates that give a day's next state from its kept prices and their counts.
 
     Squares are summed around the day's median, where they do not cancel, however far off the
     outliers are.
     """
-    price, count = F.col("price"), F.col("count")
-    offset = price - F.col("centre")
+    price, count, centre = F.col("price"), F.col("count"), F.col("centre")
+    offset = price - centre
     shift = F.sum(count * offset) / F.sum(count)
     variance = F.sum(count * offset * offset) / F.sum(count) - shift * shift
-    was_kept = price.between(F.col("low"), F.col("high"))
-    return (
-        levels.join(days, "day_ts")
-        .where(was_kept & (F.abs(price - F.col("robust_price")) <= reach))
-        .withColumn("rounds", F.col("rounds") + 1)
-        .groupBy("day_ts", "tx_count", "avg_price", "centre", "rounds")
-        .agg(
-            F.sum(count).alias("kept_count"),
-            (F.col("centre") + shift).alias("robust_price"),
-            F.sqrt(F.greatest(variance, F.lit(0.0))).alias("deviation"),
-            F.min(price).alias("low"),
-            F.max(price).alias("high"),
-        )
-    )
+    return [
+        *(F.max(name).alias(name) for name in ("tx_count", "avg_price", "centre", "rounds")),
+        F.sum(count).alias("kept_count"),
+        (F.max(centre) + shift).alias("robust_price"),
+        F.sqrt(F.greatest(variance, F.lit(0.0))).alias("deviation"),
+        F.min(price).alias("low"),
+        F.max(price).alias("high"),
+    ]

@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tapelake.execution import across_cores
 from tapelake.functions import tickers
 from tapelake.functions.json_values import json_value
 from tapelake.functions.numbers import is_positive
@@ -59,7 +60,7 @@ def with_reading(rows: DataFrame, answer: Column, answer_text: Column) -> DataFr
 
 def read_polls(polls: DataFrame) -> DataFrame:
     """The polls with the ``READING`` of their payloads, whether or not the fetch succeeded."""
-    return with_reading(polls, json_value(F.col("payload")), F.col("payload"))
+    return with_reading(across_cores(polls), json_value(F.col("payload")), F.col("payload"))
 
 
 def envelopes(polls: DataFrame, asset_symbol: str = ASSET_SYMBOL) -> DataFrame:
@@ -185,7 +186,7 @@ def hourly_bid_ask_spreads(polls: DataFrame) -> DataFrame:
     """Mean and widest spread in basis points per exchange and hour; crossed books count apart."""
     exchange, ticker, payload = F.col("exchange"), F.col("ticker"), F.col("payload")
     books = with_computed(
-        _with_ticker(polls.where("fetch_ok"), json_value(payload), payload),
+        _with_ticker(across_cores(polls.where("fetch_ok")), json_value(payload), payload),
         bid=tickers.bid_price(exchange, ticker),
         ask=tickers.ask_price(exchange, ticker),
     ).where(is_positive("bid") & is_positive("ask"))

@@ -160,7 +160,7 @@ def rolling_band(ticks: DataFrame, span: timedelta = 2 * HOUR) -> DataFrame:
 def daily_volatility(ticks: DataFrame) -> DataFrame:
     """Realized volatility per series and day, from log returns between five-minute medians."""
     periods = in_periods(ticks, FIVE_MINUTES, "period_ts")
-    prices = medians(periods, [*SERIES, "period_ts"], "last_price").select("*", day_of("period_ts"))
+    prices = medians(periods, ["period_ts", *SERIES], "last_price").select("*", day_of("period_ts"))
     previous = F.lag("median").over(Window.partitionBy(*SERIES, "day_ts").orderBy("period_ts"))
     change = F.col("change")
     return (
@@ -178,7 +178,7 @@ def daily_volatility(ticks: DataFrame) -> DataFrame:
 def daily_drawdowns(ticks: DataFrame, min_ticks: int = 3) -> DataFrame:
     """Each day's deepest fall below the series' all-time peak, on five-minute medians."""
     periods = in_periods(ticks, FIVE_MINUTES, "period_ts")
-    prices = lower_medians(periods, [*SERIES, "period_ts"], "last_price")
+    prices = lower_medians(periods, ["period_ts", *SERIES], "last_price")
     time, price = F.col("period_ts"), F.col("median")
     so_far = Window.partitionBy(*SERIES).orderBy(time).rowsBetween(Window.unboundedPreceding, 0)
     peak = F.min(F.struct(-price, time.alias("peak_ts"), price.alias("peak_price"))).over(so_far)

@@ -16,6 +16,7 @@ from tapelake.operators.frames import join_with_nulls
 
 Rank = Callable[[Column], Column]
 
+_BIN_WIDTH = 1e-5
 _FINER_BINS = 2**14
 
 
@@ -24,61 +25,74 @@ def percentile_rank(percent: int) -> Rank:
     return lambda count: F.call_function("div", count * percent + 99, F.lit(100))
 
 
-def _upper_middle(count: Column) -> Column:
-    return F.shiftright(count, 1) + 1
-
-
 def values_at_ranks(
     rows: DataFrame,
     keys: Sequence[str],
     value: str,
     ranks: Mapping[str, Rank],
-    bin_width: float = 1e-5,
+    bin_width: float = _BIN_WIDTH,
 ) -> DataFrame:
     """For each key, ``row_count`` and one column per rank with the value at that rank.
 
     A rank maps the size of a group to a place in its ascending order, counted from 1. Values must
     be finite. ``bin_width`` is the relative width of the first bins and affects only the speed.
     """
-    values = rows.select(*keys, F.col(value).alias("value"))
-    magnitude = F.floor(F.log(F.abs("value")) / bin_width)
-    wanted = [
-        F.struct(F.lit(name).alias("target"), rank(F.col("total")).alias("rank"))
-        for name, rank in ranks.items()
-    ]
-    bins = _histogram(values, keys, F.signum("value"), magnitude)
-    bins = bins.select("*", F.col("total").alias("row_count"), F.inline(F.array(*wanted)))
-
-    unsettled = F.col("low") < F.col("high")
-    brackets, left = checkpointed_with(_holding_rank(bins, keys), F.count_if(unsettled))
-    while left:
-        inside = join_with_nulls(values, lookup_table(brackets.where(unsettled)), keys).where(
-            F.col("value").between(F.col("low"), F.col("high"))
-        )
-        share = (F.col("value") - F.col("low")) / (F.col("high") - F.col("low"))
-        search = [*keys, "row_count", "target", "rank"]
-        finer = _holding_rank(_histogram(inside, search, F.floor(share * _FINER_BINS)), keys)
-        narrowed = brackets.where(~unsettled).unionByName(finer)
-        brackets, left = checkpointed_with(narrowed, F.count_if(unsettled))
-
     answers = [F.max(F.when(F.col("target") == name, F.col("low"))).alias(name) for name in ranks]
-    return brackets.groupBy(*keys, "row_count").agg(*answers)
+    settled = _settled_brackets(rows, keys, value, ranks, bin_width)
+    return settled.groupBy(*keys, "row_count").agg(*answers)
 
 
 def medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """For each key, ``row_count`` and ``median``: the mean of the middle two for an even count."""
-    ranks = {"lower": percentile_rank(50), "upper": _upper_middle}
-    middle = values_at_ranks(rows, keys, value, ranks)
-    median = F.col("lower") / 2 + F.col("upper") / 2
-    return middle.select(*keys, "row_count", median.alias("median"))
+    ranks = {"lower": percentile_rank(50), "upper": lambda count: F.shiftright(count, 1) + 1}
+    median = (F.col("lower") / 2 + F.col("upper") / 2).alias("median")
+    return values_at_ranks(rows, keys, value, ranks).select(*keys, "row_count", median)
 
 
 def lower_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """For each key, ``row_count`` and ``median``: the smaller of the middle two, a real value."""
-    return values_at_ranks(rows, keys, value, {"median": percentile_rank(50)})
+    settled = _settled_brackets(rows, keys, value, {"lower": percentile_rank(50)}, _BIN_WIDTH)
+    return settled.select(*keys, "row_count", F.col("low").alias("median"))
+
+
+def _settled_brackets(
+    rows: DataFrame, keys: Sequence[str], value: str, ranks: Mapping[str, Rank], bin_width: float
+) -> DataFrame:
+    """For each key and ``target`` rank, a bracket of ``low`` and ``high`` that holds one value."""
+    values = rows.select(*keys, F.col(value).alias("value"))
+    is_open = F.col("low") < F.col("high")
+    brackets = _first_brackets(values, keys, ranks, bin_width)
+    while True:
+        brackets, open_count = checkpointed_with(brackets, F.count_if(is_open))
+        if not open_count:
+            return brackets
+        narrowed = _narrowed(values, keys, lookup_table(brackets.where(is_open)))
+        brackets = brackets.where(~is_open).unionByName(narrowed)
+
+
+def _first_brackets(
+    values: DataFrame, keys: Sequence[str], ranks: Mapping[str, Rank], bin_width: float
+) -> DataFrame:
+    magnitude = F.floor(F.log(F.abs("value")) / bin_width)
+    bins = _histogram(values, keys, F.signum("value"), magnitude)
+    targets = [
+        F.struct(F.lit(name).alias("target"), rank(F.col("total")).alias("rank"))
+        for name, rank in ranks.items()
+    ]
+    per_target = bins.select("*", F.col("total").alias("row_count"), F.inline(F.array(*targets)))
+    return _holding_rank(per_target, keys)
+
+
+def _narrowed(values: DataFrame, keys: Sequence[str], brackets: DataFrame) -> DataFrame:
+    value, low, high = F.col("value"), F.col("low"), F.col("high")
+    inside = join_with_nulls(values, brackets, keys).where(value.between(low, high))
+    finer_bin = F.floor((value - low) / (high - low) * _FINER_BINS)
+    bins = _histogram(inside, [*keys, "row_count", "target", "rank"], finer_bin)
+    return _holding_rank(bins, keys)
 
 
 def _histogram(values: DataFrame, group: Sequence[str], *bin_keys: Column) -> DataFrame:
+    """Each bin's ``size`` and range, the count of values ``below`` it and the group's ``total``."""
     bins = values.groupBy(*group, *bin_keys).agg(
         F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high")
     )
@@ -91,6 +105,7 @@ def _histogram(values: DataFrame, group: Sequence[str], *bin_keys: Column) -> Da
 
 
 def _holding_rank(bins: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The bins that hold their ``rank``, which from here on counts from the start of the bin."""
     rank_in_bin = F.col("rank") - F.col("below")
     return bins.where(rank_in_bin.between(1, F.col("size"))).select(
         *keys, "row_count", "target", rank_in_bin.alias("rank"), "low", "high"

@@ -5,6 +5,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapelake.execution import across_cores
 from tapelake.functions.json_values import json_object
 from tapelake.functions.numbers import numeric_text
 from tapelake.functions.times import strict_time
@@ -31,7 +32,7 @@ def parse_records(
     types = {written_as[member]: RECORD_MEMBERS[member] for member in members.values()}
     record = F.col("record")
     typed = {field: _typed(field, record[written_as[member]]) for field, member in members.items()}
-    parsed = files.withColumn("record", json_object(F.col("content"), types))
+    parsed = across_cores(files).withColumn("record", json_object(F.col("content"), types))
     return with_computed(parsed, is_object=record.isNotNull(), **typed).drop("record")
 
 

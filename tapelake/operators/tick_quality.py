@@ -96,7 +96,7 @@ def spikes(
     ticks: DataFrame, band: tuple[float, float] = (0.975, 1.025), min_ticks: int = 3
 ) -> DataFrame:
     """The ticks whose ratio to the five-minute median of their quote lies outside ``band``."""
-    group = ["quote_symbol", "period_ts"]
+    group = ["period_ts", "quote_symbol"]
     quoted = ticks.where(is_finite("last_price") & F.col("quote_symbol").isNotNull()).select(
         "exchange",
         "quote_symbol",
