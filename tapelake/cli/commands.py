@@ -133,7 +133,7 @@ def quarantine(spark: SparkSession, args: Namespace) -> None:
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite bronze as few large files, copying in the inherited files for good."""
+    """Pack scattered dates of bronze into large files, and copy in inherited files for good."""
     _print(bronze.compact(_lake(spark, args)))
 
 

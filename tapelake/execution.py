@@ -32,10 +32,15 @@ def checkpointed_with(rows: DataFrame, total: Column) -> tuple[DataFrame, int]:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``rows`` for the length of a block. Lost partitions are computed again."""
+def cached(rows: DataFrame, fill: bool = False) -> Iterator[DataFrame]:
+    """Cache ``rows`` for the length of a block. Lost partitions are computed again.
+
+    ``fill`` computes them at once, so that actions that start together do not each do it.
+    """
     rows.persist()
     try:
+        if fill:
+            rows.count()
         yield rows
     finally:
         rows.unpersist()

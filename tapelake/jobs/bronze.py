@@ -50,11 +50,11 @@ class Ingest:
 def ingest(lake: Lake, landing: DataFrame, options: IngestOptions = ALL_FILES) -> Ingest:
     """Move the waiting files that hold valid JSON to bronze, each once and replacing nothing.
 
-    Everything is decided on names and dates alone and noted in the audit table ``ingest``; only
-    then are the contents fetched. A file has left landing once bronze holds it: the same write
+    Everything is decided on names and dates alone and noted in the audit table ``last_ingest``;
+    only then are the contents fetched. A file has left landing once bronze holds it: the same write
     stores it and marks it as taken, so a stop at any point neither loses nor doubles it.
     """
-    bronze, journal = lake.bronze, lake.audit("ingest")
+    bronze, journal = lake.bronze, lake.audit("last_ingest")
     number = bronze.last_ingest_number() + 1
     with cached(rules.route(landing, options.pattern).drop("content")) as routed:
         held = bronze.read(_target_days(routed))
@@ -68,7 +68,7 @@ def ingest(lake: Lake, landing: DataFrame, options: IngestOptions = ALL_FILES) -
 
     outcomes = journal.read_draft(noted)
     moved = bronze.table.append(rules.bronze_rows(landing, outcomes)).rows
-    journal.publish(noted, replacing=())
+    journal.publish(noted)
     return _logged(Ingest(noted.rows, moved, noted.rows - moved, outcomes))
 
 
@@ -78,23 +78,25 @@ def waiting_files(lake: Lake, landing: DataFrame) -> DataFrame:
 
 
 def compact(lake: Lake) -> Written:
-    """Rewrite bronze as a few large files per date, copying in the inherited files that it lacks.
+    """Pack the dates that several ingests wrote to, and any inherited files, into large files.
 
-    The new files are published only if every date has the same number of records and the same
-    checksum of paths and contents as what went in.
+    Dates that are compact already are left alone. The new files are published only if every date
+    has the same number of records and the same checksum of paths and contents as what went in.
     """
     table, inherited = lake.bronze.table, lake.inherited_bronze
-    if inherited is not None and table.exists():
-        stored = table.read()
-        lacking = as_inherited(inherited).join(stored, ["file_path", "modified_at"], "left_anti")
-        files = stacked([stored, lacking])
-    else:
+    scattered = table.partitions(least_runs=2)
+    if not table.exists():
         files = lake.bronze.read()
+    elif inherited is None:
+        files = table.read(scattered)
+    else:
+        lacking = inherited.join(table.read(), ["modified_at", "file_path"], "left_anti")
+        files = stacked([table.read(scattered), as_inherited(lacking)])
     draft = table.draft(files)
     damaged = _dates_that_differ(files, table.read_draft(draft)).first()
     if damaged is not None:
         raise RuntimeError(f"The compacted copy of {damaged.folder_date} differs from its source.")
-    return table.publish(draft, batch=None if inherited is None else INHERITANCE)
+    return table.publish(draft, scattered, None if inherited is None else INHERITANCE)
 
 
 def _logged(report: Ingest) -> Ingest:

@@ -77,7 +77,7 @@ def catch_up(lake: Lake, users: DataFrame) -> Refresh:
     fields = (*TRADE_FIELDS, *TICK_FIELDS)
     parsed = parse_records(files.select("ingest_number", "content"), fields, lake.member_names)
 
-    with cached(parsed.drop("content")) as records:
+    with cached(parsed.drop("content"), fill=True) as records:
 
         def new_since(applied: int) -> DataFrame:
             return records.where(F.col("ingest_number").between(applied + 1, newest.number))

@@ -25,7 +25,7 @@ def refresh(lake: Lake) -> Refresh:
     Bronze is parsed once for both tables, and neither is published until both are written.
     """
     run_id, trades, ticks = new_run_id(), lake.silver("trades"), lake.silver("ticks")
-    with cached(_records(lake, (*TRADE_FIELDS, *TICK_FIELDS))) as records:
+    with cached(_records(lake, (*TRADE_FIELDS, *TICK_FIELDS)), fill=True) as records:
         writes = {
             "trades": partial(trades.draft, cleaning.clean_trades(records)),
             "ticks": partial(ticks.draft, cleaning.clean_ticks(records)),

@@ -8,6 +8,7 @@ failed run are never listed. A table has one writer at a time.
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, field
 
@@ -81,6 +82,7 @@ class Table:
         self.spark = spark
         self.path = path.rstrip("/")
         self._partition_by = dict(partition_by or {})
+        self._root = Folder(spark, self.path)
         self._versions = Folder(spark, f"{self.path}/_versions")
 
     def version(self, number: int | None = None) -> Version:
@@ -120,9 +122,10 @@ class Table:
         """The rows of one write, published or not."""
         return self._scan(draft.folders, draft.schema)
 
-    def partitions(self) -> set[str]:
-        """The partitions that hold rows."""
-        return set(map(_partition_of, self.version().folders))
+    def partitions(self, least_runs: int = 1) -> set[str]:
+        """The partitions that hold rows, from at least ``least_runs`` different writes."""
+        runs = Counter(map(_partition_of, self.version().folders))
+        return {partition for partition, count in runs.items() if count >= least_runs}
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions in which ``rows`` belong."""
@@ -138,8 +141,8 @@ class Table:
             # Unlike repartition, rebalance splits a crowded partition over many tasks.
             rows = self._with_partitions(rows).hint("rebalance", *levels)
         count = write_counted(rows, f"{self.path}/{run}", levels)
-        folders = Folder(self.spark, self.path).list("/".join([run, *(f"{n}=*" for n in levels)]))
-        return Draft(folders, schema, count)
+        written = "/".join([run, *(f"{level}=*" for level in levels)])
+        return Draft(self._root.list(written) if count else [], schema, count)
 
     def publish(
         self, draft: Draft, replacing: Collection[str] | None = None, batch: Batch | None = None
@@ -166,8 +169,7 @@ class Table:
     def unused_runs(self) -> list[str]:
         """The folders of replaced or failed runs, for the storage's expiry rules to clear away."""
         used = {folder.partition("/")[0] for folder in self.version().folders}
-        runs = Folder(self.spark, self.path).list("run=*")
-        return [f"{self.path}/{run}" for run in runs if run not in used]
+        return [f"{self.path}/{run}" for run in self._root.list("run=*") if run not in used]
 
     def _with_partitions(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns({name: F.expr(sql) for name, sql in self._partition_by.items()})

@@ -68,11 +68,10 @@ class AppendedFiles:
 
     name: str
     schema: str
-    partition_by: tuple[str, ...] = ()
 
     def start(self, rows: DataFrame, lake: Lake, every: timedelta | None) -> StreamingQuery:
         """Append a stream to the folder."""
-        writer = rows.writeStream.format("parquet").partitionBy(*self.partition_by)
+        writer = rows.writeStream.format("parquet")
         return _paced(writer, lake, self.name, every).start(lake.path(self.name))
 
     def read(self, lake: Lake) -> DataFrame:

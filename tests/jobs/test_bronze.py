@@ -73,7 +73,7 @@ def test_a_dry_run_reports_like_a_real_one_and_writes_nothing(lake, landing):
     assert preview == real and values(preview.files) == values(real.files)
 
 
-@pytest.mark.parametrize("stopped_at", ["bronze", "audit/ingest"])
+@pytest.mark.parametrize("stopped_at", ["bronze", "audit/last_ingest"])
 def test_a_stop_neither_loses_nor_doubles_a_file(lake, landing, monkeypatch, stopped_at):
     publish = Table.publish
 
@@ -110,11 +110,12 @@ def test_a_missing_landing_zone_and_a_limit_below_one_are_refused(spark, tmp_pat
         IngestOptions(limit=0)
 
 
-def test_compaction_leaves_one_file_a_day_and_every_record(lake, landing):
+def test_compaction_packs_scattered_days_and_keeps_every_record(lake, landing):
     for _ in range(3):
         bronze.ingest(lake, landing, IngestOptions(limit=1, count_skipped=False))
-    before = lake.bronze.read()
-    assert bronze.compact(lake).rows == 3
+    before, compact_day = lake.bronze.read(), lake.bronze.read([date(2026, 1, 5)])
+    assert bronze.compact(lake).rows == 2
+    assert set(compact_day.inputFiles()) < set(lake.bronze.read().inputFiles())
     assert (len(before.inputFiles()), len(lake.bronze.read().inputFiles())) == (3, 2)
     assert values(lake.bronze.read()) == values(before)
     assert bronze.ingest(lake, landing).moved == 0
@@ -125,9 +126,9 @@ def test_inherited_files_count_once_before_and_after_compaction(spark, tmp_path)
     (tmp_path / "old" / FOLDER / "tok_é 1.json").write_text(trade_json())
     lake = Lake(spark, str(tmp_path / "lake"), read_earlier_bronze(spark, str(tmp_path / "old")))
     expected = [(f"{FOLDER}/tok_é 1.json", date(2026, 1, 2), trade_json())]
-    for _ in range(2):
+    for copied in (1, 0):
         assert values(lake.bronze.read(), "file_path", "folder_date", "content") == expected
-        assert bronze.compact(lake).rows == 1
+        assert bronze.compact(lake).rows == copied
     assert Lake(spark, lake.root).bronze.read().count() == 1
 
 

@@ -1,5 +1,7 @@
 """Every plan with a fixed result must agree with its independent statement in SQL."""
 
+from pathlib import Path
+
 import pytest
 
 from tapelake.plans.catalog import all_plans, statement
@@ -24,3 +26,8 @@ def test_the_awkward_tables_give_the_plan_something_to_find(awkward_dir, name):
 @pytest.mark.parametrize("name", sorted(PLANS.keys() - STATED))
 def test_plan_without_sql_returns_no_rows_for_no_input(spark, empty_dir, name):
     assert PLANS[name](spark, empty_dir).collect() == []
+
+
+def test_every_plan_is_documented():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert [name for name in PLANS if f"| `{name}` |" not in listing] == []

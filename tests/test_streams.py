@@ -92,7 +92,7 @@ JOBS = {
     "stream_silver_ticks": Job(
         polls.start_ticks,
         ("exchange_polls",),
-        lambda lake: polls.LIVE_TICKS.read(lake).drop("event_date"),
+        lambda lake: lake.silver(polls.LIVE_TICKS).read(),
     ),
     "stream_feed_alerts": Job(
         polls.start_alerts, ("exchange_polls",), polls.read_alerts, ("polled_at", "poll_id")
