@@ -31,8 +31,10 @@ _BY_FOLDER_DATE = {
 
 def read_earlier_bronze(spark: SparkSession, path: str) -> DataFrame:
     """Read a bronze zone that is kept as one-record files in date folders, or as a table."""
-    if Folder(spark, path).last("year=*") is None:
+    folder = Folder(spark, path)
+    if folder.last("year=*") is None:
         return read_parquet(spark, path, "bronze_files")
+    folder.require_all_names_visible()
     files = spark.read.format("binaryFile").load(f"{path}/year=*/month=*/day=*")
     file_path = F.substring_index("path", "/", -4)
     return files.select(

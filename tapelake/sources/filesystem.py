@@ -14,7 +14,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._hadoop_path = self._jvm.org.apache.hadoop.fs.Path
         self._system = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, name: str = "") -> bool:
@@ -25,6 +26,15 @@ class Folder:
         """Whether the path, or the entry ``name`` below it, is a single file."""
         return self._system.isFile(self._at(name))
 
+    def require_all_names_visible(self) -> None:
+        """Refuse a local folder in which Java would silently pass over names that are not ASCII."""
+        encoding = self._jvm.System.getProperty("sun.jnu.encoding")
+        if self._system.getUri().getScheme() == "file" and encoding != "UTF-8":
+            raise ValueError(
+                f"Java reads file names in {self.path} as {encoding} and would miss some. "
+                "Start Spark with LC_ALL=C.UTF-8."
+            )
+
     def list(self, pattern: str) -> list[str]:
         """The relative paths that match a glob pattern, in ascending order."""
         found = self._system.globStatus(self._at(pattern)) or []

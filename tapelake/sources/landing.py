@@ -6,8 +6,9 @@ or as bundles, the JSON Lines files in which the envelope job delivers many reco
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tapelake.functions.paths import with_suffix
 from tapelake.functions.times import from_instant
@@ -78,10 +79,13 @@ class Landing:
         return files.dropDuplicates(["file_name"]) if self.layout == "bundles" else files
 
     def _require(self, spark: SparkSession) -> None:
-        if not Folder(spark, self.path).exists():
+        folder = Folder(spark, self.path)
+        if not folder.exists():
             raise FileNotFoundError(f"There is no landing zone at {self.path}.")
+        if self.layout == "files":
+            folder.require_all_names_visible()
 
-    def _load(self, reader) -> DataFrame:
+    def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         if self.layout == "files":
             files = reader.load(self.path, format="binaryFile", schema=_WHOLE_FILE)
             name = F.substring_index("path", "/", -1)

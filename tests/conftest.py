@@ -13,6 +13,7 @@ from tests.support import write_tables
 
 @pytest.fixture(scope="session")
 def spark():
+    os.environ["LC_ALL"] = "C.UTF-8"
     # A zone with daylight saving and an odd offset shows up anything that depends on it.
     settings = {
         "spark.driver.memory": "4g",

@@ -103,6 +103,16 @@ def test_whole_files_are_taken_from_a_folder(spark, lake, tmp_path):
     ]
 
 
+def test_a_folder_is_refused_if_java_cannot_see_all_of_its_names(spark, tmp_path):
+    java = spark._jvm.System
+    encoding = java.setProperty("sun.jnu.encoding", "ANSI_X3.4-1968")
+    try:
+        with pytest.raises(ValueError, match="LC_ALL"):
+            Landing(str(tmp_path)).read(spark)
+    finally:
+        java.setProperty("sun.jnu.encoding", encoding)
+
+
 def test_a_missing_landing_zone_and_a_limit_below_one_are_refused(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="no landing zone"):
         Landing(str(tmp_path / "nowhere")).read(spark)
