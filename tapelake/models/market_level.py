@@ -9,9 +9,9 @@ from tapelake.execution import lookup_table
 from tapelake.functions.tickers import FORMATS
 from tapelake.functions.times import DAY, MINUTE, interval, period_start
 from tapelake.models.fitting import small_log_ratio
+from tapelake.operators.asof import asof_join
 from tapelake.operators.price_series import in_periods
 from tapelake.operators.quantiles import lower_medians
-from tapelake.operators.timeline import asof_join
 
 _DOLLAR_QUOTES = sorted({form.quote_symbol for form in FORMATS.values()})
 _LEVEL_MINUTES = 9

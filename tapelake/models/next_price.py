@@ -9,8 +9,8 @@ from tapelake.execution import checkpointed
 from tapelake.functions.numbers import clipped
 from tapelake.functions.times import DAY, MINUTE, interval, utc
 from tapelake.models.fitting import ridge_weights, small_log_ratio
+from tapelake.operators.asof import asof_join
 from tapelake.operators.cross_market import minute_prices
-from tapelake.operators.timeline import asof_join
 
 # Prices that differ by more than this, in logarithms, are taken for a bad tick and not a move.
 _LARGEST_MOVE = 0.03

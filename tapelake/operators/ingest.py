@@ -52,7 +52,7 @@ def still_waiting(files: DataFrame, bronze: DataFrame) -> DataFrame:
 
 
 def up_to_limit(routed: DataFrame, limit: int, count_skipped: bool) -> DataFrame:
-    """The first ``limit`` files by name. Only names are ranked; contents stay where they are.
+    """The first ``limit`` files by name.
 
     Unless ``count_skipped`` is set, unacceptable files use up no place, so that however many of
     them pile up, they cannot keep others out.
@@ -69,14 +69,12 @@ def outcomes(routed: DataFrame, bronze: DataFrame) -> DataFrame:
     The suffix of a clashing name derives from the file's identity, so a retried task picks the
     same one.
     """
-    name, accepted = F.col("file_name"), F.col("accepted")
-    held = bronze.select(F.col("file_path").alias("held_path"))
-    clash = F.col("held_path").isNotNull()
-    new_name = with_suffix(name, F.md5(F.concat(name, F.col("modified_at").cast("string"))))
-    path = F.concat_ws("/", "folder", name)
+    name, accepted, clash = F.col("file_name"), F.col("accepted"), F.col("clash")
+    path = F.concat_ws("/", F.col("folder").outer(), name.outer())
     # Paths share long beginnings, so the join sorts much faster by their hashes.
-    same_path = (F.xxhash64(path) == F.xxhash64("held_path")) & (path == F.col("held_path"))
-    return routed.join(held, same_path, "left").select(
+    same_path = (F.xxhash64("file_path") == F.xxhash64(path)) & (F.col("file_path") == path)
+    new_name = with_suffix(name, F.md5(F.concat(name, F.col("modified_at").cast("string"))))
+    return routed.withColumn("clash", bronze.select("file_path").where(same_path).exists()).select(
         name,
         F.when(accepted, "moved").otherwise("skipped").alias("status"),
         "date_source",

@@ -36,7 +36,7 @@ def failures(polls: DataFrame, open_runs: DataFrame | None = None, crowd: int =
         events = events.unionByName(_as_polls(open_runs))
     success = F.when(F.col("fetch_ok"), F.struct("polled_at", "poll_id"))
     busy = is_crowded(polls, FEED, crowd)
-    timeline = Timeline(FEED, "polled_at", ties=["is_new", "poll_id"], crowded=busy)
+    timeline = Timeline(FEED, "polled_at", ties=["is_new", "poll_id"], sliced=busy)
     return timeline.scan(events, recovery=after(F.min, success)).where(~F.col("fetch_ok"))
 
 

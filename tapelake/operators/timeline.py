@@ -1,4 +1,4 @@
-"""Running totals, trailing windows and as-of joins that never sort a whole key in one task.
+"""Running totals and trailing windows that never sort a whole key in one task.
 
 A plain window sends all rows of a key to one task, and here one exchange or one user can own a
 third of a table. So a key's rows are ordered only within one-minute slices. What lies outside a
@@ -8,11 +8,11 @@ The clock bounds both steps, not the traffic: once rows are summed per instant,
 one row per microsecond, and a key has one total per minute.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tapelake.execution import checkpointed_with
@@ -32,7 +32,7 @@ class Scan:
     """An aggregate of ``value`` over the rows on one side of each row.
 
     ``aggregate`` must give the same result when it is applied to its own partial results, as
-    ``F.sum``, ``F.min`` and ``F.max`` do.
+    ``F.sum``, ``F.min`` and ``F.max`` do. ``before`` and ``after`` need rows in a unique order.
     """
 
     aggregate: Aggregate
@@ -51,7 +51,7 @@ def before(aggregate: Aggregate, value: Column) -> Scan:
 
 
 def up_to(aggregate: Aggregate, value: Column) -> Scan:
-    """Aggregate ``value`` over each row and the rows before it."""
+    """Aggregate ``value`` over each row, its equals in order and the rows before them."""
     return Scan(aggregate, value, includes_own_row=True)
 
 
@@ -77,55 +77,48 @@ def is_crowded(rows: DataFrame, keys: Sequence[str], crowd: int = CROWD) -> Colu
 
 @dataclass(frozen=True)
 class Timeline:
-    """Rows grouped by ``keys`` and in order of ``time`` and ``ties``, which must be unique.
+    """Rows grouped by ``keys`` and in order of ``time`` and ``ties``; a null time sorts first.
 
-    Where there are many keys and most are small, ``crowded`` is their ``is_crowded`` test, and only
-    those that pass are sliced. This changes the speed, never the result. A null time sorts first.
+    ``sliced`` tells which keys are cut into slices: all, none, or those that pass a test such as
+    ``is_crowded``. This changes the speed, never the result.
     """
 
     keys: Sequence[str]
     time: str
     ties: Sequence[str] = ()
-    crowded: Column | None = None
+    sliced: Column | bool = True
 
     def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
         """Add one column per scan. It is null where the scan covers no value."""
         values = {name: scan.value for name, scan in scans.items()}
-        own = rows.withColumns({"_slice": self._slice(), "_is_own": F.lit(True), **values})
-        totals = (
-            own.where(F.col("_slice").isNotNull())
-            .groupBy(*self.keys, "_slice")
-            .agg(*(scan.aggregate(name).alias(name) for name, scan in scans.items()))
-        )
+        own, group = rows.withColumns({"_is_own": F.lit(True), **values}), self.keys
+        if self.sliced is not False:
+            own = self._sliced_and_seeded(own, scans)
+            # Spark sorts fastest when the first column tells most rows apart.
+            group = ["_slice", *group] if self.sliced is True else [*group, "_slice"]
 
-        # Spark sorts fastest when the first column tells most rows apart.
-        group = ["_slice", *self.keys] if self.crowded is None else [*self.keys, "_slice"]
-        start = Window.unboundedPreceding
-        of_other_slices, within_slice = {}, {}
-        for name, scan in scans.items():
-            slices = Window.partitionBy(*self.keys).orderBy(*scan.ordered(["_slice"]))
-            of_other_slices[name] = scan.aggregate(name).over(slices.rowsBetween(start, -1))
+        def scanned(name: str, scan: Scan) -> Column:
             seed_first = ["_is_own", *scan.ordered([self.time, *self.ties])]
-            in_slice = Window.partitionBy(*group).orderBy(*seed_first)
-            end = 0 if scan.includes_own_row else -1
-            within_slice[name] = scan.aggregate(name).over(in_slice.rowsBetween(start, end))
+            window = Window.partitionBy(*group).orderBy(*seed_first)
+            frame = window if scan.includes_own_row else _preceding(window)
+            return scan.aggregate(name).over(frame)
 
-        seeded = stacked([own, totals.withColumns(of_other_slices)])
-        return seeded.withColumns(within_slice).where("_is_own").select(*rows.columns, *scans)
+        results = {name: scanned(name, scan) for name, scan in scans.items()}
+        return own.withColumns(results).where("_is_own").select(*rows.columns, *scans)
 
     def trailing(
-        self, instants: DataFrame, span: timedelta, include_start: bool, **aggregates: Aggregate
+        self, rows: DataFrame, span: timedelta, include_start: bool, **aggregates: Aggregate
     ) -> DataFrame:
         """Add ``trailing_<column>``: its sum, least or greatest value over the last ``span``.
 
-        With time cut into blocks of ``span``, such a window is the end of the previous block plus
-        the start of the present one (van Herk, 1992). To bring the two together, every instant is
-        echoed one block later. Nothing is subtracted, so minima and maxima work, and a huge value
-        leaves no rounding error behind once it is out of the window.
+        Spark's sliding frame adds up the whole window again for every row. Instead, time is cut
+        into blocks of ``span``, so a window is the end of one block plus the start of the next
+        (van Herk, 1992). To bring the two together, every row is echoed one block later. Nothing
+        is subtracted, so a huge value leaves no rounding error behind once it is out.
         """
         time, is_echo = F.col(self.time), F.col("_is_echo")
         doubled = (
-            instants.withColumn("_is_echo", F.explode(F.lit([False, True])))
+            rows.withColumn("_is_echo", F.explode(F.lit([False, True])))
             .withColumn(self.time, F.when(is_echo, time + interval(span)).otherwise(time))
             .withColumn("_block", period_number(time, span))
             .withColumn("_comes_second", is_echo if include_start else ~is_echo)
@@ -139,11 +132,27 @@ class Timeline:
 
         in_blocks = replace(self, keys=[*self.keys, "_block"], ties=["_comes_second"])
         scanned = in_blocks.scan(doubled, **scans).where(~is_echo)
-        return scanned.withColumns(merged).select(*instants.columns, *merged)
+        return scanned.withColumns(merged).select(*rows.columns, *merged)
 
-    def _slice(self) -> Column:
+    def _sliced_and_seeded(self, own: DataFrame, scans: Mapping[str, Scan]) -> DataFrame:
+        """The rows with their ``_slice``, and for each slice a seed that sums up the others."""
         number = F.coalesce(period_number(F.col(self.time), SLICE), F.lit(-1))
-        return number if self.crowded is None else F.when(self.crowded, number)
+        in_slices = own.withColumn("_slice", F.when(F.lit(self.sliced), number))
+        totals = (
+            in_slices.where(F.lit(self.sliced))
+            .groupBy(*self.keys, "_slice")
+            .agg(*(scan.aggregate(name).alias(name) for name, scan in scans.items()))
+        )
+        of_key = Window.partitionBy(*self.keys)
+        seeds = {
+            name: scan.aggregate(name).over(_preceding(of_key.orderBy(*scan.ordered(["_slice"]))))
+            for name, scan in scans.items()
+        }
+        return stacked([in_slices, totals.withColumns(seeds)])
+
+
+def _preceding(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
 def _add(one: Column, other: Column) -> Column:
@@ -151,39 +160,3 @@ def _add(one: Column, other: Column) -> Column:
 
 
 _PAIRWISE = {F.sum: _add, F.min: F.least, F.max: F.greatest}
-
-
-def asof_join(
-    rows: DataFrame, facts: DataFrame, time: str, tolerance: timedelta, name: str
-) -> DataFrame:
-    """Add to each row, as the struct ``name``, the latest fact at or before its ``time``.
-
-    It is null if that fact is more than ``tolerance`` old. ``facts`` holds one row per instant.
-    The search runs on distinct instants within slices, so many rows at one instant meet only in
-    an equi-join, which adaptive execution splits.
-    """
-    slice_number = period_number(F.col(time), SLICE).alias("_slice")
-    known = facts.select("*", slice_number)
-    probes = rows.select(time).distinct().select(time, slice_number, F.lit(True).alias("_is_probe"))
-    events = stacked([known, _seeds_of_later_slices(known, time, tolerance), probes])
-
-    fact = F.when(F.col("_is_probe").isNull(), F.struct(*facts.columns))
-    facts_first = Window.partitionBy("_slice").orderBy(time, "_is_probe")
-    so_far = facts_first.rowsBetween(Window.unboundedPreceding, 0)
-    found = events.withColumn(name, F.last(fact, ignorenulls=True).over(so_far))
-    fresh = F.col(name)[time] >= F.col(time) - interval(tolerance)
-    return rows.join(found.where(F.col("_is_probe") & fresh).select(time, name), time, "left")
-
-
-def _seeds_of_later_slices(known: DataFrame, time: str, tolerance: timedelta) -> DataFrame:
-    """Each slice's last fact, copied to the later slices that it can be the latest fact for."""
-    number, reach = F.col("_slice"), tolerance // SLICE + 1
-    last_values = [F.max_by(name, time).alias(name) for name in known.columns if name != "_slice"]
-    closing = known.groupBy(number).agg(*last_values)
-    neighbours = Window.partitionBy(F.floor(number / reach)).orderBy(number)
-    furthest = F.coalesce(F.lead(number).over(neighbours), number + reach)
-    return (
-        closing.withColumn("_furthest", furthest)
-        .withColumn("_slice", F.explode(F.sequence(number + 1, "_furthest")))
-        .drop("_furthest")
-    )

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tapelake.functions.numbers import is_positive
 from tapelake.functions.times import HOUR, MINUTE, hour_of, period_start
+from tapelake.operators.asof import asof_join
 from tapelake.operators.frames import stacked
 from tapelake.operators.price_series import priced
-from tapelake.operators.timeline import asof_join
 
 TRADE_QUOTE = "USD"
 

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from tapelake.execution import checkpointed
 from tapelake.functions.numbers import is_finite, is_positive
-from tapelake.functions.times import DAY, MICROSECOND, MINUTE, interval, period_number, period_start
+from tapelake.functions.times import DAY, MINUTE, interval, period_start
 from tapelake.operators.rollups import trade_totals
 from tapelake.operators.timeline import CROWD, Timeline, is_crowded, up_to
 
 _RUNNING = {"running_count": "count", "running_volume": "volume", "running_notional": "notional"}
-_LAST_DAY = {"count_24h": "count", "notional_24h": "notional"}
+_LAST_DAY = {"trailing_count": "count_24h", "trailing_notional": "notional_24h"}
 
 
 def with_user(trades: DataFrame) -> DataFrame:
@@ -47,8 +47,8 @@ def running_totals(trades: DataFrame, crowd: int = CROWD) -> DataFrame:
     """Each trade with its user's totals so far and over the last 24 hours.
 
     Trades at one instant share their figures. Values that are missing or not finite count as zero.
-    Users with up to ``crowd`` trades take one shuffle and a plain window; the few busier ones are
-    cut into slices.
+    Most users need only one shuffle. The few busy ones are summed per instant and cut into slices,
+    and their totals are joined back to their trades.
     """
     identity = ("transaction_id", "user_id", "event_ts")
     amounts = [
@@ -56,28 +56,21 @@ def running_totals(trades: DataFrame, crowd: int = CROWD) -> DataFrame:
         for name in ("volume", "notional")
     ]
     own = with_user(trades).select(*identity, F.lit(1).alias("count"), *amounts)
-    busy = is_crowded(own, ["user_id"], crowd)
-    totals = _totals_by_window(own.where(~busy)).unionByName(_totals_by_slices(own.where(busy)))
-    return totals.select(*identity, *_RUNNING, *_LAST_DAY)
+    is_busy = is_crowded(own, ["user_id"], crowd)
+    of_others = _with_totals(own.where(~is_busy), sliced=False)
 
+    busy, instant = own.where(is_busy), ["event_ts", "user_id"]
+    sums = busy.groupBy(*instant).agg(*(F.sum(name).alias(name) for name in _RUNNING.values()))
+    of_busy = busy.select(*identity).join(_with_totals(checkpointed(sums), sliced=True), instant)
+    return of_others.unionByName(of_busy).select(*identity, *_RUNNING, *_LAST_DAY.values())
 
-def _totals_by_window(trades: DataFrame) -> DataFrame:
-    in_order = Window.partitionBy("user_id").orderBy("instant")
-    last_day = in_order.rangeBetween(1 - DAY // MICROSECOND, 0)
-    sums = {total: F.sum(name).over(in_order) for total, name in _RUNNING.items()}
-    sums |= {total: F.sum(name).over(last_day) for total, name in _LAST_DAY.items()}
-    numbered = trades.withColumn("instant", period_number(F.col("event_ts"), MICROSECOND))
-    return numbered.withColumns(sums).drop("instant")
 
-
-def _totals_by_slices(trades: DataFrame) -> DataFrame:
-    instant, timeline = ["event_ts", "user_id"], Timeline(["user_id"], "event_ts")
-    sums = [F.sum(name).alias(name) for name in _RUNNING.values()]
+def _with_totals(amounts: DataFrame, sliced: bool) -> DataFrame:
+    timeline = Timeline(["user_id"], "event_ts", sliced=sliced)
     scans = {total: up_to(F.sum, F.col(name)) for total, name in _RUNNING.items()}
-    running = timeline.scan(checkpointed(trades.groupBy(*instant).agg(*sums)), **scans)
+    running = timeline.scan(amounts, **scans)
     both = timeline.trailing(running, DAY, include_start=False, count=F.sum, notional=F.sum)
-    last_day = [F.col(f"trailing_{name}").alias(total) for total, name in _LAST_DAY.items()]
-    return trades.join(both.select(*instant, *_RUNNING, *last_day), instant)
+    return both.withColumnsRenamed(_LAST_DAY)
 
 
 def sessions(trades: DataFrame, max_pause: timedelta = 30 * MINUTE) -> DataFrame:

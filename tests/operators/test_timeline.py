@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tapelake.operators import timeline
-from tapelake.operators.timeline import Timeline, after, asof_join, before, is_crowded, up_to
+from tapelake.operators.asof import asof_join
+from tapelake.operators.timeline import Timeline, after, before, is_crowded, up_to
 from tests.support import assert_same_rows, at, frame, tick, trade, values
 
 SPAN = timedelta(minutes=5)
@@ -30,10 +31,10 @@ def rows(spark, points):
     return frame(spark, "trades", trades).select("user_id", "event_ts", "volume")
 
 
-@pytest.fixture(scope="module", params=[None, 50, 1000], ids=["all", "the busiest", "none"])
+@pytest.fixture(scope="module", params=["all", "the busiest", "none"])
 def sliced(request, rows):
-    crowded = is_crowded(rows, ["user_id"], request.param) if request.param else None
-    return Timeline(["user_id"], "event_ts", crowded=crowded)
+    choices = {"all": True, "the busiest": is_crowded(rows, ["user_id"], 50), "none": False}
+    return Timeline(["user_id"], "event_ts", sliced=choices[request.param])
 
 
 def test_scans_cover_the_rows_on_their_side(points, rows, sliced):
@@ -65,6 +66,12 @@ def test_trailing_windows(points, rows, sliced, aggregate, by_hand, include_star
     assert_same_rows(trailing.collect(), expected)
 
 
+def test_rows_at_one_instant_share_their_trailing_sum(spark):
+    trades = frame(spark, "trades", [trade(at(minutes=minute)) for minute in (0, 0, 4, 4, 5, 5)])
+    trailing = Timeline(["user_id"], "event_ts").trailing(trades, SPAN, False, volume=F.sum)
+    assert values(trailing, "trailing_volume") == [4.0, 4.0, 8.0, 8.0, 8.0, 8.0]
+
+
 def test_a_huge_value_leaves_no_trace_once_it_is_out_of_the_window(spark):
     trades = frame(spark, "trades", [trade(volume=1e30), trade(at(minutes=6), volume=0.1)])
     trailing = Timeline(["user_id"], "event_ts").trailing(trades, SPAN, True, volume=F.sum)

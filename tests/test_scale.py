@@ -90,6 +90,12 @@ def test_plans_stay_in_the_jvm_and_shuffle_no_more_than_needed(spark, sample_dir
     assert not re.search("Python|Pandas|Cartesian|NestedLoop", plan)
 
 
+def test_running_totals_of_ordinary_users_take_one_shuffle(spark, tiny_dir):
+    plan = physical_plan(traders.running_totals(read_input(spark, tiny_dir, "trades")))
+    of_ordinary_users = plan[: plan.index("FileScan")]
+    assert len(re.findall(r"\bExchange ", of_ordinary_users)) == 1
+
+
 def test_tasks_drop_all_but_their_leaders_before_the_shuffle(spark, sample_dir):
     plan = physical_plan(PLANS["top_users_per_country"](spark, sample_dir))
     assert re.search("WindowGroupLimit .* Partial", plan)
