@@ -20,6 +20,6 @@ def main(argv: Sequence[str] | None = None) -> int:
         args = build_parser().parse_args(argv)
         spark = SparkSession.getActiveSession() or build_session(args.master)
         return args.run(spark, args) or 0
-    except (ValueError, FileNotFoundError) as refusal:
+    except (ValueError, FileExistsError, FileNotFoundError) as refusal:
         print(f"tapelake: {refusal}", file=sys.stderr)
         return 1

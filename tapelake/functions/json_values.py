@@ -1,4 +1,4 @@
-"""Strict reading of JSON text.
+"""Strict reading of JSON text, and writing that keeps such text as it is.
 
 Spark's parsers stop after the first value, so a file with two records or with trailing garbage
 would pass for its first record. The text is therefore parsed inside a list, next to its own hash
@@ -92,6 +92,19 @@ def json_string(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
+def to_json_object(members: Mapping[str, Column], verbatim: str) -> Column:
+    """Write ``members`` as one JSON object, nulls included.
+
+    The member ``verbatim`` is JSON text already. It is put in as it stands, which keeps the order
+    of its own members and the spelling of its numbers.
+    """
+    blanked = {**members, verbatim: F.lit(None).cast("string")}
+    fields = F.struct(*(value.alias(name) for name, value in blanked.items()))
+    written = F.to_json(fields, {"ignoreNullFields": "false"})
+    filled = F.concat(F.lit(f'"{verbatim}":'), F.coalesce(members[verbatim], F.lit("null")))
+    return F.replace(written, F.lit(f'"{verbatim}":null'), filled)
+
+
 def _evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, without computing ``value`` again wherever ``use`` refers to it."""
     return F.transform(F.array(value), use)[0]

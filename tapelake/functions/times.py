@@ -100,20 +100,22 @@ def lenient_time(text: Column) -> Column:
     return F.coalesce(strict_time(text), F.when(text.rlike(_ISO_TIME), from_instant(in_full)))
 
 
-def _with_fraction(time: Column, digits: int) -> Column:
-    text = time.cast("string")
-    fraction = F.rpad(text.substr(21, digits), digits, "0")
-    return F.concat(F.translate(text.substr(1, 19), " ", "T"), F.lit("."), fraction, F.lit("Z"))
-
-
 def event_text(time: Column) -> Column:
     """Write a time like ``2026-01-02T03:04:05.678Z``, cut to milliseconds."""
-    return _with_fraction(time, 3)
+    return _iso_text(time, fraction_digits=3)
 
 
 def file_stamp(time: Column) -> Column:
     """Write a time like ``20260102T030405678901Z``, which sorts by time as text."""
-    return F.translate(_with_fraction(time, 6), "-:.", "")
+    return F.translate(_iso_text(time, fraction_digits=6), "-:.", "")
+
+
+def _iso_text(time: Column, fraction_digits: int) -> Column:
+    # date_format would go through the session's zone and shift the times that it skips in spring.
+    text = time.cast("string")
+    day, clock = text.substr(1, 10), text.substr(12, 8)
+    fraction = F.rpad(text.substr(21, fraction_digits), fraction_digits, "0")
+    return F.concat(day, F.lit("T"), clock, F.lit("."), fraction, F.lit("Z"))
 
 
 @dataclass(frozen=True)

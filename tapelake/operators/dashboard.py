@@ -10,6 +10,7 @@ from tapelake.functions.numbers import sum_or_zero
 from tapelake.functions.times import ALL_DATES, HOUR, DateRange, interval
 from tapelake.operators.frames import first_rows, greatest_per, labelled, stacked
 
+# The span of the live chart, the length of a preview, and the sizes of the country ranking.
 RECENT = 2 * HOUR
 PREVIEW_ROWS = 25
 TOP_COUNTRY_CHOICES = range(5, 31)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tapelake.execution import across_cores
 from tapelake.functions import tickers
-from tapelake.functions.json_values import json_value
+from tapelake.functions.json_values import json_value, to_json_object
 from tapelake.functions.numbers import is_positive
 from tapelake.functions.times import (
     MICROSECOND,
@@ -66,26 +66,20 @@ def read_polls(polls: DataFrame) -> DataFrame:
 def envelopes(polls: DataFrame, asset_symbol: str = ASSET_SYMBOL) -> DataFrame:
     """The polls with their ``envelope``, one line of JSON, and the ``file_name`` it goes by.
 
-    The payload is spliced in as written, which keeps the order of its members. In valid JSON a
-    line break can only stand between tokens, so turning it into a space changes no value.
+    The payload goes in as written, or as null if it is not JSON. In valid JSON a line break can
+    only stand between tokens, so leaving it out changes no value.
     """
-    heading = F.to_json(
-        F.struct(
-            F.lit(asset_symbol).alias("asset_symbol"),
-            "exchange",
-            "url",
-            event_text(F.col("polled_at")).alias("event_ts"),
-            F.struct(*READING).alias("parsed"),
-        ),
-        {"ignoreNullFields": "false"},
-    )
-    response = F.when(F.col("answer").isNotNull(), F.regexp_replace("payload", r"[\r\n]", " "))
-    envelope = F.concat(
-        F.left(heading, F.length(heading) - 1),
-        F.lit(',"response":'),
-        response.otherwise("null"),
-        F.lit(f',"schema_version":"{TICK_SCHEMA_VERSION}"}}'),
-    )
+    one_line = F.replace(F.replace("payload", F.lit("\n")), F.lit("\r"))
+    members = {
+        "asset_symbol": F.lit(asset_symbol),
+        "exchange": F.col("exchange"),
+        "url": F.col("url"),
+        "event_ts": event_text(F.col("polled_at")),
+        "parsed": F.struct(*READING),
+        "response": F.when(F.col("answer").isNotNull(), one_line),
+        "schema_version": F.lit(TICK_SCHEMA_VERSION),
+    }
+    envelope = to_json_object(members, verbatim="response")
     prefix, stamp = F.lit(f"{asset_symbol.lower()}_api_"), file_stamp(F.col("polled_at"))
     file_name = F.concat(prefix, "exchange", F.lit("_"), stamp, F.lit(".json"))
     return read_polls(polls).withColumns({"envelope": envelope, "file_name": file_name})

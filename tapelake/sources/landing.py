@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from tapelake.functions.json_values import to_json_object
 from tapelake.functions.paths import with_suffix
 from tapelake.functions.times import from_instant
 from tapelake.sources.filesystem import Folder
@@ -35,9 +36,9 @@ def write_bundle(envelopes: DataFrame, landing_dir: str, name: str) -> str:
     Each line holds the envelope itself beside the name and time that its own file would have had.
     """
     landing = Folder(envelopes.sparkSession, landing_dir)
-    polled_at = F.col("polled_at").cast("string").alias("polled_at")
-    label = F.to_json(F.struct("poll_id", "file_name", polled_at))
-    line = F.concat(F.lit('{"envelope":'), "envelope", F.lit(","), F.substr(label, F.lit(2)))
+    members = {column: F.col(column) for column in ("poll_id", "file_name", "envelope")}
+    members["polled_at"] = F.col("polled_at").cast("string")
+    line = to_json_object(members, verbatim="envelope")
     envelopes.select(line).write.text(f"{landing.path}/_{name}")
     landing.reveal(f"_{name}", name)
     return f"{landing.path}/{name}"

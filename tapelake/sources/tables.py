@@ -3,7 +3,7 @@
 Spark's overwrite mode deletes a table before it writes the new one, and a plain append can be
 left half done. Here every write goes to a new folder ``run=<id>`` and takes effect when a small
 version file lists it. Readers see the old or the new table, never a mix, and the folders of a
-failed run are never listed. A table has one writer at a time.
+failed run are never listed. Of two writes that overlap, the one that finishes second is refused.
 """
 
 import json
@@ -41,11 +41,12 @@ class Batch:
 
 @dataclass(frozen=True)
 class Draft:
-    """Folders that are written but not yet part of their table."""
+    """Folders that are written but not yet part of their table, and the version they follow."""
 
     folders: list[str]
     schema: dict
     rows: int
+    follows: int
 
 
 @dataclass(frozen=True)
@@ -136,19 +137,19 @@ class Table:
     def draft(self, rows: DataFrame) -> Draft:
         """Write ``rows`` to new folders without showing them to readers."""
         run, levels = f"run={uuid.uuid4().hex}", list(self._partition_by)
-        schema = rows.schema.jsonValue()
+        schema, follows = rows.schema.jsonValue(), self.version().number
         if levels:
             # Unlike repartition, rebalance splits a crowded partition over many tasks.
             rows = self._with_partitions(rows).hint("rebalance", *levels)
         count = write_counted(rows, f"{self.path}/{run}", levels)
         written = "/".join([run, *(f"{level}=*" for level in levels)])
-        return Draft(self._root.list(written) if count else [], schema, count)
+        return Draft(self._root.list(written) if count else [], schema, count, follows)
 
     def publish(
         self, draft: Draft, replacing: Collection[str] | None = None, batch: Batch | None = None
     ) -> Written:
         """Show ``draft`` in place of the partitions ``replacing``, by default of everything."""
-        old, kept = self.version(), []
+        old, kept = self.version(draft.follows), []
         if replacing is not None:
             kept = [folder for folder in old.folders if _partition_of(folder) not in replacing]
         applied = {**old.applied, batch.source: batch.number} if batch else old.applied

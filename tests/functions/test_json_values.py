@@ -5,7 +5,7 @@ import json
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
-from tapelake.functions.json_values import json_object, json_type, json_value
+from tapelake.functions.json_values import json_object, json_type, json_value, to_json_object
 from tests.awkward_tables import BROKEN_JSON
 from tests.support import evaluated
 
@@ -64,3 +64,13 @@ def test_validity_agrees_with_python_on_every_cut_of_a_record(spark):
         return F.array(json_value(text).isNotNull(), json_object(text, {"n": "double"}).isNotNull())
 
     assert evaluated(spark, judged, texts) == list(map(judged_by_python, texts))
+
+
+def test_verbatim_text_goes_only_into_its_own_member(spark):
+    def written(note):
+        return to_json_object({"note": note, "raw": F.lit('{"z":1.50,"raw":null}')}, "raw")
+
+    notes = [None, '"raw":null', 'raw":null', '\\"raw']
+    texts = evaluated(spark, written, notes)
+    assert [json.loads(text)["note"] for text in texts] == notes
+    assert all(text.endswith('"raw":{"z":1.50,"raw":null}}') for text in texts)

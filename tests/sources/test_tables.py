@@ -48,6 +48,14 @@ def test_a_failed_write_leaves_the_table_as_it_was(table, ticks):
     assert values(table.read(), "last_price") == [1.0, 2.0]
 
 
+def test_a_rewrite_cannot_drop_rows_that_were_added_meanwhile(table, ticks):
+    rewritten = table.draft(table.read({FIRST_DAY}))
+    table.append(ticks(first=3.0))
+    with pytest.raises(FileExistsError, match="another run"):
+        table.publish(rewritten, {FIRST_DAY})
+    assert values(table.read(), "last_price") == [1.0, 2.0, 3.0]
+
+
 def test_replacing_partitions_spares_the_files_of_the_others(table, ticks):
     files_of_second_day = table.read({SECOND_DAY}).inputFiles()
     table.replace(ticks(), {FIRST_DAY})
