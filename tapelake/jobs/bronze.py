@@ -11,7 +11,7 @@ from tapelake.lake import Lake
 from tapelake.operators import ingest as rules
 from tapelake.operators.frames import stacked
 from tapelake.sources.bronze import INHERITANCE, as_inherited
-from tapelake.sources.tables import Written
+from tapelake.sources.tables import Table, Written
 
 log = logging.getLogger(__name__)
 
@@ -67,7 +67,7 @@ def ingest(lake: Lake, landing: DataFrame, options: IngestOptions = ALL_FILES) -
         noted = journal.draft(outcomes)
 
     outcomes = journal.read_draft(noted)
-    moved = bronze.table.append(rules.bronze_rows(landing, outcomes)).rows
+    moved = _move(landing, outcomes.where(F.col("status") == "moved"), bronze.table).rows
     journal.publish(noted)
     return _logged(Ingest(noted.rows, moved, noted.rows - moved, outcomes))
 
@@ -99,6 +99,16 @@ def compact(lake: Lake) -> Written:
     return table.publish(draft, scattered, None if inherited is None else INHERITANCE)
 
 
+def _move(landing: DataFrame, chosen: DataFrame, table: Table) -> Written:
+    draft, expected = table.draft(rules.bronze_rows(landing, chosen)), chosen.count()
+    if draft.rows != expected:
+        raise RuntimeError(
+            f"Landing gave {draft.rows} contents for {expected} files, so nothing was moved. "
+            "It lists a file twice, or it changed during the run."
+        )
+    return table.publish(draft, replacing=())
+
+
 def _logged(report: Ingest) -> Ingest:
     log.info("%s", report)
     return report

@@ -86,9 +86,8 @@ def outcomes(routed: DataFrame, bronze: DataFrame) -> DataFrame:
     )
 
 
-def bronze_rows(landing: DataFrame, decided: DataFrame) -> DataFrame:
-    """The landing files that ``outcomes`` has decided to move, as bronze stores them."""
-    moved = decided.where(F.col("status") == "moved")
+def bronze_rows(landing: DataFrame, moved: DataFrame) -> DataFrame:
+    """The landing files whose ``outcomes`` are in ``moved``, as bronze stores them."""
     return landing.join(moved, _FILE_IDENTITY).select(
         F.concat_ws("/", "folder", "stored_name").alias("file_path"),
         "folder_date",

@@ -89,6 +89,12 @@ def test_a_stop_neither_loses_nor_doubles_a_file(lake, landing, monkeypatch, sto
     assert values(lake.bronze.read(), "landing_name") == ["tok_2.json", "tok_3.json", "tok_4.json"]
 
 
+def test_a_landing_table_that_lists_a_file_twice_is_not_multiplied(lake, landing):
+    with pytest.raises(RuntimeError, match="lists a file twice"):
+        bronze.ingest(lake, landing.unionByName(landing))
+    assert not lake.bronze.table.exists()
+
+
 def test_whole_files_are_taken_from_a_folder(spark, lake, tmp_path):
     contents = {"tok_é 1.json": '{\n "note": "é"\n}\r\n'.encode(), "tok_2.json": b'"\xff"'}
     folder, written_at = tmp_path / "landing", at(days=1).replace(tzinfo=UTC).timestamp()
