@@ -8,6 +8,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from tapelake.session import shared_folder
 
@@ -65,15 +66,19 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:
-    """Checkpoint flat ``rows`` for a join, as a broadcast if their measured size allows it.
+    """Checkpoint ``rows`` for a join, as a broadcast if their measured size allows it.
 
     Spark cannot foresee how small an aggregate turns out. It would shuffle the large side of the
     join before it found out.
     """
-    texts = [name for name, kind in rows.dtypes if kind == "string"]
-    row_bytes = _BYTES_PER_FIELD * (len(rows.columns) + 1) + F.octet_length(F.concat_ws("", *texts))
-    stored, size = checkpointed_with(rows, F.sum(row_bytes))
-    return F.broadcast(stored) if size <= _broadcast_threshold(rows.sparkSession) else stored
+    stored, is_small = sized_lookup_table(rows)
+    return F.broadcast(stored) if is_small else stored
+
+
+def sized_lookup_table(rows: DataFrame) -> tuple[DataFrame, bool]:
+    """Checkpoint ``rows``, and tell whether their measured size allows a broadcast."""
+    stored, size = checkpointed_with(rows, F.sum(_value_bytes(F.struct("*"), rows.schema)))
+    return stored, size <= _broadcast_threshold(rows.sparkSession)
 
 
 def run_together(
@@ -88,6 +93,19 @@ def run_together(
         return {name: action.result() for name, action in running.items()}
 
 
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    """About the memory that ``value`` takes in a row."""
+    slot = F.lit(_BYTES_PER_FIELD).cast("long")
+    if isinstance(kind, StructType):
+        return sum((_value_bytes(value[field.name], field.dataType) for field in kind), slot)
+    if isinstance(kind, ArrayType):
+        total = F.aggregate(value, slot, lambda size, x: size + _value_bytes(x, kind.elementType))
+        return F.coalesce(total, slot)
+    if isinstance(kind, StringType | BinaryType):
+        return F.coalesce(slot + F.octet_length(value), slot)
+    return slot
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
