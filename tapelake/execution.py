@@ -69,16 +69,16 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     """Checkpoint ``rows`` for a join, as a broadcast if their measured size allows it.
 
     Spark cannot foresee how small an aggregate turns out. It would shuffle the large side of the
-    join before it found out.
+    join before it found out. Nor may it broadcast a large table that it has underestimated.
     """
-    stored, is_small = sized_lookup_table(rows)
-    return F.broadcast(stored) if is_small else stored
+    return sized_lookup_table(rows)[0]
 
 
 def sized_lookup_table(rows: DataFrame) -> tuple[DataFrame, bool]:
-    """Checkpoint ``rows``, and tell whether their measured size allows a broadcast."""
+    """The ``lookup_table`` of ``rows``, and whether it is small enough to be broadcast."""
     stored, size = checkpointed_with(rows, F.sum(_value_bytes(F.struct("*"), rows.schema)))
-    return stored, size <= _broadcast_threshold(rows.sparkSession)
+    is_small = size <= _broadcast_threshold(rows.sparkSession)
+    return stored.hint("broadcast" if is_small else "merge"), is_small
 
 
 def run_together(

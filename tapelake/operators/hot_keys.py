@@ -56,7 +56,7 @@ def join_lookup(
     """
     lookup, is_small = sized_lookup_table(lookup)
     if is_small:
-        return rows.join(F.broadcast(lookup), list(keys), how)
+        return rows.join(lookup, list(keys), how)
     salted, salt = _salted(rows, spread_by)
     wanted = salted.groupBy(*keys).agg(_salts_in_use(salt)).join(lookup, list(keys))
     return salted.join(_per_salt(wanted, salt), [*keys, salt], how).drop(salt)
