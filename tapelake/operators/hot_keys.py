@@ -57,8 +57,19 @@ def join_lookup(
     lookup, is_small = sized_lookup_table(lookup)
     if is_small:
         return rows.join(lookup, list(keys), how)
+    return salted_join(rows, lookup, keys, spread_by, how)
+
+
+def salted_join(
+    rows: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str | Column],
+    how: str = "inner",
+) -> DataFrame:
+    """An inner or left join that splits the busy keys of ``rows``, whose keys it reads twice."""
     salted, salt = _salted(rows, spread_by)
-    wanted = salted.groupBy(*keys).agg(_salts_in_use(salt)).join(lookup, list(keys))
+    wanted = salted.groupBy(*keys).agg(_salts_in_use(salt)).join(other, list(keys))
     return salted.join(_per_salt(wanted, salt), [*keys, salt], how).drop(salt)
 
 
