@@ -22,7 +22,7 @@ from tapelake.llm.components import connected_components
 from tapelake.llm.frames import stored, stored_lookup, stored_with, with_fields
 from tapelake.llm.setsketch import SetSketch
 from tapelake.llm.shingles import hashed_shingles, shingle_set
-from tapelake.operators.hot_keys import with_group_totals
+from tapelake.operators.hot_keys import salted_join, with_group_totals
 
 # Keeps floating-point error in a bound from ruling out a pair that is exactly at the threshold.
 _SLACK = 1e-6
@@ -169,10 +169,11 @@ def _pairs_across_groups(members: DataFrame, threshold: float, width: int) -> Da
     )
     # Partners are first met as a class, so that the members of one group never meet each other.
     kind = ["shingle", "partner_component", "partner_size"]
+    met = salted_join(prefixes, partners.select(*kind).distinct(), ["shingle"], ["node"]).where(
+        "component != partner_component AND partner_size <= least(size, reach)"
+    )
     return (
-        prefixes.join(partners.select(*kind).distinct(), "shingle")
-        .where("component != partner_component AND partner_size <= least(size, reach)")
-        .join(partners, kind)
+        salted_join(stored(met), partners, kind, ["node"])
         .where("size <= partner_reach AND (partner_size < size OR partner < node)")
         .select("node", "partner")
         .distinct()
@@ -193,10 +194,8 @@ def _confirmed(pairs: DataFrame, members: DataFrame, sketch: SetSketch, width: i
 
 def _with_both_ends(pairs: DataFrame, members: DataFrame) -> DataFrame:
     """``pairs`` with the columns of both members. A partner with many pairs is split by a salt."""
-    salted = stored(pairs).withColumn("salt", F.pmod(F.xxhash64("node"), F.lit(64)))
-    renamed = members.toDF("partner", *(f"partner_{name}" for name in members.columns[1:]))
-    partners = salted.select("partner", "salt").distinct().join(renamed, "partner")
-    return salted.join(members, "node").join(partners, ["partner", "salt"])
+    partners = members.toDF("partner", *(f"partner_{name}" for name in members.columns[1:]))
+    return salted_join(stored(pairs.join(members, "node")), partners, ["partner"], ["node"])
 
 
 def _signatures(sketch: SetSketch, width: int, texts: pa.Array) -> pa.Array:

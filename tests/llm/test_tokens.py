@@ -81,9 +81,8 @@ def test_a_table_is_encoded_like_the_library_and_decodes_to_itself(spark):
 
 def test_unknown_ids_decode_to_null(spark):
     rows = list(enumerate([[64], None, [], [64, 50256], [-1], [None], [10**9], [127]]))
-    decoded = byte_bpe.decode(
-        spark.createDataFrame(rows, "doc_id long, token_ids array<int>"), vocabulary_path(RANKS_FILE)
-    )
+    sequences = spark.createDataFrame(rows, "doc_id long, token_ids array<int>")
+    decoded = byte_bpe.decode(sequences, vocabulary_path(RANKS_FILE))
     assert column(decoded, "decoded") == [b"a", b"", b"", None, None, None, None, b"\xc3"]
 
 
