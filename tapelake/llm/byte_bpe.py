@@ -9,8 +9,7 @@ back to shorter ones where it must. No position is given up twice, so the time i
 import base64
 import math
 from array import array
-from collections.abc import Callable
-from functools import cached_property, lru_cache
+from functools import cached_property
 from itertools import pairwise
 from pathlib import Path
 
@@ -22,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tapelake.execution import across_cores
 from tapelake.llm import tasks
+from tapelake.llm.frames import with_fields
 from tapelake.llm.pieces import ChunkMemo, chunks, pieces
 
 _NO_TOKEN = -1
@@ -53,14 +53,26 @@ def decode(
     give no bytes. A sequence that holds a null or an id outside the vocabulary gives null.
     """
     spark = rows.sparkSession
-    by_id = {rank: token for token, rank in read_ranks(ranks_path).items()}
-    table = pa.array([by_id.get(rank) for rank in range(max(by_id) + 2)], pa.binary())
-    tokens = spark.sparkContext.broadcast(table)
+    tokens = spark.sparkContext.broadcast(_tokens_by_id(read_ranks(ranks_path)))
     spell = tasks.array_function(spark, lambda ids: _spelled(ids, tokens.value), "binary")
     ids = F.coalesce(F.col(ids_column), F.array().cast("array<int>"))
     return rows.withColumn(bytes_column, spell(ids))
 
 
+def round_trip(docs: DataFrame, ranks_path: str, text_column: str = "text") -> DataFrame:
+    """``encode`` and then ``decode`` in one step, so that a task needs only one Python worker."""
+    spark, ranks = docs.sparkSession, read_ranks(ranks_path)
+    shared = spark.sparkContext.broadcast((Encoder(ranks), _tokens_by_id(ranks)))
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        encoder, tokens = shared.value
+        ids = encoder.encode_texts(texts)
+        return tasks.struct_array(token_ids=ids, decoded=_spelled(ids, tokens))
+
+    both = tasks.array_function(spark, there_and_back, "token_ids array<int>, decoded binary")
+    return with_fields(across_cores(docs), both(tasks.utf8(text_column)))
+
+
 def read_ranks(path: str) -> dict[bytes, int]:
     """The rank of each token in a ``.tiktoken`` file, which must hold every single byte."""
     lines = (line.split() for line in Path(path).read_bytes().splitlines())
@@ -71,17 +83,18 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 class Encoder:
-    """Encodes by a table of ranks. Its automaton and memos are built where it is first used."""
+    """Encodes by a table of ranks. Its automaton is built where it is first used."""
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
         # Latin-1 gives each byte one character, as the automaton takes only text.
         self._ranks = {token.decode("latin-1"): rank for token, rank in ranks.items() if token}
         self._tokens = {rank: token for token, rank in self._ranks.items()} | {_NO_TOKEN: ""}
+        self._memo, self._compatibility = ChunkMemo(), {}
 
     def encode_texts(self, texts: pa.Array) -> pa.Array:
         """The ids of each text."""
         distinct, sequence, offsets = chunks(texts)
-        packed = pa.array(list(map(self._memo.__getitem__, distinct)), pa.binary())
+        packed = pa.array(self._memo.results(distinct, self._packed_ids), pa.binary())
         data, bounds = tasks.flat_bytes(packed.take(sequence))
         return tasks.list_array(data.view(np.int32), bounds[offsets] // 4)
 
@@ -107,6 +120,13 @@ class Encoder:
                 position -= len(spelling[token])
         return chosen[1:]
 
+    def _compatible(self, *pair: int) -> bool:
+        if (verdict := self._compatibility.get(pair)) is None:
+            if len(self._compatibility) >= _REMEMBERED_PAIRS:
+                self._compatibility.clear()
+            verdict = self._compatibility[pair] = self._survive_merging(*pair)
+        return verdict
+
     def _survive_merging(self, left: int, right: int) -> bool:
         pair = [self._tokens[token] for token in (left, right) if token != _NO_TOKEN]
         parts = list("".join(pair))
@@ -140,17 +160,14 @@ class Encoder:
             shorter[rank] = self._ranks.get(start, _NO_TOKEN)
         return shorter
 
-    @cached_property
-    def _compatible(self) -> Callable[[int, int], bool]:
-        return lru_cache(_REMEMBERED_PAIRS)(self._survive_merging)
 
-    @cached_property
-    def _memo(self) -> ChunkMemo:
-        return ChunkMemo(self._packed_ids)
+def _tokens_by_id(ranks: dict[bytes, int]) -> pa.Array:
+    """The bytes of each id. Unused ids have null, and so has one more at the end."""
+    by_id = {rank: token for token, rank in ranks.items()}
+    return pa.array([by_id.get(rank) for rank in range(max(by_id) + 2)], pa.binary())
 
 
 def _spelled(ids: pa.Array, tokens: pa.Array) -> pa.Array:
-    """``tokens`` holds null for unused ids, and ends with one."""
     flat, unknown = ids.flatten().fill_null(-1).to_numpy(), len(tokens) - 1
     found = tokens.take(np.where((flat < 0) | (flat > unknown), unknown, flat))
     offsets = tasks.offsets_of(ids.value_lengths().to_numpy())

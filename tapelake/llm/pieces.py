@@ -61,20 +61,23 @@ def pieces(chunk: bytes) -> list[bytes]:
     return [piece.encode() for piece, _ in found]
 
 
-class ChunkMemo(dict):
-    """Results by chunk, computed on first use. It keeps short chunks, and starts over when full."""
-
-    def __init__(self, compute: Callable[[bytes], object]) -> None:
-        super().__init__()
-        self._compute = compute
-
-    def __missing__(self, chunk: bytes) -> object:
-        result = self._compute(chunk)
-        if len(self) >= _MEMO_ENTRIES:
-            self.clear()
-        if len(chunk) <= _MEMO_CHUNK_BYTES:
-            self[chunk] = result
-        return result
+class ChunkMemo:
+    """Results by chunk. It keeps only short chunks, and starts over when it is full."""
+
+    def __init__(self) -> None:
+        self._known = {}
+
+    def results(self, wanted: list[bytes], compute: Callable[[bytes], object]) -> list:
+        """The result for each chunk, computed unless it is known."""
+        if len(self._known) >= _MEMO_ENTRIES:
+            self._known.clear()
+        results = list(map(self._known.get, wanted))
+        for place, chunk in enumerate(wanted):
+            if results[place] is None:
+                results[place] = compute(chunk)
+                if len(chunk) <= _MEMO_CHUNK_BYTES:
+                    self._known[chunk] = results[place]
+        return results
 
 
 @cache

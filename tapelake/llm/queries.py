@@ -100,14 +100,12 @@ def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encoded_and_decoded(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``token_ids``, ``n_tokens``, and digests of the ids and of their decoding."""
-    ranks = vocabulary_path(RANKS_FILE)
-    decoded = byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks, bytes_column="decoded_sha256")
-    return decoded.withColumns(
+    """The round trip of ``docs``, with ``n_tokens`` and digests of the ids and their decoding."""
+    return byte_bpe.round_trip(docs, vocabulary_path(RANKS_FILE)).withColumns(
         {
             "n_tokens": F.size("token_ids").cast("long"),
             "ids_sha256": F.sha2(_spaced(F.col("token_ids")), 256),
-            "decoded_sha256": F.sha2("decoded_sha256", 256),
+            "decoded_sha256": F.sha2("decoded", 256),
         }
     )
 

@@ -6,7 +6,6 @@ lowest pair is popped and merged until none is left. The count is the symbols le
 
 import json
 import re
-from functools import cached_property
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
 from pathlib import Path
@@ -43,6 +42,7 @@ class MergeCounter:
 
     def __init__(self, merges: list[tuple[bytes, bytes]], specials: list[bytes]) -> None:
         self._ranks = {pair: rank for rank, pair in enumerate(merges)}
+        self._memo = ChunkMemo()
         longest_first = sorted(specials, key=len, reverse=True)
         self._special = re.compile(b"|".join(map(re.escape, longest_first))) if specials else None
 
@@ -70,7 +70,7 @@ class MergeCounter:
         """The number of tokens in each text."""
         parts = [self._special.split(text) if self._special else [text] for text in texts.tolist()]
         distinct, sequence, offsets = chunks(pa.array(parts, pa.list_(pa.binary())).flatten())
-        counts = np.fromiter(map(self._memo.__getitem__, distinct), np.int64)
+        counts = np.array(self._memo.results(distinct, self._count_chunk), np.int64)
         # Each part but a text's last is followed by one special token.
         per_part = tasks.sums_between(counts[sequence], offsets) + 1
         return pa.array(tasks.sums_between(per_part, tasks.offsets_of(list(map(len, parts)))) - 1)
@@ -99,9 +99,8 @@ class MergeCounter:
                 heappush(heap, (rank, left))
         return count
 
-    @cached_property
-    def _memo(self) -> ChunkMemo:
-        return ChunkMemo(lambda chunk: sum(map(self.count_piece, pieces(chunk))))
+    def _count_chunk(self, chunk: bytes) -> int:
+        return sum(map(self.count_piece, pieces(chunk)))
 
 
 def _stand_ins() -> dict[int, int]:
