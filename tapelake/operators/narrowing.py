@@ -22,7 +22,8 @@ def matching_rows(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> Da
     columns, (wanted, is_small) = rows.columns, sized_lookup_table(wanted.select(*keys).distinct())
     if not is_small and (count := wanted.count()) <= _MAX_WORDS * _MOST_KEYS_PER_WORD:
         rows = _sifted(rows, wanted, keys, min(count // _KEYS_PER_WORD + 1, _MAX_WORDS))
-    return rows.join(wanted, list(keys), "left_semi").select(*columns)
+    # Catalyst would move a semi-join below the filter, but leaves an inner join where it is.
+    return rows.join(wanted, list(keys)).select(*columns)
 
 
 def _sifted(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], words: int) -> DataFrame:
