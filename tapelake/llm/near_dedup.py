@@ -23,6 +23,7 @@ from tapelake.llm.frames import stored, stored_lookup, stored_with, with_fields
 from tapelake.llm.setsketch import SetSketch
 from tapelake.llm.shingles import hashed_shingles, shingle_set
 from tapelake.operators.hot_keys import salted_join, with_group_totals
+from tapelake.operators.narrowing import matching_rows
 
 # Keeps floating-point error in a bound from ruling out a pair that is exactly at the threshold.
 _SLACK = 1e-6
@@ -98,11 +99,11 @@ def _links(originals: DataFrame, texts: DataFrame, sketch: SetSketch, width: int
     """Enough verified links between different sets to connect all that the buckets can."""
     spokes = _spokes(originals)
     pairs = spokes.select("node", "partner").distinct()
-    involved = spokes.select(F.explode(F.array("node", "partner")).alias("node")).distinct()
+    involved = spokes.select(F.explode(F.array("node", "partner")).alias("node"))
     describe = tasks.array_function(
         texts.sparkSession, partial(_sketches, sketch, width), "size long, registers binary"
     )
-    members = texts.join(stored_lookup(involved), "node", "left_semi").distinct()
+    members = matching_rows(texts, involved, ["node"]).distinct()
     members = stored(with_fields(members, describe("text")))
     groups = connected_components(_confirmed(pairs, members, sketch, width))
 
