@@ -9,14 +9,13 @@ Only built-in functions are used. Lines travel as hashes; their text is looked u
 example of each wording in the leaves that are full enough to hold a recurring template.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapelake.execution import across_cores
-from tapelake.llm.frames import document_key, named, stored, stored_lookup, with_findings
+from tapelake.llm.frames import document_key, named, stored, with_findings
 from tapelake.operators.hot_keys import join_lookup, with_group_totals
+from tapelake.operators.narrowing import matching_rows
 
 # A token that is variable on sight: a number, date or id, a mail address or a link.
 _VARIABLE_TOKEN = r"(?<![^ ])[^ ]*?(?:[0-9@]|://)[^ ]*+"
@@ -50,8 +49,11 @@ def drop_template_lines(
         raise ValueError("A template needs two documents, a leading token and 1 to 100 percent.")
     key = document_key(id_column, text_column)
     texts = docs.select(*named(key), F.col(text_column).alias("text"))
-    lines = _lines_in_full_leaves(texts, min_documents, leading_tokens)
-    templates = _templates(lines.where("varied"), texts, similarity_percent, leading_tokens)
+    written = across_cores(texts).select(
+        *key, F.posexplode(F.split("text", "\n")).alias("line_no", "line")
+    )
+    lines = _lines_in_full_leaves(written, min_documents, leading_tokens)
+    templates = _templates(lines.where("varied"), written, similarity_percent, leading_tokens)
     parsed = join_lookup(lines, templates, ["wording"], _PLACE, "left").select(
         *_PLACE, F.coalesce("template", "wording").alias("template")
     )
@@ -67,22 +69,19 @@ def drop_template_lines(
 
     def cleaned(found: Column) -> Column:
         text, gone = F.col(text_column), found["line_nos"]
-        rest = _lines_at(text, lambda count: F.array_except(F.sequence(F.lit(0), count - 1), gone))
         return F.struct(
-            F.when(gone.isNull(), text).otherwise(F.array_join(rest, "\n")).alias(text_column),
+            F.when(gone.isNull(), text).otherwise(_without_lines(text, gone)).alias(text_column),
             F.coalesce(_parts(text, "\n"), F.lit(0)).cast("long").alias("n_lines"),
             F.coalesce(F.array_size(gone), F.lit(0)).cast("long").alias("n_removed_lines"),
         )
 
-    return with_findings(docs, _per_document(recurring), key, cleaned)
+    numbers = recurring.groupBy(*key).agg(F.collect_set("line_no").alias("line_nos"))
+    return with_findings(docs, numbers, key, cleaned)
 
 
-def _lines_in_full_leaves(texts: DataFrame, min_lines: int, leading_tokens: int) -> DataFrame:
+def _lines_in_full_leaves(written: DataFrame, min_lines: int, leading_tokens: int) -> DataFrame:
     """The place and ``wording`` of lines, and whether their leaf holds ``varied`` wordings."""
-    lines = across_cores(texts).select(
-        "doc", "version", F.posexplode(F.split("text", "\n")).alias("line_no", "line")
-    )
-    routed = _routed(lines.where(F.col("line").rlike(r"\S")), leading_tokens)
+    routed = _routed(written.where(F.col("line").rlike(r"\S")), leading_tokens)
     full = with_group_totals(
         stored(routed.select(*_PLACE, "leaf", "wording")),
         ["leaf"],
@@ -94,13 +93,11 @@ def _lines_in_full_leaves(texts: DataFrame, min_lines: int, leading_tokens: int)
 
 
 def _templates(
-    lines: DataFrame, texts: DataFrame, similarity_percent: int, leading_tokens: int
+    lines: DataFrame, written: DataFrame, similarity_percent: int, leading_tokens: int
 ) -> DataFrame:
     """The ``template`` of each ``wording``: a hash of its leaf and of the tokens that it keeps."""
     places = lines.groupBy("wording").agg(F.min(F.struct(*_PLACE)).alias("at")).select("at.*")
-    examples = texts.join(stored_lookup(_per_document(places)), ["doc", "version"]).select(
-        F.explode_outer(_lines_at(F.col("text"), lambda _: F.col("line_nos"))).alias("line")
-    )
+    examples = matching_rows(written, places, _PLACE).select("line")
     tokens = (
         stored(_routed(examples, leading_tokens))
         .select("leaf", "wording", "length", F.posexplode(F.split("line", " ")).alias("at", "word"))
@@ -146,13 +143,10 @@ def _parts(text: Column, separator: str) -> Column:
     return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(separator))) + 1
 
 
-def _per_document(lines: DataFrame) -> DataFrame:
-    return lines.groupBy("doc", "version").agg(F.collect_set("line_no").alias("line_nos"))
-
+def _without_lines(text: Column, numbers: Column) -> Column:
+    def rest(lines: Column) -> Column:
+        others = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
+        return F.array_join(F.transform(others, lambda number: lines[number]), "\n")
 
-def _lines_at(text: Column, numbers: Callable[[Column], Column]) -> Column:
-    """The lines at ``numbers(count of lines)``. The outer array has the text split only once."""
-    return F.transform(
-        F.array(F.split(text, "\n")),
-        lambda lines: F.transform(numbers(F.size(lines)), lambda number: lines[number]),
-    )[0]
+    # Passing the lines through an array has the text split once, and not for each of them.
+    return F.transform(F.array(F.split(text, "\n")), rest)[0]
