@@ -7,9 +7,11 @@ as a seal. Only a text that is exactly one value leaves the seal at the index wh
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapelake.functions.json_limits import within_parser_limits
+
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -17,6 +19,16 @@ _STRICT = {
 }
 
 
+def with_json_text(rows: DataFrame, name: str) -> DataFrame:
+    """Add ``json_text``: the column ``name``, in a form that parses whenever it is valid JSON.
+
+    JSON may also repeat a member name, of which the last counts. Spark allows that only by an
+    option of the session, which is set here so that any session gives the same results.
+    """
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return rows.withColumn("json_text", within_parser_limits(name))
+
+
 def json_object(text: Column, members: Mapping[str, str]) -> Column:
     """The named members of a text that is exactly one JSON object; null for any other text.
 

@@ -101,7 +101,7 @@ def parse_error(exchange: Column, answer: Column, ticker: Column, last: Column)
         F.when(~exchange.isin(*FORMATS), "unknown_exchange")
         .when(
             (exchange == "kraken") & refusal.isNotNull(),
-            F.format_string("kraken_error='%s'", refusal.cast("string")),
+            F.concat(F.lit("kraken_error="), _spelled(refusal)),
         )
         .when(last.isNotNull(), None)
         .when(entries(answer).isNull(), "payload_not_dict")
@@ -112,5 +112,15 @@ def parse_error(exchange: Column, answer: Column, ticker: Column, last: Column)
     return error
 
 
+def _spelled(value: Column) -> Column:
+    """A JSON value as error codes spell it: ``'text'``, ``5``, ``True`` or ``None``."""
+    kind, text = json_type(value), value.cast("string")
+    return (
+        F.when(kind == "string", F.format_string("'%s'", text))
+        .when(kind == "boolean", F.initcap(text))
+        .otherwise(F.coalesce(text, F.lit("None")))
+    )
+
+
 def _per_format(exchange: Column, read: Callable[[AnswerFormat], Column]) -> Column:
     return F.coalesce(*(F.when(exchange == name, read(form)) for name, form in FORMATS.items()))

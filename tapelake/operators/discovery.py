@@ -8,7 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapelake.execution import across_cores, checkpointed_with
-from tapelake.functions.json_values import elements, entries, json_object, json_string, json_type
+from tapelake.functions.json_values import (
+    elements,
+    entries,
+    json_object,
+    json_string,
+    json_type,
+    with_json_text,
+)
 from tapelake.operators.frames import with_computed
 
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
@@ -34,10 +41,10 @@ def field_inventory(bronze: DataFrame) -> DataFrame:
 
 def _shapes(bronze: DataFrame) -> DataFrame:
     """The files per schema version and ``shape``: the record with "0" or 0 for each value."""
-    content, record = F.col("content"), F.col("record")
+    content, record = F.col("json_text"), F.col("record")
     parsed = json_object(content, {"schema_version": "variant"})
     return (
-        with_computed(across_cores(bronze), record=parsed)
+        with_computed(with_json_text(across_cores(bronze), "content"), record=parsed)
         .where(record.isNotNull())
         .groupBy(
             json_string(record["schema_version"]).alias("schema_version"),

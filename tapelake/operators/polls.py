@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tapelake.execution import across_cores
 from tapelake.functions import tickers
-from tapelake.functions.json_values import json_value, to_json_object
+from tapelake.functions.json_values import json_value, to_json_object, with_json_text
 from tapelake.functions.numbers import is_positive
 from tapelake.functions.times import (
     MICROSECOND,
@@ -60,7 +60,8 @@ def with_reading(rows: DataFrame, answer: Column, answer_text: Column) -> DataFr
 
 def read_polls(polls: DataFrame) -> DataFrame:
     """The polls with the ``READING`` of their payloads, whether or not the fetch succeeded."""
-    return with_reading(across_cores(polls), json_value(F.col("payload")), F.col("payload"))
+    answers, text = with_json_text(across_cores(polls), "payload"), F.col("json_text")
+    return with_reading(answers, json_value(text), text).drop("json_text")
 
 
 def envelopes(polls: DataFrame, asset_symbol: str = ASSET_SYMBOL) -> DataFrame:
@@ -178,9 +179,10 @@ def daily_feed_outcomes(polls: DataFrame) -> DataFrame:
 
 def hourly_bid_ask_spreads(polls: DataFrame) -> DataFrame:
     """Mean and widest spread in basis points per exchange and hour; crossed books count apart."""
-    exchange, ticker, payload = F.col("exchange"), F.col("ticker"), F.col("payload")
+    exchange, ticker, text = F.col("exchange"), F.col("ticker"), F.col("json_text")
+    answers = with_json_text(across_cores(polls.where("fetch_ok")), "payload")
     books = with_computed(
-        _with_ticker(across_cores(polls.where("fetch_ok")), json_value(payload), payload),
+        _with_ticker(answers, json_value(text), text),
         bid=tickers.bid_price(exchange, ticker),
         ask=tickers.ask_price(exchange, ticker),
     ).where(is_positive("bid") & is_positive("ask"))

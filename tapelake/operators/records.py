@@ -1,12 +1,12 @@
 """The typed fields of raw JSON records: trades and tick envelopes."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapelake.execution import across_cores
-from tapelake.functions.json_values import json_object
+from tapelake.functions.json_values import json_object, with_json_text
 from tapelake.functions.numbers import numeric_text
 from tapelake.functions.times import strict_time
 from tapelake.operators.frames import with_computed
@@ -14,7 +14,10 @@ from tapelake.schemas import READING, RECORD_MEMBERS
 
 
 def parse_records(
-    files: DataFrame, fields: Iterable[str], member_names: Mapping[str, str] | None = None
+    files: DataFrame,
+    fields: Iterable[str],
+    member_names: Mapping[str, str] | None = None,
+    read_time: Callable[[Column], Column] = strict_time,
 ) -> DataFrame:
     """Add ``is_object`` and the named typed fields, from one parse of each file's ``content``.
 
@@ -31,12 +34,16 @@ def parse_records(
     members = {field: "parsed" if field in READING else field for field in fields}
     types = {written_as[member]: RECORD_MEMBERS[member] for member in members.values()}
     record = F.col("record")
-    typed = {field: _typed(field, record[written_as[member]]) for field, member in members.items()}
-    parsed = across_cores(files).withColumn("record", json_object(F.col("content"), types))
+    typed = {
+        field: _typed(field, record[written_as[member]], read_time)
+        for field, member in members.items()
+    }
+    texts = with_json_text(across_cores(files), "content")
+    parsed = texts.withColumn("record", json_object(F.col("json_text"), types)).drop("json_text")
     return with_computed(parsed, is_object=record.isNotNull(), **typed).drop("record")
 
 
-def _typed(field: str, member: Column) -> Column:
+def _typed(field: str, member: Column, read_time: Callable[[Column], Column]) -> Column:
     value = member[field] if field in READING else member
-    convert = {"event_ts": strict_time, "last_price": numeric_text}.get(field)
+    convert = {"event_ts": read_time, "last_price": numeric_text}.get(field)
     return convert(value) if convert else value

@@ -16,8 +16,12 @@ WITH located AS (
             WHEN exchange NOT IN ('binance', 'kraken', 'okx', 'bybit') THEN 'unknown_exchange'
             WHEN json_type(answer) IS DISTINCT FROM 'OBJECT' THEN 'payload_not_dict'
             WHEN exchange = 'kraken' THEN CASE
-                WHEN json_array_length(answer, '$.error') > 0 THEN 'kraken_error='''
-                    || coalesce(json_extract_string(answer, '$.error[0]'), 'null') || ''''
+                WHEN json_array_length(answer, '$.error') > 0 THEN 'kraken_error='
+                    || CASE json_type(answer, '$.error[0]')
+                        WHEN 'VARCHAR' THEN '''' || (answer ->> '$.error[0]') || ''''
+                        WHEN 'BOOLEAN' THEN if((answer ->> '$.error[0]') = 'true', 'True', 'False')
+                        ELSE coalesce(answer ->> '$.error[0]', 'None')
+                    END
                 WHEN coalesce(len(json_keys(answer, '$.result')), 0) = 0
                     THEN 'kraken_missing_result'
                 WHEN json_type(ticker) IS DISTINCT FROM 'OBJECT' THEN 'kraken_ticker_not_dict'

@@ -10,8 +10,6 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # JSON may repeat a member name; the last one counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Jobs that run for weeks would otherwise fill the shared folder with old checkpoints.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Both add a fixed cost to every query, and no job needs them.

@@ -30,6 +30,9 @@ FAULTY = [
     ("binance", '[{"lastPrice":"1"}]', "payload_not_dict"),
     ("okx", '{"data":[{"last":"1"}]} trailing', "payload_not_dict"),
     ("kraken", '{"error":["E1","E2"],"result":{"P":{"c":["1"]}}}', "kraken_error='E1'"),
+    ("kraken", '{"error":[5]}', "kraken_error=5"),
+    ("kraken", '{"error":[true]}', "kraken_error=True"),
+    ("kraken", '{"error":[null]}', "kraken_error=None"),
     ("kraken", '{"error":[],"result":{}}', "kraken_missing_result"),
     ("kraken", '{"error":"timed out","exchange":"kraken"}', "kraken_missing_result"),
     ("kraken", '{"result":{"Z":5,"A":{"c":["1"]}}}', "kraken_ticker_not_dict"),
