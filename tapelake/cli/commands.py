@@ -41,8 +41,6 @@ STREAMS = {
     "users": (trades.start_user_upserts, ["user_updates", "user_registry"]),
 }
 
-_SHOWN_ROWS = 200
-
 
 def envelopes(spark: SparkSession, args: Namespace) -> None:
     """Wrap exchange answers in JSON envelopes and deliver them to landing as a bundle."""
@@ -65,7 +63,7 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
     for _ in cycle.paced(args.every, args.times):
         report = bronze.ingest(_lake(spark, args), _landing(args).read(spark), options)
         if args.dry_run:
-            report.files.orderBy("file_name").show(_SHOWN_ROWS, truncate=False)
+            _print_rows(report.files.orderBy("file_name"))
         _print(report)
 
 
@@ -138,11 +136,12 @@ def compact(spark: SparkSession, args: Namespace) -> None:
 
 
 def retention(spark: SparkSession, args: Namespace) -> None:
-    """List the exports of a table that can be expired. Nothing is deleted."""
+    """List replaced table folders and old exports, while no job is running. Deletes nothing."""
     lake = _lake(spark, args)
     plan = reports.publish_expiry_list(lake, lake.exports.runs(args.table), args.table, args.keep)
-    for run in plan.orderBy("folder").toLocalIterator():
-        _print(run.asDict())
+    for folder in lake.unused_runs():
+        _print({"folder": folder, "action": "expire"})
+    _print_rows(plan.orderBy("folder"))
 
 
 def stream(spark: SparkSession, args: Namespace) -> None:
@@ -201,5 +200,10 @@ def _plain(value: object) -> object:
     return str(value)
 
 
+def _print_rows(rows: DataFrame) -> None:
+    for row in rows.toLocalIterator():
+        _print(row.asDict())
+
+
 def _print(report: object) -> None:
     print(json.dumps(report, default=_plain), flush=True)

@@ -1,17 +1,24 @@
 """Landing to bronze, and the upkeep of bronze."""
 
 import logging
-from dataclasses import dataclass, field
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, field, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapelake.execution import cached
+from tapelake.execution import cached, checkpointed, run_together
+from tapelake.functions.paths import matches_glob
+from tapelake.functions.times import EPOCH, utc
 from tapelake.lake import Lake
 from tapelake.operators import ingest as rules
 from tapelake.operators.frames import stacked
+from tapelake.operators.narrowing import matching_rows
 from tapelake.sources.bronze import INHERITANCE, as_inherited
-from tapelake.sources.tables import Table, Written
+from tapelake.sources.ledger import Ledger
+from tapelake.sources.tables import Written
 
 log = logging.getLogger(__name__)
 
@@ -50,31 +57,50 @@ class Ingest:
 def ingest(lake: Lake, landing: DataFrame, options: IngestOptions = ALL_FILES) -> Ingest:
     """Move the waiting files that hold valid JSON to bronze, each once and replacing nothing.
 
-    Everything is decided on names and dates alone and noted in the audit table ``last_ingest``;
-    only then are the contents fetched. A file has left landing once bronze holds it: the same write
-    stores it and marks it as taken, so a stop at any point neither loses nor doubles it.
+    A file is known by its name and content, so one that was touched or restored is not taken again.
+    Only files whose name and time the ledger lacks are parsed, and with a limit only the first of
+    those. A file has left landing once bronze holds it: the same write stores it and marks it as
+    taken, so a stop at any point neither loses nor doubles it. What became of each file is noted
+    in the audit table ``last_ingest``.
     """
-    bronze, journal = lake.bronze, lake.audit("last_ingest")
-    number = bronze.last_ingest_number() + 1
-    with cached(rules.route(landing, options.pattern).drop("content")) as routed:
-        held = bronze.read(_target_days(routed))
-        waiting = rules.still_waiting(routed, held)
+    ledger, number = _ledger(lake), lake.bronze.last_ingest_number() + 1
+    files = landing.where(matches_glob(F.col("file_name"), options.pattern))
+    known = ledger.entries_for(files)
+    with _examined(files, known, options) as examined:
+        waiting = examined.where(~F.col("is_taken"))
+        if known is not None:
+            unchanged = known.where(~F.col("accepted")).join(files, rules.LISTING, "left_semi")
+            waiting = stacked([waiting, unchanged])
         if options.limit is not None:
             waiting = rules.up_to_limit(waiting, options.limit, options.count_skipped)
-        outcomes = rules.outcomes(waiting, held).withColumn("ingest_number", F.lit(number))
+        scanned, moved, days = _tally(waiting)
+        outcomes = rules.with_outcomes(waiting, lake.bronze.read(days))
+        outcomes = outcomes.withColumn("ingest_number", F.lit(number))
         if options.dry_run:
-            return _logged(Ingest(*rules.ingest_counts(waiting).first(), outcomes))
-        noted = journal.draft(outcomes)
-
-    outcomes = journal.read_draft(noted)
-    moved = _move(landing, outcomes.where(F.col("status") == "moved"), bronze.table).rows
-    journal.publish(noted)
-    return _logged(Ingest(noted.rows, moved, noted.rows - moved, outcomes))
+            listed = checkpointed(rules.journal_rows(outcomes))
+            return _logged(Ingest(scanned, moved, scanned - moved, listed))
+
+        journal, table = lake.audit("last_ingest"), lake.bronze.table
+        read = stacked([waiting.where("was_read"), examined.where("is_taken")])
+        writes = {
+            "journal": partial(journal.draft, rules.journal_rows(outcomes)),
+            "ledger": partial(ledger.draft, read),
+        }
+        if moved:
+            writes["bronze"] = partial(table.draft, rules.bronze_rows(outcomes))
+        drafts = run_together(lake.spark, writes)
+    if moved:
+        # Following the version that was examined refuses this run if another has ingested since.
+        table.publish(replace(drafts["bronze"], follows=number - 1), replacing=())
+    ledger.publish(drafts["ledger"], number if moved else number - 1)
+    journal.publish(drafts["journal"])
+    return _logged(Ingest(scanned, moved, scanned - moved, journal.read_draft(drafts["journal"])))
 
 
 def waiting_files(lake: Lake, landing: DataFrame) -> DataFrame:
     """What is still in landing: every file that has not been moved to bronze."""
-    return rules.still_waiting(landing, lake.bronze.read())
+    judged = rules.with_taken(landing, _ledger(lake).entries_for(landing))
+    return judged.where(~F.col("is_taken")).select(*landing.columns)
 
 
 def compact(lake: Lake) -> Written:
@@ -99,14 +125,49 @@ def compact(lake: Lake) -> Written:
     return table.publish(draft, scattered, None if inherited is None else INHERITANCE)
 
 
-def _move(landing: DataFrame, chosen: DataFrame, table: Table) -> Written:
-    draft, expected = table.draft(rules.bronze_rows(landing, chosen)), chosen.count()
-    if draft.rows != expected:
-        raise RuntimeError(
-            f"Landing gave {draft.rows} contents for {expected} files, so nothing was moved. "
-            "It lists a file twice, or it changed during the run."
-        )
-    return table.publish(draft, replacing=())
+def _ledger(lake: Lake) -> Ledger:
+    return Ledger(lake.audit("landing_ledger"), lake.bronze)
+
+
+@contextmanager
+def _examined(
+    files: DataFrame, known: DataFrame | None, options: IngestOptions
+) -> Iterator[DataFrame]:
+    """The unknown files, parsed and cached; with a limit, the first until they can fill it."""
+    unknown, reach = files.select(*rules.LISTING), options.limit
+    if known is not None:
+        unknown = unknown.join(known, rules.LISTING, "left_anti")
+    counts = ~F.col("is_taken") & (F.col("accepted") | F.lit(options.count_skipped))
+    while True:
+        names = unknown if reach is None else unknown.orderBy("file_name").limit(reach)
+        chosen = files if known is None and reach is None else _fetched(files, names)
+        with cached(rules.route(chosen, options.pattern), fill=True) as routed:
+            examined = rules.with_taken(routed, known).withColumn("was_read", F.lit(True))
+            are_all = reach is None or routed.count() < reach
+            if are_all or examined.where(counts).count() >= options.limit:
+                yield examined
+                return
+        reach *= 4
+
+
+def _fetched(files: DataFrame, names: DataFrame) -> DataFrame:
+    """The named files. Their span of time lets the scan pass over most others unopened."""
+    names = checkpointed(names)
+    span = names.agg(F.min("modified_at"), F.max("modified_at")).first()
+    recent = files.where(F.col("modified_at").between(*(utc(time or EPOCH) for time in span)))
+    return matching_rows(recent, names, rules.LISTING)
+
+
+def _tally(waiting: DataFrame) -> tuple[int, int, list[str]]:
+    """How many files wait, how many of them are accepted, and the dates that those go to."""
+    listings = waiting.groupBy(*rules.LISTING).agg(
+        F.count("*").alias("rows"), F.max("folder_date").cast("string").alias("day")
+    )
+    days = listings.groupBy("day").agg(F.sum("rows"), F.max("rows")).collect()
+    if any(most > 1 for _, _, most in days):
+        raise RuntimeError("Landing lists a file twice, so nothing was moved.")
+    dated = {day: files for day, files, _ in days if day}
+    return sum(files for _, files, _ in days), sum(dated.values()), list(dated)
 
 
 def _logged(report: Ingest) -> Ingest:
@@ -114,11 +175,6 @@ def _logged(report: Ingest) -> Ingest:
     return report
 
 
-def _target_days(routed: DataFrame) -> list[str]:
-    days = routed.where("accepted").select("folder_date").distinct()
-    return [day for (day,) in days.select(F.col("folder_date").cast("string")).collect()]
-
-
 def _dates_that_differ(source: DataFrame, copy: DataFrame) -> DataFrame:
     checksum = F.xxhash64("file_path", "content").alias("checksum")
     signed = stacked(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tapelake.session import scratch_folder
 from tapelake.sources.bronze import Bronze
 from tapelake.sources.exports import Exports
+from tapelake.sources.filesystem import Folder
 from tapelake.sources.tables import BY_EVENT_DATE, Table, Written
 
 TICK_EXPORT = "price_ticks"
@@ -60,6 +61,13 @@ class Lake:
         """A table of logs, rejected rows or findings."""
         return Table(self.spark, self.path(f"audit/{name}"))
 
+    def unused_runs(self) -> list[str]:
+        """The folders that no table uses any more. Ask only while no job is writing."""
+        root = Folder(self.spark, self.root)
+        found = [*root.list("*/_versions"), *root.list("{silver,gold,audit}/*/_versions")]
+        tables = (Table(self.spark, self.path(name.rpartition("/")[0])) for name in found)
+        return [run for table in tables for run in table.unused_runs()]
+
     @property
     def exports(self) -> Exports:
         """The per-run copies of the silver ticks and the gold tables."""

@@ -1,18 +1,20 @@
 """Landing to bronze: which files are accepted, in which date folder, and under which name."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapelake.execution import across_cores
-from tapelake.functions.json_values import json_object, json_value
+from tapelake.execution import across_cores, lookup_table
+from tapelake.functions.json_values import json_object, json_value, with_json_text
 from tapelake.functions.paths import date_folder, matches_glob, with_suffix
 from tapelake.functions.times import lenient_time
 from tapelake.operators.frames import first_rows, with_computed
+from tapelake.operators.narrowing import matching_rows
 from tapelake.schemas import ASSET_SYMBOL
 
 DEFAULT_PATTERN = f"{ASSET_SYMBOL.lower()}_*.json"
 
-_FILE_IDENTITY = ["modified_at", "file_name"]
+# What a listing tells about a file. While both stay the same, so does its content.
+LISTING = ["file_name", "modified_at"]
 
 
 def with_file_date(files: DataFrame) -> DataFrame:
@@ -21,8 +23,9 @@ def with_file_date(files: DataFrame) -> DataFrame:
     A file is dated by the ``event_ts`` of its record, or by its modification time if that is not
     an ISO 8601 text. Any single JSON value counts as JSON, since bronze keeps records raw.
     """
-    content, record = F.col("content"), F.col("record")
-    parsed = across_cores(files).withColumn("record", json_object(content, {"event_ts": "string"}))
+    content, record = F.col("json_text"), F.col("record")
+    texts = with_json_text(across_cores(files), "content")
+    parsed = texts.withColumn("record", json_object(content, {"event_ts": "string"}))
     timed = parsed.withColumn("event_time", lenient_time(record["event_ts"]))
     event_time = F.col("event_time")
     return with_computed(
@@ -30,7 +33,7 @@ def with_file_date(files: DataFrame) -> DataFrame:
         is_json=F.when(record.isNull(), json_value(content).isNotNull()).otherwise(True),
         file_date=F.coalesce(event_time, "modified_at").cast("date"),
         date_source=F.when(event_time.isNull(), "modified_at").otherwise("event_ts"),
-    ).drop("record", "event_time")
+    ).drop("json_text", "record", "event_time")
 
 
 def route(files: DataFrame, pattern: str = DEFAULT_PATTERN) -> DataFrame:
@@ -45,10 +48,19 @@ def route(files: DataFrame, pattern: str = DEFAULT_PATTERN) -> DataFrame:
     )
 
 
-def still_waiting(files: DataFrame, bronze: DataFrame) -> DataFrame:
-    """The landing files that bronze has not taken. A file is known by its name and time."""
-    taken = bronze.select(F.col("landing_name").alias("file_name"), "modified_at")
-    return files.join(taken, _FILE_IDENTITY, "left_anti")
+def content_digest() -> Column:
+    """The SHA-256 of a file's content. With its name, it identifies a landing file."""
+    return F.unhex(F.sha2("content", 256)).alias("digest")
+
+
+def with_taken(files: DataFrame, known: DataFrame | None) -> DataFrame:
+    """Add ``digest`` and ``is_taken``: whether such a file, however dated, was accepted before."""
+    files = files.select("*", content_digest())
+    if known is None:
+        return files.withColumn("is_taken", F.lit(False))
+    taken = known.groupBy("file_name", "digest").agg(F.bool_or("accepted").alias("is_taken"))
+    namesakes = lookup_table(matching_rows(taken, files, ["file_name"]))
+    return files.join(namesakes, ["file_name", "digest"], "left").fillna({"is_taken": False})
 
 
 def up_to_limit(routed: DataFrame, limit: int, count_skipped: bool) -> DataFrame:
@@ -63,32 +75,34 @@ def up_to_limit(routed: DataFrame, limit: int, count_skipped: bool) -> DataFrame
     return routed.where(F.coalesce(F.col("file_name") <= last_name, F.lit(True)))
 
 
-def outcomes(routed: DataFrame, bronze: DataFrame) -> DataFrame:
-    """What becomes of each routed file. Its ``stored_name`` never replaces a file in ``bronze``.
+def with_outcomes(routed: DataFrame, bronze: DataFrame) -> DataFrame:
+    """Add ``status``, ``name_clash`` and a ``stored_name`` that replaces no file in ``bronze``.
 
-    The suffix of a clashing name derives from the file's identity, so a retried task picks the
-    same one.
+    Only the few clashing paths are joined back, so contents stay where they are. The suffix of a
+    clashing name derives from the content, so a retried task picks the same one.
     """
-    name, accepted, clash = F.col("file_name"), F.col("accepted"), F.col("clash")
-    path = F.concat_ws("/", F.col("folder").outer(), name.outer())
-    # Paths share long beginnings, so the join sorts much faster by their hashes.
-    same_path = (F.xxhash64("file_path") == F.xxhash64(path)) & (F.col("file_path") == path)
-    new_name = with_suffix(name, F.md5(F.concat(name, F.col("modified_at").cast("string"))))
-    return routed.withColumn("clash", bronze.select("file_path").where(same_path).exists()).select(
-        name,
+    name, accepted, clash = F.col("file_name"), F.col("accepted"), F.col("file_path").isNotNull()
+    path = F.concat("folder", F.lit("/"), name)
+    wanted = routed.select(path.alias("file_path"))
+    clashes = lookup_table(bronze.select("file_path").intersect(wanted))
+    new_name = with_suffix(name, F.md5("digest"))
+    return routed.join(clashes, F.col("file_path") == path, "left").select(
+        *routed.columns,
         F.when(accepted, "moved").otherwise("skipped").alias("status"),
-        "date_source",
-        "folder",
         F.when(accepted, clash).alias("name_clash"),
         F.when(accepted, F.when(clash, new_name).otherwise(name)).alias("stored_name"),
-        "folder_date",
-        "modified_at",
     )
 
 
-def bronze_rows(landing: DataFrame, moved: DataFrame) -> DataFrame:
-    """The landing files whose ``outcomes`` are in ``moved``, as bronze stores them."""
-    return landing.join(moved, _FILE_IDENTITY).select(
+def journal_rows(outcomes: DataFrame) -> DataFrame:
+    """What became of each file, without its content."""
+    decided = ("status", "date_source", "folder", "name_clash", "stored_name")
+    return outcomes.select("file_name", *decided, "folder_date", "modified_at", "ingest_number")
+
+
+def bronze_rows(outcomes: DataFrame) -> DataFrame:
+    """The accepted files as bronze stores them."""
+    return outcomes.where("accepted").select(
         F.concat_ws("/", "folder", "stored_name").alias("file_path"),
         "folder_date",
         "modified_at",

@@ -6,7 +6,15 @@ There is deliberately no way to delete or overwrite here: the lake only ever add
 import uuid
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def listed_paths(files: DataFrame) -> DataFrame:
+    """The URI of each file behind a scan as ``path``, with the empty ones that it passes over."""
+    spark = files.sparkSession
+    paths = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
+    as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(spark._jsparkSession.createDataset(paths, as_text).toDF(), spark).toDF("path")
 
 
 class Folder:

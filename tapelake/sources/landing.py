@@ -12,8 +12,8 @@ from pyspark.sql.streaming import DataStreamReader
 
 from tapelake.functions.json_values import to_json_object
 from tapelake.functions.paths import with_suffix
-from tapelake.functions.times import from_instant
-from tapelake.sources.filesystem import Folder
+from tapelake.functions.times import EPOCH, from_instant, utc
+from tapelake.sources.filesystem import Folder, listed_paths
 from tapelake.sources.inputs import read_parquet, stream_parquet
 
 LAYOUTS = ("files", "table", "bundles")
@@ -23,9 +23,12 @@ _BUNDLE_LINE = "poll_id bigint, file_name string, polled_at timestamp_ntz, envel
 
 
 def whole_file_columns() -> list[Column]:
-    """``modified_at`` and ``content`` of a binary file; content that is not UTF-8 is null."""
+    """``modified_at`` and ``content`` of a binary file; content that is not UTF-8 is null.
+
+    A filter on ``modified_at`` is applied to the listing, so other files are not opened.
+    """
     return [
-        from_instant(F.col("modificationTime")).alias("modified_at"),
+        from_instant(F.col("_metadata.file_modification_time")).alias("modified_at"),
         F.try_validate_utf8(F.col("content").cast("string")).alias("content"),
     ]
 
@@ -61,11 +64,12 @@ class Landing:
             raise ValueError(f"The landing layout must be one of {', '.join(LAYOUTS)}.")
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The files that lie there now."""
+        """The files that lie there now. Empty ones in a folder are dated 1970-01-01."""
         self._require(spark)
         if self.layout == "table":
             return read_parquet(spark, self.path, "landing_files")
-        return self.each_once(self._load(spark.read))
+        files = self.each_once(self._load(spark.read))
+        return files.unionByName(self._empty_files(spark)) if self.layout == "files" else files
 
     def stream(self, spark: SparkSession, files_per_batch: int | None = None) -> DataFrame:
         """The files as they arrive."""
@@ -86,6 +90,14 @@ class Landing:
         if self.layout == "files":
             folder.require_all_names_visible()
 
+    def _empty_files(self, spark: SparkSession) -> DataFrame:
+        """Spark lists empty files, but gives them no row."""
+        files = spark.read.load(self.path, format="binaryFile", schema=_WHOLE_FILE)
+        name = F.substring_index("path", "/", -1)
+        listed = listed_paths(files).select(F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))))
+        empty = listed.subtract(files.select(name))
+        return empty.select("*", utc(EPOCH), F.lit("")).toDF("file_name", "modified_at", "content")
+
     def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         if self.layout == "files":
             files = reader.load(self.path, format="binaryFile", schema=_WHOLE_FILE)

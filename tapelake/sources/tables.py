@@ -8,6 +8,7 @@ failed run are never listed. Of two writes that overlap, the one that finishes s
 
 import json
 import uuid
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, field
@@ -21,6 +22,8 @@ from tapelake.sources.filesystem import Folder
 from tapelake.sources.inputs import no_rows
 
 BY_EVENT_DATE = {"event_date": "cast(event_ts AS date)"}
+# A partition that so many writes have added to is worth rewriting as one.
+MANY_RUNS = 50
 
 
 @dataclass(frozen=True)
@@ -85,17 +88,18 @@ class Table:
         self._partition_by = dict(partition_by or {})
         self._root = Folder(spark, self.path)
         self._versions = Folder(spark, f"{self.path}/_versions")
+        self._newest_seen = 0
 
     def version(self, number: int | None = None) -> Version:
         """The version ``number``, by default the current one."""
-        name = self._versions.last("*.json") if number is None else _file_of(number)
-        if name is None or number == 0:
+        number = self._newest() if number is None else number
+        if number == 0:
             return Version()
-        return Version(**json.loads(self._versions.read_text(name)))
+        return Version(**json.loads(self._versions.read_text(_file_of(number))))
 
     def exists(self) -> bool:
         """Whether anything has been published."""
-        return self._versions.last("*.json") is not None
+        return self._newest() > 0
 
     def last_applied(self, source: str) -> int:
         """The number of the last batch of ``source`` that is part of the table, or -1."""
@@ -146,13 +150,13 @@ class Table:
         return Draft(self._root.list(written) if count else [], schema, count, follows)
 
     def publish(
-        self, draft: Draft, replacing: Collection[str] | None = None, batch: Batch | None = None
+        self, draft: Draft, replacing: Collection[str] | None = None, *batches: Batch | None
     ) -> Written:
         """Show ``draft`` in place of the partitions ``replacing``, by default of everything."""
         old, kept = self.version(draft.follows), []
         if replacing is not None:
             kept = [folder for folder in old.folders if _partition_of(folder) not in replacing]
-        applied = {**old.applied, batch.source: batch.number} if batch else old.applied
+        applied = old.applied | {batch.source: batch.number for batch in batches if batch}
         new = Version(old.number + 1, kept + draft.folders, draft.schema, applied)
         self._versions.create_text(_file_of(new.number), json.dumps(asdict(new)))
         return Written(self.path, draft.rows)
@@ -167,11 +171,34 @@ class Table:
         """Add ``rows`` to the table."""
         return self.publish(self.draft(rows), (), batch)
 
+    def note(self, batch: Batch) -> None:
+        """Record ``batch`` as applied, and change no row."""
+        current = self.version()
+        self.publish(Draft([], current.schema, 0, current.number), (), batch)
+
+    def pack(self) -> None:
+        """Rewrite the partitions that many appends have scattered, which bounds their folders."""
+        if scattered := self.partitions(least_runs=MANY_RUNS):
+            self.replace(self.read(scattered), scattered)
+
     def unused_runs(self) -> list[str]:
         """The folders of replaced or failed runs, for the storage's expiry rules to clear away."""
         used = {folder.partition("/")[0] for folder in self.version().folders}
         return [f"{self.path}/{run}" for run in self._root.list("run=*") if run not in used]
 
+    def _newest(self) -> int:
+        """Versions are numbered without gaps, so a few probes find the last without a listing."""
+
+        def is_missing(number: int) -> bool:
+            return not self._versions.exists(_file_of(number))
+
+        known, step = self._newest_seen, 1
+        while not is_missing(known + step):
+            known, step = known + step, 2 * step
+        known += bisect_left(range(known + 1, known + step), True, key=is_missing)
+        self._newest_seen = known
+        return known
+
     def _with_partitions(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns({name: F.expr(sql) for name, sql in self._partition_by.items()})
 

@@ -9,6 +9,7 @@ import pytest
 from tapelake.jobs import bronze
 from tapelake.jobs.bronze import IngestOptions
 from tapelake.lake import Lake
+from tapelake.operators import ingest
 from tapelake.sources.bronze import read_earlier_bronze
 from tapelake.sources.landing import Landing
 from tapelake.sources.tables import Table
@@ -155,3 +156,43 @@ def test_a_damaged_copy_is_not_published(spark, tmp_path, monkeypatch):
     with pytest.raises(RuntimeError, match="2026-01-02 differs"):
         bronze.compact(lake)
     assert not lake.bronze.table.exists()
+
+
+def test_a_touched_or_restored_file_is_not_taken_again(spark, lake, landing):
+    bronze.ingest(lake, landing)
+    restored = frame(spark, "landing_files", [file | {"modified_at": at(days=9)} for file in FILES])
+    assert counts(bronze.ingest(lake, restored)) == (1, 0, 1)
+    assert lake.bronze.read().count() == 3
+
+
+def test_only_unknown_files_within_the_limit_are_parsed(spark, lake, landing, monkeypatch):
+    parsed, route = [], ingest.route
+
+    def counting(files, pattern):
+        parsed.append(values(files, "file_name"))
+        return route(files, pattern)
+
+    monkeypatch.setattr(ingest, "route", counting)
+    for options in (IngestOptions(limit=2), IngestOptions(), IngestOptions()):
+        bronze.ingest(lake, landing, options)
+    assert parsed == [["tok_1.json", "tok_2.json"], ["tok_3.json", "tok_4.json"], []]
+    assert lake.bronze.last_ingest_number() == 2
+
+
+def test_contents_reach_the_write_of_bronze_without_a_shuffle(spark, landing):
+    held = frame(spark, "bronze_files", [bronze_file("tok_2.json", "{}")])
+    outcomes = ingest.with_outcomes(ingest.with_taken(ingest.route(landing), None), held)
+    assert "Exchange hash" not in outcomes._jdf.queryExecution().executedPlan().toString()
+    assert values(outcomes.where("name_clash"), "file_name") == ["tok_2.json"]
+
+
+def test_an_empty_file_is_skipped_until_it_has_content(spark, lake, tmp_path):
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    (folder / "tok_a+b 100%.json").write_text("{}")
+    (folder / "tok_é+ %20.json").touch()
+    first = bronze.ingest(lake, Landing(str(folder)).read(spark))
+    assert counts(first) == (2, 1, 1)
+    assert values(first.files.where("status = 'skipped'"), "file_name") == ["tok_é+ %20.json"]
+    (folder / "tok_é+ %20.json").write_text("{}")
+    assert counts(bronze.ingest(lake, Landing(str(folder)).read(spark))) == (1, 1, 0)

@@ -8,6 +8,7 @@ from tapelake.cli import main
 from tests.support import (
     at,
     bronze_files,
+    landing_file,
     poll,
     tick,
     tick_json,
@@ -110,3 +111,12 @@ def test_a_failed_validation_exits_with_2(run, table, fetch_ok, exit_code):
 )
 def test_refusals_exit_with_1_and_say_why(run, arguments, reason):
     assert reason in run(*arguments, exit_code=1)
+
+
+def test_a_dry_run_lists_every_file(spark, lake, table, capsys):
+    files = table("landing_files", [landing_file(f"tok_{n:03}.json", "{}") for n in range(300)])
+    source = ["--landing", str(files), "--layout", "table"]
+    assert main(["ingest", "--lake", lake.root, *source, "--dry-run"]) == 0
+    *listed, counts = map(json.loads, capsys.readouterr().out.splitlines())
+    assert [row["stored_name"] for row in listed] == [f"tok_{n:03}.json" for n in range(300)]
+    assert counts["moved"] == 300 and listed[-1]["folder"] == "year=2026/month=01/day=02"
