@@ -6,12 +6,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapelake.execution import cached, run_together
-from tapelake.functions.times import HOUR, hour_of
+from tapelake.execution import cached, checkpointed, checkpointed_with, run_together
+from tapelake.functions.times import DAY, HOUR, hour_of, utc
 from tapelake.jobs import gold
 from tapelake.lake import Lake, Refresh
 from tapelake.operators import cleaning, rollups
 from tapelake.operators.frames import stacked
+from tapelake.operators.narrowing import matching_rows
 from tapelake.operators.records import parse_records
 from tapelake.schemas import SERIES, TICK_FIELDS, TRADE_FIELDS
 from tapelake.sources.exports import new_run_id
@@ -26,8 +27,7 @@ class RunningTotals:
     """
 
     def __init__(self, lake: Lake, name: str, keys: Sequence[str]) -> None:
-        by_month = {"month": f"coalesce(left(cast({keys[0]} AS string), 7), 'none')"}
-        self.table = Table(lake.spark, lake.path(f"gold/{name}"), by_month)
+        self.table = _monthly_table(lake, name, keys[0])
         self._keys = keys
 
     def add(self, totals: DataFrame, increment: Batch) -> Written:
@@ -65,15 +65,17 @@ def catch_up(lake: Lake, users: DataFrame) -> Refresh:
     """Bring all five gold tables up to date, parsing only the bronze files that are new.
 
     The result is that of rebuilding silver and gold, the fill of missing prices included, since
-    hourly totals are kept from before the fill. The one difference is that a trade stays with the
-    country that its user had when it was added.
+    totals are kept from before the fill. Countries are those of ``users`` now: the days on which a
+    user traded who has since moved, registered or left are restated from totals per user.
     """
     run_id, newest = new_run_id(), Batch("bronze", lake.bronze.last_ingest_number())
-    trades = RunningTotals(lake, "trade_totals", ["period_ts", "country_code"])
+    trades = RunningTotals(lake, "hour_totals", ["period_ts"])
     prices = RunningTotals(lake, "price_totals", ["hour_ts", *SERIES])
-    # A stop can have left one of the two an increment ahead of the other.
-    in_trades, in_prices = (totals.table.last_applied(newest.source) for totals in (trades, prices))
-    files = lake.bronze.ingested_after(min(in_trades, in_prices))
+    per_user = _monthly_table(lake, "user_day_totals", "day_ts")
+    # A stop can have left one of the three an increment ahead of the others.
+    tables = (trades.table, prices.table, per_user)
+    in_trades, in_prices, in_users = (table.last_applied(newest.source) for table in tables)
+    files = lake.bronze.ingested_after(min(in_trades, in_prices, in_users))
     fields = (*TRADE_FIELDS, *TICK_FIELDS)
     parsed = parse_records(files.select("ingest_number", "content"), fields, lake.member_names)
 
@@ -82,27 +84,79 @@ def catch_up(lake: Lake, users: DataFrame) -> Refresh:
         def new_since(applied: int) -> DataFrame:
             return records.where(F.col("ingest_number").between(applied + 1, newest.number))
 
-        new_trades = _unfilled_hours(new_since(in_trades), users)
+        def add_countries() -> DataFrame:
+            if in_users < newest.number:
+                per_user.append(_unfilled_user_days(new_since(in_users)), newest)
+            return _country_days(lake, per_user, users)
+
+        new_trades = cleaning.unfilled_totals(new_since(in_trades), HOUR)
         new_ticks = new_since(in_prices).where(cleaning.is_tick())
         new_prices = rollups.price_totals(new_ticks, hour_of("event_ts"))
         additions = {
             "trades": partial(trades.add, new_trades, newest),
             "prices": partial(prices.add, new_prices, newest),
+            "countries": add_countries,
         }
-        run_together(lake.spark, additions)
-
-    hours = _filled_hours(trades.table.read())
-    tables = rollups.tables_from_hours(hours, prices.table.read().drop("last_increment"))
+        countries = run_together(lake.spark, additions)["countries"]
+
+    hours = trades.table.read()
+    tables = rollups.tables_from_hours(
+        _filled(hours, hours),
+        prices.table.read().drop("last_increment"),
+        _filled(countries.withColumnRenamed("day_ts", "period_ts"), hours, "country_code"),
+    )
     return gold.publish(lake, run_id, tables)
 
 
-def _unfilled_hours(records: DataFrame, users: DataFrame) -> DataFrame:
-    per_user = cleaning.unfilled_totals(records, HOUR, "user_id")
-    located = per_user.join(users.select("user_id", "country_code"), "user_id", "left")
-    return rollups.merge_totals(located, "period_ts", "country_code")
+def forget_totals(lake: Lake) -> None:
+    """Have the next ``catch_up`` start over, as it must once bronze has lost files."""
+    of_users = ("country_day_totals", "user_countries", "user_day_totals")
+    for name in (*of_users, "hour_totals", "price_totals"):
+        if (table := lake.gold(name)).exists():
+            sources = table.version().applied
+            table.publish(table.draft(table.read(())), None, *(Batch(s, -1) for s in sources))
 
 
-def _filled_hours(unfilled: DataFrame) -> DataFrame:
-    filled = cleaning.fill_totals(unfilled).where(F.col("price_sum").isNotNull())
+def _country_days(lake: Lake, per_user: Table, users: DataFrame) -> DataFrame:
+    """Bring the unfilled totals per day and country in line with ``per_user`` and ``users``.
+
+    They note the versions of ``per_user`` and of the stored copy of the users that they were made
+    from. If a stop has left that copy ahead of them, every day is restated.
+    """
+    totals, credited = lake.gold("country_day_totals"), lake.gold("user_countries")
+    users = checkpointed(users.select("user_id", "country_code"))
+    stale, settled = per_user.read(), []
+    if totals.last_applied("users") == credited.version().number:
+        touched = [per_user.read(added_after=totals.last_applied("user_days"))]
+        both = stacked([users, credited.read()]).groupBy(*users.columns).count()
+        moved, count = checkpointed_with(both.where("count = 1"), F.count("*"))
+        if count:
+            touched.append(matching_rows(stale, moved, ["user_id"]))
+            credited.replace(users)
+        days = stacked(touched).select("day_ts").distinct().collect()
+        is_stale = F.col("day_ts").isin([utc(day) for (day,) in days])
+        stale, settled = stale.where(is_stale), [totals.read().where(~is_stale)]
+    else:
+        credited.replace(users)
+    restated = rollups.merge_totals(stale.join(users, "user_id"), "day_ts", "country_code")
+    draft = totals.draft(stacked([restated, *settled]))
+    per_user.pack()
+    made_from = {"users": credited, "user_days": per_user}
+    totals.publish(draft, None, *(Batch(n, t.version().number) for n, t in made_from.items()))
+    return totals.read()
+
+
+def _monthly_table(lake: Lake, name: str, period: str) -> Table:
+    by_month = {"month": f"coalesce(left(cast({period} AS string), 7), 'none')"}
+    return Table(lake.spark, lake.path(f"gold/{name}"), by_month)
+
+
+def _unfilled_user_days(records: DataFrame) -> DataFrame:
+    totals = cleaning.unfilled_totals(records, DAY, "user_id")
+    return totals.dropna(subset=["period_ts", "user_id"]).withColumnRenamed("period_ts", "day_ts")
+
+
+def _filled(unfilled: DataFrame, everything: DataFrame, *keys: str) -> DataFrame:
+    filled = cleaning.fill_totals(unfilled, everything).where(F.col("price_sum").isNotNull())
     totals = ("price_sum", "total_volume", "total_notional", "tx_count")
-    return filled.select(F.col("period_ts").alias("hour_ts"), "country_code", *totals)
+    return filled.select(F.col("period_ts").alias("hour_ts"), *keys, *totals)

@@ -85,14 +85,16 @@ def unfilled_totals(records: DataFrame, width: timedelta, *keys: str) -> DataFra
     )
 
 
-def fill_totals(totals: DataFrame) -> DataFrame:
+def fill_totals(totals: DataFrame, everything: DataFrame | None = None) -> DataFrame:
     """Add ``fill_price``, ``filled_count`` and the filled ``price_sum`` to ``unfilled_totals``.
 
     The fill is applied to the sums, so a new fill price restates every period without another
-    look at its trades. If no record has a price at all, ``price_sum`` is null.
+    look at its trades. If no record has a price at all, ``price_sum`` is null. Where ``totals``
+    leave records out, ``everything`` holds the totals of all, from which the fill price is taken.
     """
     observed_sum, filled_count = F.col("observed_sum"), F.col("filled_count")
-    fill_price = totals.agg(F.try_divide(F.sum(observed_sum), F.sum("observed_count"))).scalar()
+    mean = F.try_divide(F.sum(observed_sum), F.sum("observed_count"))
+    fill_price = (totals if everything is None else everything).agg(mean).scalar()
     filled_sum = F.coalesce(observed_sum, F.lit(0.0)) + filled_count * F.col("fill_price")
     return (
         totals.where(F.col("period_ts").isNotNull())

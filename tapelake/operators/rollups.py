@@ -125,13 +125,15 @@ def gold_tables(
         hours["prices"] = price_totals(ticks, hour)
     scans = {name: partial(checkpointed, totals) for name, totals in hours.items()}
     stored = run_together(trades.sparkSession, scans)
-    return tables_from_hours(stored["trades"], stored.get("prices"))
+    return tables_from_hours(stored["trades"], stored.get("prices"), stored["trades"])
 
 
-def tables_from_hours(trades: DataFrame, prices: DataFrame | None) -> dict[str, DataFrame]:
-    """All rollups by name, merged from hourly totals per country and per price series."""
+def tables_from_hours(
+    trades: DataFrame, prices: DataFrame | None, countries: DataFrame
+) -> dict[str, DataFrame]:
+    """All rollups by name, merged from hourly totals of trades, price series and countries."""
     day = day_of("hour_ts")
-    placed = trades.where(F.col("country_code").isNotNull())
+    placed = countries.where(F.col("country_code").isNotNull())
     totals = {
         "hourly": merge_totals(trades, "hour_ts"),
         "daily": merge_totals(trades, day),

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tapelake.jobs import bronze, increments
+from tapelake.jobs import bronze, gold, increments, silver
 from tapelake.jobs.increments import RunningTotals
 from tests.support import at, frame, landing_file, tick_json, trade, trade_json, users, values
 
@@ -75,3 +75,21 @@ def test_a_stop_between_the_two_totals_doubles_neither(lake, registry, deliver,
     increments.catch_up(lake, registry)
     assert values(lake.gold("daily").read(), "tx_count") == [2]
     assert values(lake.gold("price_daily").read(), "tick_count") == [2]
+
+
+def test_catching_up_equals_a_rebuild_as_users_move_and_register(spark, lake, registry, deliver):
+    def published():
+        return {name: values(rows) for name, rows in gold.stored_tables(lake).items()}
+
+    later = "2026-03-01T00:00:00.000Z"
+    deliver(a=trade_json(), b=trade_json(user_id=2, price=None), c=tick_json())
+    increments.catch_up(lake, registry)
+    deliver(d=trade_json(user_id=3, price=3.0, event_ts=later))
+    changed = frame(spark, "user_registry", users(XB=[1, 2], XC=[3]))
+    silver.refresh(lake)
+    gold.refresh_from_silver(lake, changed)
+    rebuilt = published()
+    increments.catch_up(lake, changed)
+    assert published() == rebuilt and len(rebuilt) == 5
+    countries = values(lake.gold("country_daily").read(), "country_code", "avg_price", "tx_count")
+    assert countries == [("XB", 1.5, 2), ("XC", 3.0, 1)]
