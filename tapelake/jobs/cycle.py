@@ -40,7 +40,7 @@ def run_cycle(
     options = bronze.IngestOptions(pattern, files_per_cycle, count_skipped=False)
     stages = {
         "bronze": lambda: bronze.ingest(lake, landing.read(lake.spark), options),
-        "silver": lambda: silver.refresh(lake),
+        "silver": lambda: silver.refresh_if_stale(lake),
         "gold": lambda: gold.refresh_from_silver(lake, read_users()),
     }
     reports, errors = {}, {}

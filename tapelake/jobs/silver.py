@@ -11,12 +11,13 @@ from tapelake.execution import cached, run_together
 from tapelake.functions.times import DateRange, day_of
 from tapelake.lake import TICK_EXPORT, Lake, Refresh
 from tapelake.operators import cleaning
-from tapelake.operators.frames import labelled, stacked
+from tapelake.operators.frames import labelled
 from tapelake.operators.records import parse_records
-from tapelake.operators.trade_quality import current_versions
+from tapelake.operators.trade_quality import DELIVERY, VERSION_ORDER
 from tapelake.schemas import TICK_FIELDS, TRADE_FIELDS
 from tapelake.sources.exports import new_run_id
-from tapelake.sources.tables import Written, event_dates
+from tapelake.sources.keyed import KeyedTable
+from tapelake.sources.tables import BY_EVENT_DATE, Batch, Written, event_dates
 
 
 def refresh(lake: Lake) -> Refresh:
@@ -25,6 +26,7 @@ def refresh(lake: Lake) -> Refresh:
     Bronze is parsed once for both tables, and neither is published until both are written.
     """
     run_id, trades, ticks = new_run_id(), lake.silver("trades"), lake.silver("ticks")
+    source = _bronze_state(lake)
     with cached(_records(lake, (*TRADE_FIELDS, *TICK_FIELDS)), fill=True) as records:
         writes = {
             "trades": partial(trades.draft, cleaning.clean_trades(records)),
@@ -36,9 +38,17 @@ def refresh(lake: Lake) -> Refresh:
         "silver_ticks": ticks.publish(drafts["ticks"]),
         "tick_export": lake.exports.write(run_id, {TICK_EXPORT: ticks.read()})[TICK_EXPORT],
     }
+    ticks.note(source)
     return Refresh(run_id, outputs)
 
 
+def refresh_if_stale(lake: Lake) -> Refresh:
+    """``refresh``, unless the last one ran to its end on bronze as it still is."""
+    if lake.silver("ticks").has_applied(_bronze_state(lake)):
+        return Refresh(new_run_id(), {})
+    return refresh(lake)
+
+
 def refresh_trades(lake: Lake) -> Written:
     """Rebuild only the trade table."""
     with cached(_records(lake, TRADE_FIELDS)) as records:
@@ -56,20 +66,19 @@ def backfill_ticks(lake: Lake, dates: DateRange) -> Written:
     return lake.silver("ticks").replace(ticks.where(dates.covers("event_ts")), event_dates(dates))
 
 
+def current_trades(lake: Lake) -> KeyedTable:
+    """The table that has one current row per transaction."""
+    (by_date,) = BY_EVENT_DATE.items()
+    path, columns = lake.silver("current_trades").path, (*DELIVERY, "arrived_at")
+    return KeyedTable(lake.spark, path, columns, VERSION_ORDER, by_date)
+
+
 def merge_trades(lake: Lake, arrivals: DataFrame) -> Written:
-    """Merge ``arrivals`` into the table that has one current row per transaction.
+    """Merge ``arrivals`` into ``current_trades``, writing only the versions that win.
 
-    Only the dates of the arrivals and of the rows they may replace are rewritten, in one step, so
-    an amendment that moves a trade to another date leaves nothing behind.
+    An amendment hides the row that it beats, also if it moves the trade to another date.
     """
-    table = lake.silver("current_trades")
-    if not table.exists():
-        return table.replace(current_versions(arrivals))
-    touched = table.partitions_of(arrivals)
-    if elsewhere := table.partitions() - touched:
-        arriving_ids = arrivals.select("transaction_id").distinct()
-        touched |= table.partitions_of(table.read(elsewhere).join(arriving_ids, "transaction_id"))
-    return table.replace(current_versions(stacked([table.read(touched), arrivals])), touched)
+    return current_trades(lake).merge(arrivals)
 
 
 def quarantine(lake: Lake) -> Written:
@@ -97,6 +106,10 @@ def describe_outputs(lake: Lake) -> DataFrame:
     )
 
 
+def _bronze_state(lake: Lake) -> Batch:
+    return Batch("bronze", lake.bronze.last_ingest_number())
+
+
 def _records(lake: Lake, fields: Sequence[str], days: Sequence[date] | None = None) -> DataFrame:
     files = lake.bronze.read(days).select("modified_at", "content")
     return parse_records(files, fields, lake.member_names).drop("content")

@@ -7,28 +7,26 @@ from pyspark.sql import DataFrame
 from tapelake.execution import run_together
 from tapelake.lake import Lake
 from tapelake.operators import users as rules
-from tapelake.sources.tables import Table, Written
-
-# Part of the stored layout: an upsert rewrites only the buckets of the users that it names.
-_BUCKETS = 16
+from tapelake.sources.keyed import KeyedTable
+from tapelake.sources.tables import Written
 
 
 class UserDimension:
     """One row per user with their current country, and a side table of rejected updates."""
 
     def __init__(self, lake: Lake) -> None:
-        by_user = {"bucket": f"pmod(xxhash64(user_id), {_BUCKETS})"}
-        self._table = Table(lake.spark, lake.path("silver/users"), by_user)
+        layout = (rules.DIMENSION_COLUMNS, rules.UPDATE_ORDER, ("bucket", "'all'"))
+        self._users = KeyedTable(lake.spark, lake.path("silver/users"), *layout)
         self.rejected = lake.audit("rejected_user_updates")
 
     def create_if_missing(self, registry: DataFrame) -> None:
         """Start the dimension as ``registry``, unless it exists already."""
-        if not self._table.exists():
-            self._table.replace(rules.as_dimension(registry))
+        if not self._users.table.exists():
+            self._users.replace(rules.as_dimension(registry))
 
     def read(self) -> DataFrame:
         """The users as of now."""
-        return self._table.read()
+        return self._users.read()
 
     def upsert(self, updates: DataFrame) -> dict[str, Written]:
         """Apply all valid ``updates`` or none, and set aside those without a user or a country.
@@ -39,16 +37,17 @@ class UserDimension:
             "users": partial(self._apply, updates.where(rules.is_valid_update())),
             "rejected": partial(self._reject, updates.where(~rules.is_valid_update())),
         }
-        return run_together(self._table.spark, writes)
+        return run_together(self.rejected.spark, writes)
 
     def _apply(self, updates: DataFrame) -> Written:
-        touched = self._table.partitions_of(updates)
-        return self._table.replace(rules.apply_updates(self._table.read(touched), updates), touched)
+        return self._users.merge(updates.withColumnRenamed("update_id", "last_update_id"))
 
     def _reject(self, updates: DataFrame) -> Written:
         if self.rejected.exists():
             updates = updates.join(self.rejected.read(), "update_id", "left_anti")
-        return self.rejected.append(updates.distinct())
+        written = self.rejected.append(updates.distinct())
+        self.rejected.pack()
+        return written
 
 
 def publish_history(lake: Lake, registry: DataFrame, updates: DataFrame) -> Written:

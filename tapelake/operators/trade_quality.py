@@ -8,27 +8,29 @@ from pyspark.sql import functions as F
 
 from tapelake.functions.numbers import is_finite, notional_in_cents
 from tapelake.functions.times import DAY, HOUR, day_of, interval, seconds_between
-from tapelake.operators.frames import greatest_per, labelled, with_computed
+from tapelake.operators.frames import labelled, with_computed
+from tapelake.operators.narrowing import matching_rows
 from tapelake.operators.quantiles import percentile_rank, values_at_ranks
 from tapelake.operators.rollups import trade_totals
 
 DELIVERY = ("transaction_id", "user_id", "price", "volume", "notional", "event_ts")
+# Of the versions of a transaction, the greatest in these columns is the current one.
+VERSION_ORDER = ("arrived_at", "event_ts", "price", "volume", "notional", "user_id")
 LATE_AFTER = 2 * HOUR
 
 _CHECKED_BELOW = 1e9
 _NOTIONAL_TOLERANCE = 0.015
 
 
-def current_versions(trades: DataFrame) -> DataFrame:
-    """One row per transaction id: the version that arrived last, with all ties decided."""
-    order = ("arrived_at", "event_ts", "price", "volume", "notional", "user_id")
-    return greatest_per(trades, ["transaction_id"], order).select(*DELIVERY, "arrived_at")
-
-
 def new_deliveries(trades: DataFrame, stored: DataFrame | None) -> DataFrame:
-    """The distinct deliveries among ``trades`` that are not stored yet; amendments are new."""
+    """The distinct deliveries among ``trades`` that are not stored yet; amendments are new.
+
+    Of ``stored``, only the rows with the ids of ``trades`` are shuffled.
+    """
     distinct = trades.select(*DELIVERY).distinct()
-    return distinct if stored is None else distinct.subtract(stored.select(*DELIVERY))
+    if stored is None:
+        return distinct
+    return distinct.subtract(matching_rows(stored.select(*DELIVERY), trades, ["transaction_id"]))
 
 
 def amendments(trades: DataFrame) -> DataFrame:

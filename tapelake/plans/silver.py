@@ -67,7 +67,7 @@ def silver_trades_merge(
     early = F.col("arrived_at") < utc(first_load_until)
     for arrivals in (trades.where(early), trades.where(~early)):
         log.info("%s", silver.merge_trades(lake, arrivals))
-    return lake.silver("current_trades").read()
+    return silver.current_trades(lake).read()
 
 
 def silver_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

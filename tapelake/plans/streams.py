@@ -57,7 +57,7 @@ def stream_silver_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean ticks made from exchange answers as they come, without waiting for the batch cycle."""
     lake = Lake.scratch(spark)
     run_to_end(polls.start_ticks(lake, stream_input(spark, data_dir, "exchange_polls")))
-    return lake.silver(polls.LIVE_TICKS).read()
+    return polls.LIVE_TICKS.read(lake)
 
 
 def stream_feed_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,23 +11,20 @@ from tapelake.lake import Lake
 from tapelake.operators import outages
 from tapelake.operators.polls import priced_ticks
 from tapelake.sources.tables import Batch, Table
-from tapelake.streaming.sinks import for_each_batch
+from tapelake.streaming.sinks import AppendedFiles, for_each_batch
 
-LIVE_TICKS = "live_ticks"
+LIVE_TICKS = AppendedFiles(
+    "silver/live_ticks",
+    "poll_id bigint, exchange string, quote_symbol string, event_ts timestamp_ntz, "
+    "last_price double",
+)
 
 _OPEN = {"state=open"}
 
 
 def start_ticks(lake: Lake, polls: DataFrame, every: timedelta | None = None) -> StreamingQuery:
     """Append a clean tick to the silver table ``LIVE_TICKS`` for every poll that has a price."""
-    table = lake.silver(LIVE_TICKS)
-
-    def append(batch_polls: DataFrame, batch: Batch) -> None:
-        if not table.has_applied(batch):
-            table.append(priced_ticks(batch_polls), batch)
-
-    answers = polls.select("poll_id", "exchange", "polled_at", "payload")
-    return for_each_batch(answers, lake, LIVE_TICKS, append, every)
+    return LIVE_TICKS.start(priced_ticks(polls), lake, every)
 
 
 def start_alerts(lake: Lake, polls: DataFrame, every: timedelta | None = None) -> StreamingQuery:

@@ -50,6 +50,7 @@ def start_deduplication(
     def add_new(batch_trades: DataFrame, batch: Batch) -> None:
         stored = table.read(table.partitions_of(batch_trades)) if table.exists() else None
         table.append(new_deliveries(batch_trades, stored), batch)
+        table.pack()
 
     return for_each_batch(trades.select(*DELIVERY), lake, DISTINCT_TRADES, add_new, every)
 

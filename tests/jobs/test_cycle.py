@@ -64,3 +64,12 @@ def test_steps_are_counted_and_paced():
     started = time.monotonic()
     assert list(cycle.paced(timedelta(seconds=0.05), 3)) == [1, 2, 3]
     assert time.monotonic() - started >= 0.1
+
+
+def test_an_idle_cycle_writes_neither_silver_nor_a_tick_export(lake, landing, read_users):
+    cycles = [cycle.run_cycle(lake, landing, read_users) for _ in range(2)]
+    assert [len(done.reports["silver"].outputs) for done in cycles] == [3, 0]
+    assert lake.exports.runs("price_ticks").count() == 1
+    unused = lake.unused_runs()
+    assert any("/gold/daily/" in run for run in unused)
+    assert not any("/silver/" in run or "/bronze/" in run for run in unused)

@@ -79,8 +79,8 @@ def test_a_backfill_replaces_its_days_even_with_nothing_and_spares_the_rest(spar
 def test_an_amendment_to_another_date_leaves_no_old_row(spark, lake):
     first = [trade(transaction_id="moved"), trade(at(days=5), transaction_id="apart")]
     silver.merge_trades(lake, frame(spark, "trades", first))
-    table = lake.silver("current_trades")
-    spared = table.read({"event_date=2026-01-07"}).inputFiles()
+    table = silver.current_trades(lake)
+    spared = table.table.read({"event_date=2026-01-07"}).inputFiles()
     amended = frame(spark, "trades", [trade(at(days=1), transaction_id="moved", volume=None)])
     for _ in range(2):
         silver.merge_trades(lake, amended)
@@ -93,7 +93,7 @@ def test_an_amendment_to_another_date_leaves_no_old_row(spark, lake):
 def test_an_older_version_that_comes_later_changes_nothing(spark, lake):
     for version in (trade(price=2.0, arrived_at=at(hours=1)), trade(at(days=-1), price=9.0)):
         silver.merge_trades(lake, frame(spark, "trades", [version]))
-    assert values(lake.silver("current_trades").read(), "price") == [2.0]
+    assert values(silver.current_trades(lake).read(), "price") == [2.0]
 
 
 def test_the_merged_table_does_not_depend_on_the_first_load(spark, awkward_dir):

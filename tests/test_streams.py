@@ -89,11 +89,7 @@ JOBS = {
         ("price_ticks",),
         lambda lake: lake.gold(prices.PRICE_BOARD).read(),
     ),
-    "stream_silver_ticks": Job(
-        polls.start_ticks,
-        ("exchange_polls",),
-        lambda lake: lake.silver(polls.LIVE_TICKS).read(),
-    ),
+    "stream_silver_ticks": Job(polls.start_ticks, ("exchange_polls",), polls.LIVE_TICKS.read),
     "stream_feed_alerts": Job(
         polls.start_alerts, ("exchange_polls",), polls.read_alerts, ("polled_at", "poll_id")
     ),
