@@ -1,5 +1,6 @@
 """Scores that rank trades for review by how unusual their size, timing and price are."""
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,10 +10,11 @@ from tapelake.execution import lookup_table
 from tapelake.functions.numbers import is_positive
 from tapelake.functions.times import hour_of
 from tapelake.models.market_level import with_market
-from tapelake.operators.frames import join_with_nulls
+from tapelake.operators.hot_keys import join_lookup
 
-# The score of a size or price that cannot be right: zero, negative or not finite.
-IMPOSSIBLE = 10.0
+# How many deviations a value counts for that cannot be right: zero, negative or not finite. Such
+# a notional can be derived again, while such a price spoils every mean that it enters.
+_IMPOSSIBLE = {"notional": 30.0, "price": 10_000.0}
 
 # A user's habits are drawn towards the market's as if they had made this many ordinary trades.
 _PRIOR_TRADES = 5
@@ -35,9 +37,10 @@ class _Norms:
 def score_trades(trades: DataFrame, ticks: DataFrame) -> DataFrame:
     """Every trade with three scores, their combined ``anomaly_score`` and its ``main_reason``.
 
-    Each score reads like a number of standard deviations: the size against the user's own trades,
-    the timing against the user's share of that hour's trading, and the price against the market.
-    Price errors have heavy tails, so that score grows only logarithmically once it is large.
+    The size is held against the user's own trades, the timing against the user's share of that
+    hour's trading, and the price against the market. Each distance in standard deviations is put
+    on one scale: minus the decimal logarithm of its tail probability under a Cauchy distribution.
+    A score of 1 is six deviations, and each further point is ten times as many.
     """
     size = F.when(is_positive("notional"), F.log("notional"))
     sized = trades.select("*", hour_of("event_ts"), size.alias("size"))
@@ -51,17 +54,21 @@ def score_trades(trades: DataFrame, ticks: DataFrame) -> DataFrame:
     norms = _norms(hours)
 
     size_distance = F.abs(F.col("size") - F.col("usual_size")) / F.col("size_deviation")
-    price_distance = F.asinh(F.col("miss") / (_DEVIATIONS_PER_USUAL_MISS * norms.usual_miss))
-    scored = join_with_nulls(placed, _habits(sized, hours, norms), ["user_id", "hour_ts"]).select(
+    price_distance = F.col("miss") / (_DEVIATIONS_PER_USUAL_MISS * norms.usual_miss)
+    # As a struct, the key also joins the trades without a user.
+    user_hour = F.struct("user_id", "hour_ts").alias("user_hour")
+    habits = _habits(sized, hours, norms).select(user_hour, "*").drop("user_id", "hour_ts")
+    known = join_lookup(placed.select("*", user_hour), habits, ["user_hour"], ["transaction_id"])
+    scored = known.select(
         "transaction_id",
         "user_id",
         "event_ts",
         "price",
         "notional",
         "market_price",
-        _score("notional", size_distance).alias("size_score"),
+        _distance("notional", size_distance).alias("size_score"),
         "timing_score",
-        _score("price", price_distance).alias("price_score"),
+        _distance("price", price_distance).alias("price_score"),
     )
     return _with_verdict(scored)
 
@@ -120,9 +127,9 @@ def _habits(trades: DataFrame, hours: DataFrame, norms: _Norms) -> DataFrame:
     )
 
 
-def _score(name: str, distance: Column) -> Column:
-    """How far off a value is. A missing value, or one with nothing to compare to, scores 0."""
-    return F.when(~is_positive(name), IMPOSSIBLE).otherwise(F.coalesce(distance, F.lit(0.0)))
+def _distance(name: str, distance: Column) -> Column:
+    """How far off a value is. A missing value, or one with nothing to compare to, is not off."""
+    return F.when(~is_positive(name), _IMPOSSIBLE[name]).otherwise(F.coalesce(distance, F.lit(0.0)))
 
 
 def _with_verdict(scored: DataFrame) -> DataFrame:
@@ -130,7 +137,12 @@ def _with_verdict(scored: DataFrame) -> DataFrame:
     named = [F.struct(scores[name].alias("score"), F.lit(name).alias("name")) for name in scores]
     return scored.withColumns(
         {
-            "anomaly_score": F.sqrt(sum(score * score for score in scores.values())),
+            **{f"{reason}_score": _surprise(score) for reason, score in scores.items()},
+            "anomaly_score": _surprise(F.sqrt(sum(score * score for score in scores.values()))),
             "main_reason": F.greatest(*named)["name"],
         }
     )
+
+
+def _surprise(deviations: Column) -> Column:
+    return F.log10(math.pi / 2 / F.atan2(F.lit(1.0), deviations))

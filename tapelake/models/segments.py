@@ -5,6 +5,8 @@ users are counted into a grid of fixed size, the best centres for the grid are s
 iterations over all users finish from there.
 """
 
+import logging
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +15,8 @@ from tapelake.execution import checkpointed
 from tapelake.functions.numbers import is_positive
 from tapelake.operators.traders import with_user
 
+log = logging.getLogger(__name__)
+
 FEATURES = ("tx_count", "active_days", "avg_notional")
 
 _AXES = tuple(f"z_{name}" for name in FEATURES)
@@ -125,4 +129,6 @@ def _refined(points: DataFrame, centres: list[list[float]], count: int) -> list[
         elif sum(s.moved for s in segments) <= _SETTLED_SHARE * sum(s.users for s in segments):
             break
         previous, centres = centres, means
+    else:
+        log.warning("The segments had not settled after %d passes.", _MAX_ITERATIONS)
     return centres

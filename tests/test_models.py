@@ -217,3 +217,10 @@ def test_every_trade_gets_a_finite_anomaly_score(spark, awkward_dir):
     identity = itemgetter("transaction_id", "event_ts")
     assert_same_rows(map(identity, scored), map(identity, table_rows(awkward_dir, "trades")))
     assert all(0 <= row.anomaly_score < math.inf for row in scored)
+
+
+def test_tenfold_and_zero_prices_of_the_sample_rank_in_the_top_percent(spark, sample_dir):
+    scored = plans.trade_anomaly_scores(spark, sample_dir).collect()
+    ranked = sorted(scored, key=itemgetter("anomaly_score"), reverse=True)
+    wrong = [row.price <= 0 or row.price > 5 * (row.market_price or math.inf) for row in ranked]
+    assert sum(wrong) > 5 and sum(wrong[: len(wrong) // 100]) >= 0.9 * sum(wrong)
