@@ -81,6 +81,12 @@ def sized_lookup_table(rows: DataFrame) -> tuple[DataFrame, bool]:
     return stored.hint("broadcast" if is_small else "merge"), is_small
 
 
+def sized_for_join(rows: DataFrame, count: int) -> DataFrame:
+    """``count`` rows of fixed-width columns, as a broadcast if that size allows it."""
+    size = count * _BYTES_PER_FIELD * (len(rows.columns) + 1)
+    return rows.hint("broadcast" if size <= _broadcast_threshold(rows.sparkSession) else "merge")
+
+
 def run_together(
     spark: SparkSession, actions: Mapping[str, Callable[[], Result]]
 ) -> dict[str, Result]:

@@ -4,15 +4,20 @@ Trades are reduced to a count per day and price, and every pass works on that. T
 day keeps always form an interval, so all that a pass broadcasts to the next is one row per day.
 """
 
+import math
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapelake.execution import checkpointed, checkpointed_with
+from tapelake.execution import checkpointed, checkpointed_with, sized_for_join
 from tapelake.functions.numbers import is_finite
 from tapelake.functions.times import day_of
 
 # Keeps rounding noise from removing prices that are all equal.
 _SLACK = 1e-9
+# Times this, the largest doubles can still be squared and summed.
+_SHRINK = 2.0**-600
 
 
 def daily_clipped_means(trades: DataFrame, sigmas: float = 3.0, max_passes: int = 10) -> DataFrame:
@@ -28,25 +33,28 @@ def daily_clipped_means(trades: DataFrame, sigmas: float = 3.0, max_passes: int
     prices = trades.where(is_finite("price")).select(day_of("event_ts"), "price")
     levels = checkpointed(prices.groupBy("day_ts", "price").count())
     days, unsettled = checkpointed_with(_unclipped(prices), F.count_if(has_outliers))
+    day_count = days.count()
     for _ in range(max_passes):
         if not unsettled:
             break
         counted = days.withColumn("rounds", F.col("rounds") + has_outliers.cast("int"))
-        kept = levels.join(F.broadcast(counted), "day_ts").where(stays)
+        kept = levels.join(sized_for_join(counted, day_count), "day_ts").where(stays)
         clipped = kept.groupBy("day_ts").agg(*statistics)
         days, unsettled = checkpointed_with(clipped, F.count_if(has_outliers))
     return days.select("day_ts", "tx_count", "avg_price", "kept_count", "robust_price", "rounds")
 
 
 def _unclipped(prices: DataFrame) -> DataFrame:
+    price = F.col("price")
+    mean = _without_overflow(lambda scale: F.avg(price * scale))
     return prices.groupBy("day_ts").agg(
         F.count("*").alias("tx_count"),
-        F.avg("price").alias("avg_price"),
+        mean.alias("avg_price"),
         F.percentile_approx("price", 0.5, 100).alias("centre"),
         F.lit(0).alias("rounds"),
         F.count("*").alias("kept_count"),
-        F.avg("price").alias("robust_price"),
-        F.stddev_pop("price").alias("deviation"),
+        mean.alias("robust_price"),
+        _without_overflow(lambda scale: F.stddev_pop(price * scale)).alias("deviation"),
         F.min("price").alias("low"),
         F.max("price").alias("high"),
     )
@@ -59,14 +67,27 @@ def _of_kept_prices() -> list[Column]:
     outliers are.
     """
     price, count, centre = F.col("price"), F.col("count"), F.col("centre")
-    offset = price - centre
-    shift = F.sum(count * offset) / F.sum(count)
-    variance = F.sum(count * offset * offset) / F.sum(count) - shift * shift
+
+    def moment(scale: float, squared: bool = False) -> Column:
+        offset = price * scale - centre * scale
+        return F.sum(count * (offset * offset if squared else offset)) / F.sum(count)
+
+    def deviation(scale: float) -> Column:
+        variance = moment(scale, squared=True) - moment(scale) * moment(scale)
+        return F.sqrt(F.greatest(variance, F.lit(0.0)))
+
+    mean = _without_overflow(lambda scale: F.max(centre) * scale + moment(scale))
     return [
         *(F.max(name).alias(name) for name in ("tx_count", "avg_price", "centre", "rounds")),
         F.sum(count).alias("kept_count"),
-        (F.max(centre) + shift).alias("robust_price"),
-        F.sqrt(F.greatest(variance, F.lit(0.0))).alias("deviation"),
+        mean.alias("robust_price"),
+        _without_overflow(deviation).alias("deviation"),
         F.min(price).alias("low"),
         F.max(price).alias("high"),
     ]
+
+
+def _without_overflow(statistic: Callable[[float], Column]) -> Column:
+    """A statistic of the prices times a scale: as they are, or shrunk if that overflows."""
+    plain = statistic(1.0)
+    return F.when(F.abs(plain) < math.inf, plain).otherwise(statistic(_SHRINK) / _SHRINK)

@@ -1,82 +1,86 @@
 """Exponential moving averages over the whole history of a series, one day per task.
 
-The recurrence ``average = weight * close + decay * previous`` is linear. So an average is what the
-day's own closes have added, its *gain*, plus the average carried into the day, decayed. Gains are
-computed for all days side by side, and only one row per day is chained through the series.
+The recurrence ``average = weight * close + decay * previous`` is linear. So a day leaves behind
+what its own closes have added, its *gain*, plus the average carried into it, decayed. Gains are
+computed for all days side by side, one row per day is chained through the series, and each day then
+runs the plain recurrence from what it was handed. No factor exceeds 1, so nothing overflows.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapelake.functions.times import DAY, MINUTE, day_of
+from tapelake.execution import checkpointed
+from tapelake.functions.times import day_of
 from tapelake.operators.frames import join_with_nulls
 from tapelake.operators.price_series import minute_closes
 from tapelake.schemas import SERIES
 
 _DAY_OF_SERIES = (*SERIES, "day_ts")
-# Powers of the decay are taken from the middle of a day, and stay within doubles from this span up.
-_MIDDLE_STEP = DAY // MINUTE // 2
-_SHORTEST_SPAN = 4
+_STEPS_AT_ONCE = 40
 
 
 def moving_averages(ticks: DataFrame, spans: Sequence[int] = (12, 26)) -> DataFrame:
     """Each minute's close with its averages ``ema_<span>``. Minutes without ticks are no steps."""
-    if min(spans) < _SHORTEST_SPAN:
-        raise ValueError(f"A span must be at least {_SHORTEST_SPAN}.")
-    step, close = F.col("step"), F.col("close_price")
-    minutes = (
-        minute_closes(ticks)
-        .select("*", day_of("minute_ts"))
-        .withColumn("step", _day_so_far(F.count("*")))
-        .withColumns({f"gain_{span}": _gain(span) for span in spans})
+    if min(spans) < 1:
+        raise ValueError("A span must be at least 1.")
+    weights = {f"ema_{span}": 2 / (span + 1) for span in spans}
+    minutes = F.sort_array(F.collect_list(F.struct("minute_ts", "close_price"))).alias("minutes")
+    days = checkpointed(minute_closes(ticks).groupBy(*SERIES, day_of("minute_ts")).agg(minutes))
+    closes = F.col("minutes.close_price")
+    averages = {
+        name: F.slice(_running(closes, F.col(name), partial(_step, weight)), 2, F.size(closes))
+        for name, weight in weights.items()
+    }
+    return (
+        join_with_nulls(days, _carried_into_days(days, weights), _DAY_OF_SERIES)
+        .withColumns({"minute_ts": F.col("minutes.minute_ts"), "close_price": closes, **averages})
+        .select(*SERIES, F.inline(F.arrays_zip("minute_ts", "close_price", *weights)))
     )
-    days = minutes.groupBy(*_DAY_OF_SERIES).agg(
-        F.max(step).alias("steps"),
-        F.min_by(close, step).alias("first_close"),
-        *(F.max_by(f"gain_{span}", step).alias(f"gain_{span}") for span in spans),
-    )
-    carried = days.select(
-        *_DAY_OF_SERIES,
-        F.row_number().over(Window.partitionBy(*SERIES).orderBy("day_ts")).alias("day_number"),
-        *(_carried_into_day(span).alias(f"carried_{span}") for span in spans),
-    )
-
-    def average(span: int) -> Column:
-        is_very_first = (F.col("day_number") == 1) & (step == 1)
-        decayed = F.col(f"carried_{span}") * F.pow(_decay(span), step)
-        return F.when(is_very_first, close).otherwise(F.col(f"gain_{span}") + decayed)
 
-    averages = [average(span).alias(f"ema_{span}") for span in spans]
-    joined = join_with_nulls(minutes, carried, _DAY_OF_SERIES)
-    return joined.select(*SERIES, "minute_ts", close, *averages)
 
+def _carried_into_days(days: DataFrame, weights: dict[str, float]) -> DataFrame:
+    """The averages before each day; null before the first of a series."""
+    closes, nothing = F.col("minutes.close_price"), F.lit(None).cast("double")
+
+    def effect(weight: float) -> Column:
+        return F.struct(
+            F.pow(1 - weight, F.size(closes)).alias("decay"),
+            F.aggregate(closes, F.lit(0.0), partial(_step, weight)).alias("gain"),
+            closes[0].alias("first_close"),
+        )
+
+    def through(average: Column, day: Column) -> Column:
+        return F.coalesce(average, day["first_close"]) * day["decay"] + day["gain"]
+
+    effects = F.struct("day_ts", *(effect(weight).alias(name) for name, weight in weights.items()))
+    carried = {
+        name: F.slice(_running(F.col("days")[name], nothing, through), 1, F.size("days"))
+        for name in weights
+    }
+    return (
+        days.groupBy(*SERIES)
+        .agg(F.sort_array(F.collect_list(effects)).alias("days"))
+        .withColumns({"day_ts": F.col("days.day_ts"), **carried})
+        .select(*SERIES, F.inline(F.arrays_zip("day_ts", *weights)))
+    )
 
-def _decay(span: int) -> float:
-    return 1 - 2 / (span + 1)
 
+def _step(weight: float, average: Column, close: Column) -> Column:
+    return F.coalesce(weight * close + (1 - weight) * average, close)
 
-def _day_so_far(aggregate: Column) -> Column:
-    in_order = Window.partitionBy(*_DAY_OF_SERIES).orderBy("minute_ts")
-    return aggregate.over(in_order.rowsBetween(Window.unboundedPreceding, 0))
 
+def _running(values: Column, start: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """``start`` and the result after each step. Appending copies, so it is done in lots."""
 
-def _gain(span: int) -> Column:
-    """What the day's closes up to each step add to the average."""
-    decay, from_middle = _decay(span), F.col("step") - _MIDDLE_STEP
-    undecayed = (1 - decay) * F.col("close_price") * F.pow(decay, -from_middle)
-    return _day_so_far(F.sum(undecayed)) * F.pow(decay, from_middle)
+    def grown(run: Column, value: Column) -> Column:
+        return F.array_append(run, step(F.element_at(run, -1), value))
 
+    def extended(done: Column, first: Column) -> Column:
+        lot = F.aggregate(F.slice(values, first, _STEPS_AT_ONCE), F.slice(done, -1, 1), grown)
+        return F.concat(done, F.slice(lot, 2, _STEPS_AT_ONCE))
 
-def _carried_into_day(span: int) -> Column:
-    """The average before a day: the series' first close, run through all earlier days."""
-    by_day, start = Window.partitionBy(*SERIES).orderBy("day_ts"), Window.unboundedPreceding
-    effect = F.struct(
-        F.pow(_decay(span), "steps").alias("decay"), F.col(f"gain_{span}").alias("gain")
-    )
-    return F.aggregate(
-        F.collect_list(effect).over(by_day.rowsBetween(start, -1)),
-        F.first("first_close").over(by_day.rowsBetween(start, 0)),
-        lambda average, day: average * day["decay"] + day["gain"],
-    )
+    firsts = F.sequence(F.lit(1), F.size(values), F.lit(_STEPS_AT_ONCE))
+    return F.aggregate(firsts, F.array(start), extended)
