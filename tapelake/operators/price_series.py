@@ -9,6 +9,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tapelake.execution import checkpointed
 from tapelake.functions.numbers import is_finite, is_positive
 from tapelake.functions.times import (
     FIVE_MINUTES,
@@ -86,7 +87,7 @@ def hourly_twap(ticks: DataFrame, max_hold: timedelta = FIVE_MINUTES) -> DataFra
         raise ValueError("A price can hold for at most an hour.")
     start, price = F.col("event_ts"), F.col("last_price")
     instants = priced(ticks).groupBy(*SERIES, start).agg(F.max(price).alias("last_price"))
-    held = Timeline(SERIES, "event_ts").scan(instants, next_ts=after(F.min, start))
+    held = Timeline(SERIES, "event_ts").scan(checkpointed(instants), next_ts=after(F.min, start))
 
     end = F.least("next_ts", start + interval(max_hold))
     hour, next_hour = F.col("hour_ts"), F.col("hour_ts") + interval(HOUR)
@@ -144,8 +145,9 @@ def rolling_band(ticks: DataFrame, span: timedelta = 2 * HOUR) -> DataFrame:
             F.count("*").alias("count"),
         )
     )
+    merges = {"sum": F.sum, "low": F.min, "high": F.max, "count": F.sum}
     bands = Timeline(SERIES, "event_ts").trailing(
-        instants, span, include_start=True, sum=F.sum, low=F.min, high=F.max, count=F.sum
+        checkpointed(instants), span, include_start=True, **merges
     )
     return bands.select(
         *SERIES,

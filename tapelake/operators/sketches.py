@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tapelake.execution import checkpointed
 from tapelake.functions.numbers import is_finite
 from tapelake.functions.times import DAY, DateRange, day_of, period_number
+from tapelake.operators.hot_keys import join_lookup
 from tapelake.operators.traders import with_user
 
 # 2**14 registers: at most 16 KB a day, and a standard error of 0.8%.
@@ -51,7 +52,8 @@ def notional_quantiles(trades: DataFrame, users: DataFrame) -> DataFrame:
     """The median and upper percentiles of notional per country, from mergeable summaries."""
     shares = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     estimates = F.percentile_approx("notional", list(shares.values()), _QUANTILE_ACCURACY)
-    located = trades.where(is_finite("notional")).join(users, "user_id")
+    finite = trades.where(is_finite("notional"))
+    located = join_lookup(finite, users, ["user_id"], spread_by=["notional", "event_ts"])
     return located.groupBy("country_code").agg(
         F.count("*").alias("tx_count"),
         *(estimates[index].alias(name) for index, name in enumerate(shares)),

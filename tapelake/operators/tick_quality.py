@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapelake.execution import lookup_table
+from tapelake.execution import checkpointed, lookup_table
 from tapelake.functions.numbers import is_finite
 from tapelake.functions.times import FIVE_MINUTES, interval, period_start, seconds_between
 from tapelake.operators.quantiles import medians
@@ -21,8 +21,9 @@ def gaps(ticks: DataFrame, longer_than: timedelta = FIVE_MINUTES) -> DataFrame:
     slices = ticks.groupBy("exchange", period_start("event_ts", longer_than).alias("slice")).agg(
         F.min("event_ts").alias("first_ts"), F.max("event_ts").alias("gap_start")
     )
+    slices = checkpointed(slices)
     resumed = F.lead("first_ts").over(Window.partitionBy("exchange").orderBy("slice"))
-    newest = ticks.agg(F.max("event_ts")).scalar()
+    newest = slices.agg(F.max("gap_start")).scalar()
     return (
         slices.withColumn("resumed", resumed)
         .withColumn("gap_end", F.coalesce("resumed", newest))

@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tapelake.execution import checkpointed
 from tapelake.functions.numbers import is_positive
 from tapelake.functions.times import HOUR, MINUTE, hour_of, period_start
 from tapelake.operators.asof import asof_join
@@ -52,7 +53,7 @@ def with_market_tick(
     Of several ticks at that instant the highest counts. It is null if older than ``max_age``.
     """
     market = market_ticks(ticks).groupBy("event_ts").agg(F.max("last_price").alias("price"))
-    return asof_join(trades, market, "event_ts", max_age, "market")
+    return asof_join(trades, checkpointed(market), "event_ts", max_age, "market")
 
 
 def slippage(trades: DataFrame, ticks: DataFrame) -> DataFrame:

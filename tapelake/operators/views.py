@@ -2,24 +2,32 @@
 
 from pyspark.sql import DataFrame
 
+# Trades are summed before any join, so that even the busiest user brings one row a day to it.
 _ROLLUP = """
 CREATE OR REPLACE TEMPORARY VIEW {view} AS
+WITH totals AS (
+    SELECT {grain}, sum(price) AS price, sum(volume) AS volume, sum(notional) AS notional,
+           count(*) AS trades
+    FROM (SELECT *, window(event_ts, '1 {unit}').start AS {unit}_ts FROM trades)
+    GROUP BY {grain}
+)
 SELECT {keys},
-       avg(price) AS avg_price,
+       sum(price) / sum(trades) AS avg_price,
        sum(volume) AS total_volume,
        sum(notional) AS total_notional,
-       count(*) AS tx_count
-FROM (SELECT *, window(event_ts, '1 {unit}').start AS {unit}_ts FROM {source})
+       sum(trades) AS tx_count
+FROM {source}
 GROUP BY {keys}
 """
 
 VIEWS = {
-    "gold_hourly": {"unit": "hour", "keys": "hour_ts", "source": "trades"},
-    "gold_daily": {"unit": "day", "keys": "day_ts", "source": "trades"},
+    "gold_hourly": {"unit": "hour", "grain": "hour_ts", "keys": "hour_ts", "source": "totals"},
+    "gold_daily": {"unit": "day", "grain": "day_ts", "keys": "day_ts", "source": "totals"},
     "gold_country_daily": {
         "unit": "day",
+        "grain": "day_ts, user_id",
         "keys": "day_ts, country_code",
-        "source": "trades JOIN users USING (user_id)",
+        "source": "totals JOIN users USING (user_id)",
     },
 }
 

@@ -152,3 +152,10 @@ def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+@pytest.mark.parametrize(
+    "name", ["rolling_price_band", "price_twap_hourly", "price_ema", "tick_gaps"]
+)
+def test_reduced_ticks_are_stored_once_and_not_scanned_again(spark, tiny_dir, name):
+    assert "FileScan" not in physical_plan(PLANS[name](spark, tiny_dir))
