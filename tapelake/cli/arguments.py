@@ -61,6 +61,10 @@ _OPTIONS = {
     "--polls": _path("Parquet table of exchange polls"),
     "--trades": _path("Parquet table of newly arrived trades"),
     "--updates": _path("Parquet table of user updates"),
+    "--ids": _path("Parquet table with the user_id of each user to erase"),
+    "--export": {"required": True, "metavar": "FOLDER", "help": "name of the export's folder"},
+    "--to": _path("new folder for the result"),
+    "--release": {"action": "store_true", "help": "also let archived files leave landing"},
     "--data": _path("folder that holds the input tables as <name>.parquet"),
     "--output": _path("new folder for the result; without it, the first rows are shown", False),
     "--users": {
@@ -100,6 +104,11 @@ _COMMANDS: dict[str, tuple[Callable, str]] = {
     "add-trades": (commands.add_trades, "--lake --trades --increment"),
     "backfill": (commands.backfill, f"{_LAKE} --first --last"),
     "quarantine": (commands.quarantine, _LAKE),
+    "replay": (commands.replay, _LAKE),
+    "sweep": (commands.sweep_landing, f"{_LAKE} --landing --layout --release --dry-run"),
+    "erase-users": (commands.erase_users, f"{_LAKE} --ids"),
+    "add-history": (commands.add_history, "--lake"),
+    "restore-export": (commands.restore_export, "--lake --export --to"),
     "compact": (commands.compact, "--lake --inherit"),
     "retention": (commands.retention, "--lake --table --keep"),
     "stream": (commands.stream, "job --lake --members --data --limit --every"),

@@ -11,8 +11,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tapelake.functions.times import DateRange
-from tapelake.jobs import bronze, cycle, gold, increments, polling, reports, silver
+from tapelake.jobs import bronze, cycle, erasure, gold, increments, polling, reports, silver, sweep
 from tapelake.jobs.dashboard import Dashboard
+from tapelake.jobs.export_history import ExportHistory
 from tapelake.jobs.users import UserDimension
 from tapelake.lake import Lake
 from tapelake.operators.dashboard import Filters
@@ -22,6 +23,7 @@ from tapelake.sources.bronze import read_earlier_bronze
 from tapelake.sources.database import UserDatabase
 from tapelake.sources.inputs import no_rows, read_input, read_parquet, stream_input
 from tapelake.sources.landing import Landing
+from tapelake.sources.tables import Written, write_counted
 from tapelake.streaming import landing, polls, prices, trades
 from tapelake.streaming.sinks import run_to_end
 
@@ -130,6 +132,36 @@ def quarantine(spark: SparkSession, args: Namespace) -> None:
     _print(silver.quarantine(_lake(spark, args)))
 
 
+def replay(spark: SparkSession, args: Namespace) -> None:
+    """Add to silver the records that it rejected only for the form of their time."""
+    outcomes = silver.replay_quarantine(_lake(spark, args))
+    _print(dict(outcomes.groupBy("outcome").count().collect()))
+
+
+def sweep_landing(spark: SparkSession, args: Namespace) -> None:
+    """Archive the landing files that bronze holds already."""
+    report = sweep.sweep(_lake(spark, args), _landing(args).read(spark), args.release, args.dry_run)
+    if args.dry_run:
+        _print_rows(report.files.orderBy("file_name"))
+    _print(report)
+
+
+def erase_users(spark: SparkSession, args: Namespace) -> None:
+    """Erase users from the lake, and list the paths that can still hold their records."""
+    _print_rows(erasure.erase_users(_lake(spark, args), spark.read.parquet(args.ids)))
+
+
+def add_history(spark: SparkSession, args: Namespace) -> None:
+    """Add the new tick exports to their history, after which they can be expired."""
+    _print(ExportHistory(_lake(spark, args)).add())
+
+
+def restore_export(spark: SparkSession, args: Namespace) -> None:
+    """Write the ticks of an earlier export again, from the history."""
+    ticks = ExportHistory(_lake(spark, args)).restore(args.export)
+    _print(Written(args.to, write_counted(ticks, args.to)))
+
+
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Pack scattered dates of bronze into large files, and copy in inherited files for good."""
     _print(bronze.compact(_lake(spark, args)))

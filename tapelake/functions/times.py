@@ -19,6 +19,7 @@ EPOCH = datetime(1970, 1, 1)
 
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _STRICT_TIME = rf"^{_DATE}T\d\d:\d\d:\d\d\.\d{{1,3}}(?:Z|[+-]\d\d(?:\d\d)?)\z"
+_FULL_TIME = rf"^{_DATE}[T ]\d\d:\d\d:\d\d(?:\.\d{{1,6}})?(?:Z|[+-]\d\d(?::?\d\d)?)?\z"
 _ISO_TIME = (
     rf"^({_DATE})"
     r"(?:[T ](\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?)?(Z|[+-]\d\d(?::?\d\d)?)?)?\z"
@@ -100,6 +101,11 @@ def lenient_time(text: Column) -> Column:
     return F.coalesce(strict_time(text), F.when(text.rlike(_ISO_TIME), from_instant(in_full)))
 
 
+def full_time(text: Column) -> Column:
+    """Read an ISO 8601 time only if it is given to the second, with up to six fraction digits."""
+    return F.when(text.rlike(_FULL_TIME), lenient_time(text))
+
+
 def event_text(time: Column) -> Column:
     """Write a time like ``2026-01-02T03:04:05.678Z``, cut to milliseconds."""
     return _iso_text(time, fraction_digits=3)

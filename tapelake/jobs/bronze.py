@@ -17,7 +17,6 @@ from tapelake.operators import ingest as rules
 from tapelake.operators.frames import stacked
 from tapelake.operators.narrowing import matching_rows
 from tapelake.sources.bronze import INHERITANCE, as_inherited
-from tapelake.sources.ledger import Ledger
 from tapelake.sources.tables import Written
 
 log = logging.getLogger(__name__)
@@ -63,7 +62,7 @@ def ingest(lake: Lake, landing: DataFrame, options: IngestOptions = ALL_FILES) -
     taken, so a stop at any point neither loses nor doubles it. What became of each file is noted
     in the audit table ``last_ingest``.
     """
-    ledger, number = _ledger(lake), lake.bronze.last_ingest_number() + 1
+    number, ledger = lake.bronze.last_ingest_number() + 1, lake.ledger()
     files = landing.where(matches_glob(F.col("file_name"), options.pattern))
     known = ledger.entries_for(files)
     with _examined(files, known, options) as examined:
@@ -99,7 +98,7 @@ def ingest(lake: Lake, landing: DataFrame, options: IngestOptions = ALL_FILES) -
 
 def waiting_files(lake: Lake, landing: DataFrame) -> DataFrame:
     """What is still in landing: every file that has not been moved to bronze."""
-    judged = rules.with_taken(landing, _ledger(lake).entries_for(landing))
+    judged = rules.with_taken(landing, lake.ledger().entries_for(landing))
     return judged.where(~F.col("is_taken")).select(*landing.columns)
 
 
@@ -125,10 +124,6 @@ def compact(lake: Lake) -> Written:
     return table.publish(draft, scattered, None if inherited is None else INHERITANCE)
 
 
-def _ledger(lake: Lake) -> Ledger:
-    return Ledger(lake.audit("landing_ledger"), lake.bronze)
-
-
 @contextmanager
 def _examined(
     files: DataFrame, known: DataFrame | None, options: IngestOptions

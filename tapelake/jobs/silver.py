@@ -1,14 +1,14 @@
 """Bronze to silver: full rebuilds, backfills, keyed merges and the quarantine."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapelake.execution import cached, run_together
-from tapelake.functions.times import DateRange, day_of
+from tapelake.execution import cached, checkpointed, run_together
+from tapelake.functions.times import DateRange, day_of, full_time
 from tapelake.lake import TICK_EXPORT, Lake, Refresh
 from tapelake.operators import cleaning
 from tapelake.operators.frames import labelled
@@ -19,6 +19,9 @@ from tapelake.sources.exports import new_run_id
 from tapelake.sources.keyed import KeyedTable
 from tapelake.sources.tables import BY_EVENT_DATE, Batch, Written, event_dates
 
+# A rebuilt table holds none of the records that were recovered from the quarantine.
+_NONE_REPLAYED = Batch("replay", -1)
+
 
 def refresh(lake: Lake) -> Refresh:
     """Rebuild both silver tables from all of bronze and export the ticks under a new run id.
@@ -34,8 +37,8 @@ def refresh(lake: Lake) -> Refresh:
         }
         drafts = run_together(lake.spark, writes)
     outputs = {
-        "silver_trades": trades.publish(drafts["trades"]),
-        "silver_ticks": ticks.publish(drafts["ticks"]),
+        "silver_trades": trades.publish(drafts["trades"], None, _NONE_REPLAYED),
+        "silver_ticks": ticks.publish(drafts["ticks"], None, _NONE_REPLAYED),
         "tick_export": lake.exports.write(run_id, {TICK_EXPORT: ticks.read()})[TICK_EXPORT],
     }
     ticks.note(source)
@@ -52,12 +55,13 @@ def refresh_if_stale(lake: Lake) -> Refresh:
 def refresh_trades(lake: Lake) -> Written:
     """Rebuild only the trade table."""
     with cached(_records(lake, TRADE_FIELDS)) as records:
-        return lake.silver("trades").replace(cleaning.clean_trades(records))
+        return lake.silver("trades").replace(cleaning.clean_trades(records), None, _NONE_REPLAYED)
 
 
 def refresh_ticks(lake: Lake) -> Written:
     """Rebuild only the tick table."""
-    return lake.silver("ticks").replace(cleaning.clean_ticks(_records(lake, TICK_FIELDS)))
+    ticks = cleaning.clean_ticks(_records(lake, TICK_FIELDS))
+    return lake.silver("ticks").replace(ticks, None, _NONE_REPLAYED)
 
 
 def backfill_ticks(lake: Lake, dates: DateRange) -> Written:
@@ -87,6 +91,38 @@ def quarantine(lake: Lake) -> Written:
     return lake.audit("quarantine").replace(cleaning.rejected_files(records))
 
 
+def replay_quarantine(lake: Lake) -> DataFrame:
+    """Add to silver, once, the records that it rejected only for the form of their time.
+
+    Returns the outcome of each file with a bad time; the others that fail stay in the quarantine.
+    A rebuild or backfill goes by the strict rule again, so replay after each rebuild.
+    """
+    replayed = Batch(_NONE_REPLAYED.source, lake.bronze.last_ingest_number())
+    fields = (*cleaning.DECIDING_FIELDS, "price")
+    with cached(parse_records(lake.bronze.read(), fields, lake.member_names)) as records:
+        mean_price = F.lit(records.agg(F.avg("price")).first()[0]).cast("double")
+        rejected = checkpointed(cleaning.rejected_files(records, "modified_at", "ingest_number"))
+    untimed, fields = rejected.where("reason = 'bad_time'"), (*TRADE_FIELDS, *TICK_FIELDS)
+    retimed = checkpointed(parse_records(untimed, fields, lake.member_names, full_time))
+    outcomes = cleaning.replay_outcomes(retimed, mean_price)
+
+    def add(name: str, clean: Callable[[DataFrame], DataFrame]) -> None:
+        table = lake.silver(name)
+        first = table.last_applied(replayed.source) + 1
+        if first <= replayed.number:
+            new = retimed.where(F.col("ingest_number").between(first, replayed.number))
+            table.append(clean(new), replayed)
+
+    remaining = rejected.join(outcomes.where("outcome != 'rejected'"), "file_path", "left_anti")
+    writes = {
+        "trades": partial(add, "trades", partial(cleaning.clean_trades, mean_price=mean_price)),
+        "ticks": partial(add, "ticks", cleaning.clean_ticks),
+    }
+    run_together(lake.spark, writes)
+    lake.audit("quarantine").replace(remaining.drop("modified_at", "ingest_number"))
+    return outcomes
+
+
 def describe_outputs(lake: Lake) -> DataFrame:
     """Rows, mean price and last event per day of both silver tables and the current export."""
     price = {"last_price": "price"}

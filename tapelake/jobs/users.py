@@ -39,6 +39,15 @@ class UserDimension:
         }
         return run_together(self.rejected.spark, writes)
 
+    def remove(self, users: DataFrame) -> None:
+        """Rewrite the dimension without ``users``, if it holds any of them."""
+        if not self.read().join(users, "user_id", "left_semi").isEmpty():
+            self._users.replace(self.read().join(users, "user_id", "left_anti"))
+
+    def version(self) -> int:
+        """A number that rises with every write."""
+        return self._users.table.version().number
+
     def _apply(self, updates: DataFrame) -> Written:
         return self._users.merge(updates.withColumnRenamed("update_id", "last_update_id"))
 

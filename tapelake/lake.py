@@ -9,6 +9,7 @@ from tapelake.session import scratch_folder
 from tapelake.sources.bronze import Bronze
 from tapelake.sources.exports import Exports
 from tapelake.sources.filesystem import Folder
+from tapelake.sources.ledger import Ledger
 from tapelake.sources.tables import BY_EVENT_DATE, Table, Written
 
 TICK_EXPORT = "price_ticks"
@@ -49,6 +50,10 @@ class Lake:
         """The raw files."""
         return Bronze(self.spark, self.path("bronze"), self.inherited_bronze)
 
+    def ledger(self) -> Ledger:
+        """What is known of landing files as of now."""
+        return Ledger(self.audit("landing_ledger"), self.bronze)
+
     def silver(self, name: str) -> Table:
         """A table of typed records, partitioned by event date."""
         return Table(self.spark, self.path(f"silver/{name}"), BY_EVENT_DATE)

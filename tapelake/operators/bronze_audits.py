@@ -3,8 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapelake.execution import across_cores
+from tapelake.functions.json_values import json_object, with_json_text
 from tapelake.operators.cleaning import DECIDING_FIELDS, is_envelope, is_tick, is_trade
+from tapelake.operators.frames import with_computed
 from tapelake.operators.ingest import with_file_date
+from tapelake.operators.narrowing import matching_rows
 from tapelake.operators.polls import with_reading
 from tapelake.operators.records import parse_records
 from tapelake.schemas import READING
@@ -18,6 +22,14 @@ def misplaced_files(bronze: DataFrame) -> DataFrame:
     )
 
 
+def files_of_users(bronze: DataFrame, users: DataFrame) -> DataFrame:
+    """The files, without content, whose ``user_id`` is one of ``users``, as a number or as text."""
+    owner = json_object(F.col("json_text"), {"user_id": "string"})["user_id"]
+    owned = with_computed(with_json_text(across_cores(bronze), "content"), owner=owner)
+    wanted = users.select(F.col("user_id").cast("string").alias("owner"))
+    return matching_rows(owned.drop("content", "json_text"), wanted, ["owner"]).drop("owner")
+
+
 def changed_readings(bronze: DataFrame) -> DataFrame:
     """The envelopes whose stored reading is not what their raw response gives today."""
     parts = dict(zip(READING, ("price", "quote", "error"), strict=True))

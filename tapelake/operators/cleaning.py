@@ -36,13 +36,14 @@ def is_tick() -> Column:
     return is_envelope() & _tick_fault().isNull()
 
 
-def clean_trades(records: DataFrame) -> DataFrame:
+def clean_trades(records: DataFrame, mean_price: Column | None = None) -> DataFrame:
     """The trades among parsed records, with the file's time as ``arrived_at``.
 
-    A missing price becomes the mean price of all records, those dropped here included. The
-    notional is left as it was. ``records`` is read twice, so cache it.
+    A missing price becomes the mean price of all records, those dropped here included, unless
+    another is given. The notional is left as it was. ``records`` is read twice, so cache it.
     """
-    mean_price = records.agg(F.avg("price")).scalar()
+    if mean_price is None:
+        mean_price = records.agg(F.avg("price")).scalar()
     filled = records.where(is_trade()).withColumn("price", F.coalesce("price", mean_price))
     priced = filled.where(F.col("price").isNotNull())
     return priced.select(*TRADE_FIELDS, F.col("modified_at").alias("arrived_at"))
@@ -53,7 +54,7 @@ def clean_ticks(records: DataFrame) -> DataFrame:
     return records.where(is_tick()).select(*TICK_FIELDS, F.col("modified_at").alias("arrived_at"))
 
 
-def rejected_files(records: DataFrame) -> DataFrame:
+def rejected_files(records: DataFrame, *further: str) -> DataFrame:
     """The parsed files that are neither trade nor tick, with the first rule that they break."""
     is_other = ~F.col("is_object")
     kind = F.when(is_other, "other").when(is_envelope(), "tick").otherwise("trade")
@@ -63,6 +64,22 @@ def rejected_files(records: DataFrame) -> DataFrame:
         kind.alias("record_kind"),
         F.when(is_other, "not_object").otherwise(fault).alias("reason"),
         "content",
+        *further,
+    )
+
+
+def replay_outcomes(records: DataFrame, mean_price: Column) -> DataFrame:
+    """Whether each parsed file gives a trade, a tick, both or neither, and what they hold."""
+    price = F.coalesce("price", mean_price)
+    trade, tick = is_trade() & price.isNotNull(), is_tick()
+    outcome = F.when(trade & tick, "both").when(trade, "trade").when(tick, "tick")
+    return records.select(
+        "file_path",
+        outcome.otherwise("rejected").alias("outcome"),
+        "event_ts",
+        F.when(trade, F.col("transaction_id")).alias("transaction_id"),
+        F.when(trade, price).alias("price"),
+        *(F.when(tick, F.col(name)).alias(name) for name in ("exchange", "last_price")),
     )
 
 

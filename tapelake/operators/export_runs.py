@@ -1,8 +1,12 @@
 """Questions about an export folder, given as its rows with the ``file_path`` that each lies in."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tapelake.execution import checkpointed
+from tapelake.operators.frames import stacked
+from tapelake.operators.hot_keys import join_lookup
+
 TICK_VALUES = ("exchange", "quote_symbol", "event_ts", "last_price")
 
 
@@ -47,6 +51,34 @@ def changes_between_runs(exports: DataFrame, table: str) -> DataFrame:
     )
 
 
+def counts_per_run(exports: DataFrame, table: str, after: str) -> DataFrame:
+    """Each tick's ``row_count`` in each finished run whose ``folder`` sorts after ``after``."""
+    newer = F.col("is_data") & _is_run(table) & (F.col("folder") > after)
+    rows = _with_folder(exports.where(F.col("file_path") > after)).where(newer)
+    return checkpointed(rows.groupBy(*TICK_VALUES, "folder").agg(F.count("*").alias("row_count")))
+
+
+def stretches(counts: DataFrame, lasting: DataFrame | None) -> DataFrame:
+    """The longest stretches of successive runs in which a tick keeps its count.
+
+    ``lasting`` are the stretches that reached up to the run before the first of ``counts``.
+    """
+    # The empty name stands for that earlier run. This window holds one row for each run.
+    by_name, seen = Window.orderBy("folder"), counts.withColumn("first_run", F.col("folder"))
+    if lasting is not None:
+        seen = stacked([seen, lasting.drop("end_run").withColumn("folder", F.lit(""))])
+    places = {"number": F.row_number().over(by_name), "next_run": F.lead("folder").over(by_name)}
+    runs = seen.select("folder").distinct().withColumns(places)
+    alike = Window.partitionBy(*TICK_VALUES, "row_count").orderBy("number")
+    return (
+        join_lookup(seen, runs, ["folder"], spread_by=TICK_VALUES)
+        .withColumn("stretch", F.col("number") - F.row_number().over(alike))
+        .groupBy(*TICK_VALUES, "row_count", "stretch")
+        .agg(F.min("first_run").alias("first_run"), F.max_by("next_run", "number").alias("end_run"))
+        .select(*TICK_VALUES, "first_run", "end_run", "row_count")
+    )
+
+
 def folder_sizes(exports: DataFrame) -> DataFrame:
     """The files and rows of each top folder. It ``is_finished`` once it has data rows."""
     is_data, rows = F.col("is_data"), F.col("count")

@@ -16,6 +16,8 @@ DEFAULT_PATTERN = f"{ASSET_SYMBOL.lower()}_*.json"
 # What a listing tells about a file. While both stay the same, so does its content.
 LISTING = ["file_name", "modified_at"]
 
+_CLASH_SUFFIX = r"_[0-9a-f]{32}(?=\.json\z)"
+
 
 def with_file_date(files: DataFrame) -> DataFrame:
     """Add ``is_json``, ``file_date`` and ``date_source``.
@@ -112,6 +114,31 @@ def bronze_rows(outcomes: DataFrame) -> DataFrame:
     )
 
 
+def sweep_plan(files: DataFrame, bronze: DataFrame) -> DataFrame:
+    """Each landing file with the least ``bronze_path`` that holds it, and an ``action``.
+
+    Bronze holds a file if it has equal content under its name, with or without the suffix of a
+    clash. Then the action is ``archive``. Otherwise it is ``keep_changed`` if bronze knows the
+    name, and ``keep_new`` if not. Only digests of contents are shuffled.
+    """
+    stored = F.substring_index("file_path", "/", -1)
+    names = F.array(stored, F.regexp_replace(stored, _CLASH_SUFFIX, ""), "landing_name")
+    held = bronze.select("*", F.explode(F.array_distinct(names)).alias("file_name"))
+    namesakes = (
+        matching_rows(held.select("file_name", "file_path", content_digest()), files, ["file_name"])
+        .groupBy("file_name", F.col("digest").alias("held_digest"))
+        .agg(F.min("file_path").alias("file_path"))
+    )
+    path = F.min(F.when(F.col("digest") == F.col("held_digest"), F.col("file_path")))
+    kept = F.when(F.count("file_path") > 0, "keep_changed").otherwise("keep_new")
+    return (
+        files.select(*LISTING, content_digest())
+        .join(namesakes, "file_name", "left")
+        .groupBy(*LISTING, "digest")
+        .agg(F.nvl2(path, F.lit("archive"), kept).alias("action"), path.alias("bronze_path"))
+    )
+
+
 def ingest_counts(routed: DataFrame) -> DataFrame:
     """One row of ``scanned``, ``moved`` and ``skipped``."""
     return routed.agg(

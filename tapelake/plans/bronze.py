@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapelake.execution import checkpointed
-from tapelake.jobs import bronze
+from tapelake.jobs import bronze, sweep
 from tapelake.lake import Lake
 from tapelake.operators import bronze_audits, discovery, ingest
 from tapelake.sources.inputs import read_input
@@ -30,6 +30,14 @@ def bronze_dry_run(spark: SparkSession, data_dir: str, limit: int = 200) -> Data
     return taken.select("file_name", "position", action.alias("action"), "folder")
 
 
+def landing_sweep_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the landing files that bronze holds already, and say why each other one stays."""
+    lake = Lake.scratch(spark, read_input(spark, data_dir, "bronze_files"))
+    report = sweep.sweep(lake, read_input(spark, data_dir, "landing_files"))
+    log.info("%s", report)
+    return report.files.drop("destination")
+
+
 def landing_stuck_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that pile up in landing because no ingest will take them, and why."""
     return ingest.stuck_files(read_input(spark, data_dir, "landing_files"))

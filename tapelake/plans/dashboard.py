@@ -9,6 +9,7 @@ from tapelake.execution import checkpointed
 from tapelake.functions.times import DateRange, day_of
 from tapelake.jobs import reports
 from tapelake.jobs.dashboard import Dashboard
+from tapelake.jobs.export_history import ExportHistory
 from tapelake.lake import TICK_EXPORT, Lake
 from tapelake.operators import dashboard, export_runs, price_series, rollups
 from tapelake.operators.dashboard import NO_FILTERS, Filters
@@ -99,6 +100,13 @@ def export_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_runs.changes_between_runs(exports, TICK_EXPORT)
 
 
+def export_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fold all finished tick exports into one history from which each can be restored."""
+    history = ExportHistory(Lake.scratch(spark))
+    history.add(read_input(spark, data_dir, "tick_exports"))
+    return history.read()
+
+
 def export_retention(spark: SparkSession, data_dir: str, keep: int = 3) -> DataFrame:
     """Which export folders can be expired while the ``keep`` newest finished runs stay."""
     folders = checkpointed(export_runs.folder_sizes(read_input(spark, data_dir, "tick_exports")))

@@ -77,6 +77,13 @@ def silver_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.audit("quarantine").read().drop("content")
 
 
+def quarantine_replay_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover the records that silver rejected only for the form of their time."""
+    lake = _lake_on_bronze(spark, data_dir)
+    log.info("%s", silver.refresh(lake))
+    return silver.replay_quarantine(lake)
+
+
 def imputation_impact_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far filling missing prices with the batch mean shifts each day's mean price."""
     return cleaning.daily_fill_impact(read_input(spark, data_dir, "bronze_files"))

@@ -4,11 +4,13 @@ import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tapelake.jobs import reports
+from tapelake.jobs import erasure, gold, reports, silver
 from tapelake.jobs.users import UserDimension, publish_history
 from tapelake.lake import Lake
 from tapelake.operators import sketches, traders, users
+from tapelake.operators.frames import stacked
 from tapelake.sources.inputs import read_input
 
 log = logging.getLogger(__name__)
@@ -23,6 +25,26 @@ def user_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return users.upsert_actions(before, dimension.read())
 
 
+def user_erasure_job(spark: SparkSession, data_dir: str, country_code: str = "XQ") -> DataFrame:
+    """Erase one country's users from a whole lake, and count each store before and after."""
+    registry = read_input(spark, data_dir, "user_registry")
+    lake = Lake.scratch(spark, read_input(spark, data_dir, "bronze_files"))
+    UserDimension(lake).create_if_missing(registry)
+    silver.refresh_trades(lake)
+    gold.refresh_from_silver(lake, registry)
+    before = erasure.stock(lake).withColumnRenamed("count", "before").drop("avg_price")
+    erasure.erase_users(lake, registry.where(F.col("country_code") == country_code))
+    return (
+        stacked([before, erasure.stock(lake)])
+        .groupBy("store_name", "day")
+        .agg(
+            F.max("before").alias("before_count"),
+            F.coalesce(F.max("count"), F.lit(0)).alias("after_count"),
+            F.max("avg_price").alias("after_avg_price"),
+        )
+    )
+
+
 def user_country_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish and return the countries that upserts overwrite, with the times they held."""
     lake, read = Lake.scratch(spark), partial(read_input, spark, data_dir)

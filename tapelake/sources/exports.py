@@ -55,6 +55,20 @@ class Exports:
         found = [(name, self._has_data(name)) for name in self._folder.list(f"{table}__*")]
         return self._spark.createDataFrame(found, "folder string, is_finished boolean")
 
+    def runs_after(self, table: str, folder: str) -> list[DataFrame]:
+        """The rows of each finished run after ``folder``, with a ``file_path`` that names it."""
+        names = [name for name in self._folder.list(f"{table}__*") if name > folder]
+        return [
+            self._data_files()
+            .parquet(f"{self.path}/{name}")
+            .withColumn("file_path", F.concat(F.lit(f"{name}/"), "_metadata.file_name"))
+            for name in filter(self._has_data, names)
+        ]
+
+    def folders(self) -> list[str]:
+        """The paths of all runs of all tables."""
+        return [f"{self.path}/{name}" for name in self._folder.list("*__*")]
+
     def _has_data(self, name: str) -> bool:
         files = self._data_files().load(f"{self.path}/{name}", format="binaryFile")
         return bool(files.inputFiles())
