@@ -4,8 +4,8 @@
 2. Those whose sketches agree in a band share a bucket. Each member of a bucket is paired with the
    bucket's most typical member only, so a bucket of any size costs as many pairs as it has members.
 3. A pair whose sketches make the threshold plausible is verified on its full sets.
-4. Where the members of a bucket still lie in different groups, an exact filter names those pairs
-   among them that could join two groups, and step 3 decides them. No bucket is capped.
+4. Where the members of a bucket still lie in different groups, ``mixed_buckets`` names the pairs
+   that could join two of them, and step 3 decides those. No bucket is capped.
 """
 
 from functools import partial
@@ -20,14 +20,12 @@ from tapelake.execution import across_cores
 from tapelake.llm import tasks
 from tapelake.llm.components import connected_components
 from tapelake.llm.frames import stored, stored_lookup, stored_with, with_fields
+from tapelake.llm.mixed_buckets import pairs_across_groups
 from tapelake.llm.setsketch import SetSketch
 from tapelake.llm.shingles import hashed_shingles, shingle_set
 from tapelake.operators.hot_keys import salted_join, with_group_totals
 from tapelake.operators.narrowing import matching_rows
 
-# Keeps floating-point error in a bound from ruling out a pair that is exactly at the threshold.
-_SLACK = 1e-6
-
 
 def near_duplicate_groups(
     docs: DataFrame,
@@ -110,7 +108,7 @@ def _links(originals: DataFrame, texts: DataFrame, sketch: SetSketch, width: int
     undecided, count = stored_with(members.join(_undecided(spokes, groups), "node"), F.count("*"))
     if not count:
         return groups
-    pairs = _pairs_across_groups(undecided, sketch.threshold, width)
+    pairs = pairs_across_groups(undecided, sketch.threshold, width)
     return groups.union(_confirmed(pairs, undecided, sketch, width))
 
 
@@ -140,47 +138,6 @@ def _undecided(spokes: DataFrame, groups: DataFrame) -> DataFrame:
     return undecided.select("node", "component").distinct()
 
 
-def _pairs_across_groups(members: DataFrame, threshold: float, width: int) -> DataFrame:
-    """The pairs from different groups that a positional prefix filter cannot rule out.
-
-    Order all shingles from rare to common. Two sets overlap in no more shingles than either has
-    left from their first common one on, which limits the size of a partner met there. Documents
-    that merely share a passage, or stray too far from a common source, meet no partner at all.
-    """
-    shingle = tasks.array_function(members.sparkSession, partial(_sets, width), "array<long>")
-    held = members.select(
-        "node", "component", "size", F.xxhash64("text").alias("version"), shingle("text").alias("s")
-    )
-    shared = with_group_totals(
-        held.withColumn("shingle", F.explode("s")).drop("s"),
-        ["shingle"],
-        {"holders": F.count("*"), "mixed": F.min("component") != F.max("component")},
-        spread_by=["node"],
-        having=F.col("mixed"),
-    )
-    common_first = Window.partitionBy("node", "version").orderBy(F.desc("holders"), "shingle")
-    reach = F.row_number().over(common_first) * (1 + 1 / threshold) - F.col("size") + _SLACK
-    prefixes = stored(
-        shared.select("shingle", "node", "component", "size", reach.alias("reach")).where(
-            F.col("reach") >= threshold * F.col("size")
-        )
-    )
-    partners = prefixes.where("reach >= size").toDF(
-        "shingle", "partner", "partner_component", "partner_size", "partner_reach"
-    )
-    # Partners are first met as a class, so that the members of one group never meet each other.
-    kind = ["shingle", "partner_component", "partner_size"]
-    met = salted_join(prefixes, partners.select(*kind).distinct(), ["shingle"], ["node"]).where(
-        "component != partner_component AND partner_size <= least(size, reach)"
-    )
-    return (
-        salted_join(stored(met), partners, kind, ["node"])
-        .where("size <= partner_reach AND (partner_size < size OR partner < node)")
-        .select("node", "partner")
-        .distinct()
-    )
-
-
 def _confirmed(pairs: DataFrame, members: DataFrame, sketch: SetSketch, width: int) -> DataFrame:
     """The pairs that are plausible by their sketches and similar by their full sets."""
     spark = pairs.sparkSession
@@ -213,11 +170,6 @@ def _sketches(sketch: SetSketch, width: int, texts: pa.Array) -> pa.Array:
     return tasks.struct_array(size=np.diff(offsets), registers=registers)
 
 
-def _sets(width: int, texts: pa.Array) -> pa.Array:
-    hashes, offsets = hashed_shingles(texts, width)
-    return tasks.list_array(hashes.view(np.int64), offsets)
-
-
 def _plausible(sketch: SetSketch, left: pa.Array, right: pa.Array, *sizes: pa.Array) -> pa.Array:
     registers = (tasks.array_matrix(side, np.uint16, sketch.size) for side in (left, right))
     return pa.array(sketch.compare(*registers, *(side.to_numpy() for side in sizes))[1])

@@ -7,12 +7,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tapelake.llm import near_dedup
+from tapelake.llm import mixed_buckets
 from tapelake.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
 from tapelake.llm.setsketch import SetSketch
 from tapelake.llm.tasks import offsets_of
 from tests.llm import support
-from tests.llm.support import DOCUMENTS, ODD_TEXTS, documents, edited, prose
+from tests.llm.support import DOCUMENTS, ODD_TEXTS, documents, edited, prose, smallest_reachable
 
 
 def shingles(text):
@@ -43,7 +43,7 @@ def sketches(sketch, sets):
 def test_groups_equal_those_of_all_pairs(spark, percent):
     texts = crowded_texts()
     found = sorted(near_duplicate_groups(documents(spark, texts), percent / 100).collect())
-    components = support.smallest_reachable(len(texts), all_links(texts, percent))
+    components = smallest_reachable(len(texts), all_links(texts, percent))
     assert found == [
         (at, len(shingles(text)), component, at == component)
         for at, (text, component) in enumerate(zip(texts, components))
@@ -58,14 +58,27 @@ def test_the_threshold_is_inclusive_and_a_long_text_counts_to_its_end(spark):
     assert support.column(groups, "component_id") == [0, 0, 2, 3, 4, 5, 4]
 
 
-def test_the_filter_for_crowded_buckets_keeps_all_links_and_spares_a_shared_passage(spark):
-    passage = prose(9, 150)
-    texts = crowded_texts()[:260] + [f"{passage} {prose(900 + n, 20)}" for n in range(100)]
+def candidates(spark, texts):
     rows = [(at, at, len(shingles(text)), text.encode()) for at, text in enumerate(texts)]
     members = spark.createDataFrame(rows, "node long, component long, size long, text binary")
-    found = near_dedup._pairs_across_groups(members, 0.85, 5).collect()
-    pairs = {tuple(sorted(pair)) for pair in found}
-    assert pairs >= all_links(texts, 85) and max(max(pair) for pair in pairs) < 260
+    found = mixed_buckets.pairs_across_groups(members, 0.85, 5).collect()
+    return {tuple(sorted(pair)) for pair in found}
+
+
+def test_mixed_buckets_lose_no_connection_and_spare_a_shared_passage(spark):
+    passage = prose(9, 150)
+    texts = crowded_texts()[:260] + [f"{passage} {prose(900 + n, 20)}" for n in range(100)]
+    pairs, links = candidates(spark, texts), all_links(texts, 85)
+    assert smallest_reachable(360, pairs & links) == smallest_reachable(360, links)
+    assert max(max(pair) for pair in pairs) < 260
+
+
+def test_variants_of_a_lost_original_are_not_paired_up(spark, monkeypatch):
+    monkeypatch.setattr(mixed_buckets, "_TILE_SHINGLES", 40_000)
+    texts = [edited(prose(11, 300), seed, 3) for seed in range(500)]
+    pairs, links = candidates(spark, texts), all_links(texts, 85)
+    assert smallest_reachable(500, pairs & links) == smallest_reachable(500, links)
+    assert len(links) > 100 and len(pairs) < 8 * len(texts)
 
 
 def test_null_ids_repeated_rows_and_clashing_columns(spark):
