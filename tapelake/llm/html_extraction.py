@@ -21,7 +21,7 @@ from tapelake.llm.frames import bounded_sample
 from tapelake.llm.html_pages import HEADINGS, ITEMS, PARAGRAPHS, Block, Element, read_page
 
 # A feature is a zone and a kind. The zone is "inside" or "outside" on a page that marks its
-# article. On any other page it is "near" within the section of the title, and "far" beyond it.
+# article, else "near" or "far" on one whose title heads a section, and else "plain".
 Feature = tuple[str, str]
 Weights = Mapping[Feature, float]
 
@@ -79,7 +79,7 @@ def extract_main_text(
 def weights_from(counts: Mapping[Feature, tuple[int, int]]) -> Weights:
     """Scores from how often each feature was seen within content, and how often in all."""
     weights = {}
-    for zone in ("near", *_ZONE_PRIORS):
+    for zone in ("plain", "near", *_ZONE_PRIORS):
         for kind, prior in (_WORD_PRIORS | _TAG_PRIORS).items():
             content, total = counts.get((zone, kind), (0, 0))
             believed = _ZONE_PRIORS.get(zone, prior) * _PRIOR_STRENGTH
@@ -92,7 +92,7 @@ def weights_from(counts: Mapping[Feature, tuple[int, int]]) -> Weights:
 def main_text(markup: str, weights: Weights) -> str:
     """The main text of one page."""
     sequence = read_page(markup)
-    features = zip(sequence, _marked_zones(sequence) or _title_zones(sequence), _kinds(sequence))
+    features = zip(sequence, _views(sequence)[0], _kinds(sequence))
     scores = [
         0 if isinstance(item, Block) and not _is_text(item) else weights[zone, kind] * _size(item)
         for item, zone, kind in features
@@ -162,8 +162,11 @@ def _marked_zones(sequence: list[Element | Block]) -> list[str] | None:
     return ["inside" if first <= place <= last else "outside" for place in range(len(sequence))]
 
 
-def _title_zones(sequence: list[Element | Block]) -> list[str]:
-    return ["near" if _element(item).near_title else "far" for item in sequence]
+def _views(sequence: list[Element | Block]) -> list[list[str]]:
+    """The zones of a page by each cue that it has, the most telling first."""
+    by_title = ["near" if _element(item).near_title else "far" for item in sequence]
+    cues = [_marked_zones(sequence), by_title if "far" in by_title else None]
+    return [*filter(None, cues), ["plain"] * len(sequence)]
 
 
 def _element(item: Element | Block) -> Element:
@@ -200,7 +203,7 @@ def _tally(markup: str, label: str | None) -> list[tuple[str, str, int, int]]:
         truth = {" ".join(line.split()) for line in label.splitlines()}
         content = [place for place in texts if sequence[place].text in truth]
     within, total = Counter(), Counter()
-    for zones in (marked, _title_zones(sequence)) if content else ():
+    for zones in _views(sequence) if content else ():
         for place, (item, zone, kind) in enumerate(zip(sequence, zones, kinds)):
             total[zone, kind] += _size(item)
             within[zone, kind] += _size(item) * (content[0] <= place <= content[-1])
