@@ -21,7 +21,8 @@ from tapelake.llm.frames import bounded_sample, with_fields
 
 UNDETERMINED = "und"
 
-_PASSAGE = r"(?s).{1,200}\S{0,50}"
+# A passage is a sentence, or some 200 characters of a longer one.
+_PASSAGE = r"\S[^.!?\n]{0,200}\S{0,50}"
 _MAX_LANGUAGES = 1024
 # Texts are cut into lanes of this length and parsed side by side. A phrase ends with its lane.
 _LANE_BYTES = 512
@@ -41,19 +42,24 @@ def train(
 
     Up to ``documents_per_language`` distinct texts are drawn, and passages from anywhere in them
     are taken in turn until a language has ``bytes_per_language``, or its equal share of
-    ``total_bytes``. A task needs about 300 bytes of memory for each. No such rows give a model
-    without languages; more than 1,024 languages are refused.
+    ``total_bytes``. A task needs about 300 bytes of memory for each. Passages found under several
+    languages come last, since such boilerplate would draw every text that holds it to one of them.
+    No usable rows give a model without languages; more than 1,024 languages are refused.
     """
     usable = labelled.select(
         F.col(language_column).cast("string").alias("language"), F.col(text_column).alias("text")
     ).where(F.col("language").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    passages = bounded_sample(usable, documents_per_language, per="language").select(
-        "language",
-        F.xxhash64("text").alias("document"),
-        F.explode(F.regexp_extract_all("text", F.lit(_PASSAGE), 0)).alias("passage"),
+    sample = bounded_sample(usable, documents_per_language, per="language")
+    passage = F.explode(F.regexp_extract_all("text", F.lit(_PASSAGE), 0))
+    passages = (
+        sample.withColumn("document", F.xxhash64("text"))
+        .select("language", "document", passage.alias("passage"))
+        .groupBy("language", "passage")
+        .agg(F.min("document").alias("document"))
+        .withColumn("languages", F.count("*").over(Window.partitionBy("passage")))
     )
     shuffled = Window.partitionBy("language", "document").orderBy(F.xxhash64("passage"))
-    in_turn = Window.partitionBy("language").orderBy("turn", "document")
+    in_turn = Window.partitionBy("language").orderBy("languages", "turn", "document")
     size = F.octet_length("passage")
     samples = (
         passages.withColumn("turn", F.row_number().over(shuffled))
