@@ -65,6 +65,14 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return _estimated_bytes(rows) <= _broadcast_threshold(rows.sparkSession)
 
 
+def fits_one_task(rows: DataFrame) -> bool:
+    """Whether Spark's size estimate for ``rows`` is within the size that it wants for a task."""
+    spark = rows.sparkSession
+    wanted = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    sizes = spark._jvm.org.apache.spark.network.util.JavaUtils
+    return _estimated_bytes(rows) <= sizes.byteStringAsBytes(wanted)
+
+
 def lookup_table(rows: DataFrame) -> DataFrame:
     """Checkpoint ``rows`` for a join, as a broadcast if their measured size allows it.
 

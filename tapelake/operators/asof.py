@@ -5,9 +5,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tapelake.execution import fits_one_task
 from tapelake.functions.times import interval, period_number
 from tapelake.operators.frames import stacked
-from tapelake.operators.timeline import SLICE
+from tapelake.operators.timeline import SLICE, Timeline, is_crowded, up_to
 
 
 def asof_join(
@@ -16,31 +17,30 @@ def asof_join(
     """Add to each row, as the struct ``name``, the latest fact at or before its ``time``.
 
     It is null if that fact is more than ``tolerance`` old. ``facts`` holds one row per instant.
-    The search runs on distinct instants within slices, so many rows at one instant meet only in
-    an equi-join, which adaptive execution splits.
+    The search runs on distinct instants within minutes, of which crowded ones are cut finer. Many
+    rows at one instant meet only in an equi-join, which adaptive execution splits.
     """
-    slice_number = period_number(F.col(time), SLICE).alias("_slice")
+    slice_number = period_number(F.col(time), SLICE).alias("_minute")
     known = facts.select("*", slice_number)
     probes = rows.select(time).distinct().select(time, slice_number, F.lit(True).alias("_is_probe"))
     events = stacked([known, _seeds_of_later_slices(known, time, tolerance), probes])
 
-    fact = F.when(F.col("_is_probe").isNull(), F.struct(*facts.columns))
-    facts_first = Window.partitionBy("_slice").orderBy(time, "_is_probe")
-    so_far = facts_first.rowsBetween(Window.unboundedPreceding, 0)
-    found = events.withColumn(name, F.last(fact, ignorenulls=True).over(so_far))
+    fact = F.when(F.col("_is_probe").isNull(), F.struct(time, *facts.drop(time).columns))
+    bursts = not fits_one_task(events) and is_crowded(events, ["_minute"])
+    found = Timeline(["_minute"], time, sliced=bursts).scan(events, **{name: up_to(F.max, fact)})
     fresh = F.col(name)[time] >= F.col(time) - interval(tolerance)
     return rows.join(found.where(F.col("_is_probe") & fresh).select(time, name), time, "left")
 
 
 def _seeds_of_later_slices(known: DataFrame, time: str, tolerance: timedelta) -> DataFrame:
     """Each slice's last fact, copied to the later slices that it can be the latest fact for."""
-    number, reach = F.col("_slice"), tolerance // SLICE + 1
-    last_values = [F.max_by(name, time).alias(name) for name in known.columns if name != "_slice"]
+    number, reach = F.col("_minute"), tolerance // SLICE + 1
+    last_values = [F.max_by(name, time).alias(name) for name in known.columns if name != "_minute"]
     closing = known.groupBy(number).agg(*last_values)
     neighbours = Window.partitionBy(F.floor(number / reach)).orderBy(number)
     furthest = F.coalesce(F.lead(number).over(neighbours), number + reach)
     return (
         closing.withColumn("_furthest", furthest)
-        .withColumn("_slice", F.explode(F.sequence(number + 1, "_furthest")))
+        .withColumn("_minute", F.explode(F.sequence(number + 1, "_furthest")))
         .drop("_furthest")
     )

@@ -5,7 +5,8 @@ third of a table. So a key's rows are ordered only within one-minute slices. Wha
 slice reaches it as a single seed row, which is computed from one total per slice.
 
 The clock bounds both steps, not the traffic: once rows are summed per instant, a slice has at most
-one row per microsecond, and a key has one total per minute.
+one row per microsecond, and a key has one total per minute. The busiest minutes of a large table
+are cut again, into quarters of a second.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -15,13 +16,14 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tapelake.execution import checkpointed_with
+from tapelake.execution import checkpointed_with, fits_one_task
 from tapelake.functions.times import MINUTE, interval, period_number
 from tapelake.operators.frames import stacked
 
 Aggregate = Callable[[Column | str], Column]
 
 SLICE = MINUTE
+_PARTS_OF_A_BURST = 240
 # A key with no more rows than this is cheaper to order in one piece than to slice.
 CROWD = 1000
 _MOST_CROWDED_KEYS = 10_000
@@ -136,10 +138,16 @@ class Timeline:
 
     def _sliced_and_seeded(self, own: DataFrame, scans: Mapping[str, Scan]) -> DataFrame:
         """The rows with their ``_slice``, and for each slice a seed that sums up the others."""
-        number = F.coalesce(period_number(F.col(self.time), SLICE), F.lit(-1))
-        in_slices = own.withColumn("_slice", F.when(F.lit(self.sliced), number))
+        time, sliced = F.col(self.time), F.lit(self.sliced)
+        number = F.coalesce(period_number(time, SLICE) * _PARTS_OF_A_BURST, F.lit(-1))
+        if not fits_one_task(own):
+            own = own.withColumn("_slice", number)
+            is_burst = is_crowded(own.where(sliced), [*self.keys, "_slice"])
+            part = period_number(time, SLICE / _PARTS_OF_A_BURST)
+            number = F.coalesce(F.when(is_burst, part), number)
+        in_slices = own.withColumn("_slice", F.when(sliced, number))
         totals = (
-            in_slices.where(F.lit(self.sliced))
+            in_slices.where(sliced)
             .groupBy(*self.keys, "_slice")
             .agg(*(scan.aggregate(name).alias(name) for name, scan in scans.items()))
         )

@@ -123,6 +123,19 @@ def test_trades_of_one_instant_are_spread_over_tasks(spark, one_key, tmp_path):
     assert largest_file_share(spark.read.parquet(str(tmp_path / "result"))) < 0.3
 
 
+def test_a_burst_within_one_minute_is_spread_over_tasks(spark, one_key, tmp_path):
+    moment = utc(NOON) + interval(MINUTE / 30_000) * (F.col("price") - 1)
+    one_key.withColumn("event_ts", moment).write.parquet(str(tmp_path / "burst"))
+    burst = spark.read.parquet(str(tmp_path / "burst"))
+    with settings(spark, IN_MINIATURE):
+        price_series.rolling_band(burst).write.parquet(str(tmp_path / "result"))
+        slipped = trade_prices.slippage(burst, burst.where("price % 1000 = 1")).collect()
+    bands = spark.read.parquet(str(tmp_path / "result"))
+    assert largest_file_share(bands) < 0.3
+    assert bands.where("tick_count = max_price AND min_price = 1").count() == 30_000
+    assert all(row.market_price == (row.price - 1) // 1000 * 1000 + 1 for row in slipped)
+
+
 def test_a_crowded_date_is_written_by_many_tasks(spark, lake, one_key):
     with settings(spark, IN_MINIATURE):
         lake.silver("trades").replace(one_key)
