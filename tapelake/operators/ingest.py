@@ -81,13 +81,13 @@ def with_outcomes(routed: DataFrame, bronze: DataFrame) -> DataFrame:
     """Add ``status``, ``name_clash`` and a ``stored_name`` that replaces no file in ``bronze``.
 
     Only the few clashing paths are joined back, so contents stay where they are. The suffix of a
-    clashing name derives from the content, so a retried task picks the same one.
+    clashing name derives from its listing, so a retried task picks the same one.
     """
     name, accepted, clash = F.col("file_name"), F.col("accepted"), F.col("file_path").isNotNull()
     path = F.concat("folder", F.lit("/"), name)
     wanted = routed.select(path.alias("file_path"))
     clashes = lookup_table(bronze.select("file_path").intersect(wanted))
-    new_name = with_suffix(name, F.md5("digest"))
+    new_name = with_suffix(name, F.md5(F.concat(name, F.col("modified_at").cast("string"))))
     return routed.join(clashes, F.col("file_path") == path, "left").select(
         *routed.columns,
         F.when(accepted, "moved").otherwise("skipped").alias("status"),

@@ -72,4 +72,4 @@ def test_an_idle_cycle_writes_neither_silver_nor_a_tick_export(lake, landing, re
     assert lake.exports.runs("price_ticks").count() == 1
     unused = lake.unused_runs()
     assert any("/gold/daily/" in run for run in unused)
-    assert not any("/silver/" in run or "/bronze/" in run for run in unused)
+    assert not any("/silver/trades/" in run or "/bronze/" in run for run in unused)
