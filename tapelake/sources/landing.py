@@ -64,7 +64,10 @@ class Landing:
             raise ValueError(f"The landing layout must be one of {', '.join(LAYOUTS)}.")
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The files that lie there now. Empty ones in a folder are dated 1970-01-01."""
+        """The files that lie there now. Empty ones in a folder are dated 1970-01-01.
+
+        A filter on ``file_name`` is applied to a folder's listing, so other files are not opened.
+        """
         self._require(spark)
         if self.layout == "table":
             return read_parquet(spark, self.path, "landing_files")
@@ -94,14 +97,13 @@ class Landing:
         """Spark lists empty files, but gives them no row."""
         files = spark.read.load(self.path, format="binaryFile", schema=_WHOLE_FILE)
         name = F.substring_index("path", "/", -1)
-        listed = listed_paths(files).select(F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))))
-        empty = listed.subtract(files.select(name))
+        empty = listed_paths(files).select(_unescaped(name)).subtract(files.select(name))
         return empty.select("*", utc(EPOCH), F.lit("")).toDF("file_name", "modified_at", "content")
 
     def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         if self.layout == "files":
             files = reader.load(self.path, format="binaryFile", schema=_WHOLE_FILE)
-            name = F.substring_index("path", "/", -1)
+            name = _unescaped(F.col("_metadata.file_name"))
             return files.select(name.alias("file_name"), *whole_file_columns())
         lines = reader.json(self.path, schema=_BUNDLE_LINE, recursiveFileLookup=True)
         # Two polls in the same microsecond share a file name; the poll id tells them apart.
@@ -110,3 +112,8 @@ class Landing:
             F.col("polled_at").alias("modified_at"),
             F.col("envelope").alias("content"),
         )
+
+
+def _unescaped(segment: Column) -> Column:
+    """The name that a segment of a URI stands for. Unlike in a form, a plus is no space."""
+    return F.url_decode(F.replace(segment, F.lit("+"), F.lit("%2B")))

@@ -13,7 +13,7 @@ from tapelake.operators import ingest
 from tapelake.sources.bronze import read_earlier_bronze
 from tapelake.sources.landing import Landing
 from tapelake.sources.tables import Table
-from tests.support import at, bronze_file, frame, landing_file, trade_json, values
+from tests.support import at, bronze_file, frame, landing_file, settings, trade_json, values
 
 FOLDER = "year=2026/month=01/day=02"
 FILES = [
@@ -196,3 +196,16 @@ def test_an_empty_file_is_skipped_until_it_has_content(spark, lake, tmp_path):
     assert values(first.files.where("status = 'skipped'"), "file_name") == ["tok_é+ %20.json"]
     (folder / "tok_é+ %20.json").write_text("{}")
     assert counts(bronze.ingest(lake, Landing(str(folder)).read(spark))) == (1, 1, 0)
+
+
+def test_files_with_other_names_are_never_opened(spark, lake, tmp_path):
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    names = ["tok_#?[é]🙂.json", "tok_%41 +.json"]
+    for name in names:
+        (folder / name).write_text("{}")
+    (folder / "backup.tar").write_text("x" * 1000)
+    with settings(spark, {"spark.sql.sources.binaryFile.maxLength": "100"}):
+        report = bronze.ingest(lake, Landing(str(folder)).read(spark))
+    assert counts(report) == (2, 2, 0)
+    assert values(report.files, "file_name") == names
