@@ -41,7 +41,7 @@ def run_cycle(
     stages = {
         "bronze": lambda: bronze.ingest(lake, landing.read(lake.spark), options),
         "silver": lambda: silver.refresh_if_stale(lake),
-        "gold": lambda: gold.refresh_from_silver(lake, read_users()),
+        "gold": lambda: gold.refresh_if_stale(lake, read_users()),
     }
     reports, errors = {}, {}
     for name, stage in stages.items():

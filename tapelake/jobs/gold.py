@@ -2,13 +2,16 @@
 
 from collections.abc import Mapping
 from functools import partial
+from hashlib import blake2b
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tapelake.execution import run_together
+from tapelake.execution import checkpointed_with, run_together
 from tapelake.lake import Lake, Refresh
 from tapelake.operators.rollups import PRICE_TABLES, TRADE_TABLES, gold_tables
 from tapelake.sources.exports import new_run_id
+from tapelake.sources.tables import Batch
 
 
 def refresh(lake: Lake, trades: DataFrame, ticks: DataFrame | None, users: DataFrame) -> Refresh:
@@ -23,6 +26,19 @@ def refresh_from_silver(lake: Lake, users: DataFrame) -> Refresh:
     return refresh(lake, trades.read(), ticks.read() if ticks.exists() else None, users)
 
 
+def refresh_if_stale(lake: Lake, users: DataFrame) -> Refresh:
+    """``refresh_from_silver``, unless silver, users and gold are as this job last left them."""
+    user_hash = F.xxhash64("user_id", "country_code").cast("decimal(38)")
+    users, checksum = checkpointed_with(users, F.sum(user_hash))
+    inputs = [checksum, *(lake.silver(name).version().folders for name in ("trades", "ticks"))]
+    daily, state = lake.gold("daily"), _state(lake, inputs)
+    if daily.last_applied(state.source) == state.number:
+        return Refresh(new_run_id(), {})
+    report = refresh_from_silver(lake, users)
+    daily.note(_state(lake, inputs))
+    return report
+
+
 def publish(lake: Lake, run_id: str, rollups: Mapping[str, DataFrame]) -> Refresh:
     """Replace the named gold tables and export them, each file in order of its period and keys.
 
@@ -43,6 +59,13 @@ def stored_tables(lake: Lake) -> dict[str, DataFrame]:
     return {name: table.read() for name, table in tables.items() if table.exists()}
 
 
+def _state(lake: Lake, inputs: list) -> Batch:
+    """A fingerprint of ``inputs`` and of the gold tables, which get new folders with each write."""
+    folders = [lake.gold(name).version().folders for name in (*TRADE_TABLES, *PRICE_TABLES)]
+    digest = blake2b(repr([inputs, folders]).encode(), digest_size=7).digest()
+    return Batch("rebuild", int.from_bytes(digest))
+
+
 def _in_order(rollup: DataFrame) -> DataFrame:
     keys = rollup.columns[: rollup.columns.index("avg_price")]
     return rollup.sortWithinPartitions(*keys)

@@ -2,11 +2,13 @@
 
 import time
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 
-from tapelake.jobs import cycle
+from tapelake.jobs import cycle, gold
 from tapelake.plans.gold import lake_cycle_job
+from tapelake.sources.exports import Exports
 from tapelake.sources.landing import Landing
 from tests.support import (
     assert_matches_sql,
@@ -66,10 +68,40 @@ def test_steps_are_counted_and_paced():
     assert time.monotonic() - started >= 0.1
 
 
-def test_an_idle_cycle_writes_neither_silver_nor_a_tick_export(lake, landing, read_users):
-    cycles = [cycle.run_cycle(lake, landing, read_users) for _ in range(2)]
+def test_an_idle_cycle_writes_neither_tables_nor_exports(lake, landing, read_users):
+    zones, cycles, files = [Path(lake.root, zone) for zone in ("silver", "gold", "exports")], [], []
+    for _ in range(2):
+        cycles.append(cycle.run_cycle(lake, landing, read_users))
+        files.append({file for zone in zones for file in zone.rglob("*")})
     assert [len(done.reports["silver"].outputs) for done in cycles] == [3, 0]
+    assert [len(done.reports["gold"].outputs) for done in cycles] == [10, 0]
     assert lake.exports.runs("price_ticks").count() == 1
+    assert files[0] == files[1]
+
+
+def test_a_user_who_moves_restates_only_gold(spark, lake, landing, read_users):
+    cycle.run_cycle(lake, landing, read_users)
+    cycle.run_cycle(lake, landing, lambda: frame(spark, "user_registry", users(XB=[1])))
+    assert values(lake.gold("country_daily").read(), "country_code") == ["XB"]
     unused = lake.unused_runs()
     assert any("/gold/daily/" in run for run in unused)
     assert not any("/silver/trades/" in run or "/bronze/" in run for run in unused)
+
+
+def test_gold_that_another_job_replaced_is_rebuilt(spark, lake, landing, read_users):
+    cycle.run_cycle(lake, landing, read_users)
+    gold.refresh_from_silver(lake, frame(spark, "user_registry", users(XB=[1])))
+    cycle.run_cycle(lake, landing, read_users)
+    assert values(lake.gold("country_daily").read(), "country_code") == ["XA"]
+
+
+def test_gold_is_rebuilt_if_its_export_failed(spark, lake, landing, read_users, monkeypatch):
+    def disk_is_full(*_):
+        raise OSError
+
+    cycle.run_cycle(lake, landing, read_users)
+    moved = frame(spark, "user_registry", users(XB=[1]))
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        patched.setattr(Exports, "write", disk_is_full)
+        gold.refresh_if_stale(lake, moved)
+    assert "country_daily_export" in gold.refresh_if_stale(lake, moved).outputs
