@@ -14,7 +14,7 @@ from tapelake.sources.tables import Batch
 
 
 def erase_users(lake: Lake, user_ids: DataFrame) -> DataFrame:
-    """Take users out of the dimension and bronze, and rebuild silver and gold without them.
+    """Take users out of the dimension, bronze and the landing archive; rebuild silver and gold.
 
     Nothing is deleted. The result, also kept in the audit table ``superseded``, lists each ``path``
     that can still hold their records: inherited files, replaced table folders and older exports.
@@ -24,6 +24,7 @@ def erase_users(lake: Lake, user_ids: DataFrame) -> DataFrame:
     ids, dimension = checkpointed(user_ids.select("user_id")), UserDimension(lake)
     listing = lake.audit("superseded")
     dimension.remove(ids)
+    _remove_from_archive(lake, ids)
     theirs = checkpointed(files_of_users(lake.bronze.read(), ids))
     if not theirs.isEmpty():
         inherited = theirs.where(F.col("ingest_number") == 0)
@@ -58,6 +59,16 @@ def stock(lake: Lake) -> DataFrame:
     return per_day.agg(F.sum("count").alias("count"), F.avg("price").alias("avg_price"))
 
 
+def _remove_from_archive(lake: Lake, ids: DataFrame) -> None:
+    """A sweep keeps a second copy of raw files, which would outlive those in bronze."""
+    archive, identity = lake.audit("landing_archive"), ["file_name", "digest"]
+    if archive.exists():
+        theirs = lookup_table(files_of_users(archive.read(), ids).select(*identity))
+        if not theirs.isEmpty():
+            held = archive.read()
+            archive.replace(held.join(theirs, identity, "left_anti").select(*held.columns))
+
+
 def _remove_from_bronze(lake: Lake, files: DataFrame) -> None:
     """Rewrite the dates that hold ``files``; inherited files are all copied in on the way."""
     table, inherits = lake.bronze.table, lake.inherited_bronze is not None

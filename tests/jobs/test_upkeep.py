@@ -93,3 +93,13 @@ def test_a_stopped_erasure_is_finished_and_a_finished_one_left_alone(spark, lake
     assert values(lake.gold("daily").read(), "avg_price", "tx_count") == [(2.0, 2)]
     increments.catch_up(lake, dimension.read())
     assert values(lake.gold("daily").read(), "avg_price", "tx_count") == [(2.0, 2)]
+
+
+def test_an_erasure_reaches_the_copies_that_a_sweep_archived(spark, lake):
+    contents = {"tok_a.json": trade_json(), "tok_b.json": trade_json(user_id=2)}
+    lake = lake_on(spark, lake, [bronze_file(*file) for file in contents.items()])
+    sweep(lake, frame(spark, "landing_files", [landing_file(*file) for file in contents.items()]))
+    UserDimension(lake).create_if_missing(frame(spark, "user_registry", support.users(XA=[1, 2])))
+    superseded = values(erasure.erase_users(lake, spark.range(1, 2).toDF("user_id")), "path")
+    assert values(lake.audit("landing_archive").read(), "content") == [contents["tok_b.json"]]
+    assert sum("/landing_archive/" in path for path in superseded) == 1
