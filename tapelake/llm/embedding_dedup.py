@@ -3,7 +3,8 @@
 Each low-dimensional block of the rotated vectors is range-joined under its share of the distance
 (see ``subspaces``). The join is spread over the cells of the block: a vector meets those that live
 in its own cell or in one near it. A candidate is verified in double precision in the first block
-that names it. Tasks report only counts and a spanning forest, never the links themselves.
+that names it. Only the vectors travel, and each task rotates its own. Tasks report only counts and
+a spanning forest, never the links themselves.
 """
 
 import math
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tapelake.llm import tasks
 from tapelake.llm.components import connected_components, merged_labels
-from tapelake.llm.frames import bounded_sample, named, stored, stored_with, with_fields
+from tapelake.llm.frames import bounded_sample, named, stored, stored_with
 from tapelake.llm.subspaces import Subspaces, balanced
 from tapelake.operators.hot_keys import join_lookup, with_group_totals
 from tapelake.sources.inputs import no_rows
@@ -106,9 +107,9 @@ def _range_join(vectors: DataFrame, spaces: Subspaces, cell_rows: int) -> DataFr
     """From each task, for each vector with links: their number, and a node that it reaches."""
     spark = vectors.sparkSession
     shared = spark.sparkContext.broadcast(spaces)
-    returns = "point binary, places array<struct<cell: long, lives: boolean>>"
+    returns = "array<struct<cell: long, lives: boolean>>"
     locate = tasks.array_function(spark, lambda rows: _located(shared.value, rows), returns)
-    located = stored(with_fields(vectors, locate("vector")))
+    located = stored(vectors.withColumn("places", locate("vector")))
     placed = located.select("*", F.inline("places")).drop("places")
     # A crowded cell is split into parts, and its visitors come in shifts. The table has a row for
     # each cell, and a block has fewer cells than the sample has rows.
@@ -119,7 +120,7 @@ def _range_join(vectors: DataFrame, spaces: Subspaces, cell_rows: int) -> DataFr
     crowds, meetings = stored_with(crowds.where("parts > 0"), F.sum(F.expr("parts * shifts")))
     return (
         placed.join(F.broadcast(crowds), "cell")
-        .select("cell", "node", "version", "copies", "vector", "point", F.inline(_seats()))
+        .select("cell", "node", "version", "copies", "vector", F.inline(_seats()))
         .repartition(2 * meetings, "cell", "part", "shift")
         .groupBy("cell", "part", "shift")
         .applyInArrow(lambda rows: _meet(shared.value, rows), _FINDINGS)
@@ -155,17 +156,15 @@ def _located(spaces: Subspaces, vectors: pa.Array) -> pa.Array:
         rows, cells, lives = spaces.places(some)
         offsets = np.searchsorted(rows, np.arange(len(some) + 1))
         places.append(tasks.list_array(tasks.struct_array(cell=cells, lives=lives), offsets))
-    packed = tasks.matrix_array(points.reshape(len(points), -1))
-    return tasks.struct_array(point=packed, places=pa.concat_arrays(places))
+    return pa.concat_arrays(places)
 
 
 def _meet(spaces: Subspaces, table: pa.Table) -> pa.Table:
     """Join visitors to the residents of a part, and in its first shift those to each other."""
     rows = table.sort_by([("resident", "descending")]).combine_chunks().to_batches()[0]
     block, residents = rows["cell"][0].as_py() // spaces.cells, rows["resident"].true_count
-    points = tasks.flat_bytes(rows["point"])[0].view(np.int16).reshape(len(rows), spaces.blocks, -1)
     vectors, copies = balanced(_matrix(rows["vector"])), rows["copies"].to_numpy()
-    squares = np.einsum("ij,ij->i", vectors, vectors)
+    points, squares = spaces.points(vectors, block + 1), np.einsum("ij,ij->i", vectors, vectors)
     links, labels = np.zeros(len(rows), np.int64), np.arange(len(rows))
     step = max(_PAIRS_PER_STEP // max(residents, 1), 1)
     for first in range(residents if rows["shift"][0].as_py() else 0, len(rows), step):

@@ -2,8 +2,8 @@
 
 Unit vectors with a cosine of at least t lie within a squared distance of 2 - 2t. Split the
 coordinates into blocks and give each block its proportional share of that: the two vectors must
-then be within the share in at least one block. Coordinates are rounded to integers, and the budget
-is widened to match, so that every task computes exactly the same distances.
+then be within the share in at least one block. Vectors, rotation and coordinates are rounded to
+integers, and the budget is widened to match, so that all tasks compute exactly the same distances.
 """
 
 import math
@@ -13,6 +13,8 @@ import numpy as np
 
 # At this scale all squared distances are integers that single precision holds exactly.
 _SCALE = 2048
+# At this one the sums of a rotation are integers that double precision holds, in any order.
+_FINE_SCALE = 2**20
 
 
 def balanced(vectors: np.ndarray) -> np.ndarray:
@@ -38,8 +40,9 @@ class Subspaces:
         blocks = math.ceil(dimensions / block_dimensions)
         width = math.ceil(dimensions / blocks)
         random = np.random.default_rng(0).standard_normal((blocks * width, dimensions))
-        radius = _SCALE * math.sqrt((2 - 2 * threshold) / blocks) + math.sqrt(width)
-        rotation, budget = np.linalg.qr(random).Q.T, math.ceil(radius**2) + 1
+        rounding = math.sqrt(width) * (1 + 8 * math.sqrt(dimensions) * _SCALE / _FINE_SCALE)
+        radius = _SCALE * math.sqrt((2 - 2 * threshold) / blocks) + rounding
+        rotation, budget = np.rint(np.linalg.qr(random).Q.T * _FINE_SCALE), math.ceil(radius**2) + 1
         return cls(threshold, rotation, blocks, width, budget, np.zeros((blocks, 1), int))
 
     def with_cells(self, sample: np.ndarray, depth: int) -> "Subspaces":
@@ -60,11 +63,12 @@ class Subspaces:
         """The number of cells in a block."""
         return self.medians.shape[1]
 
-    def points(self, vectors: np.ndarray) -> np.ndarray:
-        """The integer coordinates of ``vectors``, by vector, block and axis."""
-        vectors = balanced(vectors)
-        rotated = vectors / np.linalg.norm(vectors, axis=1, keepdims=True) @ self.rotation
-        return np.rint(rotated * _SCALE).astype(np.int16).reshape(-1, self.blocks, self.width)
+    def points(self, vectors: np.ndarray, blocks: int | None = None) -> np.ndarray:
+        """The integer coordinates by vector, block and axis, in all or the first ``blocks``."""
+        whole, blocks = np.rint(balanced(vectors) * _FINE_SCALE), blocks or self.blocks
+        lengths = np.sqrt(np.square(whole.astype(np.int64)).sum(axis=1, keepdims=True))
+        rotated = whole @ self.rotation[:, : blocks * self.width] / (lengths * _FINE_SCALE)
+        return np.rint(rotated * _SCALE).astype(np.int16).reshape(-1, blocks, self.width)
 
     def places(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Where points go: the point, a cell counted over all blocks, and whether it lives there.

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tapelake.llm.embedding_dedup import near_duplicate_vectors
-from tapelake.llm.subspaces import Subspaces
+from tapelake.llm.subspaces import Subspaces, balanced
 from tests.llm.support import smallest_reachable
 
 VECTORS = "vec_id long, embedding array<double>"
@@ -57,3 +57,24 @@ def test_a_vector_lives_in_one_cell_of_each_block_and_visits_few_others():
     rows, cells, lives = spaces.places(spaces.points(sample[:200]))
     assert (np.bincount(rows[lives]) == 8).all()
     assert len(cells) < 0.1 * 200 * spaces.blocks * spaces.cells
+
+
+@pytest.mark.parametrize("dimensions", [2, 21, 64, 768])
+def test_a_point_does_not_depend_on_the_rows_it_is_computed_with(dimensions):
+    vectors = np.random.default_rng(1).standard_normal((300, dimensions))
+    spaces = Subspaces.of(dimensions, 0.9, 8)
+    together = spaces.points(vectors)
+    assert (np.vstack([spaces.points(vector[None]) for vector in vectors]) == together).all()
+    assert (spaces.points(balanced(vectors), 1) == together[:, :1]).all()
+
+
+@pytest.mark.parametrize("dimensions", [8, 64, 768])
+def test_rounding_loses_no_pair_that_spends_the_whole_budget_of_every_block(dimensions):
+    spaces = Subspaces.of(dimensions, 0.9, 8)
+    drawn = np.random.default_rng(2).standard_normal((500, spaces.blocks, spaces.width, 2))
+    along, across = np.moveaxis(np.linalg.qr(drawn).Q, -1, 0).reshape(2, 500, dimensions)
+    back = np.linalg.inv(spaces.rotation)
+    left = spaces.points(along @ back)
+    right = spaces.points((0.9 * along + math.sqrt(1 - 0.9**2) * across) @ back)
+    for block in range(spaces.blocks):
+        assert spaces.within_budget(left[:, block], right[:, block]).diagonal().all()
