@@ -76,14 +76,17 @@ def bounded_sample(rows: DataFrame, size: int, per: str | None = None) -> DataFr
     partitioning. Only about twice as many rows as are wanted reach a shuffle.
     """
     group, draw, distinct = (free_name(rows, name) for name in ("group", "draw", "distinct"))
-    content = F.xxhash64(*rows.columns)
-    drawn = rows.withColumns({group: F.col(per) if per else F.lit(0), draw: content})
+    drawn = rows.withColumn(draw, F.xxhash64(*rows.columns))
+    share, ample = F.col(draw) / 2.0**64 + 0.5, 2 * size + 32
+    if per is None:
+        (count,) = drawn.agg(F.approx_count_distinct(draw)).first()
+        return drawn.where(share * count <= ample).distinct().orderBy(draw).limit(size).drop(draw)
+    drawn = drawn.withColumn(group, F.col(per))
     counts = drawn.groupBy(group).agg(F.approx_count_distinct(draw).alias(distinct))
-    share = F.col(draw) / 2.0**64 + 0.5
     place = F.row_number().over(Window.partitionBy(group).orderBy(draw))
     return (
         join_lookup(drawn, counts, [group], spread_by=[draw])
-        .where(share * F.col(distinct) <= 2 * size + 32)
+        .where(share * F.col(distinct) <= ample)
         .distinct()
         .withColumn(draw, place)
         .where(F.col(draw) <= size)

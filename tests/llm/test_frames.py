@@ -19,6 +19,15 @@ def test_a_sample_is_bounded_per_group_and_ignores_copies_and_partitioning(spark
     assert sorted(bounded_sample(rows.repartition(5), 20, per="kind").collect()) == sorted(sample)
 
 
+@pytest.mark.parametrize("count", [0, 5, 6000])
+def test_a_sample_of_all_rows_is_that_of_one_group_and_needs_no_join(spark, count):
+    rows = spark.range(count).selectExpr("string(id < 0) AS kind", "least(id, 900) AS draw")
+    sample = bounded_sample(rows, 20)
+    assert "Join" not in sample._jdf.queryExecution().executedPlan().toString()
+    assert sample.count() == min(count, 20)
+    assert sorted(sample.collect()) == sorted(bounded_sample(rows, 20, per="kind").collect())
+
+
 def test_a_running_total_carries_over_the_ranges_of_a_large_group(spark):
     rows = spark.range(500).selectExpr("id", "id % 7 AS offset", "int(id % 10 = 0) AS part")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
