@@ -28,6 +28,7 @@ def drop_template_lines(
     similarity_percent: int = 70,
     leading_tokens: int = 2,
     keep_first: bool = False,
+    passage_tokens: int | None = None,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -39,6 +40,10 @@ def drop_template_lines(
     fixed. With ``keep_first``, the first line of each template stays in the document with the
     smallest id, so that a much-copied text is thinned to one copy instead of erased.
 
+    A line of more than ``passage_tokens`` does not recur by chance. If two documents share it word
+    for word, masked tokens aside, all but its first occurrence go as well. Leave this off before a
+    search for near-duplicates, which should see pairs of copies whole.
+
     Remaining lines are unchanged. ``n_lines`` and ``n_removed_lines`` are added and replace columns
     of these names. Blank lines always stay, a null text stays null with no lines, and a text that
     loses every line becomes empty. Lines and texts of any length count whole. Rows with the same
@@ -52,20 +57,18 @@ def drop_template_lines(
     written = across_cores(texts).select(
         *key, F.posexplode(F.split("text", "\n")).alias("line_no", "line")
     )
-    lines = _lines_in_full_leaves(written, min_documents, leading_tokens)
+    is_passage = F.lit(False) if passage_tokens is None else F.col("length") > passage_tokens
+    routed = _routed(written.where(F.col("line").rlike(r"\S")), leading_tokens)
+    routed = stored(routed.select(*_PLACE, "leaf", "wording", is_passage.alias("is_passage")))
+    lines = _lines_in_full_leaves(routed, min_documents)
     templates = _templates(lines.where("varied"), written, similarity_percent, leading_tokens)
     parsed = join_lookup(lines, templates, ["wording"], _PLACE, "left").select(
         *_PLACE, F.coalesce("template", "wording").alias("template")
     )
-    recurring = with_group_totals(
-        stored(parsed),
-        ["template"],
-        {"documents": F.count_distinct("doc", "version"), "first": F.min(F.struct(*_PLACE))},
-        spread_by=_PLACE,
-        having=F.col("documents") >= min_documents,
-    )
-    if keep_first:
-        recurring = recurring.where(F.struct(*_PLACE) != F.col("first"))
+    recurring = _recurring(stored(parsed), "template", min_documents, keep_first)
+    if passage_tokens is not None:
+        passages = routed.where("is_passage")
+        recurring = recurring.union(_recurring(passages, "wording", 2, keep_first=True))
 
     def cleaned(found: Column) -> Column:
         text, gone = F.col(text_column), found["line_nos"]
@@ -79,11 +82,24 @@ def drop_template_lines(
     return with_findings(docs, numbers, key, cleaned)
 
 
-def _lines_in_full_leaves(written: DataFrame, min_lines: int, leading_tokens: int) -> DataFrame:
+def _recurring(lines: DataFrame, by: str, min_documents: int, keep_first: bool) -> DataFrame:
+    """The places of the lines whose value of ``by`` occurs in enough documents."""
+    found = with_group_totals(
+        lines,
+        [by],
+        {"documents": F.count_distinct("doc", "version"), "first": F.min(F.struct(*_PLACE))},
+        spread_by=_PLACE,
+        having=F.col("documents") >= min_documents,
+    )
+    if keep_first:
+        found = found.where(F.struct(*_PLACE) != F.col("first"))
+    return found.select(*_PLACE)
+
+
+def _lines_in_full_leaves(routed: DataFrame, min_lines: int) -> DataFrame:
     """The place and ``wording`` of lines, and whether their leaf holds ``varied`` wordings."""
-    routed = _routed(written.where(F.col("line").rlike(r"\S")), leading_tokens)
     full = with_group_totals(
-        stored(routed.select(*_PLACE, "leaf", "wording")),
+        routed,
         ["leaf"],
         {"lines": F.count("*"), "varied": F.min("wording") != F.max("wording")},
         spread_by=_PLACE,

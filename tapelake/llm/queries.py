@@ -41,8 +41,8 @@ def html_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def template_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text without the lines whose template recurs in five documents or more."""
-    cleaned = drop_template_lines(read_table(spark, data_dir, "documents"))
+    """Each text without lines whose template five documents share, or repeats of long lines."""
+    cleaned = drop_template_lines(read_table(spark, data_dir, "documents"), passage_tokens=50)
     return cleaned.select("doc_id", "text", "n_lines", "n_removed_lines")
 
 

@@ -46,6 +46,16 @@ def test_the_first_line_of_a_template_can_stay(spark):
     assert column(thinned, "text") == ["same line"] + [""] * 4 + texts[5:]
 
 
+def test_a_long_passage_stays_only_once_even_if_just_two_documents_share_it(spark):
+    passage, shorter, own, boilerplate = prose(1, 51), prose(2, 50), prose(3, 60), prose(4, 60)
+    texts = [f"{passage}\n{shorter}", f"{shorter}\n {passage}\nend", f"{own}\n{own}"]
+    docs = documents(spark, [*texts, *[boilerplate] * 5, *ODD_TEXTS])
+    assert column(drop_template_lines(docs), "text")[:3] == texts
+    cleaned = drop_template_lines(docs.union(docs), passage_tokens=50)
+    expected = [texts[0], f"{shorter}\nend", texts[2], *[""] * 5, *ODD_TEXTS]
+    assert column(cleaned, "text") == [text for text in expected for _ in range(2)]
+
+
 def test_a_text_of_very_many_lines(spark):
     own = [prose(seed, 4) for seed in range(30_000)]
     texts = ["\nBack to top\n".join(own), "Back to top"]

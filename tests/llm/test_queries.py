@@ -65,6 +65,9 @@ def test_template_line_dedup(spark, sample_dir, docs):
     rare = {line for line, count in holders.items() if count < 5}
     assert len(rare) < len(holders) and kept & holders.keys() <= rare
     assert len(rare & kept) > 0.995 * len(rare)
+    passages = {line for line in rare if holders[line] > 1 and len(words_of(line)) > 50}
+    still_held = Counter(line for text in left for line in passages & set(text.split("\n")))
+    assert set(still_held.values()) == {1}
 
 
 def test_suffix_array_dedup(spark, tiny_dir):
