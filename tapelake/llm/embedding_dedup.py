@@ -22,7 +22,6 @@ from tapelake.operators.hot_keys import join_lookup, with_group_totals
 from tapelake.sources.inputs import no_rows
 
 _FINDINGS = "node long, version long, links long, root long"
-_MAX_LENGTHS = 256
 _SAMPLE_PER_CELL = 64
 _VISITORS_PER_RESIDENT = 4
 _PAIRS_PER_STEP = 2**19
@@ -46,8 +45,8 @@ def near_duplicate_vectors(
 
     A vector that is null, empty or zero, or holds a null or non-finite value, links with nothing.
     So does a row without an id, which has no component and is kept. Vectors of different lengths
-    never link; more than 256 lengths are refused. Repeated rows link with each other, and rows
-    that share an id share a component. Other columns are ignored, and no rows give no rows.
+    never link; each length is joined by itself. Repeated rows link with each other, and rows that
+    share an id share a component. Other columns are ignored, and no rows give no rows.
     """
     if not -1 <= threshold <= 1 or min(block_dimensions, cell_rows, sample_rows) < 1:
         raise ValueError("The threshold must be a cosine, and sizes must be at least 1.")
@@ -68,8 +67,8 @@ def near_duplicate_vectors(
         alike = distinct.where(F.size("vector") == dimensions)
         spaces = Subspaces.of(dimensions, threshold, block_dimensions)
         spaces = _fitted(spaces, alike, count / cell_rows, sample_rows)
-        found = found.union(_range_join(alike, spaces, cell_rows))
-    found = stored(found.groupBy("node", "version", "root").agg(F.sum("links").alias("links")))
+        reports = _range_join(alike, spaces, cell_rows).groupBy("node", "version", "root")
+        found = found.unionByName(stored(reports.agg(F.sum("links").alias("links"))))
 
     groups = connected_components(found.select("node", "root").union(members.select("id", "node")))
     links = found.groupBy("node", "version").agg(F.sum("links").alias("links"))
@@ -88,11 +87,8 @@ def near_duplicate_vectors(
 
 
 def _lengths(vectors: DataFrame) -> list[Row]:
-    """Each length that several vectors have, with their number."""
-    lengths = vectors.groupBy(F.size("vector")).count().where("count > 1").take(_MAX_LENGTHS + 1)
-    if len(lengths) > _MAX_LENGTHS:
-        raise ValueError(f"The vectors have more than {_MAX_LENGTHS} different lengths.")
-    return lengths
+    """Each length that several vectors have, with their number. The longest vector bounds them."""
+    return vectors.groupBy(F.size("vector")).count().where("count > 1").collect()
 
 
 def _fitted(spaces: Subspaces, vectors: DataFrame, cells: float, sample_rows: int) -> Subspaces:

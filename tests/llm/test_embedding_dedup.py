@@ -47,6 +47,12 @@ def test_odd_vectors_ids_and_columns(spark):
     assert found == [(at, links, component, at == component) for at, _, links, component in rows]
 
 
+def test_each_length_is_joined_by_itself(spark):
+    pairs = [[scale] * length for length in (1, 2, 9, 17) for scale in (1.0, 2.0)]
+    found = near_duplicate_vectors(spark.createDataFrame(list(enumerate(pairs)), VECTORS))
+    assert sorted(found.collect()) == [(at, 1, at - at % 2, at % 2 == 0) for at in range(8)]
+
+
 def test_no_rows_give_no_rows(spark):
     assert near_duplicate_vectors(spark.createDataFrame([], VECTORS)).collect() == []
 
