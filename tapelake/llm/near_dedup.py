@@ -23,7 +23,7 @@ from tapelake.llm.frames import stored, stored_lookup, stored_with, with_fields
 from tapelake.llm.mixed_buckets import pairs_across_groups
 from tapelake.llm.setsketch import SetSketch
 from tapelake.llm.shingles import hashed_shingles, shingle_set
-from tapelake.operators.hot_keys import salted_join, with_group_totals
+from tapelake.operators.hot_keys import free_name, salted_join, with_group_totals
 from tapelake.operators.narrowing import matching_rows
 
 
@@ -85,12 +85,22 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows that ``near_duplicate_groups`` keeps, with all their columns.
 
-    Of rows that repeat both id and text, one stays.
+    Of rows that repeat both id and text, one stays. Only rows that share an id are compared for it.
     """
     groups = near_duplicate_groups(docs, threshold, shingle_words, id_column, text_column)
-    surplus = stored_lookup(groups.where(~F.col("kept")).select(id_column))
-    kept = docs.join(surplus, id_column, "left_anti").dropDuplicates([id_column, text_column])
-    return kept.to(docs.schema.toNullable())
+    listed = free_name(docs, "listed")
+    verdicts = groups.groupBy(F.col(id_column).alias(listed), "kept").count()
+    exceptions, repeats = stored_with(verdicts.where("NOT kept OR count > 1"), F.count_if("kept"))
+
+    def joined(ids: DataFrame, how: str) -> DataFrame:
+        same_id = F.col(id_column).eqNullSafe(F.col(listed))
+        return docs.join(stored_lookup(ids.select(listed)), same_id, how)
+
+    single = joined(exceptions, "left_anti")
+    if not repeats:
+        return single
+    sharing = joined(exceptions.where("kept"), "left_semi")
+    return single.union(sharing.dropDuplicates([id_column, text_column]))
 
 
 def _links(originals: DataFrame, texts: DataFrame, sketch: SetSketch, width: int) -> DataFrame:

@@ -1,6 +1,7 @@
 """Near-duplicate documents against a comparison of all pairs."""
 
 import re
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -94,6 +95,18 @@ def test_null_ids_repeated_rows_and_clashing_columns(spark):
     assert remaining == [("mine", None, text), ("mine", 5, text), ("mine", 8, None)]
 
 
+def test_rows_that_share_an_id_stay_once_for_each_text(spark):
+    rows = [(1, "one"), (1, "other"), (2, "alone"), (None, "first"), (None, "second")]
+    docs = spark.createDataFrame([*rows, rows[0], rows[3]], DOCUMENTS)
+    assert Counter(map(tuple, drop_near_duplicates(docs).collect())) == Counter(rows)
+
+
+def test_dropping_a_few_copies_shuffles_no_text(spark):
+    remaining = drop_near_duplicates(documents(spark, [prose(seed % 8, 30) for seed in range(10)]))
+    assert "Exchange hash" not in remaining._jdf.queryExecution().executedPlan().toString()
+    assert support.column(remaining, "doc_id") == list(range(8))
+
+
 def test_no_rows_give_no_rows(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
 
