@@ -3,28 +3,29 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapelake.execution import checkpointed, lookup_table
+from tapelake.execution import checkpointed
 from tapelake.jobs import gold, increments, silver
 from tapelake.jobs.users import UserDimension
-from tapelake.lake import Lake
+from tapelake.lake import COUNTRY_HISTORY, DISTINCT_TRADES, Lake
 from tapelake.operators.bronze_audits import files_of_users
 from tapelake.operators.frames import labelled, stacked
+from tapelake.operators.narrowing import other_rows
 from tapelake.sources.bronze import INHERITANCE
-from tapelake.sources.tables import Batch
+from tapelake.sources.tables import Batch, Table
 
 
 def erase_users(lake: Lake, user_ids: DataFrame) -> DataFrame:
-    """Take users out of the dimension, bronze and the landing archive; rebuild silver and gold.
+    """Take users out of bronze and every table that names them, and rebuild silver and gold.
 
     Nothing is deleted. The result, also kept in the audit table ``superseded``, lists each ``path``
     that can still hold their records: inherited files, replaced table folders and older exports.
-    Every step is skipped once it is done, so a rerun finishes a stopped erasure. Tables that are
-    fed from elsewhere, by ``merge-trades`` or a stream, are not touched.
+    Every step is skipped once it is done, so a rerun finishes a stopped erasure. The running
+    rollups of ``add-trades`` and the streams name no user, and stay as they are.
     """
     ids, dimension = checkpointed(user_ids.select("user_id")), UserDimension(lake)
     listing = lake.audit("superseded")
     dimension.remove(ids)
-    _remove_from_archive(lake, ids)
+    side_tables = [_remove_from_archive(lake, ids), *_remove_from_typed_tables(lake, ids)]
     theirs = checkpointed(files_of_users(lake.bronze.read(), ids))
     if not theirs.isEmpty():
         inherited = theirs.where(F.col("ingest_number") == 0)
@@ -32,6 +33,7 @@ def erase_users(lake: Lake, user_ids: DataFrame) -> DataFrame:
         _remove_from_bronze(lake, theirs)
 
     done = [Batch("bronze", lake.bronze.last_ingest_number()), Batch("users", dimension.version())]
+    done.append(Batch("side_tables", sum(table.version().number for table in side_tables)))
     if not all(map(listing.has_applied, done)):
         outdated = lake.exports.folders()
         increments.forget_totals(lake)
@@ -59,14 +61,25 @@ def stock(lake: Lake) -> DataFrame:
     return per_day.agg(F.sum("count").alias("count"), F.avg("price").alias("avg_price"))
 
 
-def _remove_from_archive(lake: Lake, ids: DataFrame) -> None:
+def _remove_from_typed_tables(lake: Lake, ids: DataFrame) -> list[Table]:
+    """Merges, upserts and streams take typed rows, which a rebuild from bronze does not reach."""
+    merged = silver.current_trades(lake)
+    merged.remove(ids)
+    plain = [lake.silver(DISTINCT_TRADES), lake.gold(COUNTRY_HISTORY), UserDimension(lake).rejected]
+    for table in plain:
+        if touched := table.partitions_holding(ids):
+            table.replace(other_rows(table.read(touched), ids), touched)
+    return [merged.table, *plain]
+
+
+def _remove_from_archive(lake: Lake, ids: DataFrame) -> Table:
     """A sweep keeps a second copy of raw files, which would outlive those in bronze."""
     archive, identity = lake.audit("landing_archive"), ["file_name", "digest"]
     if archive.exists():
-        theirs = lookup_table(files_of_users(archive.read(), ids).select(*identity))
+        theirs = checkpointed(files_of_users(archive.read(), ids).select(*identity))
         if not theirs.isEmpty():
-            held = archive.read()
-            archive.replace(held.join(theirs, identity, "left_anti").select(*held.columns))
+            archive.replace(other_rows(archive.read(), theirs))
+    return archive
 
 
 def _remove_from_bronze(lake: Lake, files: DataFrame) -> None:
@@ -76,5 +89,5 @@ def _remove_from_bronze(lake: Lake, files: DataFrame) -> None:
         touched, held = None, lake.bronze.read()
     else:
         held = table.read(touched := table.partitions_of(files))
-    others = held.join(lookup_table(files.select("file_path")), "file_path", "left_anti")
+    others = other_rows(held, files.select("file_path"))
     table.replace(others, touched, INHERITANCE if inherits else None)

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tapelake.execution import run_together
-from tapelake.lake import Lake
+from tapelake.lake import COUNTRY_HISTORY, Lake
 from tapelake.operators import users as rules
 from tapelake.sources.keyed import KeyedTable
 from tapelake.sources.tables import Written
@@ -41,8 +41,7 @@ class UserDimension:
 
     def remove(self, users: DataFrame) -> None:
         """Rewrite the dimension without ``users``, if it holds any of them."""
-        if not self.read().join(users, "user_id", "left_semi").isEmpty():
-            self._users.replace(self.read().join(users, "user_id", "left_anti"))
+        self._users.remove(users.select("user_id"))
 
     def version(self) -> int:
         """A number that rises with every write."""
@@ -61,4 +60,4 @@ class UserDimension:
 
 def publish_history(lake: Lake, registry: DataFrame, updates: DataFrame) -> Written:
     """Rebuild the table of every country that each user has had."""
-    return lake.gold("user_country_history").replace(rules.country_history(registry, updates))
+    return lake.gold(COUNTRY_HISTORY).replace(rules.country_history(registry, updates))

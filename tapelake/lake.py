@@ -13,6 +13,8 @@ from tapelake.sources.ledger import Ledger
 from tapelake.sources.tables import BY_EVENT_DATE, Table, Written
 
 TICK_EXPORT = "price_ticks"
+DISTINCT_TRADES = "distinct_trades"
+COUNTRY_HISTORY = "user_country_history"
 
 
 @dataclass(frozen=True)

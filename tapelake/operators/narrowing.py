@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapelake.execution import sized_lookup_table
+from tapelake.execution import lookup_table, sized_lookup_table
 from tapelake.operators.hot_keys import free_name
 
 # The Bloom filter has at most this many words of 64 bits, which bounds its broadcast at 64 MB.
@@ -26,6 +26,12 @@ def matching_rows(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> Da
     return rows.join(wanted, list(keys)).select(*columns)
 
 
+def other_rows(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The ``rows`` that agree with no ``unwanted`` one in its columns; null agrees with none."""
+    others = rows.join(lookup_table(unwanted.distinct()), unwanted.columns, "left_anti")
+    return others.select(*rows.columns)
+
+
 def _sifted(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], words: int) -> DataFrame:
     """Each key sets three bits in one word; a row passes if its own three are set."""
     word, bits, hashed = free_name(rows, "word"), free_name(rows, "bits"), F.xxhash64(*keys)

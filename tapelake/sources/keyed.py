@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapelake.operators.frames import greatest_per, stacked
-from tapelake.operators.narrowing import matching_rows
+from tapelake.operators.narrowing import matching_rows, other_rows
 from tapelake.sources.tables import MANY_RUNS, Table, Written
 
 
@@ -56,15 +56,24 @@ class KeyedTable:
         )
         changes = winners.select(self._key, "best.*", "amends").where("is_stored IS NULL")
         written = self.table.append(changes.select(*self._columns, "amends"))
-        self._fold(self.table.partitions(least_runs=MANY_RUNS))
+        if scattered := self.table.partitions(least_runs=MANY_RUNS):
+            touched = scattered | self._unfolded()
+            self.replace(self._current(touched), touched)
         return written
 
-    def _fold(self, scattered: set[str]) -> None:
-        """Rewrite ``scattered`` partitions and those with beaten rows, amendments included."""
-        if scattered:
-            beaten = matching_rows(self.table.read(), self.table.read(self._amended), [self._key])
-            touched = scattered | self.table.partitions_of(beaten)
-            self.replace(self._current(touched), touched)
+    def remove(self, unwanted: DataFrame) -> None:
+        """Take out all rows, current or beaten, that agree with an ``unwanted`` one in its columns.
+
+        Amendments are folded in on the way, so no row comes back that a removed one had beaten.
+        """
+        if holding := self.table.partitions_holding(unwanted):
+            touched = holding | self._unfolded()
+            self.replace(other_rows(self._current(touched), unwanted), touched)
+
+    def _unfolded(self) -> set[str]:
+        """The partitions that hold amendments or the rows that they beat."""
+        contested = matching_rows(self.table.read(), self.table.read(self._amended), [self._key])
+        return self.table.partitions_of(contested)
 
     def _current(self, partitions: set[str]) -> DataFrame:
         settled = self.table.read(partitions - self._amended).select(*self._columns)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tapelake.functions.times import DateRange
+from tapelake.operators.narrowing import matching_rows
 from tapelake.sources.filesystem import Folder
 from tapelake.sources.inputs import no_rows
 
@@ -138,6 +139,12 @@ class Table:
         present = self._with_partitions(rows).select(*self._partition_by).distinct()
         return {name for (name,) in present.select(F.concat_ws("/", *levels)).collect()}
 
+    def partitions_holding(self, wanted: DataFrame) -> set[str]:
+        """The partitions with a row that agrees with a ``wanted`` one in its columns."""
+        if not self.exists():
+            return set()
+        return self.partitions_of(matching_rows(self.read(), wanted, wanted.columns))
+
     def draft(self, rows: DataFrame) -> Draft:
         """Write ``rows`` to new folders without showing them to readers."""
         run, levels = f"run={uuid.uuid4().hex}", list(self._partition_by)
@@ -182,9 +189,16 @@ class Table:
             self.replace(self.read(scattered), scattered)
 
     def unused_runs(self) -> list[str]:
-        """The folders of replaced or failed runs, for the storage's expiry rules to clear away."""
-        used = {folder.partition("/")[0] for folder in self.version().folders}
-        return [f"{self.path}/{run}" for run in self._root.list("run=*") if run not in used]
+        """The folders of replaced or failed runs, for the storage's expiry rules to clear away.
+
+        Of a run that is still in use, the replaced partitions are listed.
+        """
+        used = set(self.version().folders)
+        live, levels = set(map(_run_of, used)), min(used, default="").count("/")
+        replaced = set(self._root.list("run=*" + "/*=*" * levels)) - used
+        unused = [run for run in self._root.list("run=*") if run not in live]
+        unused += [folder for folder in sorted(replaced) if _run_of(folder) in live]
+        return [f"{self.path}/{folder}" for folder in unused]
 
     def _newest(self) -> int:
         """Versions are numbered without gaps, so a few probes find the last without a listing."""
@@ -213,5 +227,9 @@ def _file_of(version: int) -> str:
     return f"{version:012d}.json"
 
 
+def _run_of(folder: str) -> str:
+    return folder.partition("/")[0]
+
+
 def _partition_of(folder: str) -> str:
     return folder.partition("/")[2]

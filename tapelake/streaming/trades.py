@@ -8,14 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 from tapelake.functions.times import day_of
 from tapelake.jobs.increments import RunningTotals
 from tapelake.jobs.users import UserDimension
-from tapelake.lake import Lake
+from tapelake.lake import DISTINCT_TRADES, Lake
 from tapelake.operators.rollups import country_totals
 from tapelake.operators.trade_prices import against_market
 from tapelake.operators.trade_quality import DELIVERY, new_deliveries
 from tapelake.sources.tables import Batch
 from tapelake.streaming.sinks import for_each_batch, keep_current
 
-DISTINCT_TRADES = "distinct_trades"
 MARKET_COMPARISON = "trades_versus_market"
 
 

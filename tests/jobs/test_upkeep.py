@@ -9,8 +9,9 @@ from tapelake.cli import main
 from tapelake.jobs import bronze, erasure, gold, increments, silver
 from tapelake.jobs.export_history import ExportHistory
 from tapelake.jobs.sweep import sweep
-from tapelake.jobs.users import UserDimension
-from tapelake.lake import Lake
+from tapelake.jobs.users import UserDimension, publish_history
+from tapelake.lake import COUNTRY_HISTORY, DISTINCT_TRADES, Lake
+from tapelake.sources.tables import Batch
 from tests import support
 from tests.support import at, bronze_file, frame, landing_file, tick_json, trade_json, values
 
@@ -95,6 +96,18 @@ def test_a_stopped_erasure_is_finished_and_a_finished_one_left_alone(spark, lake
     assert values(lake.gold("daily").read(), "avg_price", "tx_count") == [(2.0, 2)]
 
 
+def test_every_file_that_still_holds_an_erased_record_is_listed(spark, lake):
+    theirs, other = trade_json(), trade_json(user_id=2, event_ts="2026-01-03T12:00:00.000Z")
+    files = [landing_file("tok_a.json", theirs), landing_file("tok_b.json", other)]
+    bronze.ingest(lake, frame(spark, "landing_files", files))
+    UserDimension(lake).create_if_missing(frame(spark, "user_registry", support.users(XA=[1, 2])))
+    (holding,), (spared,) = (lake.bronze.read([f"2026-01-0{day}"]).inputFiles() for day in (2, 3))
+    superseded = values(erasure.erase_users(lake, spark.range(1, 2).toDF("user_id")), "path")
+    assert any(path in holding for path in superseded)
+    assert not any(path in spared for path in superseded)
+    assert lake.bronze.read().inputFiles() == [spared]
+
+
 def test_an_erasure_reaches_the_copies_that_a_sweep_archived(spark, lake):
     contents = {"tok_a.json": trade_json(), "tok_b.json": trade_json(user_id=2)}
     lake = lake_on(spark, lake, [bronze_file(*file) for file in contents.items()])
@@ -103,3 +116,33 @@ def test_an_erasure_reaches_the_copies_that_a_sweep_archived(spark, lake):
     superseded = values(erasure.erase_users(lake, spark.range(1, 2).toDF("user_id")), "path")
     assert values(lake.audit("landing_archive").read(), "content") == [contents["tok_b.json"]]
     assert sum("/landing_archive/" in path for path in superseded) == 1
+
+
+def test_an_erasure_reaches_the_tables_that_bronze_does_not_feed(spark, lake):
+    lake = lake_on(spark, lake, support.bronze_files(trade_json(user_id=2)))
+    dimension, ids = UserDimension(lake), spark.range(1, 2).toDF("user_id")
+    registry = frame(spark, "user_registry", support.users(XA=[2]))
+    dimension.create_if_missing(registry)
+    erasure.erase_users(lake, ids)
+
+    others = [support.trade(at(days=1), transaction_id="u", user_id=2)]
+    others.append(support.trade(transaction_id="v", user_id=None))
+    trades = frame(spark, "trades", [support.trade(), *others])
+    streamed, delivery = lake.silver(DISTINCT_TRADES), Batch(DISTINCT_TRADES, 7)
+    streamed.append(trades, delivery)
+    silver.merge_trades(lake, trades)
+    dimension.rejected.append(frame(spark, "user_updates", [support.update(1, 1, None)]))
+    publish_history(lake, registry, frame(spark, "user_updates", [support.update(2, 1, "XB")]))
+    named = {file for file in streamed.read().inputFiles() if "2026-01-02" in file}
+    spared = set(streamed.read().inputFiles()) - named
+
+    superseded = values(erasure.erase_users(lake, ids), "path")
+    for table in (streamed, silver.current_trades(lake)):
+        assert values(table.read(), "user_id") == [None, 2]
+    assert values(lake.gold(COUNTRY_HISTORY).read(), "user_id") == [2]
+    assert dimension.rejected.read().isEmpty() and streamed.has_applied(delivery)
+    assert spared < set(streamed.read().inputFiles())
+    assert {file for file in named | spared if any(path in file for path in superseded)} == named
+    versions = sorted(Path(lake.root).rglob("*.json"))
+    erasure.erase_users(lake, ids)
+    assert sorted(Path(lake.root).rglob("*.json")) == versions

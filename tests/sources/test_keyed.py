@@ -25,6 +25,19 @@ def test_a_merge_writes_only_its_winners_and_folds_them_in_now_and_then(spark, l
     assert set(spared) < set(table.read().inputFiles())
 
 
+def test_a_removal_takes_beaten_rows_too_and_brings_none_back(spark, lake):
+    def offered(*rows):
+        return spark.createDataFrame(rows, "id long, day long, owner string")
+
+    layout = (["id", "day", "owner"], ["day", "owner"], ("d", "day"))
+    table = keyed.KeyedTable(spark, lake.root, *layout)
+    table.merge(offered((1, 1, "stays"), (2, 2, "goes"), (3, 3, None)))
+    table.merge(offered((1, 4, "goes"), (2, 3, "stays")))
+    table.remove(spark.createDataFrame([("goes",)], "owner string"))
+    assert values(table.read()) == [(2, 3, "stays"), (3, 3, None)]
+    assert values(table.table.read(), "owner") == [None, "stays"]
+
+
 def test_the_newest_of_many_versions_is_found_with_few_probes(spark, lake, monkeypatch):
     lake.gold("long_lived").replace(spark.range(1))
     versions = Path(lake.path("gold/long_lived/_versions"))
