@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from tapelake.execution import cached, checkpointed, run_together
 from tapelake.functions.paths import matches_glob
 from tapelake.functions.times import EPOCH, utc
-from tapelake.lake import Lake
+from tapelake.lake import SUPERSEDED, Lake
 from tapelake.operators import ingest as rules
 from tapelake.operators.frames import stacked
-from tapelake.operators.narrowing import matching_rows
+from tapelake.operators.narrowing import matching_rows, other_rows
 from tapelake.sources.bronze import INHERITANCE, as_inherited
 from tapelake.sources.tables import Written
 
@@ -105,8 +105,9 @@ def waiting_files(lake: Lake, landing: DataFrame) -> DataFrame:
 def compact(lake: Lake) -> Written:
     """Pack the dates that several ingests wrote to, and any inherited files, into large files.
 
-    Dates that are compact already are left alone. The new files are published only if every date
-    has the same number of records and the same checksum of paths and contents as what went in.
+    Dates that are compact already are left alone, and erased files stay out. The new files are
+    published only if every date has the same number of records and the same checksum of paths and
+    contents as what went in.
     """
     table, inherited = lake.bronze.table, lake.inherited_bronze
     scattered = table.partitions(least_runs=2)
@@ -116,6 +117,8 @@ def compact(lake: Lake) -> Written:
         files = table.read(scattered)
     else:
         lacking = inherited.join(table.read(), ["modified_at", "file_path"], "left_anti")
+        if (erased := lake.audit(SUPERSEDED)).exists():
+            lacking = other_rows(lacking, erased.read().toDF("file_path"))
         files = stacked([table.read(scattered), as_inherited(lacking)])
     draft = table.draft(files)
     damaged = _dates_that_differ(files, table.read_draft(draft)).first()

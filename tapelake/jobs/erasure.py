@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tapelake.execution import checkpointed
 from tapelake.jobs import gold, increments, silver
 from tapelake.jobs.users import UserDimension
-from tapelake.lake import COUNTRY_HISTORY, DISTINCT_TRADES, Lake
+from tapelake.lake import COUNTRY_HISTORY, DISTINCT_TRADES, SUPERSEDED, Lake
 from tapelake.operators.bronze_audits import files_of_users
 from tapelake.operators.frames import labelled, stacked
 from tapelake.operators.narrowing import other_rows
@@ -18,18 +18,19 @@ def erase_users(lake: Lake, user_ids: DataFrame) -> DataFrame:
     """Take users out of bronze and every table that names them, and rebuild silver and gold.
 
     Nothing is deleted. The result, also kept in the audit table ``superseded``, lists each ``path``
-    that can still hold their records: inherited files, replaced table folders and older exports.
+    that can still hold their records: landing and inherited files, by their names in those zones,
+    replaced table folders and older exports.
+
     Every step is skipped once it is done, so a rerun finishes a stopped erasure. The running
     rollups of ``add-trades`` and the streams name no user, and stay as they are.
     """
     ids, dimension = checkpointed(user_ids.select("user_id")), UserDimension(lake)
-    listing = lake.audit("superseded")
+    listing = lake.audit(SUPERSEDED)
     dimension.remove(ids)
     side_tables = [_remove_from_archive(lake, ids), *_remove_from_typed_tables(lake, ids)]
     theirs = checkpointed(files_of_users(lake.bronze.read(), ids))
     if not theirs.isEmpty():
-        inherited = theirs.where(F.col("ingest_number") == 0)
-        listing.append(inherited.select(F.col("file_path").alias("path")))
+        listing.append(theirs.select(F.coalesce("landing_name", "file_path").alias("path")))
         _remove_from_bronze(lake, theirs)
 
     done = [Batch("bronze", lake.bronze.last_ingest_number()), Batch("users", dimension.version())]

@@ -65,9 +65,18 @@ def refresh_ticks(lake: Lake) -> Written:
 
 
 def backfill_ticks(lake: Lake, dates: DateRange) -> Written:
-    """Rebuild the ticks of ``dates`` from the bronze folders of those dates, and no others."""
+    """Rebuild the ticks of ``dates`` from the bronze folders of those dates, and no others.
+
+    The ticks that a replay has recovered from those folders are recovered again.
+    """
+    table = lake.silver("ticks")
     ticks = cleaning.clean_ticks(_records(lake, TICK_FIELDS, dates.days()))
-    return lake.silver("ticks").replace(ticks.where(dates.covers("event_ts")), event_dates(dates))
+    if (replayed := table.last_applied(_NONE_REPLAYED.source)) > _NONE_REPLAYED.number:
+        files = lake.bronze.read(dates.days()).where(F.col("ingest_number") <= replayed)
+        records = parse_records(files, cleaning.DECIDING_FIELDS, lake.member_names)
+        retimed = _retimed(lake, cleaning.rejected_files(records, "modified_at"), TICK_FIELDS)
+        ticks = ticks.union(cleaning.clean_ticks(retimed))
+    return table.replace(ticks.where(dates.covers("event_ts")), event_dates(dates))
 
 
 def current_trades(lake: Lake) -> KeyedTable:
@@ -95,15 +104,14 @@ def replay_quarantine(lake: Lake) -> DataFrame:
     """Add to silver, once, the records that it rejected only for the form of their time.
 
     Returns the outcome of each file with a bad time; the others that fail stay in the quarantine.
-    A rebuild or backfill goes by the strict rule again, so replay after each rebuild.
+    A rebuild goes by the strict rule again, so replay after each one.
     """
     replayed = Batch(_NONE_REPLAYED.source, lake.bronze.last_ingest_number())
     fields = (*cleaning.DECIDING_FIELDS, "price")
     with cached(parse_records(lake.bronze.read(), fields, lake.member_names)) as records:
         mean_price = F.lit(records.agg(F.avg("price")).first()[0]).cast("double")
         rejected = checkpointed(cleaning.rejected_files(records, "modified_at", "ingest_number"))
-    untimed, fields = rejected.where("reason = 'bad_time'"), (*TRADE_FIELDS, *TICK_FIELDS)
-    retimed = checkpointed(parse_records(untimed, fields, lake.member_names, full_time))
+    retimed = checkpointed(_retimed(lake, rejected, (*TRADE_FIELDS, *TICK_FIELDS)))
     outcomes = cleaning.replay_outcomes(retimed, mean_price)
 
     def add(name: str, clean: Callable[[DataFrame], DataFrame]) -> None:
@@ -146,6 +154,12 @@ def _bronze_state(lake: Lake) -> Batch:
     return Batch("bronze", lake.bronze.last_ingest_number())
 
 
+def _retimed(lake: Lake, rejected: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """The files that were rejected for their time, parsed again with any full time allowed."""
+    untimed = rejected.where("reason = 'bad_time'")
+    return parse_records(untimed, fields, lake.member_names, full_time)
+
+
 def _records(lake: Lake, fields: Sequence[str], days: Sequence[date] | None = None) -> DataFrame:
     files = lake.bronze.read(days).select("modified_at", "content")
     return parse_records(files, fields, lake.member_names).drop("content")

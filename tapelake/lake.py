@@ -15,6 +15,7 @@ from tapelake.sources.tables import BY_EVENT_DATE, Table, Written
 TICK_EXPORT = "price_ticks"
 DISTINCT_TRADES = "distinct_trades"
 COUNTRY_HISTORY = "user_country_history"
+SUPERSEDED = "superseded"
 
 
 @dataclass(frozen=True)

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from tapelake.cli import main
+from tapelake.functions.times import DateRange
 from tapelake.jobs import bronze, erasure, gold, increments, silver
 from tapelake.jobs.export_history import ExportHistory
 from tapelake.jobs.sweep import sweep
@@ -49,6 +50,20 @@ def test_a_replay_adds_each_record_once_also_after_a_rebuild(spark, lake):
         assert values(lake.audit("quarantine").read(), "content") == [contents[2]]
 
 
+def test_a_backfill_keeps_the_ticks_that_a_replay_recovered(spark, lake):
+    def spaced(price):
+        return tick_json(price, event_ts="2026-01-02 12:00:00")
+
+    lake = lake_on(spark, lake, support.bronze_files(tick_json(1.0), spaced(2.0)))
+    silver.refresh(lake)
+    silver.replay_quarantine(lake)
+    bronze.ingest(lake, frame(spark, "landing_files", [landing_file("tok_a.json", spaced(3.0))]))
+    silver.backfill_ticks(lake, DateRange(at().date(), at().date()))
+    assert values(lake.silver("ticks").read(), "last_price") == [1.0, 2.0]
+    silver.replay_quarantine(lake)
+    assert values(lake.silver("ticks").read(), "last_price") == [1.0, 2.0, 3.0]
+
+
 def test_the_history_grows_run_by_run_and_restores_each(spark, lake, capsys):
     runs = {"1": [1.0, 2.0], "2": [1.0, 3.0, 3.0], "3": [1.0, 2.0, 3.0]}
     for run, prices in runs.items():
@@ -104,10 +119,19 @@ def test_every_file_that_still_holds_an_erased_record_is_listed(spark, lake):
     (holding,), (spared,) = (lake.bronze.read([f"2026-01-0{day}"]).inputFiles() for day in (2, 3))
     superseded = values(erasure.erase_users(lake, spark.range(1, 2).toDF("user_id")), "path")
     assert any(path in holding for path in superseded)
+    assert [file["file_name"] in superseded for file in files] == [True, False]
     assert not any(path in spared for path in superseded)
     assert lake.bronze.read().inputFiles() == [spared]
 
 
+def test_a_compaction_does_not_copy_erased_files_back_in(spark, lake):
+    lake = lake_on(spark, lake, support.bronze_files(trade_json(), trade_json(user_id=2)))
+    UserDimension(lake).create_if_missing(frame(spark, "user_registry", support.users(XA=[1, 2])))
+    erasure.erase_users(lake, spark.range(1, 2).toDF("user_id"))
+    bronze.compact(lake)
+    assert values(lake.bronze.read(), "content") == [trade_json(user_id=2)]
+
+
 def test_an_erasure_reaches_the_copies_that_a_sweep_archived(spark, lake):
     contents = {"tok_a.json": trade_json(), "tok_b.json": trade_json(user_id=2)}
     lake = lake_on(spark, lake, [bronze_file(*file) for file in contents.items()])
