@@ -1,12 +1,16 @@
 """The named queries on the sample tables, each against an independent statement of its result."""
 
 import html
+import math
 import re
 from collections import Counter, defaultdict
 from hashlib import sha256
 from zlib import crc32
 
 import duckdb
+import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -15,10 +19,33 @@ from tapelake.llm import queries
 from tapelake.llm.byte_bpe import read_ranks
 from tapelake.llm.html_extraction import extract_main_text, learn_weights
 from tapelake.llm.pieces import vocabulary_path
-from tests.llm.support import column, words_of
+from tests.llm.support import ODD_TEXTS, column, edited, prose, words_of
 from tests.llm.test_quality import plain_counts
 from tests.llm.test_substring_dedup import without_repeats
 from tests.llm.test_tokens import library_encoding
+from tests.support import assert_same_rows
+
+STATED_IN_SQL = [
+    queries.minhash_near_dedup,
+    queries.embedding_near_dedup,
+    queries.host_quality_rules,
+]
+
+
+@pytest.fixture(scope="module")
+def uneven_dir(tmp_path_factory):
+    """Made up for the tests, since the samples lack them: bad sources, odd rows, near vectors."""
+    folder, rows = tmp_path_factory.mktemp("uneven"), [(None, text) for text in ODD_TEXTS * 2]
+    for source, good, bad in [("press", 60, 2), ("blog", 30, 9), ("farm", 4, 36), ("new", 1, 1)]:
+        rows += [(source, edited(prose(n % 20, 150), len(rows) + n, n % 3)) for n in range(good)]
+        rows += [(source, "buy now " * (n + 1)) for n in range(bad)]
+    docs = [dict(doc_id=at, source=source, text=text) for at, (source, text) in enumerate(rows)]
+    vectors = np.random.default_rng(0).standard_normal((200, 5)).tolist()
+    vectors += [None, [0.0] * 5, [None, *vectors[0][1:]], [math.nan] * 5, vectors[0]] * 2
+    embeddings = {"vec_id": range(len(vectors)), "embedding": vectors}
+    pq.write_table(pa.Table.from_pylist(docs), folder / "documents.parquet")
+    pq.write_table(pa.table(embeddings), folder / "embeddings.parquet")
+    return str(folder)
 
 
 @pytest.fixture(scope="module")
@@ -32,13 +59,21 @@ def article_of(page: str) -> str:
     return "\n\n".join(filter(None, blocks))
 
 
-@pytest.mark.parametrize("query", [queries.minhash_near_dedup, queries.embedding_near_dedup])
-def test_query_matches_its_sql(spark, sample_dir, query):
+@pytest.mark.parametrize("tables", ["sample_dir", "uneven_dir"])
+@pytest.mark.parametrize("query", STATED_IN_SQL)
+def test_query_matches_its_sql(spark, request, query, tables):
+    data_dir = request.getfixturevalue(tables)
     with duckdb.connect() as connection:
         for table in ("documents", "embeddings"):
-            connection.sql(f"CREATE VIEW {table} AS FROM '{sample_dir}/{table}.parquet'")
+            connection.sql(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
         expected = connection.sql(queries.statement(query.__name__)).fetchall()
-    assert sorted(query(spark, sample_dir).collect()) == sorted(expected)
+    assert_same_rows(query(spark, data_dir).collect(), expected)
+
+
+def test_only_the_source_that_is_mostly_junk_is_rejected(spark, uneven_dir):
+    rejected = queries.host_quality_rules(spark, uneven_dir).where("host_rejected")
+    found = rejected.join(queries.read_table(spark, uneven_dir, "documents"), "doc_id").collect()
+    assert Counter((row.source, row.kept) for row in found) == {("farm", False): 40}
 
 
 def test_html_main_text(spark, sample_dir):
