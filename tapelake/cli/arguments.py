@@ -106,7 +106,7 @@ _COMMANDS: dict[str, tuple[Callable, str]] = {
     "quarantine": (commands.quarantine, _LAKE),
     "replay": (commands.replay, _LAKE),
     "sweep": (commands.sweep_landing, f"{_LAKE} --landing --layout --release --dry-run"),
-    "erase-users": (commands.erase_users, f"{_LAKE} --ids"),
+    "erase-users": (commands.erase_users, f"{_LAKE} --ids {_USERS}"),
     "add-history": (commands.add_history, "--lake"),
     "restore-export": (commands.restore_export, "--lake --export --to"),
     "compact": (commands.compact, "--lake --inherit"),

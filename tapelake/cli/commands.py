@@ -148,7 +148,8 @@ def sweep_landing(spark: SparkSession, args: Namespace) -> None:
 
 def erase_users(spark: SparkSession, args: Namespace) -> None:
     """Erase users from the lake, and list the paths that can still hold their records."""
-    _print_rows(erasure.erase_users(_lake(spark, args), spark.read.parquet(args.ids)))
+    ids, users = spark.read.parquet(args.ids), _users(spark, args)
+    _print_rows(erasure.erase_users(_lake(spark, args), ids, users))
 
 
 def add_history(spark: SparkSession, args: Namespace) -> None:

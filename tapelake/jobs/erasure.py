@@ -14,7 +14,7 @@ from tapelake.sources.bronze import INHERITANCE
 from tapelake.sources.tables import Batch, Table
 
 
-def erase_users(lake: Lake, user_ids: DataFrame) -> DataFrame:
+def erase_users(lake: Lake, user_ids: DataFrame, users: DataFrame | None = None) -> DataFrame:
     """Take users out of bronze and every table that names them, and rebuild silver and gold.
 
     Nothing is deleted. The result, also kept in the audit table ``superseded``, lists each ``path``
@@ -22,13 +22,14 @@ def erase_users(lake: Lake, user_ids: DataFrame) -> DataFrame:
     replaced table folders and older exports.
 
     Every step is skipped once it is done, so a rerun finishes a stopped erasure. The running
-    rollups of ``add-trades`` and the streams name no user, and stay as they are.
+    rollups of ``add-trades`` and the streams name no user, and stay as they are. A lake without a
+    dimension of its own needs ``users`` for the rebuild; their source is left to its owner.
     """
     ids, dimension = checkpointed(user_ids.select("user_id")), UserDimension(lake)
-    listing = lake.audit(SUPERSEDED)
+    listing, users = lake.audit(SUPERSEDED), dimension.read() if users is None else users
     dimension.remove(ids)
     side_tables = [_remove_from_archive(lake, ids), *_remove_from_typed_tables(lake, ids)]
-    theirs = checkpointed(files_of_users(lake.bronze.read(), ids))
+    theirs = _files_of(lake, lake.bronze.read(), ids)
     if not theirs.isEmpty():
         listing.append(theirs.select(F.coalesce("landing_name", "file_path").alias("path")))
         _remove_from_bronze(lake, theirs)
@@ -41,7 +42,7 @@ def erase_users(lake: Lake, user_ids: DataFrame) -> DataFrame:
         silver.refresh_if_stale(lake)
         if lake.audit("quarantine").exists():
             silver.quarantine(lake)
-        gold.refresh_from_silver(lake, dimension.read())
+        gold.refresh_from_silver(lake, other_rows(users, ids))
         folders = F.lit([*outdated, *lake.unused_runs()]).cast("array<string>")
         paths = [lake.spark.range(1).select(F.explode(folders).alias("path"))]
         paths += [listing.read()] if listing.exists() else []
@@ -62,6 +63,11 @@ def stock(lake: Lake) -> DataFrame:
     return per_day.agg(F.sum("count").alias("count"), F.avg("price").alias("avg_price"))
 
 
+def _files_of(lake: Lake, files: DataFrame, ids: DataFrame) -> DataFrame:
+    written_as = (lake.member_names or {}).get("user_id", "user_id")
+    return checkpointed(files_of_users(files, ids, written_as))
+
+
 def _remove_from_typed_tables(lake: Lake, ids: DataFrame) -> list[Table]:
     """Merges, upserts and streams take typed rows, which a rebuild from bronze does not reach."""
     merged = silver.current_trades(lake)
@@ -77,7 +83,7 @@ def _remove_from_archive(lake: Lake, ids: DataFrame) -> Table:
     """A sweep keeps a second copy of raw files, which would outlive those in bronze."""
     archive, identity = lake.audit("landing_archive"), ["file_name", "digest"]
     if archive.exists():
-        theirs = checkpointed(files_of_users(archive.read(), ids).select(*identity))
+        theirs = _files_of(lake, archive.read(), ids).select(*identity)
         if not theirs.isEmpty():
             archive.replace(other_rows(archive.read(), theirs))
     return archive

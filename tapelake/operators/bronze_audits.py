@@ -22,9 +22,9 @@ def misplaced_files(bronze: DataFrame) -> DataFrame:
     )
 
 
-def files_of_users(bronze: DataFrame, users: DataFrame) -> DataFrame:
-    """The files, without content, whose ``user_id`` is one of ``users``, as a number or as text."""
-    owner = json_object(F.col("json_text"), {"user_id": "string"})["user_id"]
+def files_of_users(bronze: DataFrame, users: DataFrame, member: str = "user_id") -> DataFrame:
+    """The files, without content, whose ``member`` is one of ``users``, as a number or as text."""
+    owner = json_object(F.col("json_text"), {member: "string"})[member]
     owned = with_computed(with_json_text(across_cores(bronze), "content"), owner=owner)
     wanted = users.select(F.col("user_id").cast("string").alias("owner"))
     return matching_rows(owned.drop("content", "json_text"), wanted, ["owner"]).drop("owner")

@@ -124,6 +124,29 @@ def test_every_file_that_still_holds_an_erased_record_is_listed(spark, lake):
     assert lake.bronze.read().inputFiles() == [spared]
 
 
+def test_a_lake_without_a_dimension_is_erased_only_if_its_users_are_given(spark, lake, tmp_path):
+    files = [landing_file(f"tok_{user}.json", trade_json(user_id=user)) for user in (1, 2)]
+    bronze.ingest(lake, frame(spark, "landing_files", files))
+    ids, users = (
+        support.write_table(tmp_path / f"{name}.parquet", "user_registry", support.users(XA=held))
+        for name, held in (("ids", [1]), ("users", [1, 2]))
+    )
+    erase = ["erase-users", "--lake", lake.root, "--ids", ids]
+    assert main(erase) == 1 and lake.bronze.read().count() == 2
+    assert main([*erase, "--users", users]) == 0
+    assert values(lake.gold("country_daily").read(), "country_code", "tx_count") == [("XA", 1)]
+
+
+def test_an_erasure_finds_the_user_under_a_renamed_member(spark, lake):
+    theirs, other = trade_json(account=1, user_id=2), trade_json(account=2, user_id=1)
+    files = frame(spark, "bronze_files", support.bronze_files(theirs, other))
+    lake = Lake(spark, lake.root, files, {"user_id": "account"})
+    users = frame(spark, "user_registry", support.users(XA=[1, 2]))
+    erasure.erase_users(lake, users.where("user_id = 1"), users)
+    assert values(lake.bronze.read(), "content") == [other]
+    assert values(lake.silver("trades").read(), "user_id") == [2]
+
+
 def test_a_compaction_does_not_copy_erased_files_back_in(spark, lake):
     lake = lake_on(spark, lake, support.bronze_files(trade_json(), trade_json(user_id=2)))
     UserDimension(lake).create_if_missing(frame(spark, "user_registry", support.users(XA=[1, 2])))
