@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tapelake.execution import fits_one_task
 from tapelake.functions.times import interval, period_number
 from tapelake.operators.frames import stacked
-from tapelake.operators.timeline import SLICE, Timeline, is_crowded, up_to
+from tapelake.operators.timeline import SLICE, Timeline, census, up_to
 
 
 def asof_join(
@@ -26,8 +26,9 @@ def asof_join(
     events = stacked([known, _seeds_of_later_slices(known, time, tolerance), probes])
 
     fact = F.when(F.col("_is_probe").isNull(), F.struct(time, *facts.drop(time).columns))
-    bursts = not fits_one_task(events) and is_crowded(events, ["_minute"])
-    found = Timeline(["_minute"], time, sliced=bursts).scan(events, **{name: up_to(F.max, fact)})
+    bursts, size = (False, 0) if fits_one_task(events) else census(events, ["_minute"])
+    timeline = Timeline(["_minute"], time, sliced=bursts, size=size)
+    found = timeline.scan(events, **{name: up_to(F.max, fact)})
     fresh = F.col(name)[time] >= F.col(time) - interval(tolerance)
     return rows.join(found.where(F.col("_is_probe") & fresh).select(time, name), time, "left")
 

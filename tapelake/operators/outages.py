@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapelake.operators.frames import join_with_nulls
-from tapelake.operators.timeline import CROWD, Timeline, after, is_crowded
+from tapelake.operators.timeline import CROWD, Timeline, after, census
 
 FEED = ("collector_id", "exchange")
 FAILURES_TO_ALERT = 3
@@ -35,8 +35,8 @@ def failures(polls: DataFrame, open_runs: DataFrame | None = None, crowd: int =
     if open_runs is not None:
         events = events.unionByName(_as_polls(open_runs))
     success = F.when(F.col("fetch_ok"), F.struct("polled_at", "poll_id"))
-    busy = is_crowded(polls, FEED, crowd)
-    timeline = Timeline(FEED, "polled_at", ties=["is_new", "poll_id"], sliced=busy)
+    busy, size = census(polls, FEED, crowd)
+    timeline = Timeline(FEED, "polled_at", ties=["is_new", "poll_id"], sliced=busy, size=size)
     return timeline.scan(events, recovery=after(F.min, success)).where(~F.col("fetch_ok"))
 
 

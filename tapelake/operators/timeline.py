@@ -6,17 +6,18 @@ slice reaches it as a single seed row, which is computed from one total per slic
 
 The clock bounds both steps, not the traffic: once rows are summed per instant, a slice has at most
 one row per microsecond, and a key has one total per minute. The busiest minutes of a large table
-are cut again, into quarters of a second.
+are cut again, into quarters of a second. The number of tasks follows the number of rows, so a
+larger table takes more tasks and not larger ones.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tapelake.execution import checkpointed_with, fits_one_task
+from tapelake.execution import checkpointed_with, fits_one_task, in_bounded_tasks
 from tapelake.functions.times import MINUTE, interval, period_number
 from tapelake.operators.frames import stacked
 
@@ -69,12 +70,19 @@ def is_crowded(rows: DataFrame, keys: Sequence[str], crowd: int = CROWD) -> Colu
     of all keys that do. So the test holds a bounded number of hashes, and no other key has more
     than that share of a large table.
     """
+    return census(rows, keys, crowd)[0]
+
+
+def census(rows: DataFrame, keys: Sequence[str], crowd: int = CROWD) -> tuple[Column, int]:
+    """The test ``is_crowded`` and, from the same pass, the number of all ``rows``."""
     key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
-    counts = rows.groupBy(F.expr(key_hash).alias("key_hash")).count()
+    counts, seen = rows.groupBy(F.expr(key_hash).alias("key_hash")).count(), Observation()
+    counts = counts.observe(seen, F.sum("count").alias("size"))
     large, total = checkpointed_with(counts.where(F.col("count") > crowd), F.sum("count"))
     largest = large.where(F.col("count") > total // _MOST_CROWDED_KEYS).collect()
     hashes = ", ".join(f"{key.key_hash}L" for key in largest)
-    return F.expr(f"{key_hash} IN ({hashes})") if largest else F.lit(False)
+    test = F.expr(f"{key_hash} IN ({hashes})") if largest else F.lit(False)
+    return test, seen.get["size"] or 0
 
 
 @dataclass(frozen=True)
@@ -82,13 +90,15 @@ class Timeline:
     """Rows grouped by ``keys`` and in order of ``time`` and ``ties``; a null time sorts first.
 
     ``sliced`` tells which keys are cut into slices: all, none, or those that pass a test such as
-    ``is_crowded``. This changes the speed, never the result.
+    ``is_crowded``. ``size`` is about the number of rows; without it, a large table is counted.
+    Both change speed and memory, never the result.
     """
 
     keys: Sequence[str]
     time: str
     ties: Sequence[str] = ()
     sliced: Column | bool = True
+    size: int | None = None
 
     def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
         """Add one column per scan. It is null where the scan covers no value."""
@@ -98,6 +108,7 @@ class Timeline:
             own = self._sliced_and_seeded(own, scans)
             # Spark sorts fastest when the first column tells most rows apart.
             group = ["_slice", *group] if self.sliced is True else [*group, "_slice"]
+        own = in_bounded_tasks(own, group, self._size_of(rows))
 
         def scanned(name: str, scan: Scan) -> Column:
             seed_first = ["_is_own", *scan.ordered([self.time, *self.ties])]
@@ -118,7 +129,10 @@ class Timeline:
         (van Herk, 1992). To bring the two together, every row is echoed one block later. Nothing
         is subtracted, so a huge value leaves no rounding error behind once it is out.
         """
-        time, is_echo = F.col(self.time), F.col("_is_echo")
+        time, is_echo, to_deal = F.col(self.time), F.col("_is_echo"), self._size_of(rows)
+        if self.sliced is False:
+            # The echoes of a whole key stay in its task, so they need no shuffle of their own.
+            rows, to_deal = in_bounded_tasks(rows, self.keys, to_deal), 0
         doubled = (
             rows.withColumn("_is_echo", F.explode(F.lit([False, True])))
             .withColumn(self.time, F.when(is_echo, time + interval(span)).otherwise(time))
@@ -132,10 +146,18 @@ class Timeline:
             scans[end] = after(aggregate, F.when(is_echo, F.col(name)))
             merged[f"trailing_{name}"] = _PAIRWISE[aggregate](F.col(start), F.col(end))
 
-        in_blocks = replace(self, keys=[*self.keys, "_block"], ties=["_comes_second"])
+        in_blocks = replace(
+            self, keys=[*self.keys, "_block"], ties=["_comes_second"], size=2 * to_deal
+        )
         scanned = in_blocks.scan(doubled, **scans).where(~is_echo)
         return scanned.withColumns(merged).select(*rows.columns, *merged)
 
+    def _size_of(self, rows: DataFrame) -> int:
+        """The number of rows to plan tasks for. A small table is not worth counting."""
+        if self.size is not None:
+            return self.size
+        return 0 if fits_one_task(rows) else rows.count()
+
     def _sliced_and_seeded(self, own: DataFrame, scans: Mapping[str, Scan]) -> DataFrame:
         """The rows with their ``_slice``, and for each slice a seed that sums up the others."""
         time, sliced = F.col(self.time), F.lit(self.sliced)

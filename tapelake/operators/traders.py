@@ -5,11 +5,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapelake.execution import checkpointed
+from tapelake.execution import checkpointed, checkpointed_with
 from tapelake.functions.numbers import is_finite, is_positive
 from tapelake.functions.times import DAY, MINUTE, interval, period_start
 from tapelake.operators.rollups import trade_totals
-from tapelake.operators.timeline import CROWD, Timeline, is_crowded, up_to
+from tapelake.operators.timeline import CROWD, Timeline, census, up_to
 
 _RUNNING = {"running_count": "count", "running_volume": "volume", "running_notional": "notional"}
 _LAST_DAY = {"trailing_count": "count_24h", "trailing_notional": "notional_24h"}
@@ -56,17 +56,18 @@ def running_totals(trades: DataFrame, crowd: int = CROWD) -> DataFrame:
         for name in ("volume", "notional")
     ]
     own = with_user(trades).select(*identity, F.lit(1).alias("count"), *amounts)
-    is_busy = is_crowded(own, ["user_id"], crowd)
-    of_others = _with_totals(own.where(~is_busy), sliced=False)
+    is_busy, size = census(own, ["user_id"], crowd)
+    of_others = _with_totals(own.where(~is_busy), size, sliced=False)
 
     busy, instant = own.where(is_busy), ["event_ts", "user_id"]
     sums = busy.groupBy(*instant).agg(*(F.sum(name).alias(name) for name in _RUNNING.values()))
-    of_busy = busy.select(*identity).join(_with_totals(checkpointed(sums), sliced=True), instant)
+    sums, instants = checkpointed_with(sums, F.count("*"))
+    of_busy = busy.select(*identity).join(_with_totals(sums, instants, sliced=True), instant)
     return of_others.unionByName(of_busy).select(*identity, *_RUNNING, *_LAST_DAY.values())
 
 
-def _with_totals(amounts: DataFrame, sliced: bool) -> DataFrame:
-    timeline = Timeline(["user_id"], "event_ts", sliced=sliced)
+def _with_totals(amounts: DataFrame, size: int, sliced: bool) -> DataFrame:
+    timeline = Timeline(["user_id"], "event_ts", sliced=sliced, size=size)
     scans = {total: up_to(F.sum, F.col(name)) for total, name in _RUNNING.items()}
     running = timeline.scan(amounts, **scans)
     both = timeline.trailing(running, DAY, include_start=False, count=F.sum, notional=F.sum)

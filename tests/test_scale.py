@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tapelake.execution import lookup_table
 from tapelake.functions.times import MINUTE, interval, utc
 from tapelake.operators import outages, price_series, trade_prices, traders, users
+from tapelake.operators.timeline import Timeline, up_to
 from tapelake.plans.catalog import all_plans
 from tapelake.session import shared_folder
 from tapelake.sources.inputs import read_input
@@ -21,6 +22,7 @@ IN_MINIATURE = NO_BROADCASTS | {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
 }
+ONE_PARTITION = IN_MINIATURE | {"spark.sql.shuffle.partitions": "1"}
 
 
 def physical_plan(rows):
@@ -48,6 +50,18 @@ def one_key(spark):
     )
 
 
+@pytest.fixture
+def many_users(spark):
+    """600,000 trades, by 1,000 users who each trade one unit every five minutes."""
+    turn = F.floor(F.col("id") / 1000)
+    return spark.range(600_000, numPartitions=8).select(
+        (turn + 1).cast("string").alias("transaction_id"),
+        (F.col("id") % 1000).alias("user_id"),
+        (utc(NOON) + interval(5 * MINUTE) * turn).alias("event_ts"),
+        *(F.lit(1.0).alias(name) for name in ("volume", "notional")),
+    )
+
+
 @pytest.mark.parametrize(
     ("name", "columns"),
     [
@@ -96,6 +110,30 @@ def test_running_totals_of_ordinary_users_take_one_shuffle(spark, tiny_dir):
     assert len(re.findall(r"\bExchange ", of_ordinary_users)) == 1
 
 
+def test_running_totals_of_a_large_table_take_more_tasks(spark, many_users, tmp_path):
+    with settings(spark, ONE_PARTITION):
+        totals = traders.running_totals(many_users)
+        plan = physical_plan(totals)
+        totals.write.parquet(str(tmp_path / "result"))
+    stored = spark.read.parquet(str(tmp_path / "result"))
+    assert largest_file_share(stored) < 0.45
+    assert len(re.findall(r"\bExchange ", plan[: plan.index("Range (")])) == 1
+    so_far = "running_count = int(transaction_id) AND running_notional = running_count"
+    last_day = "count_24h = least(running_count, 288) AND notional_24h = count_24h"
+    assert stored.where(so_far).where(last_day).count() == stored.count() == 600_000
+
+
+@pytest.mark.parametrize("sliced", [False, True])
+def test_a_large_timeline_of_unknown_size_takes_more_tasks(spark, many_users, tmp_path, sliced):
+    timeline = Timeline(["user_id"], "event_ts", sliced=sliced)
+    with settings(spark, ONE_PARTITION):
+        scanned = timeline.scan(many_users, total=up_to(F.sum, F.col("volume")))
+        scanned.write.parquet(str(tmp_path / "result"))
+    stored = spark.read.parquet(str(tmp_path / "result"))
+    assert largest_file_share(stored) < 0.45
+    assert stored.where("total = int(transaction_id)").count() == stored.count() == 600_000
+
+
 def test_tasks_drop_all_but_their_leaders_before_the_shuffle(spark, sample_dir):
     plan = physical_plan(PLANS["top_users_per_country"](spark, sample_dir))
     assert re.search("WindowGroupLimit .* Partial", plan)
