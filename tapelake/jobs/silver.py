@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapelake.execution import cached, checkpointed, run_together
@@ -26,21 +26,23 @@ _NONE_REPLAYED = Batch("replay", -1)
 def refresh(lake: Lake) -> Refresh:
     """Rebuild both silver tables from all of bronze and export the ticks under a new run id.
 
-    Bronze is parsed once for both tables, and neither is published until both are written.
+    Bronze is parsed once for all three outputs. Neither table is published until both are written.
     """
     run_id, trades, ticks = new_run_id(), lake.silver("trades"), lake.silver("ticks")
     source = _bronze_state(lake)
-    with cached(_records(lake, (*TRADE_FIELDS, *TICK_FIELDS)), fill=True) as records:
+    with cached(_records(lake, (*TRADE_FIELDS, *TICK_FIELDS))) as records:
+        # Taking the mean fills the cache, so the writes that start together do not each do it.
+        mean_price, tick_rows = _mean_price(records), cleaning.clean_ticks(records)
         writes = {
-            "trades": partial(trades.draft, cleaning.clean_trades(records)),
-            "ticks": partial(ticks.draft, cleaning.clean_ticks(records)),
+            "trades": partial(trades.draft, cleaning.clean_trades(records, mean_price)),
+            "ticks": partial(ticks.draft, tick_rows),
         }
         drafts = run_together(lake.spark, writes)
-    outputs = {
-        "silver_trades": trades.publish(drafts["trades"], None, _NONE_REPLAYED),
-        "silver_ticks": ticks.publish(drafts["ticks"], None, _NONE_REPLAYED),
-        "tick_export": lake.exports.write(run_id, {TICK_EXPORT: ticks.read()})[TICK_EXPORT],
-    }
+        outputs = {
+            "silver_trades": trades.publish(drafts["trades"], None, _NONE_REPLAYED),
+            "silver_ticks": ticks.publish(drafts["ticks"], None, _NONE_REPLAYED),
+            "tick_export": lake.exports.write(run_id, {TICK_EXPORT: tick_rows})[TICK_EXPORT],
+        }
     ticks.note(source)
     return Refresh(run_id, outputs)
 
@@ -109,7 +111,7 @@ def replay_quarantine(lake: Lake) -> DataFrame:
     replayed = Batch(_NONE_REPLAYED.source, lake.bronze.last_ingest_number())
     fields = (*cleaning.DECIDING_FIELDS, "price")
     with cached(parse_records(lake.bronze.read(), fields, lake.member_names)) as records:
-        mean_price = F.lit(records.agg(F.avg("price")).first()[0]).cast("double")
+        mean_price = _mean_price(records)
         rejected = checkpointed(cleaning.rejected_files(records, "modified_at", "ingest_number"))
     retimed = checkpointed(_retimed(lake, rejected, (*TRADE_FIELDS, *TICK_FIELDS)))
     outcomes = cleaning.replay_outcomes(retimed, mean_price)
@@ -154,6 +156,11 @@ def _bronze_state(lake: Lake) -> Batch:
     return Batch("bronze", lake.bronze.last_ingest_number())
 
 
+def _mean_price(records: DataFrame) -> Column:
+    """The mean price of ``records``, computed now; null if none has a price."""
+    return F.lit(records.agg(F.avg("price")).first()[0]).cast("double")
+
+
 def _retimed(lake: Lake, rejected: DataFrame, fields: Sequence[str]) -> DataFrame:
     """The files that were rejected for their time, parsed again with any full time allowed."""
     untimed = rejected.where("reason = 'bad_time'")

@@ -1,5 +1,6 @@
 """Rebuilds, backfills and merges of the silver tables."""
 
+import math
 import re
 from datetime import date
 
@@ -10,13 +11,16 @@ from tapelake.jobs import silver
 from tapelake.lake import TICK_EXPORT, Lake
 from tapelake.operators import cleaning
 from tapelake.plans import silver as plans
+from tapelake.sources.tables import Table
 from tests.support import (
     assert_matches_sql,
+    assert_same_rows,
     at,
     bronze_file,
     bronze_files,
     failing,
     frame,
+    jobs_started_by,
     tick,
     tick_json,
     trade,
@@ -54,6 +58,39 @@ def test_each_run_replaces_the_tables_and_adds_an_export(lake_on):
     assert values(lake.exports.runs(TICK_EXPORT), "folder") == exported
 
 
+def test_a_rebuild_reads_nothing_back_and_makes_no_spare_pass(spark, lake_on, monkeypatch):
+    lake = lake_on(bronze_files(trade_json(), tick_json()))
+    monkeypatch.setattr(Table, "read", lambda table: pytest.fail(f"{table.path} was read back."))
+    parse, mean, tables, export = 1, 2, 4, 1
+    assert jobs_started_by(spark, lambda: silver.refresh(lake)) <= parse + mean + tables + export
+
+
+def test_the_export_equals_the_tick_table_with_repeats_and_gaps(lake_on):
+    # Made up for the test: a file without content, one that is cut short, and each file twice.
+    files = bronze_files(tick_json(1), tick_json(2, url="u"), tick_json(None), None, "{cut")
+    lake = lake_on(files * 2)
+    silver.refresh(lake)
+    stored, exported = lake.silver("ticks").read(), lake.exports.latest(TICK_EXPORT)
+    assert values(stored, "last_price") == [1.0, 1.0, 2.0, 2.0]
+    assert exported.schema == stored.schema and values(exported) == values(stored)
+
+
+@pytest.mark.parametrize(
+    ("prices", "filled"),
+    [
+        ([], []),
+        (["1", "1", "4"], [2.0]),
+        (["1e999", "1"], [math.inf]),
+        (["1e999", "-1e999"], [math.nan]),
+    ],
+)
+def test_a_rebuild_fills_with_any_mean_and_drops_the_trade_without_one(lake_on, prices, filled):
+    no_trades = [f'{{"price": {price}}}' for price in prices]
+    lake = lake_on(bronze_files(trade_json(price=None), *no_trades))
+    silver.refresh(lake)
+    assert_same_rows(lake.silver("trades").read().select("price").collect(), zip(filled))
+
+
 def test_if_one_table_fails_neither_changes(lake_on, monkeypatch):
     silver.refresh(lake_on(bronze_files(trade_json(price=1), tick_json(1))))
     lake, clean = lake_on(bronze_files(trade_json(price=2), tick_json(2))), cleaning.clean_ticks

@@ -2,6 +2,7 @@
 
 import json
 import math
+import uuid
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 
@@ -168,6 +169,18 @@ def settings(spark, changes):
             spark.conf.set(name, value)
 
 
+def jobs_started_by(spark, action):
+    """How many Spark jobs ``action`` starts. Each shuffle, broadcast and result takes one."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
 def _same(got, wanted):
     if isinstance(got, float) and isinstance(wanted, float):
         both_nan = math.isnan(got) and math.isnan(wanted)
