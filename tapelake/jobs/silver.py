Parse bronze once in quarantine_replay_job

Symptom: quarantine_replay_job read and parsed all of bronze for the silver rebuild, then again to find the rejected files and the same mean price.
Evidence: On 300,000 bronze files there were two full scans and parses, and the second cached the text of every file (126 MB) although only 19,694 were rejected.
Fix: refresh and replay_quarantine can share one parse through silver.parsed_bronze, whose cache (36 MB) keeps path and text for rejected files only. Each still works on its own.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 436 -> 319 s, shuffle 0.51 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 3.85 -> 1.88 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 42 -> 38 MB; at 6 GB of input CPU 1065 -> 676 s, shuffle 1.10 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 22.70 -> 11.18 GB, longest task 21 -> 24 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 1 GB of input CPU 428 -> 321 s, shuffle 0.51 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 3.85 -> 1.88 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 42 -> 38 MB.

@@ -1,6 +1,8 @@
 """Bronze to silver: full rebuilds, backfills, keyed merges and the quarantine."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager, nullcontext
+from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
@@ -22,19 +24,41 @@ from tapelake.sources.tables import BY_EVENT_DATE, Batch, Written, event_dates
 # A rebuilt table holds none of the records that were recovered from the quarantine.
 _NONE_REPLAYED = Batch("replay", -1)
 
+_SILVER_FIELDS = (*TRADE_FIELDS, *TICK_FIELDS)
 
-def refresh(lake: Lake) -> Refresh:
+
+@dataclass(frozen=True)
+class ParsedBronze:
+    """The cached ``records`` of bronze in the given ``state``, and the mean of their prices."""
+
+    state: Batch
+    records: DataFrame
+    mean_price: Column
+
+
+@contextmanager
+def parsed_bronze(
+    lake: Lake, fields: Sequence[str] = _SILVER_FIELDS, for_replay: bool = True
+) -> Iterator[ParsedBronze]:
+    """Parse all of bronze once, for the ``refresh`` and the ``replay_quarantine`` of a block."""
+    state = _bronze_state(lake)
+    with cached(_records(lake, fields, for_replay=for_replay)) as records:
+        # Taking the mean fills the cache, so writes that start together do not each do it.
+        yield ParsedBronze(state, records, _mean_price(records))
+
+
+def refresh(lake: Lake, parsed: ParsedBronze | None = None) -> Refresh:
     """Rebuild both silver tables from all of bronze and export the ticks under a new run id.
 
-    Bronze is parsed once for all three outputs. Neither table is published until both are written.
+    Bronze is parsed once for all three outputs, unless it is given ``parsed``. Neither table is
+    published until both are written.
     """
     run_id, trades, ticks = new_run_id(), lake.silver("trades"), lake.silver("ticks")
-    source = _bronze_state(lake)
-    with cached(_records(lake, (*TRADE_FIELDS, *TICK_FIELDS))) as records:
-        # Taking the mean fills the cache, so the writes that start together do not each do it.
-        mean_price, tick_rows = _mean_price(records), cleaning.clean_ticks(records)
+    with nullcontext(parsed) if parsed else parsed_bronze(lake, for_replay=False) as bronze:
+        trade_rows = cleaning.clean_trades(bronze.records, bronze.mean_price)
+        tick_rows = cleaning.clean_ticks(bronze.records)
         writes = {
-            "trades": partial(trades.draft, cleaning.clean_trades(records, mean_price)),
+            "trades": partial(trades.draft, trade_rows),
             "ticks": partial(ticks.draft, tick_rows),
         }
         drafts = run_together(lake.spark, writes)
@@ -43,7 +67,7 @@ def refresh(lake: Lake) -> Refresh:
             "silver_ticks": ticks.publish(drafts["ticks"], None, _NONE_REPLAYED),
             "tick_export": lake.exports.write(run_id, {TICK_EXPORT: tick_rows})[TICK_EXPORT],
         }
-    ticks.note(source)
+    ticks.note(bronze.state)
     return Refresh(run_id, outputs)
 
 
@@ -102,18 +126,19 @@ def quarantine(lake: Lake) -> Written:
     return lake.audit("quarantine").replace(cleaning.rejected_files(records))
 
 
-def replay_quarantine(lake: Lake) -> DataFrame:
+def replay_quarantine(lake: Lake, parsed: ParsedBronze | None = None) -> DataFrame:
     """Add to silver, once, the records that it rejected only for the form of their time.
 
     Returns the outcome of each file with a bad time; the others that fail stay in the quarantine.
-    A rebuild goes by the strict rule again, so replay after each one.
+    A rebuild goes by the strict rule again, so replay after each one. Given the same ``parsed``
+    bronze, the two read it only once.
     """
-    replayed = Batch(_NONE_REPLAYED.source, lake.bronze.last_ingest_number())
     fields = (*cleaning.DECIDING_FIELDS, "price")
-    with cached(parse_records(lake.bronze.read(), fields, lake.member_names)) as records:
-        mean_price = _mean_price(records)
+    with nullcontext(parsed) if parsed else parsed_bronze(lake, fields) as bronze:
+        records, mean_price = bronze.records, bronze.mean_price
         rejected = checkpointed(cleaning.rejected_files(records, "modified_at", "ingest_number"))
-    retimed = checkpointed(_retimed(lake, rejected, (*TRADE_FIELDS, *TICK_FIELDS)))
+    replayed = Batch(_NONE_REPLAYED.source, bronze.state.number)
+    retimed = checkpointed(_retimed(lake, rejected, _SILVER_FIELDS))
     outcomes = cleaning.replay_outcomes(retimed, mean_price)
 
     def add(name: str, clean: Callable[[DataFrame], DataFrame]) -> None:
@@ -167,6 +192,12 @@ def _retimed(lake: Lake, rejected: DataFrame, fields: Sequence[str]) -> DataFram
     return parse_records(untimed, fields, lake.member_names, full_time)
 
 
-def _records(lake: Lake, fields: Sequence[str], days: Sequence[date] | None = None) -> DataFrame:
+def _records(
+    lake: Lake, fields: Sequence[str], days: Sequence[date] | None = None, for_replay: bool = False
+) -> DataFrame:
+    """Parsed bronze without its raw text, but for that of the rejected files if ``for_replay``."""
+    if for_replay:
+        records = parse_records(lake.bronze.read(days), fields, lake.member_names)
+        return cleaning.raw_only_if_rejected(records).drop("folder_date", "landing_name")
     files = lake.bronze.read(days).select("modified_at", "content")
     return parse_records(files, fields, lake.member_names).drop("content")

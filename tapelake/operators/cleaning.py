@@ -36,6 +36,11 @@ def is_tick() -> Column:
     return is_envelope() & _tick_fault().isNull()
 
 
+def is_rejected() -> Column:
+    """Whether a parsed record is neither a trade nor a tick."""
+    return ~is_trade() & ~is_tick()
+
+
 def clean_trades(records: DataFrame, mean_price: Column | None = None) -> DataFrame:
     """The trades among parsed records, with the file's time as ``arrived_at``.
 
@@ -59,7 +64,7 @@ def rejected_files(records: DataFrame, *further: str) -> DataFrame:
     is_other = ~F.col("is_object")
     kind = F.when(is_other, "other").when(is_envelope(), "tick").otherwise("trade")
     fault = F.when(is_envelope(), _tick_fault()).otherwise(_trade_fault())
-    return records.where(~is_trade() & ~is_tick()).select(
+    return records.where(is_rejected()).select(
         "file_path",
         kind.alias("record_kind"),
         F.when(is_other, "not_object").otherwise(fault).alias("reason"),
@@ -68,6 +73,12 @@ def rejected_files(records: DataFrame, *further: str) -> DataFrame:
     )
 
 
+def raw_only_if_rejected(records: DataFrame) -> DataFrame:
+    """Parsed files with path and content blanked wherever ``rejected_files`` does not need them."""
+    raw = ("file_path", "content")
+    return records.withColumns({name: F.when(is_rejected(), F.col(name)) for name in raw})
+
+
 def replay_outcomes(records: DataFrame, mean_price: Column) -> DataFrame:
     """Whether each parsed file gives a trade, a tick, both or neither, and what they hold."""
     price = F.coalesce("price", mean_price)

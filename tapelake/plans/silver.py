@@ -80,8 +80,9 @@ def silver_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_replay_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover the records that silver rejected only for the form of their time."""
     lake = _lake_on_bronze(spark, data_dir)
-    log.info("%s", silver.refresh(lake))
-    return silver.replay_quarantine(lake)
+    with silver.parsed_bronze(lake) as parsed:
+        log.info("%s", silver.refresh(lake, parsed))
+        return silver.replay_quarantine(lake, parsed)
 
 
 def imputation_impact_daily(spark: SparkSession, data_dir: str) -> DataFrame:

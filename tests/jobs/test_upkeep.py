@@ -12,6 +12,8 @@ from tapelake.jobs.export_history import ExportHistory
 from tapelake.jobs.sweep import sweep
 from tapelake.jobs.users import UserDimension, publish_history
 from tapelake.lake import COUNTRY_HISTORY, DISTINCT_TRADES, Lake
+from tapelake.plans.silver import quarantine_replay_job
+from tapelake.sources.bronze import Bronze
 from tapelake.sources.tables import Batch
 from tests import support
 from tests.support import at, bronze_file, frame, landing_file, tick_json, trade_json, values
@@ -50,6 +52,57 @@ def test_a_replay_adds_each_record_once_also_after_a_rebuild(spark, lake):
         assert values(lake.audit("quarantine").read(), "content") == [contents[2]]
 
 
+def test_a_rebuild_and_its_replay_read_bronze_once(spark, awkward_dir, monkeypatch):
+    reads, read = [], Bronze.read
+
+    def counting(zone, days=None):
+        reads.append(days)
+        return read(zone, days)
+
+    monkeypatch.setattr(Bronze, "read", counting)
+    outcomes = quarantine_replay_job(spark, awkward_dir)
+    support.assert_matches_sql(outcomes, awkward_dir, "quarantine_replay_job")
+    assert len(reads) == 1
+
+
+def test_parsed_bronze_holds_the_text_of_rejected_files_only(spark, lake):
+    lake = lake_on(spark, lake, support.bronze_files(trade_json(), tick_json(), "[1]"))
+    with silver.parsed_bronze(lake) as parsed:
+        assert values(parsed.records, "content") == [None, None, "[1]"]
+    assert not parsed.records.is_cached
+
+
+def test_a_shared_parse_keeps_repeated_nameless_and_empty_files(spark, lake):
+    # Made up for the test: a mistyped trade that is listed twice, and files that cannot be read.
+    spaced = trade_json(price=None, user_id=[1], volume="x", event_ts="2026-01-02 12:00:00")
+    nameless = tick_json(event_ts="2026-01-02 12:00:00")
+    files = support.bronze_files(spaced, trade_json(price=3.0), None, "", "{cut")
+    lake = lake_on(spark, lake, [*files, files[0], bronze_file("", nameless) | {"file_path": None}])
+    with silver.parsed_bronze(lake) as parsed:
+        silver.refresh(lake, parsed)
+        outcomes = silver.replay_quarantine(lake, parsed)
+    quarantined = lake.audit("quarantine").read()
+    assert values(outcomes, "outcome") == ["tick", "trade", "trade"]
+    assert values(quarantined, "content") == [None, "", nameless, "{cut"]
+
+    assert values(silver.replay_quarantine(lake)) == values(outcomes)
+    assert values(lake.audit("quarantine").read()) == values(quarantined)
+    assert values(lake.silver("trades").read(), "price") == [3.0] * 3
+    assert values(lake.silver("ticks").read(), "event_ts") == [at()]
+
+
+def test_a_file_that_is_ingested_after_the_parse_is_left_for_the_next_run(spark, lake):
+    late = landing_file("tok_late.json", tick_json(2.0, event_ts="2026-01-02 12:00:00"))
+    lake = lake_on(spark, lake, support.bronze_files(tick_json(1.0)))
+    with silver.parsed_bronze(lake) as parsed:
+        bronze.ingest(lake, frame(spark, "landing_files", [late]))
+        silver.refresh(lake, parsed)
+        assert silver.replay_quarantine(lake, parsed).isEmpty()
+    silver.replay_quarantine(lake)
+    assert values(lake.silver("ticks").read(), "last_price") == [1.0, 2.0]
+    assert silver.refresh_if_stale(lake).outputs
+
+
 def test_a_backfill_keeps_the_ticks_that_a_replay_recovered(spark, lake):
     def spaced(price):
         return tick_json(price, event_ts="2026-01-02 12:00:00")
