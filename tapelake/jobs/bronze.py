Drop an unused pass over the parsed files in bronze_ingest_job

Symptom: bronze_ingest_job went over its cached, parsed landing files six times, once only to count them and throw the count away.
Evidence: On 240,000 landing files that count took two stages and went over the whole 80 MB cache. Landing and bronze themselves were already scanned once each.
Fix: The tally, which runs on its own before the writes, now fills the cache.
Effect: at 1 GB of input CPU 453 -> 283 s, shuffle 0.45 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 5.02 -> 4.22 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 118 -> 118 MB; at 6 GB of input CPU 1250 -> 831 s, shuffle 4.57 -> 4.57 GB, spill 0.00 -> 0.00 GB, read 30.12 -> 25.31 GB, longest task 26 -> 18 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 239 -> 279 s, shuffle 0.45 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 5.02 -> 4.22 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 118 -> 118 MB.

@@ -72,6 +72,7 @@ def ingest(lake: Lake, landing: DataFrame, options: IngestOptions = ALL_FILES) -
             waiting = stacked([waiting, unchanged])
         if options.limit is not None:
             waiting = rules.up_to_limit(waiting, options.limit, options.count_skipped)
+        # The tally fills the cache, so the writes that start together do not each do it.
         scanned, moved, days = _tally(waiting)
         outcomes = rules.with_outcomes(waiting, lake.bronze.read(days))
         outcomes = outcomes.withColumn("ingest_number", F.lit(number))
@@ -139,7 +140,7 @@ def _examined(
     while True:
         names = unknown if reach is None else unknown.orderBy("file_name").limit(reach)
         chosen = files if known is None and reach is None else _fetched(files, names)
-        with cached(rules.route(chosen, options.pattern), fill=True) as routed:
+        with cached(rules.route(chosen, options.pattern)) as routed:
             examined = rules.with_taken(routed, known).withColumn("was_read", F.lit(True))
             are_all = reach is None or routed.count() < reach
             if are_all or examined.where(counts).count() >= options.limit:

@@ -5,6 +5,7 @@ from datetime import UTC, date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tapelake.jobs import bronze
 from tapelake.jobs.bronze import IngestOptions
@@ -13,7 +14,16 @@ from tapelake.operators import ingest
 from tapelake.sources.bronze import read_earlier_bronze
 from tapelake.sources.landing import Landing
 from tapelake.sources.tables import Table
-from tests.support import at, bronze_file, frame, landing_file, settings, trade_json, values
+from tests.support import (
+    at,
+    bronze_file,
+    frame,
+    jobs_started_by,
+    landing_file,
+    settings,
+    trade_json,
+    values,
+)
 
 FOLDER = "year=2026/month=01/day=02"
 FILES = [
@@ -179,6 +189,39 @@ def test_only_unknown_files_within_the_limit_are_parsed(spark, lake, landing, mo
     assert lake.bronze.last_ingest_number() == 2
 
 
+def test_an_ingest_makes_no_spare_pass(spark, tmp_path, landing):
+    held = frame(spark, "bronze_files", [bronze_file("tok_2.json", "{}")])
+    lake = Lake(spark, str(tmp_path), held)
+    assert jobs_started_by(spark, lambda: bronze.ingest(lake, landing)) <= 12
+
+
+def test_the_three_writes_share_one_read_of_each_content(spark, lake, landing):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(content):
+        reads.add(1)
+        return content
+
+    matching = landing.where("file_name != 'other.json'")
+    report = bronze.ingest(lake, matching.withColumn("content", counted("content")))
+    assert reads.value == report.scanned == 4
+
+
+def test_missing_values_repeated_names_and_an_empty_landing_are_counted(spark, lake):
+    files = [
+        landing_file(None, "{}"),
+        landing_file("tok_1.json", None),
+        landing_file("tok_2.json", ""),
+        landing_file("tok_3.json", trade_json(), None),
+        landing_file("tok_4.json", "{}"),
+        landing_file("tok_4.json", "{}", at(days=1)),
+    ]
+    assert counts(bronze.ingest(lake, frame(spark, "landing_files", files))) == (5, 3, 2)
+    assert counts(bronze.ingest(lake, frame(spark, "landing_files", []))) == (0, 0, 0)
+    assert values(lake.bronze.read(), "landing_name") == ["tok_3.json", "tok_4.json", "tok_4.json"]
+
+
 def test_contents_reach_the_write_of_bronze_without_a_shuffle(spark, landing):
     held = frame(spark, "bronze_files", [bronze_file("tok_2.json", "{}")])
     outcomes = ingest.with_outcomes(ingest.with_taken(ingest.route(landing), None), held)
